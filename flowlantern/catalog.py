@@ -108,6 +108,11 @@ def columns_of(catalog: Catalog) -> tuple[str, ...]:
     return tuple(feature.column for feature in catalog)
 
 
+def columns_by_spelling(catalog: Catalog) -> dict[str, str]:
+    """The table column that each name and alias stands for."""
+    return {spelling: feature.column for feature in catalog for spelling in (feature.name, *feature.aliases)}
+
+
 FEATURES = columns_of(CATALOG)
 
 # The flow meter divides these by the duration, so they are where most bad values turn up.

@@ -1,4 +1,4 @@
-"""Checks and repairs of what a monitor has written."""
+"""Checks of what a monitor has written."""
 
 from __future__ import annotations
 

@@ -36,7 +36,7 @@ class CleanStore:
         """Write the clean ``flows`` of ``captures`` under each one's ``output`` name, replacing those outputs."""
         names = captures.files.select("capture_id", source_file()).select("*", output)
         empty = names.join(flows.select("capture_id").distinct(), "capture_id", "anti")
-        named = attach(flows, names, ["capture_id"], spread_by="line_id", row_bytes=512)
+        named = attach(flows, names, ["capture_id"], spread_by="line_id")
         features = columns_of(self.catalog)
         rows = unpack_features(named.unionByName(empty, allowMissingColumns=True), features)
         if self.narrow:

@@ -1,4 +1,4 @@
-"""Saved models side by side on labelled flows. Each comparison scans the flows once."""
+"""Models side by side on labelled flows. Each comparison scans the flows once."""
 
 from __future__ import annotations
 
@@ -7,14 +7,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.functions.labels import DECISION_THRESHOLD, standard_label, target
-from flowlantern.models.saved_forest import SavedForest, score_with_each
+from flowlantern.functions.labels import DECISION_THRESHOLD, standard_label, target, verdict
+from flowlantern.models.classifier import Classifier
+from flowlantern.models.saved_forest import SavedForest
 from flowlantern.operators.evaluation import accuracy, confusion, f1, flow_total, weighted_f1
 
 
-def compare_models(test: DataFrame, forests: Sequence[SavedForest]) -> DataFrame:
+def score_with_each(flows: DataFrame, models: Sequence[Classifier], *keep: Column | str) -> DataFrame:
+    """One row per flow and model: ``keep``, the model's name, its probability and its prediction."""
+    results = []
+    for place, model in enumerate(models):
+        flows = model.score(flows).withColumnRenamed("attack_probability", f"_probability_{place}")
+        results.append(F.struct(F.lit(model.name), f"_probability_{place}"))
+    typed = F.array(*results).cast("array<struct<model_name: string, attack_probability: double>>")
+    scored = flows.select(*keep, typed.alias("results"))
+    return scored.select("*", F.inline("results")).drop("results").withColumn("prediction", verdict())
+
+
+def compare_models(test: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     """Accuracy and both kinds of F1 for each model on the same rows, which have a ``target``."""
-    return confusion(score_with_each(test, forests, "target"), "model_name").select(
+    return confusion(score_with_each(test, models, "target"), "model_name").select(
         "model_name", flow_total().alias("test_rows"), accuracy(), f1().alias("attack_f1"), weighted_f1()
     )
 

@@ -117,16 +117,6 @@ def _fetch(rows: DataFrame) -> pa.Table:
     return table
 
 
-def score_with_each(flows: DataFrame, forests: Sequence[SavedForest], *keep: Column | str) -> DataFrame:
-    """One row per flow and model, from a single scan: ``keep``, model name, probability and prediction."""
-    for forest in forests:
-        require_columns(flows.columns, forest.features, f"the input of model {forest.name!r}")
-    results = F.array(*(F.struct(F.lit(forest.name), forest.attack_probability()) for forest in forests))
-    typed = results.cast("array<struct<model_name: string, attack_probability: double>>")
-    scored = flows.select(*keep, typed.alias("results"))
-    return scored.select("*", F.inline("results")).drop("results").withColumn("prediction", verdict())
-
-
 def impurity_importances(nodes: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rank every feature of every model by its mean share of a tree's impurity decrease."""
     per_tree, per_model = Window.partitionBy("model_name", "tree_no"), Window.partitionBy("model_name")

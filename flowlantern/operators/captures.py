@@ -20,8 +20,6 @@ LABEL_FIELD = "Label"
 # Header fields that name the port, which a model would learn by heart.
 PORT_FIELDS = ("Destination Port", "Dst Port")
 
-_LAYOUT_BYTES = 4096
-
 
 @dataclass(frozen=True)
 class Captures:
@@ -92,7 +90,7 @@ def layouts(captures: Captures) -> DataFrame:
 
 def split_lines(captures: Captures) -> DataFrame:
     """The lines with their layouts, their ``cells``, and whether they are ``well_formed``."""
-    joined = attach(captures.lines, layouts(captures), ["capture_id"], spread_by="line_id", row_bytes=_LAYOUT_BYTES)
+    joined = attach(captures.lines, layouts(captures), ["capture_id"], spread_by="line_id")
     return joined.withColumn("cells", evaluated_once(F.split("line_text", ","))).withColumn(
         "well_formed", F.size("cells").eqNullSafe(F.col("width"))
     )

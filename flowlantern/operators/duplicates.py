@@ -16,7 +16,9 @@ from flowlantern.functions.features import (
     unpack_features,
 )
 from flowlantern.functions.hashing import fingerprint
-from flowlantern.operators.relational import first_per_key, sums, with_overall
+from flowlantern.functions.labels import ATTACK, BENIGN
+from flowlantern.operators.relational import attach, first_per_key, sums, with_overall
+from flowlantern.operators.sampling import TEST, TRAIN
 from flowlantern.workspace import checkpointed
 
 # True for null and for -0, the values that COMPARABLE changes. Only -0 has the reciprocal -infinity.
@@ -88,3 +90,35 @@ def estimate_distinct(flows: DataFrame, features: Sequence[str] = FEATURES) -> D
         .agg(*sums("total_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
         .select("source_file", "total_rows", F.least("estimate", "total_rows").alias("distinct_estimate"))
     )
+
+
+def holdout_leakage(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per source file and overall: the test flows, and those whose features also occur in training.
+
+    ``rows`` have a ``split`` and a ``target``. A forest can learn a flow by heart. A leaked flow therefore
+    flatters the scores, and a contradicted one, which training shows only under the other class, spoils them.
+    """
+    values = evaluated_once(feature_array(features, COMPARABLE)).alias("values")
+    kinds = checkpointed(
+        rows.select("source_file", "split", "target", values)
+        .groupBy(fingerprint("values").alias("identity"), "source_file", "split", "target")
+        .count()
+    )
+    learned = checkpointed(
+        kinds.groupBy("identity")
+        .agg(
+            F.bool_or(F.col("split") == TEST).alias("tested"),
+            F.bool_or((F.col("split") == TRAIN) & (F.col("target") == BENIGN)).alias("as_benign"),
+            F.bool_or((F.col("split") == TRAIN) & (F.col("target") == ATTACK)).alias("as_attack"),
+        )
+        .where(F.col("tested") & (F.col("as_benign") | F.col("as_attack")))
+    )
+    agrees = F.when(F.col("target") == ATTACK, F.col("as_attack")).otherwise(F.col("as_benign"))
+    amounts = {
+        "test_rows": F.col("count"),
+        "leaked_rows": F.when(agrees, F.col("count")),
+        "contradicted_rows": F.when(~agrees, F.col("count")),
+    }
+    tested = attach(kinds.where(F.col("split") == TEST), learned, ["identity"], spread_by="source_file", how="left")
+    per_file = tested.withColumns(amounts).groupBy("source_file").agg(*sums(*amounts))
+    return with_overall(per_file, "source_file").groupBy("source_file").agg(*sums(*amounts))

@@ -139,7 +139,7 @@ def head_per_file(flows: DataFrame, count: int = 10_000) -> DataFrame:
         .select("source_file", F.col("flow_id").alias("_bound"))
     )
     return (
-        attach(flows, checkpointed(bounds), ["source_file"], spread_by="flow_id", row_bytes=512, how="left")
+        attach(flows, checkpointed(bounds), ["source_file"], spread_by="flow_id", how="left")
         .where(F.col("flow_id") <= F.coalesce("_bound", "flow_id"))
         .drop("_bound")
         .withColumn("row_no", place)

@@ -33,7 +33,7 @@ def passed_alerts(alerts: DataFrame, cooldown_seconds: int = MINUTE, task_limit:
     busy = checkpointed(timed.groupBy("monitor").count().where(F.col("count") > task_limit))
     if busy.isEmpty():
         return _walk_chains(timed, cooldown)
-    marked = attach(timed, busy, ["monitor"], spread_by="alert_id", row_bytes=512, how="left")
+    marked = attach(timed, busy, ["monitor"], spread_by="alert_id", how="left")
     short, long = marked.where(F.isnull("count")), marked.where(F.isnotnull("count"))
     return _walk_chains(short, cooldown).unionByName(_join_chains(long.drop("count"), cooldown))
 

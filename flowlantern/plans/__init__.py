@@ -4,3 +4,24 @@ A query that has to write does so in a work folder that lasts as long as the Spa
 jobs in ``flowlantern.jobs`` and ``flowlantern.streaming`` do the same work with lasting outputs. The
 ``*_sql`` module beside each group states the same results in DuckDB SQL, which the tests compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flowlantern.plans import alerts, captures, dashboard, features, flows, messages, scoring, training
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of this package by its name."""
+    return {
+        name: function
+        for group in (captures, flows, features, training, scoring, messages, alerts, dashboard)
+        for name, function in inspect.getmembers(group, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "folder"] and not name.startswith("_")
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.functions.features import pack_features
 from flowlantern.jobs import training
-from flowlantern.operators import balancing, scaling
+from flowlantern.operators import balancing, duplicates, scaling
 from flowlantern.operators.messages import decode_flows
 from flowlantern.operators.preparation import training_rows
 from flowlantern.operators.quantiles import bin_edges
@@ -51,6 +51,16 @@ def serving_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.feature_shift(tables.flows, live, tables.features)
 
 
+def holdout_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many held-out flows have a twin in training, which tells how far the test scores can be trusted."""
+    return duplicates.holdout_leakage(random_split(training_rows(Tables(spark, folder).flows)))
+
+
+def class_balance_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The class sizes that a balanced training run will meet, known before it is started."""
+    return balancing.sizes_by_stage(training_rows(Tables(spark, folder).flows))
+
+
 def _z_scored(spark: SparkSession, folder: str) -> DataFrame:
     rows = training.stage_training_table(Tables(spark, folder).flows)
     return rows.select("flow_id", "target", scaling.fit_z_scores(rows).scaled_features())

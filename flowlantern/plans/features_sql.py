@@ -45,3 +45,30 @@ SELECT column_name, labeled.n AS labeled_values, labeled.mean_value AS labeled_m
        (live_mean - labeled_mean) / nullif(labeled_std, 0) AS mean_shift
 FROM {_statistics("labeled_flows")} labeled JOIN {_statistics("decoded")} live USING (column_name)
 """
+
+HOLDOUT_LEAKAGE = f"""
+WITH {USABLE},
+vectors AS (SELECT source_file, split, target, list_transform({FEATURE_LIST}, lambda x: x + 0) AS features FROM usable),
+learned AS (SELECT features, list(DISTINCT target) AS targets FROM vectors WHERE split = 'train' GROUP BY features)
+SELECT source_file, count(*) AS test_rows, count(*) FILTER (target IN targets) AS leaked_rows,
+       count(*) FILTER (target NOT IN targets) AS contradicted_rows
+FROM vectors LEFT JOIN learned USING (features) WHERE split = 'test' GROUP BY ROLLUP (source_file)
+"""
+
+CLASS_BALANCE_BY_STAGE = f"""
+WITH {USABLE},
+sizes AS (SELECT target, count(flow_id) AS usable FROM (VALUES (0), (1)) classes(target) LEFT JOIN usable USING (target)
+          GROUP BY target),
+wanted AS (SELECT *, greatest(sum(usable) OVER (), 1) AS n, (sum(usable) OVER () + 4) // 5 AS t FROM sizes),
+quotas AS (
+    SELECT target, usable, t * usable // n + (row_number() OVER (ORDER BY t * usable % n DESC, target)
+                                              <= t - sum(t * usable // n) OVER ())::INT AS test
+    FROM wanted
+),
+stages AS (
+    SELECT *, usable - test AS train, if(min(train) OVER () > 5, max(train) OVER (), train) AS balanced FROM quotas
+)
+SELECT stage, target::DOUBLE AS target, flow_count::BIGINT AS flow_count,
+       flow_count / nullif(sum(flow_count) OVER (PARTITION BY stage), 0) AS share
+FROM (UNPIVOT stages ON usable, test, train, balanced INTO NAME stage VALUE flow_count)
+"""

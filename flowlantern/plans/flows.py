@@ -10,7 +10,7 @@ from flowlantern.functions.features import feature_array, feature_name, pack_fea
 from flowlantern.functions.labels import target
 from flowlantern.operators import duplicates, profiling, sampling
 from flowlantern.operators.narrowing import portable_type, value_ranges
-from flowlantern.operators.preparation import policy_impact
+from flowlantern.operators.preparation import Policy, apply_policy, policy_impact
 from flowlantern.sources.flow_files import output_name, read_flow_files, write_narrowed_outputs
 from flowlantern.sources.tables import Tables
 from flowlantern.workspace import work_folder
@@ -42,6 +42,11 @@ def missing_value_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
     return policy_impact(Tables(spark, folder).flows)
 
 
+def complete_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored flows that the cleaning rule keeps: those with a label and 76 finite features."""
+    return pack_features(apply_policy(Tables(spark, folder).flows, Policy.CLEANING))
+
+
 def narrow_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The range of each feature in each file, and the smallest type that could store it."""
     tables = Tables(spark, folder)
@@ -67,6 +72,11 @@ def drop_duplicate_flows(spark: SparkSession, folder: str) -> DataFrame:
     return pack_features(duplicates.drop_duplicates(Tables(spark, folder).flows))
 
 
+def drop_duplicates_within_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The flows without copies inside a file, as cleaning leaves them; files may still repeat each other."""
+    return pack_features(duplicates.drop_duplicates(Tables(spark, folder).flows, within=["source_file"]))
+
+
 def approx_distinct_flows(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap estimate of the different flows per file, to see whether deduplication would pay."""
     return duplicates.estimate_distinct(Tables(spark, folder).flows)

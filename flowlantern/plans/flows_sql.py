@@ -100,6 +100,17 @@ WITH {_COPIES}
 SELECT flow_id, source_file, event_time, {FEATURE_LIST} AS features, label FROM copies WHERE flow_id = first_id
 """
 
+DROP_DUPLICATES_WITHIN_FILES = f"""
+WITH {_COPIES}
+SELECT flow_id, source_file, event_time, {FEATURE_LIST} AS features, label FROM copies
+QUALIFY flow_id = min(flow_id) OVER (PARTITION BY source_file, first_id)
+"""
+
+COMPLETE_FLOWS = f"""
+SELECT flow_id, source_file, event_time, {FEATURE_LIST} AS features, label FROM labeled_flows
+WHERE label IS NOT NULL AND {MISSING_CELLS} = 0 AND {INFINITE_CELLS} = 0
+"""
+
 SAMPLE_FLOWS = f"""
 SELECT flow_id, source_file, event_time, {FEATURE_LIST} AS features, label
 FROM labeled_flows WHERE {draw("sample")} < 10

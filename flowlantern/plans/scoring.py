@@ -10,7 +10,7 @@ from flowlantern.functions.labels import target
 from flowlantern.jobs.archive import archive_scored, rescore_recent
 from flowlantern.jobs.training import write_importances
 from flowlantern.models import comparison
-from flowlantern.models.saved_forest import impurity_importances, score_with_each
+from flowlantern.models.saved_forest import impurity_importances
 from flowlantern.operators import evaluation
 from flowlantern.operators.metrics import flow_metrics, under_attack
 from flowlantern.operators.preparation import training_rows
@@ -61,7 +61,7 @@ def approx_auc_by_attack(spark: SparkSession, folder: str) -> DataFrame:
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact area under the ROC curve of each saved model."""
     tables = Tables(spark, folder)
-    areas = evaluation.roc_auc(score_with_each(tables.flows, tables.forests(), target()), "model_name")
+    areas = evaluation.roc_auc(comparison.score_with_each(tables.flows, tables.forests(), target()), "model_name")
     models = tables.read("forest_nodes").select("model_name").distinct()
     return models.join(areas, "model_name", "left").fillna(0, ["attack_rows", "benign_rows"])
 

@@ -46,6 +46,7 @@ def build_session(app_name: str = "flowlantern") -> SparkSession:
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     return apply_defaults(builder.getOrCreate())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlantern.catalog import CATALOG, Catalog
 from flowlantern.operators.captures import Captures
 from flowlantern.operators.relational import attach
+from flowlantern.sources.flow_files import decoded_path
 from flowlantern.workspace import checkpointed, stored
 
 
@@ -38,9 +39,8 @@ def read_captures(spark: SparkSession, root: str, pattern: str = "*.csv", catalo
     )
     lines = attach(counted, blocks, ["capture_id", "block"], spread_by="counter")
     lines = lines.withColumn("line_id", F.col("counter") + F.col("offset"))
-    file_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file_path")
     headers = lines.where(F.col("line_id") == 1).select(
-        "capture_id", file_path, "delivered_at", F.col("line_text").alias("header_line")
+        "capture_id", decoded_path("uri").alias("file_path"), "delivered_at", F.col("line_text").alias("header_line")
     )
     below_headers = lines.where(F.col("line_id") > 1).select("line_id", "capture_id", "line_text")
     return Captures(checkpointed(headers), below_headers, catalog)

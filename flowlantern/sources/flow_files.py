@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flowlantern.catalog import FEATURES
+from flowlantern.catalog import CATALOG, FEATURES, Catalog, columns_by_spelling, columns_of
 from flowlantern.concurrency import side_by_side
 from flowlantern.functions.features import AS_DOUBLE, map_features
+from flowlantern.operators.captures import LABEL_FIELD
 from flowlantern.operators.narrowing import parquet_type, value_ranges
 from flowlantern.operators.relational import union_by_name
 from flowlantern.schema import ddl, quoted, types_of
@@ -69,10 +70,46 @@ def write_narrowed_outputs(flows: DataFrame, root: str, features: Sequence[str]
 
 
 def read_flow_files(spark: SparkSession, root: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """All Parquet files under ``root`` as one table, aligned by column name, with the features as doubles.
+    """All Parquet files under ``root`` as one table, aligned by column name, with the features as doubles."""
+    return union_by_name(map_features(scan, AS_DOUBLE, features) for scan in _scans(spark, root))
 
-    Spark cannot merge an integer column with a float one. So tasks read each file's footer, and the files
-    are scanned in groups that share a read schema; there are few, however many the files.
+
+def read_flows(spark: SparkSession, root: str, catalog: Catalog = CATALOG) -> DataFrame:
+    """The flow files under ``root`` as the table that profiling, training and publishing work on.
+
+    The files may come from this library or from other tools, with columns in any spelling of the catalog.
+    Flows that lack them get their file's name as ``source_file``, no ``event_time`` and no ``label``, and a
+    ``flow_id`` that counts up from a hash of the file's path, so that adding files changes no id.
+    """
+    columns = columns_by_spelling(catalog) | {LABEL_FIELD: "label"}
+    defaults = {
+        "flow_id": F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + F.col("_metadata.row_index"),
+        "source_file": F.regexp_replace(decoded_path("_metadata.file_name"), r"\.parquet\z", ""),
+        "event_time": F.lit(None).cast("timestamp"),
+        "label": F.lit(None).cast("string"),
+    }
+
+    def standard(scan: DataFrame) -> DataFrame:
+        names = [columns.get(name.strip(), name) for name in scan.columns]
+        absent = {name: value for name, value in defaults.items() if name not in names}
+        flows = scan.select("*", *absent.values()).toDF(*names, *absent)
+        # A clean store marks the output of a capture that kept nothing by a row without a line id.
+        flows = flows.where(F.col("line_id").isNotNull()) if "line_id" in names else flows
+        return map_features(flows, AS_DOUBLE, columns_of(catalog))
+
+    return union_by_name(map(standard, _scans(spark, root)))
+
+
+def decoded_path(uri: str) -> Column:
+    """A file's path or name as people write it, from the URI form in which Spark reports it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _scans(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The Parquet files under ``root``, in groups that share a read schema.
+
+    Spark cannot merge an integer column with a float one, so tasks read each file's footer first. There
+    are few groups, however many the files.
     """
     listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     uri = F.col("_metadata.file_path")
@@ -82,10 +119,9 @@ def read_flow_files(spark: SparkSession, root: str, features: Sequence[str] = FE
         paths_by_schema[schema].append(_literal_path(path))
     if not paths_by_schema:
         raise FileNotFoundError(f"no Parquet files under {root}")
-    return union_by_name(
-        map_features(spark.read.schema(ddl(json.loads(schema))).parquet(*paths), AS_DOUBLE, features)
-        for schema, paths in sorted(paths_by_schema.items())
-    )
+    return [
+        spark.read.schema(ddl(json.loads(schema))).parquet(*paths) for schema, paths in sorted(paths_by_schema.items())
+    ]
 
 
 def _read_schemas(uris: pa.Array) -> pa.Array:

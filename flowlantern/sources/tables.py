@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.catalog import Catalog, Feature, columns_of
+from flowlantern.models.classifier import Classifier, ModelNotFoundError
 from flowlantern.models.saved_forest import NODE_TYPES, SCALER_TYPES, SavedForest, load_forest, load_forests
+from flowlantern.models.training import TrainedForest
 from flowlantern.operators.captures import Captures
 from flowlantern.schema import ALERT_MESSAGE, FLOW_MESSAGE, METRIC_POINT, ddl
 from flowlantern.session import apply_defaults
@@ -85,8 +87,16 @@ class Tables:
 
     def forest(self, name: str = SERVED_MODEL) -> SavedForest:
         """One saved model; by default the one in service."""
+        if not files.exists(self.spark, self.path("forest_nodes")):
+            raise ModelNotFoundError(f"there are no saved models in {self.folder}")
         return load_forest(self.read("forest_nodes"), self.read("model_scalers"), name)
 
     def forests(self) -> list[SavedForest]:
         """All saved models."""
         return load_forests(self.read("forest_nodes"), self.read("model_scalers"))
+
+
+def open_model(spark: SparkSession, address: str) -> Classifier:
+    """The model ``name`` in the tables of ``folder#name``; any other address is a saved MLlib pipeline."""
+    folder, mark, name = address.rpartition("#")
+    return Tables(spark, folder).forest(name) if mark else TrainedForest.load(spark, address)

@@ -1,4 +1,7 @@
-"""Jobs on the stream of alert messages. An alert that is delivered twice counts once in all of them."""
+"""Jobs on the stream of alert messages. An alert that is delivered twice counts once in all of them.
+
+A ``horizon`` bounds how long alerts are remembered for that; see ``drop_repeats``.
+"""
 
 from __future__ import annotations
 
@@ -14,38 +17,41 @@ from flowlantern.schema import types_of
 from flowlantern.sources import files
 from flowlantern.sources.stores import PART, KeyedTable, by_time
 from flowlantern.streaming.job import StreamJob, append_to_table, checkpointed_writer, maintain_table
+from flowlantern.streaming.repeats import drop_repeats
 from flowlantern.workspace import checkpointed, stored
 
 
-def _distinct_alerts(messages: DataFrame) -> DataFrame:
+def _distinct_alerts(messages: DataFrame, horizon: str | None) -> DataFrame:
     """Decoding comes first, so that long payloads are not shuffled."""
-    return decode_alerts(messages).drop("payload").dropDuplicates(["alert_id"])
+    return drop_repeats(decode_alerts(messages).drop("payload"), ["alert_id"], "arrived_at", horizon)
 
 
-def keep_history(messages: DataFrame, output: str) -> StreamJob:
+def keep_history(messages: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Append every alert, complete or not, to the typed table ``history``."""
-    return append_to_table(_distinct_alerts(messages), output, "history")
+    return append_to_table(_distinct_alerts(messages, horizon), output, "history")
 
 
-def notify(messages: DataFrame, output: str, duration_unit: str = "ms") -> StreamJob:
+def notify(messages: DataFrame, output: str, duration_unit: str = "ms", horizon: str | None = None) -> StreamJob:
     """Put the chat message of every complete alert into ``outbox``, for a chat gateway to send."""
-    complete = _distinct_alerts(messages).where("is_complete")
+    complete = _distinct_alerts(messages, horizon).where("is_complete")
     texts = complete.select("alert_id", alert_text(duration_unit).alias("message_text"))
     return append_to_table(texts, output, "outbox")
 
 
-def track_incidents(messages: DataFrame, output: str, gap_seconds: int = MINUTE) -> StreamJob:
+def track_incidents(
+    messages: DataFrame, output: str, gap_seconds: int = MINUTE, horizon: str | None = None
+) -> StreamJob:
     """Keep each monitor's ``bursts`` of alerts up to date. The result chains them into incidents.
 
     Session windows would have to drop late alerts, which can join two incidents into one, and would sort
     all alerts of the busiest monitor in one task.
     """
-    bursts = alert_bursts(_distinct_alerts(messages), gap_seconds)
+    bursts = alert_bursts(_distinct_alerts(messages, horizon), gap_seconds)
     job = maintain_table(bursts, output, "bursts", ["source_tag", "slot_start"], by_time("slot_start", HOUR))
     return StreamJob(job.writers, lambda: incidents(job.result(), gap_seconds))
 
 
-def throttle(messages: DataFrame, output: str, cooldown_seconds: int = MINUTE) -> StreamJob:
+def throttle(messages: DataFrame, output: str, cooldown_seconds: int = MINUTE, horizon: str | None = None) -> StreamJob:
     """Decide for every complete alert whether it is passed on. The result is those that are.
 
     ``decisions`` holds all alerts, with ``suppressed_alerts`` null for the suppressed ones. A late alert
@@ -53,7 +59,7 @@ def throttle(messages: DataFrame, output: str, cooldown_seconds: int = MINUTE) -
     back to; earlier hours are left alone.
     """
     spark = messages.sparkSession
-    alerts = _distinct_alerts(messages).where("is_complete").select("alert_id", "source_tag", "arrived_at")
+    alerts = _distinct_alerts(messages, horizon).where("is_complete").select("alert_id", "source_tag", "arrived_at")
     types = {**types_of(alerts), "suppressed_alerts": "bigint"}
     decisions = KeyedTable(f"{output}/decisions", types, ["alert_id"], by_time("arrived_at", HOUR))
 
@@ -87,5 +93,5 @@ def _reopen(decisions: KeyedTable, delivery: DataFrame, cooldown: int) -> tuple[
         .agg((F.max(arrival) + cooldown).alias("until"))
     )
     keyed = undecided.withColumn("monitor", F.struct("source_tag"))
-    marked = attach(keyed, cooling, ["monitor"], spread_by="alert_id", row_bytes=512, how="left")
+    marked = attach(keyed, cooling, ["monitor"], spread_by="alert_id", how="left")
     return undecided, marked.where(arrival >= F.coalesce("until", arrival))

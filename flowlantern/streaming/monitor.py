@@ -131,7 +131,9 @@ def _attempt(sink: str, micro_batch: int, write: Callable[[], None]) -> None:
     try:
         write()
     except Exception as error:
-        log.error("Micro-batch %d could not be written to the %s: %s", micro_batch, sink, error)
+        summary = " ".join(str(error).splitlines()[:2])
+        log.error("Micro-batch %d could not be written to the %s: %s", micro_batch, sink, summary)
+        log.debug("The failure in full:", exc_info=True)
 
 
 def raise_alerts(scored: DataFrame, alert_topic: Topic, output: str, source_tag: str = SOURCE_TAG) -> StreamJob:

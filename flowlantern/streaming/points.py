@@ -1,4 +1,7 @@
-"""Jobs on the stream of metric points. Late points always count, and repeated ones count once."""
+"""Jobs on the stream of metric points. Repeated points count once.
+
+Late points always count, unless a ``horizon`` bounds how long points are remembered; see ``drop_repeats``.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from flowlantern.operators.timeseries import POINT_KEY, attack_share, bucket_poi
 from flowlantern.sources.metric_store import MetricStore
 from flowlantern.sources.stores import by_time
 from flowlantern.streaming.job import StreamJob, checkpointed_writer, maintain_table
+from flowlantern.streaming.repeats import drop_repeats
 
 
 def collect_points(points: DataFrame, store: MetricStore, output: str) -> StreamJob:
@@ -17,14 +21,14 @@ def collect_points(points: DataFrame, store: MetricStore, output: str) -> Stream
     return StreamJob([writer], lambda: store.read(points.sparkSession))
 
 
-def maintain_dashboard(points: DataFrame, output: str) -> StreamJob:
+def maintain_dashboard(points: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Keep the values of all panels, for the whole history, in ``buckets``."""
-    buckets = bucket_points(points.dropDuplicates(list(POINT_KEY)))
+    buckets = bucket_points(drop_repeats(points, POINT_KEY, "point_time", horizon))
     return maintain_table(buckets, output, "buckets", ["bucket_start"], by_time("bucket_start", DAY))
 
 
-def follow_attack_share(points: DataFrame, output: str) -> StreamJob:
+def follow_attack_share(points: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Keep each monitor's share of attack flows per sliding window in ``windows``."""
-    counts = points.select(*POINT_KEY, "total_flows", "attack_count").dropDuplicates(list(POINT_KEY))
+    counts = drop_repeats(points.select(*POINT_KEY, "total_flows", "attack_count"), POINT_KEY, "point_time", horizon)
     keys = ["source_tag", "window_start"]
     return maintain_table(attack_share(counts), output, "windows", keys, by_time("window_start", HOUR))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlantern.schema import ddl
 from flowlantern.session import runs_locally
 from flowlantern.sources import files
 
@@ -49,3 +52,9 @@ def stored(rows: DataFrame, path: str | None = None, spark: SparkSession | None
     path = path or f"{work_folder(spark, 'step')}/rows"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], types: Mapping[str, str]) -> DataFrame:
+    """A few rows, such as a report's, as a table. Through Arrow they need no Python worker to be read."""
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(types)}
+    return spark.createDataFrame(pa.table(columns), ddl(types))

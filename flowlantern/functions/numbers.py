@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast also takes Java spellings such as "1f" and "0x1p3", which a flow meter never writes.
 _DECIMAL_OR_INFINITY = r"\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+)) *+\z"
+# What Spark's cast takes beyond that: Java's "1f", "1d" and "0x1p3", and control characters as padding.
+_JAVA_SPELLING = r"[fFdDxX\x00-\x1f](?<=[\d.].|[\x00-\x1f])"
 
 
-def parse_number(cell: Column, otherwise: float | None = None) -> Column:
-    """A CSV cell as a double if it is a decimal number or an infinity, else ``otherwise``."""
-    return F.when(cell.rlike(_DECIMAL_OR_INFINITY), cell.cast("double")).otherwise(otherwise)
+def parse_number(cell: Column) -> Column:
+    """A CSV cell as a double if it is a decimal number or an infinity, else null."""
+    return F.when(cell.rlike(_DECIMAL_OR_INFINITY), cell.cast("double"))
+
+
+def cast_number(cell: Column) -> Column:
+    """``parse_number`` at a quarter of the cost, for the cells of a line that ``casts_cleanly``."""
+    return F.nanvl(cell.try_cast("double"), F.lit(None))
+
+
+def casts_cleanly(line: Column) -> Column:
+    """Whether a line is free of spellings that a cast would wrongly take for numbers."""
+    return ~line.rlike(_JAVA_SPELLING)
 
 
 def fits_integer(value: Column, bits: int = 64) -> Column:

@@ -18,9 +18,9 @@ def score_with_each(flows: DataFrame, models: Sequence[Classifier], *keep: Colum
     results = []
     for place, model in enumerate(models):
         flows = model.score(flows).withColumnRenamed("attack_probability", f"_probability_{place}")
-        results.append(F.struct(F.lit(model.name), f"_probability_{place}"))
-    typed = F.array(*results).cast("array<struct<model_name: string, attack_probability: double>>")
-    scored = flows.select(*keep, typed.alias("results"))
+        probability = F.col(f"_probability_{place}").alias("attack_probability")
+        results.append(F.struct(F.lit(model.name).alias("model_name"), probability))
+    scored = flows.select(*keep, F.array(*results).alias("results"))
     return scored.select("*", F.inline("results")).drop("results").withColumn("prediction", verdict())
 
 

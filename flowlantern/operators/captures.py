@@ -6,6 +6,7 @@ of its capture, so one plan reads all captures, however many different headers t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog, columns_of
 from flowlantern.functions.features import evaluated_once, string_array
-from flowlantern.functions.numbers import is_whole, parse_number
+from flowlantern.functions.numbers import cast_number, casts_cleanly, is_whole, parse_number
 from flowlantern.operators.relational import attach
 
 LABEL_FIELD = "Label"
@@ -102,8 +103,13 @@ def cell(at: Column | str) -> Column:
 
 
 def feature_values(missing: float | None = None) -> Column:
-    """The features of a split line: null if the header lacks one, ``missing`` if its cell is no number."""
-    return F.transform("feature_at", lambda at: F.when(at >= 0, parse_number(cell(at), missing)))
+    """The features of a well-formed line: null if the header lacks one, ``missing`` if its cell is no number."""
+
+    def values(read: Callable[[Column], Column]) -> Column:
+        return F.transform("feature_at", lambda at: F.when(at >= 0, F.coalesce(read(cell(at)), F.lit(missing))))
+
+    plain = casts_cleanly(F.col("line_text"))
+    return F.when(F.col("well_formed"), F.when(plain, values(cast_number)).otherwise(values(parse_number)))
 
 
 def raw_flows(captures: Captures) -> DataFrame:

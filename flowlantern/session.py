@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 # None of these changes a result.
 _DEFAULTS = {
-    # The JVM never compiles methods above 8,000 bytes, and generated code for 76 columns is larger than
-    # that. With this limit Spark splits such stages into small methods, which run about five times faster.
+    # Fused code for 76 columns is one method that the JVM compiles slowly or, above 8,000 bytes, never.
+    # With these limits Spark splits such stages into small methods, which run five to seven times faster.
+    "spark.sql.codegen.maxFields": "60",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that remember every key they have seen must keep that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

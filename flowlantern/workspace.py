@@ -49,8 +49,10 @@ def stored(rows: DataFrame, path: str | None = None, spark: SparkSession | None
     it goes to a work folder. Pass ``spark`` to read it back in another session than that of ``rows``.
     """
     spark = spark or rows.sparkSession
+    # Dictionaries save a tenth of the space and double the time to write, which only a lasting table repays.
+    writer = rows.write.option("parquet.enable.dictionary", path is not None)
     path = path or f"{work_folder(spark, 'step')}/rows"
-    rows.write.mode("overwrite").parquet(path)
+    writer.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

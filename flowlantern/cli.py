@@ -14,24 +14,27 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlantern.functions.buckets import MICROS
-from flowlantern.jobs import replay, training
-from flowlantern.jobs.cleaning import CleanStore, clean_folder
+from flowlantern.functions.buckets import HOUR, MICROS
+from flowlantern.functions.labels import target
+from flowlantern.jobs import archive, replay, training
+from flowlantern.jobs.cleaning import CleanStore, clean_folder, current_deliveries, take_deliveries
 from flowlantern.models import comparison, validation
+from flowlantern.models.export import export_forest
 from flowlantern.models.training import BALANCED_SPEC, SERVED_SPEC, ForestSpec
 from flowlantern.operators import profiling, sampling, timeseries
 from flowlantern.operators.preparation import training_rows
 from flowlantern.plans import named_queries
 from flowlantern.schema import ALERT_MESSAGE, FLOW_MESSAGE
 from flowlantern.session import build_session
+from flowlantern.sources import files
 from flowlantern.sources.csv_captures import read_captures
 from flowlantern.sources.flow_files import read_flows
-from flowlantern.sources.metric_store import MetricStore
+from flowlantern.sources.metric_store import MetricStore, export_lines
 from flowlantern.sources.tables import open_model
 from flowlantern.sources.topics import Topic, open_topic
 from flowlantern.streaming import alerts
 from flowlantern.streaming.monitor import INTERVAL_SECONDS, SOURCE_TAG, Monitor
-from flowlantern.workspace import stored
+from flowlantern.workspace import checkpointed, stored
 
 SHOWN_ROWS = 400
 
@@ -43,6 +46,13 @@ def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     return clean_folder(spark, args.csv_folder, CleanStore(args.store, narrow=args.narrow), args.quarantine)
 
 
+def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean only new and changed CSV captures, each replacing the output of its file name."""
+    store = CleanStore(args.store, narrow=args.narrow)
+    take_deliveries(read_captures(spark, args.csv_folder, modified_after=args.since), store)
+    return current_deliveries(spark, store).orderBy("source_file")
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report size, class balance and bad cells of flow files."""
     return profiling.profile_flows(read_flows(spark, args.flows)).orderBy("source_file")
@@ -63,7 +73,22 @@ def train_balanced(spark: SparkSession, args: Namespace) -> None:
 
 def cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the balanced forest's attack F1 over stratified folds."""
-    return validation.cross_validate(training_rows(read_flows(spark, args.flows)), args.folds, _spec(args))
+    rows = training_rows(read_flows(spark, args.flows))
+    if args.first:
+        rows = sampling.shuffled_prefix(rows, args.first)
+    return validation.cross_validate(rows, args.folds, _spec(args))
+
+
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Judge a model on labelled flows, and write all quality measures as a JSON report."""
+    scored = open_model(spark, args.model).score(read_flows(spark, args.flows))
+    verdicts = checkpointed(scored.select(target(), "attack_probability", "prediction"))
+    files.write_json(spark, args.report, training.evaluate_in_full(verdicts))
+
+
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Store a trained model as plain tables, to be opened as FOLDER#NAME."""
+    export_forest(spark, args.model, args.folder, args.name)
 
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,8 +98,14 @@ def compare(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Classify flow files, and write them with their verdicts."""
-    stored(open_model(spark, args.model).score(read_flows(spark, args.flows)), args.output)
+    """Classify flow files, and merge them with their verdicts into an archive."""
+    archive.archive_scored(read_flows(spark, args.flows), open_model(spark, args.model), args.archive)
+
+
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Let another model revise the verdicts of an archive's latest flows."""
+    table = archive.open_archive(spark, args.archive)
+    archive.rescore_recent(spark, table, open_model(spark, args.model), args.hours * HOUR)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +126,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         source_tag=args.tag,
         interval_seconds=None if args.per_batch else INTERVAL_SECONDS,
         keep_scaled=args.keep_scaled,
+        count_corrupt=not args.skip_corrupt,
     )
     watcher.watch(_subscribe(spark, open_topic(args.topic, FLOW_MESSAGE, args.batch_limit), args)).run(args.every)
 
@@ -111,6 +143,11 @@ def panel(spark: SparkSession, args: Namespace) -> DataFrame:
     return timeseries.latest_values(series) if args.latest else series
 
 
+def export_points(spark: SparkSession, args: Namespace) -> None:
+    """Write a metric store in line protocol, for loading into a time-series database."""
+    export_lines(MetricStore(args.metrics).read(spark), args.output)
+
+
 def screen(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take CSV captures through cleaning, publishing and scoring, to an alert per attacked capture."""
     return replay.screen_captures(read_captures(spark, args.csv_folder), open_model(spark, args.model), args.output)
@@ -161,6 +198,9 @@ def build_parser() -> ArgumentParser:
     option = command(clean, "csv_folder", "store")
     option("--narrow", action="store_true", help="store each capture in the smallest numeric types")
     option("--quarantine", help="keep the dropped lines in this table")
+    option = command(deliver, "csv_folder", "store")
+    option("--narrow", action="store_true", help="store each capture in the smallest numeric types")
+    option("--since", type=_micros, help="do not even open files last changed before this time, in ISO 8601")
     command(profile, "flows")
 
     option = command(train, "flows", "model", "report")
@@ -170,9 +210,13 @@ def build_parser() -> ArgumentParser:
     _forest_options(command(train_balanced, "flows", "output"), BALANCED_SPEC)
     option = command(cross_validate, "flows")
     option("--folds", type=int, default=5)
+    option("--first", type=int, help="for a quick run, use only the first flows of a repeatable shuffle")
     _forest_options(option, BALANCED_SPEC)
     command(compare, "flows")("models", nargs="+", metavar="MODEL")
-    command(score, "flows", "model", "output")
+    command(evaluate, "flows", "model", "report")
+    command(export_model, "model", "folder", "name")
+    command(score, "flows", "model", "archive")
+    command(rescore, "archive", "model")("--hours", type=int, default=24, help="default: %(default)s")
 
     command(publish, "flows", "topic")("--head", type=int, help="publish only the first flows of each file")
     option = command(monitor, "topic", "model", "output")
@@ -181,6 +225,7 @@ def build_parser() -> ArgumentParser:
     option("--tag", default=SOURCE_TAG, help="this monitor's name in points and alerts")
     option("--per-batch", action="store_true", help="one point per micro-batch instead of per ten seconds")
     option("--keep-scaled", action="store_true", help="archive the scaled features too")
+    option("--skip-corrupt", action="store_true", help="archive corrupt messages, but leave them out of the points")
     _stream_options(option)
     option = command(notify, "topic", "output")
     option("--duration-unit", default="ms", help="the caption after the mean duration")
@@ -191,6 +236,7 @@ def build_parser() -> ArgumentParser:
     option("name", choices=timeseries.PANELS)
     option("--as-of", type=_micros, help="the panel's end in ISO 8601; default: the latest point")
     option("--latest", action="store_true", help="show only each metric's last known value")
+    command(export_points, "metrics", "output")
     command(screen, "csv_folder", "model", "output")
     option = command(query)
     option("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog, columns_of
+from flowlantern.concurrency import side_by_side
 from flowlantern.functions.features import unpack_features
 from flowlantern.operators.captures import Captures, source_file
 from flowlantern.operators.cleaning import clean_flows, cleaning_funnel, group_lines, kept_flows, rejected_lines
-from flowlantern.operators.relational import attach, first_per_key
+from flowlantern.operators.joins import attach
+from flowlantern.operators.relational import first_per_key
 from flowlantern.sources.csv_captures import read_captures
-from flowlantern.sources.flow_files import output_name, read_flow_files, write_narrowed_outputs, write_outputs
+from flowlantern.sources.flow_files import output_name, read_flow_files, write_outputs
+from flowlantern.sources.narrowed_files import write_narrowed_outputs
 from flowlantern.sources.stores import read_or_empty
-from flowlantern.workspace import checkpointed, stored
+from flowlantern.workspace import checkpointed, checkpointed_with_count, stored
 
 _DELIVERY = {"source_file": "string", "delivered_at": "timestamp", "capture_id": "bigint"}
 
@@ -40,7 +43,7 @@ class CleanStore:
         features = columns_of(self.catalog)
         rows = unpack_features(named.unionByName(empty, allowMissingColumns=True), features)
         if self.narrow:
-            write_narrowed_outputs(rows, self.path, features)
+            write_narrowed_outputs(rows, self.path, features, key="line_id")
         else:
             write_outputs(rows, self.path)
 
@@ -62,8 +65,12 @@ class CleanStore:
 def clean_into_store(captures: Captures, store: CleanStore) -> DataFrame:
     """Clean every capture into an output of its own, and return how much of each survived every step."""
     groups = stored(group_lines(captures))
-    store.write(kept_flows(groups), captures, output_name("source_file", identity="capture_id"))
-    return stored(cleaning_funnel(captures, groups), f"{store.path}/_reports/funnel")
+    _, funnel = side_by_side(
+        groups.sparkSession,
+        lambda: store.write(kept_flows(groups), captures, output_name("source_file", identity="capture_id")),
+        lambda: stored(cleaning_funnel(captures, groups), f"{store.path}/_reports/funnel"),
+    )
+    return funnel
 
 
 def clean_folder(spark: SparkSession, csv_folder: str, store: CleanStore, quarantine: str | None = None) -> DataFrame:
@@ -87,8 +94,9 @@ def take_deliveries(captures: Captures, store: CleanStore) -> None:
     """
     current = current_deliveries(captures.files.sparkSession, store)
     offered = captures.files.select(source_file(), "delivered_at", "capture_id")
-    new = checkpointed(_latest_per_name(offered.unionByName(current)).exceptAll(current))
-    if new.isEmpty():
+    both = offered.withColumn("is_new", F.lit(True)).unionByName(current.withColumn("is_new", F.lit(False)))
+    new, new_captures = checkpointed_with_count(_latest_per_name(both, "is_new").where("is_new").drop("is_new"))
+    if not new_captures:
         return
     fresh = replace(captures, files=checkpointed(captures.files.join(new, "capture_id", "semi")))
     store.write(stored(clean_flows(fresh)), fresh, output_name("source_file"))
@@ -99,5 +107,5 @@ def _ledger(store: CleanStore) -> str:
     return f"{store.path}/_reports/deliveries"
 
 
-def _latest_per_name(deliveries: DataFrame) -> DataFrame:
-    return first_per_key(deliveries, ["source_file"], [F.desc("delivered_at"), F.desc("capture_id")])
+def _latest_per_name(deliveries: DataFrame, *ties: str) -> DataFrame:
+    return first_per_key(deliveries, ["source_file"], [F.desc("delivered_at"), F.desc("capture_id"), *ties])

@@ -15,13 +15,13 @@ from flowlantern.operators.evaluation import accuracy, confusion, f1, flow_total
 
 def score_with_each(flows: DataFrame, models: Sequence[Classifier], *keep: Column | str) -> DataFrame:
     """One row per flow and model: ``keep``, the model's name, its probability and its prediction."""
-    results = []
+    results = {}
     for place, model in enumerate(models):
-        flows = model.score(flows).withColumnRenamed("attack_probability", f"_probability_{place}")
-        probability = F.col(f"_probability_{place}").alias("attack_probability")
-        results.append(F.struct(F.lit(model.name).alias("model_name"), probability))
-    scored = flows.select(*keep, F.array(*results).alias("results"))
-    return scored.select("*", F.inline("results")).drop("results").withColumn("prediction", verdict())
+        column = f"_probability_{place}"
+        flows = model.score(flows).withColumnRenamed("attack_probability", column)
+        results[column] = F.struct(F.lit(model.name).alias("model_name"), F.col(column).alias("attack_probability"))
+    scored = flows.select(*keep, *results).select("*", F.inline(F.array(*results.values())))
+    return scored.drop(*results).withColumn("prediction", verdict())
 
 
 def compare_models(test: DataFrame, models: Sequence[Classifier]) -> DataFrame:
@@ -62,8 +62,8 @@ def growth_curves(flows: DataFrame, forests: Sequence[SavedForest]) -> DataFrame
         return pairs.cast("array<struct<model_name: string, verdicts: array<boolean>>>")
 
     sequences = (
-        flows.select(target(), per_model(SavedForest.verdicts_by_tree_count).alias("found"))
-        .select("target", F.inline("found"))
+        flows.withColumn("target", target())
+        .select("target", F.inline(per_model(SavedForest.verdicts_by_tree_count)))
         .groupBy("model_name", "target", "verdicts")
         .count()
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlantern.functions.buckets import MICROS, MINUTE, bucket_start, micros_between
-from flowlantern.functions.features import IS_NULL, any_feature
 from flowlantern.functions.payloads import parse_numbers
 from flowlantern.operators.metrics import under_attack
 from flowlantern.operators.relational import first_per_key, sums
@@ -31,11 +30,15 @@ def encode_alerts(points: DataFrame) -> DataFrame:
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add ``is_complete`` and the metrics, each null where the payload has no value of its type."""
-    return (
-        messages.withColumn("_decoded", parse_numbers("payload", METRIC_TYPES))
-        .select("*", *(f"_decoded.{metric}" for metric in METRICS))
-        .select(*messages.columns, (~any_feature(IS_NULL, METRICS)).alias("is_complete"), *METRICS)
-    )
+    metrics = [f"_decoded.{metric}" for metric in METRICS]
+    is_complete = " AND ".join(f"{metric} IS NOT NULL" for metric in metrics)
+    decoded = messages.withColumn("_decoded", parse_numbers("payload", METRIC_TYPES))
+    return decoded.selectExpr("*", f"{is_complete} AS is_complete", *metrics).drop("_decoded")
+
+
+def complete_alerts(messages: DataFrame) -> DataFrame:
+    """The messages whose payload holds all metrics, with those metrics."""
+    return decode_alerts(messages).where("is_complete").drop("is_complete")
 
 
 def latest_alerts(messages: DataFrame) -> DataFrame:
@@ -52,12 +55,12 @@ def mark_alerted(points: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def alert_bursts(alerts: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
-    """Condense a table or stream of decoded alerts to one row per monitor and slot of ``gap_seconds``.
+    """Condense a table or stream of complete alerts to one row per monitor and slot of ``gap_seconds``.
 
     No gap inside a slot can end an incident, so incidents are made of whole bursts.
     """
     return (
-        alerts.where(F.col("is_complete") & under_attack())
+        alerts.where(under_attack())
         .groupBy("source_tag", bucket_start("arrived_at", gap_seconds).alias("slot_start"))
         .agg(
             F.min("arrived_at").alias("started_at"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowlantern.catalog import CATALOG, Catalog, columns_of
 from flowlantern.functions.features import evaluated_once, string_array
 from flowlantern.functions.numbers import cast_number, casts_cleanly, is_whole, parse_number
-from flowlantern.operators.relational import attach
+from flowlantern.operators.joins import attach
 
 LABEL_FIELD = "Label"
 # Header fields that name the port, which a model would learn by heart.
@@ -49,8 +49,8 @@ def resolve_header(header: str, catalog: Catalog) -> Column:
     """The fields of a header line without byte order mark and padding, aliases replaced by their names."""
     renames = {alias: feature.name for feature in catalog for alias in feature.aliases}
     names = F.map_from_arrays(string_array(list(renames)), string_array(list(renames.values())))
-    fields = F.transform(F.split(header, ","), lambda field: F.trim(F.regexp_replace(field, "^\N{BYTE ORDER MARK}", "")))
-    return F.transform(fields, lambda field: F.coalesce(F.try_element_at(names, field), field))
+    fields = F.split(F.regexp_replace(header, "(?<=^|,)\N{BYTE ORDER MARK}", ""), ",")
+    return F.transform(fields, lambda field: F.coalesce(F.try_element_at(names, F.trim(field)), F.trim(field)))
 
 
 def layouts(captures: Captures) -> DataFrame:
@@ -89,9 +89,10 @@ def layouts(captures: Captures) -> DataFrame:
     )
 
 
-def split_lines(captures: Captures) -> DataFrame:
-    """The lines with their layouts, their ``cells``, and whether they are ``well_formed``."""
-    joined = attach(captures.lines, layouts(captures), ["capture_id"], spread_by="line_id")
+def split_lines(captures: Captures, *layout: str) -> DataFrame:
+    """The lines with their ``cells``, whether they are ``well_formed``, and the named columns of their layouts."""
+    wanted = layouts(captures).select("capture_id", "width", *layout)
+    joined = attach(captures.lines, wanted, ["capture_id"], spread_by="line_id")
     return joined.withColumn("cells", evaluated_once(F.split("line_text", ","))).withColumn(
         "well_formed", F.size("cells").eqNullSafe(F.col("width"))
     )
@@ -115,7 +116,7 @@ def feature_values(missing: float | None = None) -> Column:
 def raw_flows(captures: Captures) -> DataFrame:
     """All well-formed lines as one typed table, aligned by column name and otherwise untouched."""
     return (
-        split_lines(captures)
+        split_lines(captures, "source_file", "feature_at", "label_at")
         .where("well_formed")
         .select(
             "line_id",

@@ -16,7 +16,7 @@ from flowlantern.functions.hashing import fingerprint
 from flowlantern.functions.labels import standard_label
 from flowlantern.functions.numbers import parse_number
 from flowlantern.operators.captures import Captures, cell, feature_values, layouts, split_lines
-from flowlantern.operators.relational import attach
+from flowlantern.operators.joins import attach
 from flowlantern.workspace import checkpointed
 
 VALUES = ("features", "label", "extras")
@@ -24,7 +24,7 @@ VALUES = ("features", "label", "extras")
 
 def judge_lines(captures: Captures) -> DataFrame:
     """Each line with its first ``defect`` (malformed, missing or infinite), or else with its ``VALUES``."""
-    parsed = split_lines(captures).select(
+    parsed = split_lines(captures, "feature_at", "label_at", "extra_fields").select(
         "line_id",
         "capture_id",
         "well_formed",
@@ -98,7 +98,7 @@ def rejected_lines(captures: Captures) -> DataFrame:
     judged = checkpointed(
         judge_lines(captures).select("line_id", "capture_id", "defect", fingerprint(*VALUES).alias("values"))
     )
-    originals = checkpointed(
+    originals = (
         judged.where(F.col("defect").isNull())
         .groupBy("capture_id", "values")
         .agg(F.min("line_id").alias("kept_line_id"), F.count("*").alias("lines"))
@@ -115,9 +115,9 @@ def rejected_lines(captures: Captures) -> DataFrame:
             F.when(is_copy, F.col("kept_line_id")).alias("kept_line_id"),
         )
     )
-    with_text = attach(captures.lines, checkpointed(rejected), ["capture_id", "line_id"], spread_by="line_id")
+    with_text = attach(captures.lines, rejected, ["capture_id", "line_id"], spread_by="line_id")
     bad_column = F.get(F.filter("fields", _shows_defect), 0)["name"].alias("bad_column")
-    return split_lines(replace(captures, lines=with_text)).select(
+    return split_lines(replace(captures, lines=with_text), "fields").select(
         "line_id", "capture_id", "reason", bad_column, "kept_line_id", "line_text"
     )
 

@@ -17,7 +17,8 @@ from flowlantern.functions.features import (
 )
 from flowlantern.functions.hashing import fingerprint
 from flowlantern.functions.labels import ATTACK, BENIGN
-from flowlantern.operators.relational import attach, first_per_key, sums, with_overall
+from flowlantern.operators.joins import attach
+from flowlantern.operators.relational import first_per_key, sums, with_overall
 from flowlantern.operators.sampling import TEST, TRAIN
 from flowlantern.workspace import checkpointed
 
@@ -104,7 +105,7 @@ def holdout_leakage(rows: DataFrame, features: Sequence[str] = FEATURES) -> Data
         .groupBy(fingerprint("values").alias("identity"), "source_file", "split", "target")
         .count()
     )
-    learned = checkpointed(
+    learned = (
         kinds.groupBy("identity")
         .agg(
             F.bool_or(F.col("split") == TEST).alias("tested"),

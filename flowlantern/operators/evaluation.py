@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.functions.labels import ATTACK, BENIGN, CLASS_NAMES
-from flowlantern.operators.relational import attach, running_totals, sums
+from flowlantern.operators.joins import attach
+from flowlantern.operators.relational import running_totals, sums
 from flowlantern.workspace import checkpointed
 
 # The cells of the confusion matrix as (target, prediction).
@@ -136,7 +137,7 @@ def auc_by_attack(scored: DataFrame) -> DataFrame:
     attacks, benign = F.sum("attacks"), F.max("outranks_total")
     pairs_won = F.sum(F.col("attacks") * F.col("outranks"))
     return (
-        attach(per_label.where(F.col("attacks") > 0), checkpointed(ranks), ["attack_probability"], spread_by="label")
+        attach(per_label.where(F.col("attacks") > 0), ranks, ["attack_probability"], spread_by="label")
         .groupBy("label")
         .agg(
             attacks.alias("attack_rows"),

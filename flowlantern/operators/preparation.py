@@ -13,6 +13,7 @@ from flowlantern.functions.features import (
     IS_INFINITE,
     IS_MISSING,
     IS_NULL,
+    NULL_UNLESS_FINITE,
     ZERO_IF_MISSING,
     any_feature,
     count_features,
@@ -43,6 +44,11 @@ def fill_missing(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     return map_features(flows, ZERO_IF_MISSING, features)
 
 
+def blank_non_finite(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Turn infinite and NaN features into nulls, for readers that know only one kind of bad value."""
+    return map_features(flows, NULL_UNLESS_FINITE, features)
+
+
 def apply_policy(flows: DataFrame, policy: Policy, features: Sequence[str] = FEATURES) -> DataFrame:
     """The flows that ``policy`` keeps, with their missing features filled."""
     return fill_missing(flows.where(~policy.drops(features)), features)

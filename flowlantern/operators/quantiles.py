@@ -12,16 +12,26 @@ from flowlantern.functions.features import double_literal, feature_array, featur
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# At this size a KLL sketch is off by less than 0.0008 in rank, 99 times in 100.
+_SKETCH_SIZE = 4_000
+_SKETCHES_PER_MERGE = 256
 
-def bin_edges(
-    flows: DataFrame, features: Sequence[str] = FEATURES, bins: int = 32, accuracy: int = 2_000
-) -> DataFrame:
-    """The inner edges of each feature's equal-frequency bins, off by at most 1/``accuracy`` in rank."""
+
+def bin_edges(flows: DataFrame, features: Sequence[str] = FEATURES, bins: int = 32) -> DataFrame:
+    """The approximate inner edges of each feature's equal-frequency bins.
+
+    The partitions' sketches are merged in two steps, so that no task has to take in all of them.
+    """
     shares = ", ".join(double_literal(edge / bins) for edge in range(1, bins))
-    edges = feature_array(features, f"percentile_approx({{0}}, array({shares}), {accuracy})")
+    sketches = feature_array(features, f"kll_sketch_agg_double({{0}}, {_SKETCH_SIZE})")
+    edges = F.expr(f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {_SKETCH_SIZE}), array({shares}))")
     return (
-        flows.agg(edges.alias("edges"))
-        .select(F.posexplode("edges").alias("feature_index", "edges"))
+        flows.withColumn("_merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("_merge")
+        .agg(sketches.alias("sketches"))
+        .select(F.posexplode("sketches").alias("feature_index", "sketch"))
+        .groupBy("feature_index")
+        .agg(edges.alias("edges"))
         .select(feature_name("feature_index", features), F.posexplode("edges").alias("edge_no", "edge_value"))
         .withColumn("edge_no", F.col("edge_no") + 1)
     )

@@ -1,4 +1,4 @@
-"""Joins, rankings and totals that stay balanced when one key holds a large share of the rows."""
+"""Rankings and totals that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,46 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, TimestampType
 
-from flowlantern.schema import quoted
 from flowlantern.workspace import checkpointed
 
-BROADCAST_BYTES = 64 * 2**20
-SALTS = 1024
-# What a row costs in a broadcast hash table, apart from its values.
-_ROW_OVERHEAD_BYTES = 64
-
-
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, NumericType | TimestampType):
-        return F.lit(8)
-    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        return 8 * F.size(value)
-    return 4 * F.octet_length(value.cast("string"))
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """The memory that ``rows`` would take as a broadcast table, measured on every row and rounded up."""
-    values = [_value_bytes(F.col(quoted(field.name)), field.dataType) for field in rows.schema]
-    row_bytes = sum((F.coalesce(size.cast("long"), F.lit(0)) for size in values), F.lit(_ROW_OVERHEAD_BYTES))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``lookup`` to ``rows`` without sending all rows of one key to one task.
-
-    The lookup is measured, and broadcast if it fits the budget. Otherwise each key is spread over salts
-    drawn from column ``spread_by``, and a lookup row is copied only to the salts that occur, so rare keys
-    cost nothing extra. Both sides may be read twice: checkpoint costly ones.
-    """
-    keys = list(keys)
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int = 1

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from flowlantern.functions.hashing import SEED, digest, long_draw, percentile_draw
 from flowlantern.operators.profiling import class_sizes
-from flowlantern.operators.relational import attach
-from flowlantern.workspace import checkpointed
+from flowlantern.operators.joins import attach
+from flowlantern.workspace import checkpointed_with_count
 
 TRAIN, TEST = "train", "test"
 
@@ -139,7 +139,7 @@ def head_per_file(flows: DataFrame, count: int = 10_000) -> DataFrame:
         .select("source_file", F.col("flow_id").alias("_bound"))
     )
     return (
-        attach(flows, checkpointed(bounds), ["source_file"], spread_by="flow_id", how="left")
+        attach(flows, bounds, ["source_file"], spread_by="flow_id", how="left")
         .where(F.col("flow_id") <= F.coalesce("_bound", "flow_id"))
         .drop("_bound")
         .withColumn("row_no", place)
@@ -156,8 +156,8 @@ def shuffled_prefix(rows: DataFrame, count: int = 50_000, key: str = "flow_id",
     shuffled = rows.withColumn("_digest", digest("shuffle", key, seed))
     share = (count + 6 * math.sqrt(count)) / max(rows.count(), 1)
     while share < 1:
-        front = checkpointed(shuffled.where(F.col("_digest") < f"{int(share * 16**16):016x}"))
-        if front.count() >= count:
+        front, passed = checkpointed_with_count(shuffled.where(F.col("_digest") < f"{int(share * 16**16):016x}"))
+        if passed >= count:
             shuffled = front
             break
         share *= 2

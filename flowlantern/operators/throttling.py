@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.functions.buckets import MICROS, MINUTE
-from flowlantern.operators.relational import attach, running_totals
-from flowlantern.workspace import checkpointed
+from flowlantern.operators.joins import attach
+from flowlantern.operators.relational import running_totals
+from flowlantern.workspace import checkpointed, checkpointed_with_count
 
-MAX_ALERTS_PER_TASK = 2_000_000
+MAX_ALERTS_PER_TASK = 1_000_000
 
 
-def passed_alerts(alerts: DataFrame, cooldown_seconds: int = MINUTE, task_limit: int = MAX_ALERTS_PER_TASK) -> DataFrame:
+def passed_alerts(
+    alerts: DataFrame, cooldown_seconds: int = MINUTE, task_limit: int = MAX_ALERTS_PER_TASK
+) -> DataFrame:
     """The ``alert_id`` of each alert that passes, with the number of ``suppressed_alerts`` after it.
 
     ``alerts`` has unique alert ids, source_tag and arrived_at, and is read more than once. A monitor's first
@@ -29,9 +32,10 @@ def passed_alerts(alerts: DataFrame, cooldown_seconds: int = MINUTE, task_limit:
         raise ValueError("the cooldown must be positive")
     cooldown = cooldown_seconds * MICROS
     # Inside a struct, a null tag joins like any other.
-    timed = alerts.select(F.struct("source_tag").alias("monitor"), F.unix_micros("arrived_at").alias("time"), "alert_id")
-    busy = checkpointed(timed.groupBy("monitor").count().where(F.col("count") > task_limit))
-    if busy.isEmpty():
+    monitor = F.struct("source_tag").alias("monitor")
+    timed = alerts.select(monitor, F.unix_micros("arrived_at").alias("time"), "alert_id")
+    busy, busy_monitors = checkpointed_with_count(timed.groupBy("monitor").count().where(F.col("count") > task_limit))
+    if not busy_monitors:
         return _walk_chains(timed, cooldown)
     marked = attach(timed, busy, ["monitor"], spread_by="alert_id", how="left")
     short, long = marked.where(F.isnull("count")), marked.where(F.isnotnull("count"))
@@ -46,7 +50,8 @@ def _walk_chains(timed: DataFrame, cooldown: int) -> DataFrame:
         passed = [0]
         while following[passed[-1]] < len(times):
             passed.append(following[passed[-1]])
-        return pa.table({"alert_id": alerts["alert_id"].take(passed), "suppressed_alerts": following[passed] - passed - 1})
+        suppressed = following[passed] - passed - 1
+        return pa.table({"alert_id": alerts["alert_id"].take(passed), "suppressed_alerts": suppressed})
 
     return timed.groupBy("monitor").applyInArrow(walk, "alert_id bigint, suppressed_alerts bigint")
 
@@ -57,12 +62,13 @@ def _join_chains(timed: DataFrame, cooldown: int) -> DataFrame:
     reached = links.where(F.col("position") == 0).select(*place)
     jumps = links.select(*place, "following")
     while True:
-        landed = checkpointed(jumps.join(reached, place).select("monitor", F.col("following").alias("position")))
-        if landed.isEmpty():
+        landings = jumps.join(reached, place).select("monitor", F.col("following").alias("position"))
+        landed, new_places = checkpointed_with_count(landings)
+        if not new_places:
             break
         reached = checkpointed(reached.unionByName(landed))
-        first_legs = jumps.toDF("monitor", "position", "via")
-        doubled = attach(first_legs, jumps.toDF("monitor", "via", "following"), ["monitor", "via"], spread_by="position")
+        first_legs, second_legs = jumps.toDF("monitor", "position", "via"), jumps.toDF("monitor", "via", "following")
+        doubled = attach(first_legs, second_legs, ["monitor", "via"], spread_by="position")
         # A later jump can only start where the chain already is, or where some jump ends.
         starts = jumps.select("monitor", F.col("following").alias("position")).unionByName(reached).distinct()
         jumps = checkpointed(doubled.join(starts, place, "semi").select(*place, "following"))

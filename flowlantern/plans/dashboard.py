@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.operators import timeseries
-from flowlantern.sources.metric_store import MetricStore
+from flowlantern.sources.metric_store import MetricStore, export_lines
 from flowlantern.sources.tables import Tables
 from flowlantern.streaming import points
 from flowlantern.workspace import work_folder
@@ -60,6 +60,11 @@ def monitor_silences(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.silences(Tables(spark, folder).read("metric_points"))
 
 
+def export_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point in line protocol, to load the history into the database behind an existing dashboard."""
+    return export_lines(Tables(spark, folder).read("metric_points"), f"{work_folder(spark, 'export')}/lines")
+
+
 def upsert_metric_points(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the points into a store that holds one per monitor and batch, and return the store."""
     output = work_folder(spark, "metric-store")

@@ -11,7 +11,8 @@ from flowlantern.functions.labels import target
 from flowlantern.operators import duplicates, profiling, sampling
 from flowlantern.operators.narrowing import portable_type, value_ranges
 from flowlantern.operators.preparation import Policy, apply_policy, policy_impact
-from flowlantern.sources.flow_files import output_name, read_flow_files, write_narrowed_outputs
+from flowlantern.sources.flow_files import output_name, read_flow_files
+from flowlantern.sources.narrowed_files import write_narrowed_outputs
 from flowlantern.sources.tables import Tables
 from flowlantern.workspace import work_folder
 

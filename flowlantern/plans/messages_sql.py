@@ -54,6 +54,11 @@ SELECT {bucket("sent_at", 60)} AS minute_start, {TRAFFIC_METRICS}
 FROM scored WHERE arrived_at <= sent_at + INTERVAL 10 MINUTE GROUP BY minute_start
 """
 
+DEDUPE_FLOW_STREAM = """
+SELECT * FROM flow_messages
+QUALIFY flow_id IS NULL OR row_number() OVER (PARTITION BY flow_id ORDER BY arrived_at, message_id) = 1
+"""
+
 REPLAY_DETECTION_ACCURACY = f"""
 WITH RECURSIVE {scored(f"(SELECT *, {TARGET} AS target FROM labeled_flows)", "flow_id")}
 SELECT {bucket("event_time", 3600)} AS hour_start, {CONFUSION} FROM scored GROUP BY hour_start

@@ -10,6 +10,8 @@ _DEFAULTS = {
     # With these limits Spark splits such stages into small methods, which run five to seven times faster.
     "spark.sql.codegen.maxFields": "60",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Inferring filters takes twice as long for each renamed column that a condition mentions.
+    "spark.sql.constraintPropagation.enabled": "false",
     # Streams that remember every key they have seen must keep that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,8 +19,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Without Hadoop's native library, the default manager starts several processes for every local rename.
 _LOCAL_DEFAULTS = {
+    # Flow tables compress so well that even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Without Hadoop's native library, the default manager starts several processes for every local rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -27,7 +31,7 @@ _LOCAL_DEFAULTS = {
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog
 from flowlantern.operators.captures import Captures
-from flowlantern.operators.relational import attach
+from flowlantern.operators.joins import attach
 from flowlantern.sources.flow_files import decoded_path
 from flowlantern.workspace import checkpointed, stored
 
 
-def read_captures(spark: SparkSession, root: str, pattern: str = "*.csv", catalog: Catalog = CATALOG) -> Captures:
-    """All files under ``root`` whose names match ``pattern``, as captures.
+def read_captures(
+    spark: SparkSession,
+    root: str,
+    pattern: str = "*.csv",
+    catalog: Catalog = CATALOG,
+    modified_after: int | None = None,
+) -> Captures:
+    """The files under ``root`` whose names match ``pattern``, as captures.
 
     Spark's CSV reader would apply one header to all files and hide malformed lines, so the files are read
     as text, large ones in several blocks side by side. ``line_id`` is the line's number in its file, the
     header being 1; ``capture_id`` is a hash of the path, and ``delivered_at`` the modification time.
+    Files that are not ``modified_after`` that many microseconds since the epoch are never opened.
     """
     text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    if modified_after is not None:
+        text = text.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(modified_after)))
     # The counter depends on how one scan happened to pack its tasks, so it is fixed by storing it.
     counted = stored(
         text.select(
@@ -32,7 +41,7 @@ def read_captures(spark: SparkSession, root: str, pattern: str = "*.csv", catalo
         )
     )
     lines_before = F.sum("lines").over(Window.partitionBy("capture_id").orderBy("block")) - F.col("lines")
-    blocks = checkpointed(
+    blocks = (
         counted.groupBy("capture_id", "block")
         .agg(F.min("counter").alias("first"), F.count("*").alias("lines"))
         .select("capture_id", "block", (lines_before + 1 - F.col("first")).alias("offset"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,17 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme and host that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for one of Spark's URIs. Python tasks cannot reach Hadoop's."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

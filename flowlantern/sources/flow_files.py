@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowlantern.catalog import CATALOG, FEATURES, Catalog, columns_by_spelling, columns_of
-from flowlantern.concurrency import side_by_side
-from flowlantern.functions.features import AS_DOUBLE, map_features
+from flowlantern.functions.features import AS_DOUBLE, map_features, string_array
 from flowlantern.operators.captures import LABEL_FIELD
-from flowlantern.operators.narrowing import parquet_type, value_ranges
 from flowlantern.operators.relational import union_by_name
-from flowlantern.schema import ddl, quoted, types_of
+from flowlantern.schema import ddl
+from flowlantern.sources import files
 from flowlantern.sources.stores import replace_partitions
-from flowlantern.workspace import work_folder
+from flowlantern.workspace import checkpointed
 
 OUTPUT = "output"
 
 # Spark's Parquet reader turns these into doubles by itself, so files that differ only in them share a scan.
 _READ_AS = dict.fromkeys(["tinyint", "smallint", "int", "float"], "double")
+_EVERY_PARQUET_FILE = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
 
 def output_name(name: str, identity: str | None = None) -> Column:
@@ -42,33 +40,6 @@ def write_outputs(flows: DataFrame, root: str) -> None:
     replace_partitions(flows.hint("rebalance", OUTPUT), root, OUTPUT)
 
 
-def write_narrowed_outputs(flows: DataFrame, root: str, features: Sequence[str] = FEATURES) -> None:
-    """Like ``write_outputs``, with each feature in the smallest type that fits it in that output.
-
-    A Spark write has one schema. The flows are therefore laid out by output once, and each distinct choice
-    of types then gets a write that opens only the folders of its own outputs.
-    """
-    spark = flows.sparkSession
-    staging = f"{work_folder(spark, 'outputs')}/flows"
-    write_outputs(flows, staging)
-
-    def staged(*paths: str) -> DataFrame:
-        return spark.read.schema(flows.schema).option("basePath", staging).parquet(*paths)
-
-    in_order = F.sort_array(F.collect_list(F.struct("feature_index", parquet_type())))["storage_type"]
-    choices = value_ranges(staged(staging), OUTPUT, features).groupBy(OUTPUT).agg(in_order)
-    folders_by_types = defaultdict(list)
-    for output, types in choices.toLocalIterator(prefetchPartitions=True):
-        folders_by_types[tuple(types)].append(f"{staging}/{OUTPUT}={output}")
-
-    def write(types: Sequence[str]) -> None:
-        wanted = types_of(flows) | dict(zip(features, types, strict=True))
-        casts = (f"CAST({quoted(name)} AS {sql_type}) AS {quoted(name)}" for name, sql_type in wanted.items())
-        replace_partitions(staged(*folders_by_types[types]).selectExpr(*casts), root, OUTPUT)
-
-    side_by_side(spark, write, list(folders_by_types))
-
-
 def read_flow_files(spark: SparkSession, root: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """All Parquet files under ``root`` as one table, aligned by column name, with the features as doubles."""
     return union_by_name(map_features(scan, AS_DOUBLE, features) for scan in _scans(spark, root))
@@ -109,29 +80,30 @@ def _scans(spark: SparkSession, root: str) -> list[DataFrame]:
     """The Parquet files under ``root``, in groups that share a read schema.
 
     Spark cannot merge an integer column with a float one, so tasks read each file's footer first. There
-    are few groups, however many the files.
+    are few groups, however many the files, and only file names are fetched, as for any scan.
     """
-    listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    listing = spark.read.format("binaryFile").load(root, **_EVERY_PARQUET_FILE)
     uri = F.col("_metadata.file_path")
-    footers = listing.select(uri, F.arrow_udf(_read_schemas, "string")(uri))
-    paths_by_schema = defaultdict(list)
-    for path, schema in footers.toLocalIterator(prefetchPartitions=True):
-        paths_by_schema[schema].append(_literal_path(path))
-    if not paths_by_schema:
+    footers = checkpointed(listing.select(uri, F.arrow_udf(_read_schemas, "string")(uri).alias("schema")))
+    schemas = sorted(schema for (schema,) in footers.select("schema").distinct().collect())
+    if not schemas:
         raise FileNotFoundError(f"no Parquet files under {root}")
-    return [
-        spark.read.schema(ddl(json.loads(schema))).parquet(*paths) for schema, paths in sorted(paths_by_schema.items())
-    ]
+    if len(schemas) == 1:
+        return [spark.read.schema(schemas[0]).parquet(root, **_EVERY_PARQUET_FILE)]
+    paths = defaultdict(list)
+    for path, place in footers.select("file_path", F.array_position(string_array(schemas), F.col("schema"))).collect():
+        paths[schemas[place - 1]].append(_literal_path(path))
+    return [spark.read.schema(schema).parquet(*paths[schema]) for schema in schemas]
 
 
 def _read_schemas(uris: pa.Array) -> pa.Array:
-    """For each file, as JSON, the types under which Spark is to read its columns."""
+    """For each file, the schema under which Spark is to read it."""
     schemas = []
     for uri in uris.to_pylist():
-        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        file_system, path = files.open_in_task(uri)
         fields = from_arrow_schema(pq.read_schema(path, filesystem=file_system))
         stored = {field.name: field.dataType.simpleString() for field in fields}
-        schemas.append(json.dumps({name: _READ_AS.get(sql_type, sql_type) for name, sql_type in stored.items()}))
+        schemas.append(ddl({name: _READ_AS.get(sql_type, sql_type) for name, sql_type in stored.items()}))
     return pa.array(schemas, pa.string())
 
 

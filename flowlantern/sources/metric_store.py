@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlantern.functions.line_protocol import MEASUREMENT, point_line
 from flowlantern.operators.timeseries import BATCH_KEY
 from flowlantern.schema import METRIC_POINT
 from flowlantern.sources.stores import KeyedTable
@@ -45,3 +46,12 @@ class MetricStore:
     @property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.path, METRIC_POINT, BATCH_KEY, by_batch_number())
+
+
+def export_lines(points: DataFrame, path: str, measurement: str = MEASUREMENT) -> DataFrame:
+    """Write points as text files that a time-series database can load, and return their lines.
+
+    Such a database keeps one point per tag and time, so repeated points do no harm and cost no shuffle.
+    """
+    points.select(point_line(measurement)).write.mode("overwrite").text(path)
+    return points.sparkSession.read.text(path).toDF("line")

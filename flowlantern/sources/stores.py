@@ -17,9 +17,9 @@ PART = "part"
 MICRO_BATCH = "micro_batch"
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
     """Write ``rows`` partitioned by ``column``, replacing the partitions they fall in and no others."""
-    rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    rows.write.save(path, file_format, "overwrite", partitionBy=column, partitionOverwriteMode="dynamic")
 
 
 def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -90,30 +90,31 @@ class KeyedTable:
 
         self.merge(updates, combine)
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Replace the touched partitions by ``combine(stored, updates)``; a new table has None stored."""
-        spark, updates = updates.sparkSession, updates.select(*self.types)
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Column:
+        """Replace the touched partitions by ``combine(stored, updates)``; a new table has None stored.
+
+        Returns the condition on ``PART`` that selects those partitions.
+        """
+        spark, updates = updates.sparkSession, updates.selectExpr(*self.types)
         if not files.exists(spark, self.path):
             self.replace(combine(None, updates))
-            return
+            return F.lit(True)
         self.recover(spark)
         updates.persist()
         try:
-            self.replace(combine(self.read(spark, self.touched_by(updates)), updates))
+            touched = F.col(PART).isin([part for (part,) in updates.select(self.partition).distinct().collect()])
+            self.replace(combine(self.read(spark, touched), updates))
+            return touched
         finally:
             updates.unpersist()
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """The condition on ``PART`` that selects the partitions ``rows`` belong in."""
-        return F.col(PART).isin([part for (part,) in rows.select(self.partition).distinct().collect()])
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.
 
         Swapping folders is not atomic. So rows that replace others are first saved beside the table, and
         ``recover`` can finish a swap that a crash interrupted.
         """
-        spark, rows = rows.sparkSession, rows.select(*self.types, self.partition.alias(PART))
+        spark, rows = rows.sparkSession, rows.selectExpr(*self.types).withColumn(PART, self.partition)
         if not files.exists(spark, self.path):
             replace_partitions(rows, self.path, PART)
             return

@@ -14,6 +14,7 @@ from flowlantern.operators.captures import Captures
 from flowlantern.schema import ALERT_MESSAGE, FLOW_MESSAGE, METRIC_POINT, ddl
 from flowlantern.session import apply_defaults
 from flowlantern.sources import files
+from flowlantern.sources.topics import file_stream
 
 SERVED_MODEL, LEGACY_MODEL = "served", "legacy"
 
@@ -62,7 +63,7 @@ class Tables:
         if files.is_file(self.spark, path):
             # Spark streams a folder or a pattern, but no single file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ddl(_TYPES[name])).parquet(path)
+        return file_stream(self.spark, _TYPES[name]).parquet(path)
 
     @cached_property
     def flows(self) -> DataFrame:

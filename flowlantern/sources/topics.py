@@ -14,12 +14,24 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowlantern.functions.features import string_literal
 from flowlantern.schema import ddl
 from flowlantern.sources import files
 
 _NESTED = {"recursiveFileLookup": "true"}
+_BATCH_BYTES_PER_CORE = 2**30
+# A Kafka partition with more new records than this is read by several tasks.
+_RECORDS_PER_TASK = 100_000
+
+
+def file_stream(spark: SparkSession, types: Mapping[str, str], max_files: int | None = None) -> DataStreamReader:
+    """A reader of files that works off a backlog in micro-batches of ``max_files``, or of a gigabyte per core."""
+    reader = spark.readStream.schema(ddl(types))
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
 
 class Topic(Protocol):
@@ -61,10 +73,7 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """See ``Topic``."""
         files.make_folder(spark, self.path)
-        reader = spark.readStream.schema(ddl(self.types)).options(**_NESTED)
-        if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        return reader.parquet(self.path)
+        return file_stream(spark, self.types, self.batch_limit).options(**_NESTED).parquet(self.path)
 
     def subscribe_from_latest(self, spark: SparkSession, subscriber: str) -> DataFrame:
         """See ``Topic``. The first start notes the files of the backlog, and the stream never opens them."""
@@ -118,6 +127,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
         return options | ({"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {})
 

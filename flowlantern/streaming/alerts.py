@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flowlantern.functions.alert_text import alert_text
 from flowlantern.functions.buckets import HOUR, MICROS, MINUTE
-from flowlantern.operators.alerts import alert_bursts, decode_alerts, incidents
-from flowlantern.operators.relational import attach
+from flowlantern.operators.alerts import alert_bursts, complete_alerts, decode_alerts, incidents
+from flowlantern.operators.joins import attach
 from flowlantern.operators.throttling import passed_alerts
 from flowlantern.schema import types_of
 from flowlantern.sources import files
@@ -21,19 +21,19 @@ from flowlantern.streaming.repeats import drop_repeats
 from flowlantern.workspace import checkpointed, stored
 
 
-def _distinct_alerts(messages: DataFrame, horizon: str | None) -> DataFrame:
-    """Decoding comes first, so that long payloads are not shuffled."""
-    return drop_repeats(decode_alerts(messages).drop("payload"), ["alert_id"], "arrived_at", horizon)
+def _once_each(alerts: DataFrame, horizon: str | None) -> DataFrame:
+    """This follows decoding, so that long payloads are not shuffled."""
+    return drop_repeats(alerts.drop("payload"), ["alert_id"], "arrived_at", horizon)
 
 
 def keep_history(messages: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Append every alert, complete or not, to the typed table ``history``."""
-    return append_to_table(_distinct_alerts(messages, horizon), output, "history")
+    return append_to_table(_once_each(decode_alerts(messages), horizon), output, "history")
 
 
 def notify(messages: DataFrame, output: str, duration_unit: str = "ms", horizon: str | None = None) -> StreamJob:
     """Put the chat message of every complete alert into ``outbox``, for a chat gateway to send."""
-    complete = _distinct_alerts(messages, horizon).where("is_complete")
+    complete = _once_each(complete_alerts(messages), horizon)
     texts = complete.select("alert_id", alert_text(duration_unit).alias("message_text"))
     return append_to_table(texts, output, "outbox")
 
@@ -46,7 +46,8 @@ def track_incidents(
     Session windows would have to drop late alerts, which can join two incidents into one, and would sort
     all alerts of the busiest monitor in one task.
     """
-    bursts = alert_bursts(_distinct_alerts(messages, horizon), gap_seconds)
+    counts = complete_alerts(messages).select("alert_id", "source_tag", "arrived_at", "total_flows", "attack_count")
+    bursts = alert_bursts(_once_each(counts, horizon), gap_seconds)
     job = maintain_table(bursts, output, "bursts", ["source_tag", "slot_start"], by_time("slot_start", HOUR))
     return StreamJob(job.writers, lambda: incidents(job.result(), gap_seconds))
 
@@ -59,7 +60,7 @@ def throttle(messages: DataFrame, output: str, cooldown_seconds: int = MINUTE, h
     back to; earlier hours are left alone.
     """
     spark = messages.sparkSession
-    alerts = _distinct_alerts(messages, horizon).where("is_complete").select("alert_id", "source_tag", "arrived_at")
+    alerts = _once_each(complete_alerts(messages).select("alert_id", "source_tag", "arrived_at"), horizon)
     types = {**types_of(alerts), "suppressed_alerts": "bigint"}
     decisions = KeyedTable(f"{output}/decisions", types, ["alert_id"], by_time("arrived_at", HOUR))
 
@@ -86,7 +87,7 @@ def _reopen(decisions: KeyedTable, delivery: DataFrame, cooldown: int) -> tuple[
     first_open = (earliest - cooldown) // hour
     reopened = decisions.read(spark, F.col(PART) >= first_open).drop("suppressed_alerts")
     undecided = checkpointed(reopened.unionByName(delivery).dropDuplicates(["alert_id"]))
-    cooling = checkpointed(
+    cooling = (
         decisions.read(spark, F.col(PART).between((first_open * hour - cooldown) // hour, first_open - 1))
         .where(F.col("suppressed_alerts").isNotNull())
         .groupBy(F.struct("source_tag").alias("monitor"))

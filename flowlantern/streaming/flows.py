@@ -13,11 +13,10 @@ from flowlantern.operators.messages import decode_flows
 from flowlantern.operators.metrics import flow_metrics
 from flowlantern.operators.preparation import fill_missing
 from flowlantern.operators.quantiles import rate_percentiles
-from flowlantern.operators.relational import attach
+from flowlantern.operators.joins import attach
 from flowlantern.schema import require_columns
 from flowlantern.sources.stores import MICRO_BATCH, by_time
 from flowlantern.streaming.job import StreamJob, append_to_table, batch_log, checkpointed_writer, maintain_table
-from flowlantern.workspace import checkpointed
 
 
 def score_messages(
@@ -89,9 +88,10 @@ def drop_resent(messages: DataFrame, output: str) -> StreamJob:
         batch.persist()
         try:
             arrived = batch.where(F.col("leader").isNull()).drop("leader")
-            leading = batch.select(F.col("leader").alias("message_id"))
-            anonymous = arrived.where(F.col("flow_id").isNull())
-            kept.append(arrived.join(leading, "message_id", "semi").unionByName(anonymous), micro_batch)
+            leading = batch.select(F.col("leader").alias("message_id")).dropna()
+            named = arrived.where(F.col("flow_id").isNotNull()).select("message_id")
+            resent = named.join(leading, "message_id", "anti")
+            kept.append(attach(arrived, resent, ["message_id"], spread_by="message_id", how="anti"), micro_batch)
         finally:
             batch.unpersist()
 
@@ -109,4 +109,4 @@ def _not_overtaken(log: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
     )
     overtaken = log.join(revised, "flow_id").where(F.col(MICRO_BATCH) < F.col("last")).select("message_id")
-    return attach(log, checkpointed(overtaken), ["message_id"], spread_by="message_id", how="anti").drop(MICRO_BATCH)
+    return attach(log, overtaken, ["message_id"], spread_by="message_id", how="anti").drop(MICRO_BATCH)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,19 +17,18 @@ from flowlantern.sources import files
 from flowlantern.sources.stores import BatchLog, KeyedTable, read_or_empty
 
 
-class BatchLimitReached(Exception):
-    """Raised at the start of a micro-batch to end the run there. That batch is the next run's first."""
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and a way to read what they have stored."""
 
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    before_start: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Start a micro-batch ``every`` so often (say, "10 seconds"), or work off what is there and stop."""
+        if self.before_start:
+            self.before_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
@@ -41,9 +39,6 @@ class StreamJob:
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
-        except StreamingQueryException as error:
-            if BatchLimitReached.__name__ not in str(error):
-                raise
         finally:
             for query in queries:
                 query.stop()

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog
+from flowlantern.concurrency import side_by_side
 from flowlantern.functions.buckets import bucket_number, start_of_bucket
 from flowlantern.models.classifier import Classifier
 from flowlantern.operators.alerts import encode_alerts, latest_alerts, mark_alerted
 from flowlantern.operators.metrics import finish_metrics, totals_of_flows, totals_of_totals
-from flowlantern.schema import types_of
+from flowlantern.schema import FLAG_METRICS, METRIC_POINT
 from flowlantern.sources import files
 from flowlantern.sources.metric_store import MetricStore, by_batch_number
 from flowlantern.sources.stores import MICRO_BATCH, KeyedTable
 from flowlantern.sources.topics import Topic
 from flowlantern.streaming.flows import score_messages
-from flowlantern.streaming.job import BatchLimitReached, StreamJob, batch_log, checkpointed_writer
+from flowlantern.streaming.job import StreamJob, batch_log, checkpointed_writer
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,9 @@ SOURCE_TAG = "spark_streaming"
 INTERVAL_SECONDS = 10
 THROUGHPUT_SCHEMA = "batch_id bigint, input_rows bigint, seconds double, rows_per_second double"
 
+# A point's running totals, with the micro-batch that last changed them.
+_TOTALS = {**METRIC_POINT, **dict.fromkeys(FLAG_METRICS, "double"), MICRO_BATCH: "bigint"}
+
 
 def interval_totals(scored: DataFrame, source_tag: str = SOURCE_TAG, seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """The totals of each interval of arrival, as a point whose ``batch_id`` is the interval's number."""
@@ -44,12 +48,15 @@ def interval_totals(scored: DataFrame, source_tag: str = SOURCE_TAG, seconds: in
 class Monitor:
     """Settings and outputs of one monitor.
 
-    ``output`` holds the ``archive``, the ``throughput`` log and the recorded progress. A failure to write
-    there stops the job. Failures of the metric store and the alert topic are only logged, each on its own:
-    their outage must not stop flows from being archived.
+    ``output`` holds the ``archive``, the running ``totals``, the ``throughput`` log and the recorded progress.
+    A failure to write there stops the job. An outage of the metric store or of the alert topic must not: it
+    is logged, and that sink is sent all it has missed as soon as it takes a write again.
 
     There is one point per ``interval_seconds`` of arrival time, revised as more of the interval is read.
     With None there is one point per micro-batch instead, which is sooner but depends on timing.
+
+    A corrupt message is scored as far as it can be read, and archived. With ``count_corrupt`` off, it enters
+    no point and so raises no alert.
     """
 
     model: Classifier
@@ -60,29 +67,34 @@ class Monitor:
     source_tag: str = SOURCE_TAG
     interval_seconds: int | None = INTERVAL_SECONDS
     keep_scaled: bool = False
+    count_corrupt: bool = True
 
-    def watch(self, messages: DataFrame, max_batches: int | None = None) -> StreamJob:
-        """The job that monitors a stream of flow messages. Its result is the archive.
-
-        With ``max_batches`` it stops after so many micro-batches, which works off a backlog in portions.
-        """
-        spark, begun = messages.sparkSession, itertools.count()
+    def watch(self, messages: DataFrame) -> StreamJob:
+        """The job that monitors a stream of flow messages. Its result is the archive."""
+        spark = messages.sparkSession
         scored = score_messages(messages, self.model, self.catalog, self.keep_scaled)
         archive = batch_log(scored, self.output, "archive")
 
         def process(batch: DataFrame, micro_batch: int) -> None:
-            if next(begun) == max_batches:
-                raise BatchLimitReached
             started = time.perf_counter()
             archive.append(batch, micro_batch)
             # A dozen columns read back from the archive cost less than caching the whole batch.
             archived = archive.read_batch(spark, micro_batch)
             rows = archived.count()
             if rows:
-                self._report(finish_metrics(self._totals(archived, micro_batch)), micro_batch)
+                touched = self._totals.merge(self._totals_of(archived, micro_batch), _add_once)
+                side_by_side(spark, *(partial(self._send, spark, sink, micro_batch, touched) for sink in self._sinks))
             self._record_throughput(spark, micro_batch, rows, time.perf_counter() - started)
 
-        return StreamJob([checkpointed_writer(scored, self.output).foreachBatch(process)], lambda: archive.read(spark))
+        writer = checkpointed_writer(scored, self.output).foreachBatch(process)
+        return StreamJob([writer], lambda: archive.read(spark), before_start=lambda: self.catch_up(spark))
+
+    def catch_up(self, spark: SparkSession) -> None:
+        """Send each sink the points that it missed in an outage. Every start of the monitor does this."""
+        for sink in self._sinks:
+            missed_since = files.read_json(spark, self._arrears(sink))
+            if missed_since is not None:
+                self._send(spark, sink, missed_since)
 
     def points(self, spark: SparkSession) -> DataFrame:
         """This monitor's stored points, each with whether it was ``alerted``."""
@@ -94,20 +106,49 @@ class Monitor:
         files.make_folder(spark, f"{self.output}/throughput")
         return spark.read.schema(THROUGHPUT_SCHEMA).json(f"{self.output}/throughput")
 
-    def _totals(self, flows: DataFrame, micro_batch: int) -> DataFrame:
-        """The totals of the points that a micro-batch makes or changes."""
+    @property
+    def _totals(self) -> KeyedTable:
+        return KeyedTable(f"{self.output}/totals", _TOTALS, ["batch_id"], by_batch_number())
+
+    @property
+    def _sinks(self) -> dict[str, Callable[[DataFrame], None]]:
+        return {
+            "metric_store": self.metric_store.write,
+            "alert_topic": lambda points: self.alert_topic.publish(encode_alerts(points)),
+        }
+
+    def _arrears(self, sink: str) -> str:
+        """The note of the first micro-batch that a sink has missed, if any."""
+        return f"{self.output}/arrears/{sink}.json"
+
+    def _totals_of(self, flows: DataFrame, micro_batch: int) -> DataFrame:
+        """What a micro-batch adds to the points that it makes or changes."""
         number = F.lit(micro_batch).cast("long")
+        counted = flows if self.count_corrupt else flows.where(~F.col("is_corrupt"))
         if self.interval_seconds is None:
-            totals = flows.agg(F.max("arrived_at").alias("point_time"), *totals_of_flows())
-            return totals.withColumns({"source_tag": F.lit(self.source_tag), "batch_id": number})
-        fresh = interval_totals(flows, self.source_tag, self.interval_seconds).withColumn(MICRO_BATCH, number)
-        running = KeyedTable(f"{self.output}/totals", types_of(fresh), ["batch_id"], by_batch_number())
-        running.merge(fresh, _add_once)
-        return running.read(flows.sparkSession, running.touched_by(fresh)).where(F.col(MICRO_BATCH) == number)
-
-    def _report(self, points: DataFrame, micro_batch: int) -> None:
-        _attempt("metric store", micro_batch, lambda: self.metric_store.write(points))
-        _attempt("alert topic", micro_batch, lambda: self.alert_topic.publish(encode_alerts(points)))
+            point = F.lit(self.source_tag).alias("source_tag"), number.alias("batch_id")
+            totals = counted.groupBy(*point).agg(F.max("arrived_at").alias("point_time"), *totals_of_flows())
+        else:
+            totals = interval_totals(counted, self.source_tag, self.interval_seconds)
+        return totals.withColumn(MICRO_BATCH, number)
+
+    def _send(self, spark: SparkSession, sink: str, micro_batch: int, touched: Column | None = None) -> None:
+        """Try to send a sink the points changed by this micro-batch, and by any earlier ones that it missed."""
+        missed_since = files.read_json(spark, self._arrears(sink))
+        since, parts = (micro_batch, touched) if missed_since is None else (missed_since, None)
+        points = finish_metrics(self._totals.read(spark, parts).where(F.col(MICRO_BATCH) >= since))
+        try:
+            self._sinks[sink](points)
+        except Exception as error:
+            if missed_since is None:
+                files.write_json(spark, self._arrears(sink), since)
+            summary = " ".join(str(error).splitlines()[:2])
+            log.error("Micro-batch %d could not be written to the %s: %s", micro_batch, sink, summary)
+            log.debug("The failure in full:", exc_info=True)
+        else:
+            if missed_since is not None:
+                files.write_json(spark, self._arrears(sink), None)
+                log.info("The %s has caught up from micro-batch %d", sink, since)
 
     def _record_throughput(self, spark: SparkSession, micro_batch: int, rows: int, seconds: float) -> None:
         rate = rows / seconds if seconds else 0.0
@@ -127,15 +168,6 @@ def _add_once(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
     )
 
 
-def _attempt(sink: str, micro_batch: int, write: Callable[[], None]) -> None:
-    try:
-        write()
-    except Exception as error:
-        summary = " ".join(str(error).splitlines()[:2])
-        log.error("Micro-batch %d could not be written to the %s: %s", micro_batch, sink, summary)
-        log.debug("The failure in full:", exc_info=True)
-
-
 def raise_alerts(scored: DataFrame, alert_topic: Topic, output: str, source_tag: str = SOURCE_TAG) -> StreamJob:
     """A monitor that only alerts: it publishes every change of an attacked interval and stores no flows.
 

@@ -20,7 +20,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             parts = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{parts}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:

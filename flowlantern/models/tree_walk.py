@@ -18,11 +18,10 @@ def flatten_forest(nodes: pa.Table, center: np.ndarray, spread: np.ndarray) -> F
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     column = {name: nodes[name].to_numpy() for name in nodes.column_names}
     tree = column["tree_no"].astype(np.int64) << 32
-    is_leaf = column["feature_index"] < 0
-    children = [
-        np.where(is_leaf, np.arange(len(tree)), np.searchsorted(tree + column["node_no"], tree + column[side]))
-        for side in ("left_no", "right_no")
-    ]
+    keys, is_leaf = tree + column["node_no"], column["feature_index"] < 0
+    child_keys = np.column_stack([np.where(is_leaf, keys, tree + column[side]) for side in ("left_no", "right_no")])
+    if not np.array_equal(np.sort(child_keys[~is_leaf], axis=None), keys[column["node_no"] != 0]):
+        raise ValueError("the nodes do not form whole trees: each but a root must have exactly one parent")
     return {
         "center": center,
         "spread": spread,
@@ -30,7 +29,7 @@ def flatten_forest(nodes: pa.Table, center: np.ndarray, spread: np.ndarray) -> F
         "is_leaf": is_leaf,
         "feature": np.maximum(column["feature_index"], 0).astype(np.intp),
         "threshold": column["threshold"],
-        "children": np.column_stack(children).ravel(),
+        "children": np.searchsorted(keys, child_keys.ravel()),
         "attack_share": column["attack_share"],
     }
 

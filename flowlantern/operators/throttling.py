@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowlantern.functions.buckets import MICROS, MINUTE
 from flowlantern.operators.joins import attach
 from flowlantern.operators.relational import running_totals
-from flowlantern.workspace import checkpointed, checkpointed_with_count
+from flowlantern.workspace import checkpointed, checkpointed_with_count, stored
 
 MAX_ALERTS_PER_TASK = 1_000_000
 
@@ -66,12 +66,12 @@ def _join_chains(timed: DataFrame, cooldown: int) -> DataFrame:
         landed, new_places = checkpointed_with_count(landings)
         if not new_places:
             break
-        reached = checkpointed(reached.unionByName(landed))
+        reached = stored(reached.unionByName(landed))
         first_legs, second_legs = jumps.toDF("monitor", "position", "via"), jumps.toDF("monitor", "via", "following")
         doubled = attach(first_legs, second_legs, ["monitor", "via"], spread_by="position")
         # A later jump can only start where the chain already is, or where some jump ends.
         starts = jumps.select("monitor", F.col("following").alias("position")).unionByName(reached).distinct()
-        jumps = checkpointed(doubled.join(starts, place, "semi").select(*place, "following"))
+        jumps = stored(doubled.join(starts, place, "semi").select(*place, "following"))
     suppressed = F.col("following") - F.col("position") - 1
     return links.join(reached, place).select("alert_id", suppressed.alias("suppressed_alerts"))
 

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str], time: str, horizon: str | None = None) -> DataFrame:
-    """Pass on one of the rows that are equal in ``keys``. Such rows must be equal in ``time`` too.
+    """Pass on one of the rows that are equal in ``keys``.
 
     By default every key is remembered, so a row counts however late it comes. With a ``horizon`` such as
-    "7 days", rows that much older than the newest are forgotten, and dropped should they still arrive.
+    "7 days", rows whose ``time`` is that far behind the newest are forgotten, and dropped should they still
+    arrive.
 
     Spark sends every copy to the one task that owns its key. So that a sender stuck in a loop cannot
     swamp that task, copies are first thinned out where they are read.
     """
-    keys = list(dict.fromkeys([*keys, time]))
+    keys = list(keys)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -27,4 +28,6 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str], time: str, horizon: str
             yield batch.take(firsts["_place_min"].combine_chunks())
 
     thinned = stream.mapInArrow(thin_out, stream.schema)
-    return (thinned.withWatermark(time, horizon) if horizon else thinned).dropDuplicates(keys)
+    if horizon:
+        return thinned.withWatermark(time, horizon).dropDuplicatesWithinWatermark(keys)
+    return thinned.dropDuplicates(keys)

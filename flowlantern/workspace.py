@@ -38,7 +38,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
+    """Compute ``rows`` once and cut their lineage.
+
+    Spark's estimate of their size is kept. Each join multiplies such estimates, and in a loop they soon have
+    millions of digits, so what one step of a loop hands to the next must be ``stored`` instead.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -7,7 +7,7 @@ is a saved MLlib pipeline, or ``folder#name`` for a model in the tables of that
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import Any
@@ -54,8 +54,10 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report size, class balance and bad cells of flow files."""
-    return profiling.profile_flows(read_flows(spark, args.flows)).orderBy("source_file")
+    """Report the columns, size, class balance and bad cells of flow files."""
+    flows = read_flows(spark, args.flows)
+    profiling.log_columns(flows)
+    return profiling.profile_flows(flows).orderBy("source_file")
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -188,8 +190,14 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flowlantern", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Command, *arguments: str) -> Callable[..., Any]:
-        options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    def command(run: Command, *arguments: str, epilog: str | None = None) -> Callable[..., Any]:
+        options = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         options.set_defaults(run=run)
         for name in arguments:
             options.add_argument(name, metavar=name.upper())
@@ -238,8 +246,8 @@ def build_parser() -> ArgumentParser:
     option("--latest", action="store_true", help="show only each metric's last known value")
     command(export_points, "metrics", "output")
     command(screen, "csv_folder", "model", "output")
-    option = command(query)
-    option("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    option = command(query, epilog="\n".join(f"{name:30}{run.__doc__}" for name, run in named_queries().items()))
+    option("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
     option("folder", metavar="FOLDER")
     option("--output", help="write the whole result here as Parquet")
     return parser

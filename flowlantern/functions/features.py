@@ -66,9 +66,9 @@ def map_features(rows: DataFrame, rule: str, features: Sequence[str] = FEATURES)
 
 def pack_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace the feature columns by one ``features`` array, in the place of the first."""
-    packed = feature_array(features).alias("features")
+    packed = f"array({', '.join(map(quoted, features))}) AS features"
     kept = [name for name in rows.columns if name not in features[1:]]
-    return rows.select(*(packed if name == features[0] else quoted(name) for name in kept))
+    return rows.selectExpr(*(packed if name == features[0] else quoted(name) for name in kept))
 
 
 def unpack_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -110,9 +110,14 @@ def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def string_list(texts: Sequence[str]) -> str:
+    """SQL for these strings, separated by commas."""
+    return ", ".join(map(string_literal, texts))
+
+
 def string_array(texts: Sequence[str]) -> Column:
     """A constant array of strings."""
-    return F.expr(f"array({', '.join(map(string_literal, texts))})").cast("array<string>")
+    return F.expr(f"array({string_list(texts)})").cast("array<string>")
 
 
 def feature_name(index: str, features: Sequence[str] = FEATURES) -> Column:

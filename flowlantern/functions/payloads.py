@@ -8,6 +8,7 @@ is nearly every one, is parsed once. Only the rest are checked in full.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from flowlantern.functions.features import string_literal
 from flowlantern.schema import ddl, quoted
 
 MISTYPED = "_mistyped"
+# Spark reads these as infinite. Respelled as "inf" they are what the format makes of them: no number.
+_LENIENT_SPELLINGS = ("INF", "+Infinity")
 _OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{MISTYPED}')"
 
 
@@ -30,13 +33,12 @@ def parse_numbers(payload: str, types: Mapping[str, str]) -> Column:
     """
     text = quoted(payload)
     schema = string_literal(ddl({**types, MISTYPED: "string"}))
-    sizes = [f"abs(quick.{quoted(name)})" for name, sql_type in types.items() if sql_type == "double"]
-    finite = f"greatest({', '.join(['0d', '0d', *sizes])}) < double('inf')"
+    plain = " AND ".join(f"NOT contains({text}, '{spelling}')" for spelling in _LENIENT_SPELLINGS)
     ends_at_first_brace = f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
-    strict = f"replace(replace({text}, 'INF', 'inf'), '+Infinity', 'inf')"
+    strict = reduce(lambda rest, spelling: f"replace({rest}, '{spelling}', 'inf')", _LENIENT_SPELLINGS, text)
     return F.expr(
         f"""explode(transform(array(from_json({text}, {schema}, {_OPTIONS})), quick -> CASE
-            WHEN quick.{MISTYPED} IS NULL AND {finite} AND {ends_at_first_brace} THEN quick
+            WHEN quick.{MISTYPED} IS NULL AND {plain} AND {ends_at_first_brace} THEN quick
             WHEN {_is_one_object(strict)} THEN from_json({strict}, {schema}, {_OPTIONS})
         END))"""
     )

@@ -42,7 +42,7 @@ def rescore_recent(spark: SparkSession, archive: KeyedTable, model: Classifier,
         return
     since = latest - span_seconds * MICROS
     due = (
-        archive.read(spark, F.col(PART) >= since // (DAY * MICROS))
+        archive.read_from(spark, since // (DAY * MICROS))
         .where((F.col("event_time") > F.timestamp_micros(F.lit(since))) & (F.col("model_name") != model.name))
         .withColumns({"previous_prediction": F.col("prediction"), "model_name": F.lit(model.name)})
     )

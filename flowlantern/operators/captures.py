@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog, columns_of
-from flowlantern.functions.features import evaluated_once, string_array
+from flowlantern.functions.features import evaluated_once, string_array, string_list
 from flowlantern.functions.numbers import cast_number, casts_cleanly, is_whole, parse_number
 from flowlantern.operators.joins import attach
 
@@ -47,10 +47,9 @@ def source_file(path: str = "file_path") -> Column:
 
 def resolve_header(header: str, catalog: Catalog) -> Column:
     """The fields of a header line without byte order mark and padding, aliases replaced by their names."""
-    renames = {alias: feature.name for feature in catalog for alias in feature.aliases}
-    names = F.map_from_arrays(string_array(list(renames)), string_array(list(renames.values())))
-    fields = F.split(F.regexp_replace(header, "(?<=^|,)\N{BYTE ORDER MARK}", ""), ",")
-    return F.transform(fields, lambda field: F.coalesce(F.try_element_at(names, F.trim(field)), F.trim(field)))
+    renames = ", ".join(string_list([alias, feature.name]) for feature in catalog for alias in feature.aliases)
+    fields = f"split(regexp_replace({header}, '(?<=^|,)\N{BYTE ORDER MARK}', ''), ',')"
+    return F.expr(f"transform({fields}, field -> coalesce(try_element_at(map({renames}), trim(field)), trim(field)))")
 
 
 def layouts(captures: Captures) -> DataFrame:
@@ -59,32 +58,23 @@ def layouts(captures: Captures) -> DataFrame:
     ``fields`` holds each header field's place ``at``, ``name`` and ``role`` (feature, label, extra or
     unused). ``feature_at`` and ``label_at`` hold places from 0, and -1 for what the header lacks.
     """
-    feature_names = string_array([feature.name for feature in captures.catalog])
-
-    def place_of(name: Column | str) -> Column:
-        return (F.array_position("names", name) - 1).cast("int")
-
-    def describe(name: Column, at: Column) -> Column:
-        role = (
-            F.when(name.isin(*PORT_FIELDS) | (place_of(name) < at), "unused")
-            .when(F.array_contains(feature_names, name), "feature")
-            .when(name == LABEL_FIELD, "label")
-            .otherwise("extra")
-        )
-        return F.struct(at.alias("at"), name.alias("name"), role.alias("role"))
-
+    feature_names = string_list([feature.name for feature in captures.catalog])
+    role = f"""CASE
+        WHEN name IN ({string_list(PORT_FIELDS)}) OR array_position(names, name) <= at THEN 'unused'
+        WHEN name IN ({feature_names}) THEN 'feature'
+        WHEN name = '{LABEL_FIELD}' THEN 'label'
+        ELSE 'extra' END"""
+    layout = {
+        "source_file": source_file(),
+        "width": F.size("names"),
+        "fields": F.expr(f"transform(names, (name, at) -> named_struct('at', at, 'name', name, 'role', {role}))"),
+        "feature_at": F.expr(f"transform(array({feature_names}), name -> int(array_position(names, name) - 1))"),
+        "label_at": F.expr(f"int(array_position(names, '{LABEL_FIELD}') - 1)"),
+    }
     return (
         captures.files.withColumn("names", evaluated_once(resolve_header("header_line", captures.catalog)))
-        .withColumns(
-            {
-                "source_file": source_file(),
-                "width": F.size("names"),
-                "fields": F.transform("names", describe),
-                "feature_at": F.transform(feature_names, lambda name: place_of(name)),
-                "label_at": place_of(LABEL_FIELD),
-            }
-        )
-        .withColumn("extra_fields", F.filter("fields", lambda field: field["role"] == "extra"))
+        .withColumns(layout)
+        .withColumn("extra_fields", F.expr("filter(fields, field -> field.role = 'extra')"))
         .drop("names")
     )
 
@@ -92,9 +82,10 @@ def layouts(captures: Captures) -> DataFrame:
 def split_lines(captures: Captures, *layout: str) -> DataFrame:
     """The lines with their ``cells``, whether they are ``well_formed``, and the named columns of their layouts."""
     wanted = layouts(captures).select("capture_id", "width", *layout)
-    joined = attach(captures.lines, wanted, ["capture_id"], spread_by="line_id")
-    return joined.withColumn("cells", evaluated_once(F.split("line_text", ","))).withColumn(
-        "well_formed", F.size("cells").eqNullSafe(F.col("width"))
+    # Counting the commas lets a filter on well_formed run without splitting the line a second time.
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    return attach(captures.lines, wanted, ["capture_id"], spread_by="line_id").withColumns(
+        {"cells": F.split("line_text", ","), "well_formed": F.col("width").eqNullSafe(commas + 1)}
     )
 
 

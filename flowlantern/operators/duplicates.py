@@ -20,6 +20,7 @@ from flowlantern.functions.labels import ATTACK, BENIGN
 from flowlantern.operators.joins import attach
 from flowlantern.operators.relational import first_per_key, sums, with_overall
 from flowlantern.operators.sampling import TEST, TRAIN
+from flowlantern.schema import quoted
 from flowlantern.workspace import checkpointed
 
 # True for null and for -0, the values that COMPARABLE changes. Only -0 has the reciprocal -infinity.
@@ -52,7 +53,7 @@ def drop_duplicates(flows: DataFrame, features: Sequence[str] = FEATURES, within
     # The leading hash lets the sort tell most rows apart without comparing their arrays.
     firsts = first_per_key(packed, [F.xxhash64("_values"), "_values", "label", *within], ["flow_id"])
     restored = firsts.select(*others, F.coalesce("_original", "_values").alias("features"))
-    return unpack_features(restored, features).select(*flows.columns)
+    return unpack_features(restored, features).selectExpr(*map(quoted, flows.columns))
 
 
 def duplicate_counts(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField, TimestampType
 
 from flowlantern.schema import quoted
+from flowlantern.session import SHUFFLE_PARTITIONS
 from flowlantern.workspace import checkpointed_with_sum
 
 BROADCAST_BYTES = 64 * 2**20
@@ -99,6 +100,7 @@ def apply_in_shards(
     renamed = [F.col(quoted(name)).alias(name) for name in partners.columns]
     copied = partners.join(shards, key).select(*renamed, _each_below("_shards").alias("shard"))
     # Left to itself, Spark would size the tasks by their bytes, which say little about the work in a shard.
-    tasks = max(1, min(shard_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    spark = rows.sparkSession
+    tasks = min(shard_count or 1, max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism))
     left, right = (side.repartition(tasks, key, "shard").groupBy(key, "shard") for side in (sharded, copied))
     return left.cogroup(right).applyInArrow(work, schema)

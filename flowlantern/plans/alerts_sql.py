@@ -28,7 +28,8 @@ FROM alerts WHERE is_complete
 ATTACK_INCIDENTS = f"""
 WITH {ALERTS},
 gaps AS (
-    SELECT *, arrived_at > lag(arrived_at) OVER (PARTITION BY source_tag ORDER BY arrived_at) + INTERVAL 60 SECOND AS gap
+    SELECT *,
+           arrived_at > lag(arrived_at) OVER (PARTITION BY source_tag ORDER BY arrived_at) + INTERVAL 1 MINUTE AS gap
     FROM alerts WHERE is_complete AND attack_count > 0
 ),
 numbered AS (SELECT *, count(*) FILTER (gap) OVER (PARTITION BY source_tag ORDER BY arrived_at) AS incident FROM gaps)
@@ -50,7 +51,8 @@ decided AS (
     UNION ALL
     SELECT queue.source_tag, queue.place, if(arrived_at >= passed_at + INTERVAL 60 SECOND, alert_id, passed_id),
            if(arrived_at >= passed_at + INTERVAL 60 SECOND, arrived_at, passed_at)
-    FROM decided JOIN queue ON queue.source_tag IS NOT DISTINCT FROM decided.source_tag AND queue.place = decided.place + 1
+    FROM decided
+    JOIN queue ON queue.source_tag IS NOT DISTINCT FROM decided.source_tag AND queue.place = decided.place + 1
 )
 SELECT passed_id AS alert_id, source_tag, passed_at AS arrived_at, count(*) - 1 AS suppressed_alerts
 FROM decided GROUP BY ALL

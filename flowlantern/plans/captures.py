@@ -43,7 +43,7 @@ def quarantine_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
 def clean_capture_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the lines as a stream, and count what the store then holds per capture and label."""
     tables = Tables(spark, folder)
-    growing = replace(tables.captures, lines=tables.stream("capture_lines"))
+    growing = replace(tables.captures, lines=tables.stream_spread("capture_lines"))
     flows = clean_continuously(growing, work_folder(spark, "cleaning")).run()
     return flows.groupBy("capture_id", "label").agg(F.count("*").alias("kept_lines"))
 

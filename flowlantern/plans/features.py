@@ -47,7 +47,7 @@ def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
 def serving_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the live traffic has drifted from the flows that the model learned from."""
     tables = Tables(spark, folder)
-    live = decode_flows(tables.read("flow_messages"), tables.catalog)
+    live = decode_flows(tables.read_spread("flow_messages"), tables.catalog)
     return scaling.feature_shift(tables.flows, live, tables.features)
 
 
@@ -62,7 +62,7 @@ def class_balance_by_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _z_scored(spark: SparkSession, folder: str) -> DataFrame:
-    rows = training.stage_training_table(Tables(spark, folder).flows)
+    rows = training_rows(Tables(spark, folder).flows)
     return rows.select("flow_id", "target", scaling.fit_z_scores(rows).scaled_features())
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.functions.features import feature_array, feature_name, pack_features
@@ -16,14 +14,11 @@ from flowlantern.sources.narrowed_files import write_narrowed_outputs
 from flowlantern.sources.tables import Tables
 from flowlantern.workspace import work_folder
 
-log = logging.getLogger(__name__)
-
 
 def profile_labeled_flows(spark: SparkSession, folder: str) -> DataFrame:
     """A first look before training: size, class balance and bad cells, per file and overall."""
     flows = Tables(spark, folder).flows
-    for position, name, sql_type in profiling.describe_columns(flows):
-        log.info("Column %d: %s %s", position, name, sql_type)
+    profiling.log_columns(flows)
     return profiling.profile_flows(flows)
 
 
@@ -58,9 +53,10 @@ def narrow_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_mixed_type_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Store each source file in its own narrowest types, and read the tree back as one table."""
-    root = f"{work_folder(spark, 'narrowed')}/flows"
-    write_narrowed_outputs(Tables(spark, folder).flows.select("*", output_name("source_file")), root)
-    return read_flow_files(spark, root).select("flow_id", "source_file", feature_array().alias("features"), "label")
+    flows, root = Tables(spark, folder).flows, f"{work_folder(spark, 'narrowed')}/flows"
+    written = write_narrowed_outputs(flows.select("*", output_name("source_file")), root)
+    read_back = read_flow_files(spark, root) if written else flows.limit(0)
+    return read_back.select("flow_id", "source_file", feature_array().alias("features"), "label")
 
 
 def duplicate_flow_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,10 +21,14 @@ def _features(tables: Tables) -> Column:
     return feature_array(tables.features).alias("features")
 
 
+def _messages(tables: Tables) -> DataFrame:
+    return tables.stream_spread("flow_messages")
+
+
 def publish_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the labelled flows without their labels, and return what a reader of the topic gets."""
     tables, topic = Tables(spark, folder), FolderTopic(work_folder(spark, "flow-topic"), FLOW_MESSAGE)
-    publish_flows(tables.flows, topic, tables.catalog)
+    publish_flows(tables.read_spread("labeled_flows"), topic, tables.catalog)
     received = decode_flows(topic.read(spark), tables.catalog)
     return received.select("flow_id", F.col("sent_at").alias("event_time"), "payload", _features(tables))
 
@@ -32,20 +36,20 @@ def publish_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
 def decode_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The flow topic as typed rows, with the damaged messages marked."""
     tables = Tables(spark, folder)
-    decoded = flows.store_decoded(tables.stream("flow_messages"), work_folder(spark, "decoding"), tables.catalog).run()
+    decoded = flows.store_decoded(_messages(tables), work_folder(spark, "decoding"), tables.catalog).run()
     return decoded.select("message_id", "is_corrupt", "missing_features", _features(tables))
 
 
 def message_missing_features(spark: SparkSession, folder: str) -> DataFrame:
     """Which features senders leave out or mistype; scoring takes those for 0 without a word."""
     tables = Tables(spark, folder)
-    return feature_coverage(tables.read("flow_messages"), tables.catalog)
+    return feature_coverage(tables.read_spread("flow_messages"), tables.catalog)
 
 
 def archive_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the flow stream into an archive, scaled features included, and return the archive."""
     tables = Tables(spark, folder)
-    scored = flows.score_messages(tables.stream("flow_messages"), tables.forest(), tables.catalog, keep_scaled=True)
+    scored = flows.score_messages(_messages(tables), tables.forest(), tables.catalog, keep_scaled=True)
     archive = flows.archive_flows(scored, work_folder(spark, "archiving")).run()
     return archive.select("message_id", "arrived_at", _features(tables), "attack_probability", "prediction")
 
@@ -61,14 +65,14 @@ def monitor_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monitor over the flow topic, and return its points and whether each raised an alert."""
     tables = Tables(spark, folder)
     monitor = served_monitor(tables)
-    monitor.watch(tables.stream("flow_messages")).run()
+    monitor.watch(_messages(tables)).run()
     return monitor.points(spark).select("point_time", "source_tag", *METRICS, "alerted")
 
 
 def publish_attack_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on every ten seconds with an attack, and return each interval's last alert from the topic."""
     tables, output = Tables(spark, folder), work_folder(spark, "alerting")
-    scored = flows.score_messages(tables.stream("flow_messages"), tables.forest(), tables.catalog)
+    scored = flows.score_messages(_messages(tables), tables.forest(), tables.catalog)
     alerts = raise_alerts(scored, FolderTopic(f"{output}/alert_topic", ALERT_MESSAGE), output).run()
     return alerts.select(F.col("point_time").alias("interval_start"), "payload", *METRICS)
 
@@ -76,7 +80,7 @@ def publish_attack_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def event_time_flow_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic metrics by the minute of sending, which delays in transit do not distort."""
     tables, output = Tables(spark, folder), work_folder(spark, "send-time")
-    return flows.metrics_by_send_time(tables.stream("flow_messages"), tables.forest(), output, tables.catalog).run()
+    return flows.metrics_by_send_time(_messages(tables), tables.forest(), output, tables.catalog).run()
 
 
 def dedupe_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,10 +91,10 @@ def dedupe_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme flow rates per minute; unlike means, they survive a few huge values."""
     tables, output = Tables(spark, folder), work_folder(spark, "percentiles")
-    return flows.follow_rate_percentiles(tables.stream("flow_messages"), output, tables.catalog).run()
+    return flows.follow_rate_percentiles(_messages(tables), output, tables.catalog).run()
 
 
 def replay_detection_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly confusion matrix of labelled flows sent down the live path, as an end-to-end check."""
-    tables = Tables(spark, folder)
-    return replay_accuracy(tables.flows, tables.forest(), work_folder(spark, "replay"), tables.catalog)
+    tables, output = Tables(spark, folder), work_folder(spark, "replay")
+    return replay_accuracy(tables.read_spread("labeled_flows"), tables.forest(), output, tables.catalog)

@@ -50,7 +50,9 @@ UNION ALL SELECT 'weighted avg', sum(p * weight), sum(r * weight), sum(f * weigh
 
 ERROR_RATES_BY_THRESHOLD = f"""
 WITH {_SERVED},
-levels AS (SELECT attack_probability AS threshold, sum(target) AS attacks, sum(1 - target) AS benign FROM scored GROUP BY 1)
+levels AS (
+    SELECT attack_probability AS threshold, sum(target) AS attacks, sum(1 - target) AS benign FROM scored GROUP BY 1
+)
 SELECT row_number() OVER downward AS threshold_no, threshold,
        (sum(attacks) OVER downward)::BIGINT AS tp, (sum(benign) OVER downward)::BIGINT AS fp,
        fp / nullif(sum(benign) OVER (), 0) AS false_positive_rate,

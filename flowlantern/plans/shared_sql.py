@@ -49,7 +49,8 @@ usable AS (
 
 def cells_of(relation: str, keep: str = "NULL") -> str:
     """A subquery with one row per flow and feature: ``keep``, ``feature_index`` and ``x``."""
-    return f"(SELECT {keep}, unnest(range({len(FEATURES)})) AS feature_index, unnest({FEATURE_LIST}) AS x FROM {relation})"
+    cells = f"unnest(range({len(FEATURES)})) AS feature_index, unnest({FEATURE_LIST}) AS x"
+    return f"(SELECT {keep}, {cells} FROM {relation})"
 
 
 def scored(relation: str, key: str, models: str = "model_name = 'served'") -> str:
@@ -59,16 +60,14 @@ def scored(relation: str, key: str, models: str = "model_name = 'served'") -> st
     """
     return f"""
 filled AS MATERIALIZED (SELECT * REPLACE ({ZERO_FILLED}) FROM {relation}),
+splits AS MATERIALIZED (FROM forest_nodes JOIN model_scalers USING (model_name, feature_index)),
 inputs AS MATERIALIZED {cells_of("filled", key)},
 walk AS (
     SELECT {key}, model_name, tree_no, node_no FROM filled, forest_nodes WHERE node_no = 0 AND {models}
     UNION ALL
     SELECT {key}, model_name, tree_no,
            CASE WHEN if(spread = 0, 0, (x - center) / spread) <= threshold THEN left_no ELSE right_no END
-    FROM walk
-    JOIN forest_nodes USING (model_name, tree_no, node_no)
-    JOIN model_scalers USING (model_name, feature_index)
-    JOIN inputs USING ({key}, feature_index)
+    FROM walk JOIN splits USING (model_name, tree_no, node_no) LEFT JOIN inputs USING ({key}, feature_index)
 ),
 leaves AS MATERIALIZED (
     SELECT {key}, model_name, tree_no, attack_share

@@ -2,8 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Only for sessions that the library starts itself.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A stream that runs for months must not pile up the checkpoints of its micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each expression was written takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Code that drops out of this cache is compiled and warmed up all over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # None of these changes a result.
 _DEFAULTS = {
     # Fused code for 76 columns is one method that the JVM compiles slowly or, above 8,000 bytes, never.
@@ -12,11 +28,15 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferring filters takes twice as long for each renamed column that a condition mentions.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Parquet keeps no statistics for Spark's default encoding of times, so a time range would skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that remember every key they have seen must keep that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _LOCAL_DEFAULTS = {
@@ -36,22 +56,19 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply the library's performance settings wherever the session has no value of its own."""
-    defaults = dict(_DEFAULTS)
+    defaults, cores = dict(_DEFAULTS), spark.sparkContext.defaultParallelism
     if runs_locally(spark):
-        defaults.update(_LOCAL_DEFAULTS)
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= _LOCAL_DEFAULTS | {SHUFFLE_PARTITIONS: str(cores)}
+    elif spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Adaptive execution can merge a shuffle's partitions, but not make more of them.
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(max(200, 4 * cores))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def build_session(app_name: str = "flowlantern") -> SparkSession:
-    """Get or create a session. Master, memory and the shared folder come from ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+def build_session(app_name: str = "flowlantern", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Master, memory and the shared folder come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
     return apply_defaults(builder.getOrCreate())

@@ -33,10 +33,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
+def size_of_file(spark: SparkSession, path: str) -> int | None:
+    """The bytes of the single file at ``path``; None if there is a folder or nothing."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ from flowlantern.sources import files
 PART = "part"
 MICRO_BATCH = "micro_batch"
 
+Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+
 
 def replace_partitions(rows: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
     """Write ``rows`` partitioned by ``column``, replacing the partitions they fall in and no others."""
@@ -24,9 +26,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str, file_format: str
 
 def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The table at ``path``; without rows if nothing has been written yet."""
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], ddl(types)).limit(0)
-    return spark.read.schema(ddl(types)).parquet(path)
+    return spark.read.schema(ddl(types)).parquet(path) if files.exists(spark, path) else _no_rows(spark, types)
+
+
+def _no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """The limit tells the optimizer that there is nothing to scan."""
+    return spark.createDataFrame([], ddl(types)).limit(0)
 
 
 @dataclass(frozen=True)
@@ -67,10 +72,16 @@ class KeyedTable:
     keys: Sequence[str]
     partition: Column
 
-    def read(self, spark: SparkSession, parts: Column | None = None) -> DataFrame:
-        """The table, or the partitions whose number ``PART`` meets the condition ``parts``."""
-        rows = self._read_partitioned(spark, self.path)
-        return (rows if parts is None else rows.where(parts)).drop(PART)
+    def read(self, spark: SparkSession, parts: Iterable[int] | None = None) -> DataFrame:
+        """The table, or the given partitions; the others are then not even listed."""
+        if parts is None:
+            return self._read_partitioned(spark, self.path).drop(PART)
+        folders = [folder for part in parts if files.exists(spark, folder := f"{self.path}/{PART}={part}")]
+        return spark.read.schema(ddl(self.types)).parquet(*folders) if folders else _no_rows(spark, self.types)
+
+    def read_from(self, spark: SparkSession, first_part: int) -> DataFrame:
+        """The partitions from ``first_part`` on."""
+        return self._read_partitioned(spark, self.path).where(F.col(PART) >= first_part).drop(PART)
 
     def upsert(self, updates: DataFrame, newest: str | None = None) -> None:
         """Insert rows, replacing stored rows of the same key.
@@ -90,19 +101,19 @@ class KeyedTable:
 
         self.merge(updates, combine)
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Column:
+    def merge(self, updates: DataFrame, combine: Combine) -> list[int] | None:
         """Replace the touched partitions by ``combine(stored, updates)``; a new table has None stored.
 
-        Returns the condition on ``PART`` that selects those partitions.
+        Returns those partitions, or None if they are the whole table.
         """
         spark, updates = updates.sparkSession, updates.selectExpr(*self.types)
         if not files.exists(spark, self.path):
             self.replace(combine(None, updates))
-            return F.lit(True)
+            return None
         self.recover(spark)
         updates.persist()
         try:
-            touched = F.col(PART).isin([part for (part,) in updates.select(self.partition).distinct().collect()])
+            touched = [part for (part,) in updates.select(self.partition).distinct().collect()]
             self.replace(combine(self.read(spark, touched), updates))
             return touched
         finally:

@@ -18,6 +18,9 @@ from flowlantern.sources.topics import file_stream
 
 SERVED_MODEL, LEGACY_MODEL = "served", "legacy"
 
+_MIN_TASK_BYTES = 2**18
+_ROW_GROUP_BYTES = 2**21
+
 # labeled_flows is left out on purpose: under a given schema, a feature it lacks would quietly read as null.
 _TYPES = {
     "feature_catalog": {
@@ -57,14 +60,29 @@ class Tables:
         reader = self.spark.read.schema(ddl(_TYPES[name])) if name in _TYPES else self.spark.read
         return reader.parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """A whole table, for work that costs far more than reading it, such as parsing text."""
+        return self._spread(self.read(name), name)
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         path = self.path(name)
-        if files.is_file(self.spark, path):
+        if files.size_of_file(self.spark, path) is not None:
             # Spark streams a folder or a pattern, but no single file.
             path = f"{self.folder}/{{{name}.parquet}}"
         return file_stream(self.spark, _TYPES[name]).parquet(path)
 
+    def stream_spread(self, name: str) -> DataFrame:
+        """What ``read_spread`` gives, as a stream."""
+        return self._spread(self.stream(name), name)
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out a lone file that is too small to hold a row group for each core. Other tables stay put."""
+        size, cores = files.size_of_file(self.spark, self.path(name)), self.spark.sparkContext.defaultParallelism
+        if size is None or not 2 * _MIN_TASK_BYTES <= size < cores * _ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(min(cores, size // _MIN_TASK_BYTES), rows.columns[0])
+
     @cached_property
     def flows(self) -> DataFrame:
         """The labelled flows."""
@@ -84,7 +102,7 @@ class Tables:
     @cached_property
     def captures(self) -> Captures:
         """The raw captures."""
-        return Captures(self.read("capture_files"), self.read("capture_lines"), self.catalog)
+        return Captures(self.read("capture_files"), self.read_spread("capture_lines"), self.catalog)
 
     def forest(self, name: str = SERVED_MODEL) -> SavedForest:
         """One saved model; by default the one in service."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flowlantern.functions.features import string_literal
+from flowlantern.functions.features import string_list
 from flowlantern.schema import ddl
 from flowlantern.sources import files
 
@@ -85,7 +85,7 @@ class FolderTopic:
             files.write_json(spark, note, backlog)
         if not backlog:
             return messages
-        return messages.where(f"_metadata.file_path NOT IN ({', '.join(map(string_literal, backlog))})")
+        return messages.where(f"_metadata.file_path NOT IN ({string_list(backlog)})")
 
 
 @dataclass(frozen=True)

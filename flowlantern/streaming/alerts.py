@@ -15,7 +15,7 @@ from flowlantern.operators.joins import attach
 from flowlantern.operators.throttling import passed_alerts
 from flowlantern.schema import types_of
 from flowlantern.sources import files
-from flowlantern.sources.stores import PART, KeyedTable, by_time
+from flowlantern.sources.stores import KeyedTable, by_time
 from flowlantern.streaming.job import StreamJob, append_to_table, checkpointed_writer, maintain_table
 from flowlantern.streaming.repeats import drop_repeats
 from flowlantern.workspace import checkpointed, stored
@@ -85,10 +85,10 @@ def _reopen(decisions: KeyedTable, delivery: DataFrame, cooldown: int) -> tuple[
         return delivery, delivery
     hour = HOUR * MICROS
     first_open = (earliest - cooldown) // hour
-    reopened = decisions.read(spark, F.col(PART) >= first_open).drop("suppressed_alerts")
+    reopened = decisions.read_from(spark, first_open).drop("suppressed_alerts")
     undecided = checkpointed(reopened.unionByName(delivery).dropDuplicates(["alert_id"]))
     cooling = (
-        decisions.read(spark, F.col(PART).between((first_open * hour - cooldown) // hour, first_open - 1))
+        decisions.read(spark, range((first_open * hour - cooldown) // hour, first_open))
         .where(F.col("suppressed_alerts").isNotNull())
         .groupBy(F.struct("source_tag").alias("monitor"))
         .agg((F.max(arrival) + cooldown).alias("until"))

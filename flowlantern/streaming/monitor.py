@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog
@@ -94,6 +94,7 @@ class Monitor:
         for sink in self._sinks:
             missed_since = files.read_json(spark, self._arrears(sink))
             if missed_since is not None:
+                self._totals.recover(spark)
                 self._send(spark, sink, missed_since)
 
     def points(self, spark: SparkSession) -> DataFrame:
@@ -132,7 +133,7 @@ class Monitor:
             totals = interval_totals(counted, self.source_tag, self.interval_seconds)
         return totals.withColumn(MICRO_BATCH, number)
 
-    def _send(self, spark: SparkSession, sink: str, micro_batch: int, touched: Column | None = None) -> None:
+    def _send(self, spark: SparkSession, sink: str, micro_batch: int, touched: list[int] | None = None) -> None:
         """Try to send a sink the points changed by this micro-batch, and by any earlier ones that it missed."""
         missed_since = files.read_json(spark, self._arrears(sink))
         since, parts = (micro_batch, touched) if missed_since is None else (missed_since, None)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowlantern.operators import joins
-from flowlantern.session import apply_defaults
+from flowlantern.session import build_session
 from flowlantern.sources.tables import Tables
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -18,19 +18,12 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session that tries every task twice, as a cluster would."""
-    session = (
-        SparkSession.builder.master("local[4, 2]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    local = {"spark.master": "local[4, 2]", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("tests", local)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    yield apply_defaults(session)
+    yield session
     session.stop()
 
 

@@ -50,7 +50,8 @@ _HEADERS = {
     -2: ("no folder.csv.csv", "Idle Max,SYN Flag Cnt"),
     -3: ("odd/ünused %41 [x].csv", "Destination Port"),
 }
-_NUMBERS = ["5", "5.0", " +5e0 ", ".5", "5.", "0", "-0", "inf", "-INFINITY", "+Inf", "NaN", "", " ", "1f", "0x1p3", "\t5"]
+_NUMBERS = ["5", "5.0", " +5e0 ", ".5", "5.", "0", "-0", "inf", "-INFINITY", "+Inf"]
+_NOT_NUMBERS = ["NaN", "", " ", "1f", "0x1p3", "\t5"]
 
 
 def _capture_files(_: list[dict]) -> list[dict]:
@@ -61,7 +62,7 @@ def _capture_files(_: list[dict]) -> list[dict]:
 
 
 def _capture_lines(rows: list[dict]) -> list[dict]:
-    lines = [(-1, f"{port},{cell},junk,text,BENIGN,1") for port, cell in enumerate(_NUMBERS)]
+    lines = [(-1, f"{port},{cell},junk,text,BENIGN,1") for port, cell in enumerate(_NUMBERS + _NOT_NUMBERS)]
     lines += [(-1, text) for text in (None, "", ",,,,,", "1,5,,text,Benign,1", "1,inf,,,x,1", "1,5,,text, Benign,1")]
     lines += [(-2, "1,1"), (-2, "1,1,"), (-2, "1e19,0"), (-3, "80"), (-3, ""), (-99, "of no capture")]
     lines += [(rows[0]["capture_id"], rows[0]["line_text"])] * (len(rows) // 2)

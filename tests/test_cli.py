@@ -63,7 +63,8 @@ def test_judging_exporting_and_replacing_a_model(spark, run, home, folder, flow_
     assert "served|" in capsys.readouterr().out
     run(f"score {folder}/labeled_flows.parquet {folder}#served ~/archive")
     run("rescore ~/archive ~/tables#new --hours 12")
-    assert {name for (name,) in spark.read.parquet(str(home / "archive")).select("model_name").collect()} == {"served", "new"}
+    names = spark.read.parquet(str(home / "archive")).select("model_name").distinct()
+    assert sorted(rows_of(names)) == [("new",), ("served",)]
 
 
 def test_deliveries_into_a_narrow_store_can_be_profiled(run, flow_count, capsys):

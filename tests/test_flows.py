@@ -63,7 +63,8 @@ def test_the_first_of_copies_is_kept_with_its_own_spelling_of_zero_and_missing(s
 
 def test_scalings_differ_in_centring_divisor_and_constant_features(spark):
     types = {"x": "double", "constant": "double"}
-    train, test = small_table(spark, [(1.0, 0.1), (3.0, 0.1), (5.0, 0.1)], types), small_table(spark, [(7.0, 2.1)], types)
+    train = small_table(spark, [(1.0, 0.1), (3.0, 0.1), (5.0, 0.1)], types)
+    test = small_table(spark, [(7.0, 2.1)], types)
     assert_same_rows(test.select(scaling.fit_unit_deviation(train, list(types)).scaled_features()), [([3.5, 0.0],)])
     z_scores = scaling.fit_z_scores(train, list(types)).scaled_features()
     assert_same_rows(test.select(z_scores), [([4 / (8 / 3) ** 0.5, 2.0],)])
@@ -96,7 +97,8 @@ def test_a_panel_takes_latest_counts_and_plain_means_and_keeps_empty_buckets(spa
 
 
 def test_hourly_totals_count_a_batch_once_and_weigh_means_by_flows(spark):
-    rows = [point(1, 0, total_flows=50), point(1, 1, flow_bytes_s=10.0), point(1, 2, "b", total_flows=9, flow_bytes_s=20.0)]
+    run_twice = [point(1, 0, total_flows=50), point(1, 1, flow_bytes_s=10.0)]
+    rows = [*run_twice, point(1, 2, "b", total_flows=9, flow_bytes_s=20.0)]
     totals = timeseries.hourly_totals(points(spark, *rows)).select("source_tag", "total_flows", "flow_bytes_s")
     assert_same_rows(totals, [("a", 1, 10.0), ("b", 9, 20.0), (None, 10, 19.0)])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 
 import pytest
@@ -42,6 +43,32 @@ def test_decoding_takes_only_numbers_from_one_whole_object(spark):
     assert_same_rows(decoded.select("payload", "is_corrupt", "idle_min", "idle_max"), expected)
 
 
+def test_decoding_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spark):
+    whole = '{ "Idle Min" : 1.5 , "other" : { "Idle Max" : [ 2 ] } , "Idle Max" : -3 }'
+    whole_tokens = re.findall(r'"[^"]*"|\S+', whole)
+    spare = ["", *'{ } [ ] , : "}" "7" "" "NaN" "-INF" +INF NaN -Infinity null true 01 1.'.split()]
+    draw, payloads = random.Random(5), set()
+    while len(payloads) < 4_000:
+        tokens = draw.choice([whole_tokens[:], whole_tokens[:5] + whole_tokens[-4:]])
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(tokens) + 1)
+            tokens[place : place + draw.randint(0, 1)] = [draw.choice(spare)]
+        payloads.add(" ".join(tokens))
+
+    def number(value: object) -> float | None:
+        return float(value) if type(value) in (int, float) or value == "NaN" else None
+
+    def parse(payload: str) -> tuple:
+        try:
+            fields = json.loads(payload)
+            return payload, True, number(fields.get("Idle Min")), number(fields.get("Idle Max"))
+        except (ValueError, AttributeError):
+            return payload, False, None, None
+
+    decoded = decode_flows(messages(spark, *(message(1, 0, payload) for payload in payloads)))
+    assert_same_rows(decoded.select("payload", "is_object", "idle_min", "idle_max"), map(parse, payloads))
+
+
 def test_published_flows_come_back_exactly_and_without_labels(spark, odd_folder):
     received = publish_flow_messages(spark, odd_folder).toArrow()
     sent = Tables(spark, odd_folder).flows.select("flow_id", "event_time", feature_array())

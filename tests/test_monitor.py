@@ -30,7 +30,8 @@ def topic(tmp_path) -> FolderTopic:
 @pytest.fixture
 def monitor(spark, tmp_path) -> Monitor:
     alert_topic = FolderTopic(str(tmp_path / "alerts/topic"), ALERT_MESSAGE)
-    return Monitor(syn_detector(spark), str(tmp_path / "run"), MetricStore(str(tmp_path / "metrics/points")), alert_topic)
+    metric_store = MetricStore(str(tmp_path / "metrics/points"))
+    return Monitor(syn_detector(spark), str(tmp_path / "run"), metric_store, alert_topic)
 
 
 @pytest.fixture

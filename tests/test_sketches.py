@@ -51,7 +51,8 @@ def test_distinct_estimates(spark, odd_folder):
 def test_rate_percentiles(spark, odd_folder):
     sql = f"""
         WITH {DECODED}, rates AS (SELECT {bucket("arrived_at", 60)} AS minute, {", ".join(RATES)} FROM decoded)
-        SELECT minute, name, list(value) FROM (UNPIVOT rates ON {", ".join(RATES)}) WHERE isfinite(value) GROUP BY ALL"""
+        SELECT minute, name, list(value) FROM (UNPIVOT rates ON {", ".join(RATES)}) WHERE isfinite(value) GROUP BY ALL
+    """
     exact = {(minute, metric): np.array(values) for minute, metric, values in rows_of(run_sql(sql, odd_folder))}
     found = rows_of(stream_rate_percentiles(spark, odd_folder))
     assert {row[:2]: row[2] for row in found} == {key: len(values) for key, values in exact.items()}

@@ -54,7 +54,8 @@ def test_an_older_point_never_replaces_a_newer_one_nor_fills_its_nulls(spark, tm
     assert store.read(spark).collect() == []
     store.merge_latest(points(spark, point(1, 5), point(1, 9, syn_flags=None)))
     store.merge_latest(points(spark, point(1, 7), point(-1, 0)))
-    assert_same_rows(store.read(spark).select("batch_id", "point_time", "syn_flags"), [(1, at(9), None), (-1, at(0), 1)])
+    kept = store.read(spark).select("batch_id", "point_time", "syn_flags")
+    assert_same_rows(kept, [(1, at(9), None), (-1, at(0), 1)])
 
 
 def test_a_batch_written_twice_is_logged_once(spark, tmp_path):
@@ -83,9 +84,10 @@ def test_narrowed_parts_survive_tasks_that_die_after_writing(spark, tmp_path, mo
         pa.float64(): [1e39],
     }
     rows = [(str(kind), value) for kind in values for value in values[kind]]
-    flows = small_table(spark, rows, {"kind": "string", "x": "double"}).withColumn("flow_id", F.monotonically_increasing_id())
+    ids = F.monotonically_increasing_id().alias("flow_id")
+    flows = small_table(spark, rows, {"kind": "string", "x": "double"}).select("*", ids, output_name("kind"))
     root = tmp_path / "dé pôt"
-    written = narrowed_files.write_narrowed_outputs(flows.select("*", output_name("kind")), str(root), ["x"], part_rows=8)
+    written = narrowed_files.write_narrowed_outputs(flows, str(root), ["x"], part_rows=8)
     parts = [pq.ParquetFile(path).read() for path in root.rglob("*.parquet")]
     assert written == len(rows) and len(parts) > len(values)
     assert all(str(part["x"].type) == part["kind"][0].as_py() for part in parts)

@@ -10,10 +10,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowlantern.operators.throttling import passed_alerts
-from flowlantern.plans import alerts_sql, captures_sql, dashboard_sql, messages_sql
+from flowlantern.plans import alerts_sql, dashboard_sql, messages_sql
+from flowlantern.plans.shared_sql import CAPTURES
 from flowlantern.schema import ALERT_MESSAGE
 from flowlantern.sources.metric_store import MetricStore
 from flowlantern.sources.tables import Tables
@@ -64,7 +64,7 @@ def test_late_rows_restarts_and_repeated_batches_change_nothing(in_deliveries, o
     assert_matches_sql(in_deliveries(table, job), sql, odd_folder)
 
 
-def test_delayed_messages_revise_their_minute_and_overdue_ones_are_set_aside(spark, in_deliveries, odd_folder, tmp_path):
+def test_delayed_messages_revise_their_minute_or_are_set_aside(spark, in_deliveries, odd_folder, tmp_path):
     model = Tables(spark, odd_folder).forest()
     minutes = in_deliveries("flow_messages", lambda stream, output: flows.metrics_by_send_time(stream, model, output))
     assert_matches_sql(minutes, messages_sql.EVENT_TIME_FLOW_METRICS, odd_folder)
@@ -75,7 +75,8 @@ def test_delayed_messages_revise_their_minute_and_overdue_ones_are_set_aside(spa
 def test_growing_captures_keep_the_same_lines_as_whole_ones(spark, in_deliveries, odd_folder):
     whole = Tables(spark, odd_folder).captures
     kept = in_deliveries("capture_lines", lambda lines, output: clean_continuously(replace(whole, lines=lines), output))
-    assert_matches_sql(kept.select("line_id", "label"), f"WITH {captures_sql.CAPTURES} SELECT line_id, label FROM kept", odd_folder)
+    sql = f"WITH {CAPTURES} SELECT line_id, label FROM kept"
+    assert_matches_sql(kept.select("line_id", "label"), sql, odd_folder)
 
 
 @pytest.fixture
@@ -123,4 +124,4 @@ def test_the_chain_of_a_monitor_too_busy_for_one_task_equals_a_plain_loop(spark)
             passed[previous["alert_id"]] += 1
         else:
             passed[row["alert_id"]], last[row["source_tag"]] = 0, row
-    assert_same_rows(passed_alerts(building.alerts(spark, *rows).orderBy(F.hash("alert_id")), task_limit=50), passed.items())
+    assert_same_rows(passed_alerts(building.alerts(spark, *rows), task_limit=50), passed.items())

@@ -62,15 +62,12 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the forest for the monitor, and save it with a JSON report."""
-    flows = sampling.sample(read_flows(spark, args.flows), args.sample_percent)
-    rows = training.stage_training_table(flows, args.staging)
-    training.train_served_forest(rows, args.model, args.report, _spec(args))
+    training.train_served_forest(_staged(spark, args), args.model, args.report, _spec(args))
 
 
 def train_balanced(spark: SparkSession, args: Namespace) -> None:
     """Train the large forest on balanced classes, and export its model, holdout, importances and report."""
-    rows = training.stage_training_table(read_flows(spark, args.flows))
-    training.train_balanced_forest(rows, args.output, _spec(args))
+    training.train_balanced_forest(_staged(spark, args), args.output, _spec(args))
 
 
 def cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,6 +158,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored(result, args.output) if args.output else result
 
 
+def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
+    flows = sampling.sample(read_flows(spark, args.flows), args.sample_percent)
+    return training.stage_training_table(flows, args.staging)
+
+
 def _spec(args: Namespace) -> ForestSpec:
     return ForestSpec(args.trees, args.max_depth, args.min_leaf_rows, args.seed)
 
@@ -179,6 +181,12 @@ def _forest_options(option: Callable[..., Any], defaults: ForestSpec) -> None:
         option(f"--{name.replace('_', '-')}", type=int, default=value, help="default: %(default)s")
 
 
+def _training_options(option: Callable[..., Any], defaults: ForestSpec) -> None:
+    option("--sample-percent", type=int, default=100, help="use only this share of the flows")
+    option("--staging", help="keep the training table here")
+    _forest_options(option, defaults)
+
+
 def _stream_options(option: Callable[..., Any]) -> None:
     option("--every", help='keep running, with a micro-batch this often ("10 seconds"); default: stop when done')
     option("--from-latest", action="store_true", help="on the first start, skip what the topic already holds")
@@ -211,11 +219,8 @@ def build_parser() -> ArgumentParser:
     option("--since", type=_micros, help="do not even open files last changed before this time, in ISO 8601")
     command(profile, "flows")
 
-    option = command(train, "flows", "model", "report")
-    option("--sample-percent", type=int, default=100, help="use only this share of the flows")
-    option("--staging", help="keep the training table here")
-    _forest_options(option, SERVED_SPEC)
-    _forest_options(command(train_balanced, "flows", "output"), BALANCED_SPEC)
+    _training_options(command(train, "flows", "model", "report"), SERVED_SPEC)
+    _training_options(command(train_balanced, "flows", "output"), BALANCED_SPEC)
     option = command(cross_validate, "flows")
     option("--folds", type=int, default=5)
     option("--first", type=int, help="for a quick run, use only the first flows of a repeatable shuffle")

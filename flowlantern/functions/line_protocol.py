@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlantern.functions.features import NULL_UNLESS_FINITE, apply_rule
 from flowlantern.schema import METRIC_TYPES
 
+# The measurement that the dashboard's panels query.
 MEASUREMENT = "network_traffic_stats"
 
 

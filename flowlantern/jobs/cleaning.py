@@ -18,7 +18,7 @@ from flowlantern.sources.csv_captures import read_captures
 from flowlantern.sources.flow_files import output_name, read_flow_files, write_outputs
 from flowlantern.sources.narrowed_files import write_narrowed_outputs
 from flowlantern.sources.stores import read_or_empty
-from flowlantern.workspace import checkpointed, checkpointed_with_count, stored
+from flowlantern.workspace import checkpointed, stored
 
 _DELIVERY = {"source_file": "string", "delivered_at": "timestamp", "capture_id": "bigint"}
 
@@ -95,8 +95,8 @@ def take_deliveries(captures: Captures, store: CleanStore) -> None:
     current = current_deliveries(captures.files.sparkSession, store)
     offered = captures.files.select(source_file(), "delivered_at", "capture_id")
     both = offered.withColumn("is_new", F.lit(True)).unionByName(current.withColumn("is_new", F.lit(False)))
-    new, new_captures = checkpointed_with_count(_latest_per_name(both, "is_new").where("is_new").drop("is_new"))
-    if not new_captures:
+    new = checkpointed(_latest_per_name(both, "is_new").where("is_new").drop("is_new"))
+    if new.isEmpty():
         return
     fresh = replace(captures, files=checkpointed(captures.files.join(new, "capture_id", "semi")))
     store.write(stored(clean_flows(fresh)), fresh, output_name("source_file"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructField, TimestampType
 
 from flowlantern.schema import quoted
 from flowlantern.session import SHUFFLE_PARTITIONS
-from flowlantern.workspace import checkpointed_with_sum
+from flowlantern.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 100_000
@@ -23,27 +23,67 @@ _STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 64
 
 
+class Lookup:
+    """A table to join to others. It is computed once, and its size is measured on every row."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpointed(rows)
+        size = _total(self.rows, _row_bytes(rows))
+        self.is_empty = size == 0
+        self.fits_broadcast = size <= BROADCAST_BYTES
+
+    def attach_to(self, rows: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join it to a table or stream without sending all rows of one key to one task.
+
+        It is broadcast if it fits the budget. Otherwise both sides are shuffled, and the rows of hot keys
+        are spread over salts drawn from column ``spread_by``. Finding those keys reads ``rows`` once more.
+        """
+        keys = list(keys)
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.rows), keys, how)
+        add_salt_counts = _salt_counts(rows, keys)
+        salted = add_salt_counts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
+        copies = add_salt_counts(self.rows).withColumn("_salt", _each_below("_salts"))
+        return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``lookup`` to a table or stream without sending all rows of one key to one task.
+    """``Lookup.attach_to`` for a lookup that is used once."""
+    return Lookup(lookup).attach_to(rows, keys, spread_by=spread_by, how=how)
+
 
-    The lookup is computed once and measured, and broadcast if it fits the budget. Otherwise both sides are
-    shuffled, and the rows of hot keys are spread over salts drawn from column ``spread_by``. Finding those
-    keys reads ``rows`` a second time.
+def apply_in_shards(
+    rows: DataFrame,
+    partners: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    *,
+    spread_by: str,
+    shard_rows: int,
+) -> DataFrame:
+    """Run ``work`` on about ``shard_rows`` rows of a key at a time, together with all partners of that key.
+
+    A key may have any number of rows, but its partners must fit a task. Both tables that ``work`` gets have
+    the further column ``shard``.
     """
-    keys = list(keys)
-    lookup, fits_broadcast = measured(lookup)
-    if fits_broadcast:
-        return rows.join(F.broadcast(lookup), keys, how)
-    add_salt_counts = _salt_counts(rows, keys)
-    salted = add_salt_counts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
-    copies = add_salt_counts(lookup).withColumn("_salt", _each_below("_salts"))
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    spark = rows.sparkSession
+    shards = Lookup(rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).alias("_shards")))
+    sharded = shards.attach_to(rows, [key], spread_by=spread_by).select(
+        *map(quoted, rows.columns), F.pmod(F.xxhash64(spread_by), "_shards").alias("shard")
+    )
+    # Fresh names keep the two sides apart when they come from the same table.
+    renamed = [F.col(quoted(name)).alias(name) for name in partners.columns]
+    copied = shards.attach_to(partners, [key], spread_by=key).select(*renamed, _each_below("_shards").alias("shard"))
+    # Left to itself, Spark would size the tasks by their bytes, which say little about the work in a shard.
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    left, right = (side.repartition(tasks, key, "shard").groupBy(key, "shard") for side in (sharded, copied))
+    return left.cogroup(right).applyInArrow(work, schema)
 
 
-def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``rows``, and say from the size of every one of them whether they may be broadcast."""
-    rows, size = checkpointed_with_sum(rows, _row_bytes(rows))
-    return rows, size <= BROADCAST_BYTES
+def _total(rows: DataFrame, amount: Column) -> int:
+    """An ``Observation`` would save this job, but in Spark 4.1 it breaks MLlib models fitted in the same session."""
+    return rows.agg(F.sum(amount)).collect()[0][0] or 0
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -53,7 +93,7 @@ def _row_bytes(rows: DataFrame) -> Column:
         if isinstance(field.dataType, NumericType | TimestampType):
             return "8"
         if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-            return f"8 * coalesce(array_size({quoted(field.name)}), 0)"
+            return f"8L * coalesce(array_size({quoted(field.name)}), 0)"
         return f"4L * coalesce(octet_length(string({quoted(field.name)})), 0)"
 
     return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(value_bytes, rows.schema)]))
@@ -64,7 +104,8 @@ def _salt_counts(rows: DataFrame, keys: list[str]) -> Callable[[DataFrame], Data
     if rows.isStreaming:
         return lambda side: side.withColumn("_salts", F.lit(_STREAM_SALTS))
     count = F.col("count")
-    crowded, crowded_rows = checkpointed_with_sum(rows.groupBy(*keys).count().where(count > ROWS_PER_SALT), count)
+    crowded = checkpointed(rows.groupBy(*keys).count().where(count > ROWS_PER_SALT))
+    crowded_rows = _total(crowded, count)
     if not crowded_rows:
         return lambda side: side.withColumn("_salts", F.lit(1))
     per_salt = max(ROWS_PER_SALT, crowded_rows * _HOT_SHARE)
@@ -74,33 +115,3 @@ def _salt_counts(rows: DataFrame, keys: list[str]) -> Callable[[DataFrame], Data
 
 def _each_below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-
-def apply_in_shards(
-    rows: DataFrame,
-    partners: DataFrame,
-    key: str,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    *,
-    spread_by: str,
-    shard_rows: int,
-) -> DataFrame:
-    """Run ``work`` on about ``shard_rows`` rows of a key at a time, together with all partners of that key.
-
-    A key may have any number of rows, but its partners must fit a task. Both tables that ``work`` gets have
-    the further column ``shard``.
-    """
-    shards = rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-    shards, shard_count = checkpointed_with_sum(shards, F.col("_shards"))
-    sharded = attach(rows, shards, [key], spread_by=spread_by).select(
-        *map(quoted, rows.columns), F.pmod(F.xxhash64(spread_by), "_shards").alias("shard")
-    )
-    # Fresh names keep the two sides apart when they come from the same table.
-    renamed = [F.col(quoted(name)).alias(name) for name in partners.columns]
-    copied = partners.join(shards, key).select(*renamed, _each_below("_shards").alias("shard"))
-    # Left to itself, Spark would size the tasks by their bytes, which say little about the work in a shard.
-    spark = rows.sparkSession
-    tasks = min(shard_count or 1, max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism))
-    left, right = (side.repartition(tasks, key, "shard").groupBy(key, "shard") for side in (sharded, copied))
-    return left.cogroup(right).applyInArrow(work, schema)

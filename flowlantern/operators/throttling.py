@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.functions.buckets import MICROS, MINUTE
-from flowlantern.operators.joins import attach
+from flowlantern.operators.joins import Lookup, attach
 from flowlantern.operators.relational import running_totals
-from flowlantern.workspace import checkpointed, checkpointed_with_count, stored
+from flowlantern.workspace import checkpointed, stored
 
 MAX_ALERTS_PER_TASK = 1_000_000
 
@@ -34,10 +34,10 @@ def passed_alerts(
     # Inside a struct, a null tag joins like any other.
     monitor = F.struct("source_tag").alias("monitor")
     timed = alerts.select(monitor, F.unix_micros("arrived_at").alias("time"), "alert_id")
-    busy, busy_monitors = checkpointed_with_count(timed.groupBy("monitor").count().where(F.col("count") > task_limit))
-    if not busy_monitors:
+    busy = Lookup(timed.groupBy("monitor").count().where(F.col("count") > task_limit))
+    if busy.is_empty:
         return _walk_chains(timed, cooldown)
-    marked = attach(timed, busy, ["monitor"], spread_by="alert_id", how="left")
+    marked = busy.attach_to(timed, ["monitor"], spread_by="alert_id", how="left")
     short, long = marked.where(F.isnull("count")), marked.where(F.isnotnull("count"))
     return _walk_chains(short, cooldown).unionByName(_join_chains(long.drop("count"), cooldown))
 
@@ -62,9 +62,8 @@ def _join_chains(timed: DataFrame, cooldown: int) -> DataFrame:
     reached = links.where(F.col("position") == 0).select(*place)
     jumps = links.select(*place, "following")
     while True:
-        landings = jumps.join(reached, place).select("monitor", F.col("following").alias("position"))
-        landed, new_places = checkpointed_with_count(landings)
-        if not new_places:
+        landed = checkpointed(jumps.join(reached, place).select("monitor", F.col("following").alias("position")))
+        if landed.isEmpty():
             break
         reached = stored(reached.unionByName(landed))
         first_legs, second_legs = jumps.toDF("monitor", "position", "via"), jumps.toDF("monitor", "via", "following")

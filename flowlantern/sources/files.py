@@ -39,6 +39,26 @@ def size_of_file(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def replaceable(spark: SparkSession, path: str, entries: str = "part-*") -> str:
+    """``path``, after checking that it holds at most an earlier output, whose names match the globs ``entries``.
+
+    Spark's overwrite clears whatever is there, which would make a mistyped path costly.
+    """
+    file_system, location = _locate(spark, path)
+
+    def count(pattern: str) -> int:
+        return len(file_system.globStatus(_locate(spark, f"{literal(path)}/{pattern}")[1]) or [])
+
+    if file_system.exists(location) and (file_system.isFile(location) or count("*") > count(f"{{_*,.*,{entries}}}")):
+        raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")
+    return path
+
+
+def literal(path: str) -> str:
+    """``path`` escaped so that Spark sees no pattern in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder unless it is there already."""
     file_system, location = _locate(spark, path)

@@ -92,7 +92,7 @@ def _scans(spark: SparkSession, root: str) -> list[DataFrame]:
         return [spark.read.schema(schemas[0]).parquet(root, **_EVERY_PARQUET_FILE)]
     paths = defaultdict(list)
     for path, place in footers.select("file_path", F.array_position(string_array(schemas), F.col("schema"))).collect():
-        paths[schemas[place - 1]].append(_literal_path(path))
+        paths[schemas[place - 1]].append(files.literal(unquote(path)))
     return [spark.read.schema(schema).parquet(*paths[schema]) for schema in schemas]
 
 
@@ -105,8 +105,3 @@ def _read_schemas(uris: pa.Array) -> pa.Array:
         stored = {field.name: field.dataType.simpleString() for field in fields}
         schemas.append(ddl({name: _READ_AS.get(sql_type, sql_type) for name, sql_type in stored.items()}))
     return pa.array(schemas, pa.string())
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path in which Spark sees no pattern."""
-    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in unquote(uri))

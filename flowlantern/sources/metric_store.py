@@ -4,40 +4,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from flowlantern.functions.buckets import HOUR
 from flowlantern.functions.line_protocol import MEASUREMENT, point_line
 from flowlantern.operators.timeseries import BATCH_KEY
 from flowlantern.schema import METRIC_POINT
-from flowlantern.sources.stores import KeyedTable
-
-_RUN_BITS = 12
-_PARTITIONS = 1024
-
-
-def by_batch_number() -> Column:
-    """The partitioning of tables that are keyed by ``batch_id``.
-
-    A run of consecutive batch numbers shares a partition, so a delivery of recent batches touches few. The
-    runs wrap around, so the number of partitions is bounded whatever the batch numbers are.
-    """
-    return F.pmod(F.shiftright("batch_id", _RUN_BITS), F.lit(_PARTITIONS))
+from flowlantern.sources import files
+from flowlantern.sources.stores import KeyedTable, by_time
 
 
 @dataclass(frozen=True)
 class MetricStore:
-    """One point per monitor and batch. The table is created by the first write."""
+    """One point per monitor and batch, kept by the hour so that a write leaves the history alone.
+
+    The table is created by the first write.
+    """
 
     path: str
 
     def write(self, points: DataFrame) -> None:
-        """Store one point per batch, replacing what was stored for it."""
+        """Store one point per batch, replacing an earlier version that has the same time."""
         self._table.upsert(points)
 
     def merge_latest(self, points: DataFrame) -> None:
         """Keep for each batch the point with the latest time, in whatever order the points come."""
-        self._table.upsert(points, newest="point_time")
+        self._table.keep_newest(points, "point_time")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored points."""
@@ -45,7 +37,7 @@ class MetricStore:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.path, METRIC_POINT, BATCH_KEY, by_batch_number())
+        return KeyedTable(self.path, METRIC_POINT, BATCH_KEY, by_time("point_time", HOUR))
 
 
 def export_lines(points: DataFrame, path: str, measurement: str = MEASUREMENT) -> DataFrame:
@@ -53,5 +45,6 @@ def export_lines(points: DataFrame, path: str, measurement: str = MEASUREMENT) -
 
     Such a database keeps one point per tag and time, so repeated points do no harm and cost no shuffle.
     """
-    points.select(point_line(measurement)).write.mode("overwrite").text(path)
-    return points.sparkSession.read.text(path).toDF("line")
+    spark = points.sparkSession
+    points.select(point_line(measurement)).write.mode("overwrite").text(files.replaceable(spark, path))
+    return spark.read.text(path).toDF("line")

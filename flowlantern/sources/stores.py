@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.functions.buckets import bucket_number
+from flowlantern.operators.joins import attach
 from flowlantern.operators.relational import first_per_key
-from flowlantern.schema import ddl
+from flowlantern.schema import ddl, quoted
 from flowlantern.sources import files
 
 PART = "part"
@@ -63,8 +64,7 @@ def by_time(column: str, seconds: int) -> Column:
 class KeyedTable:
     """A table with one row per key, of which a merge rewrites only the partitions that it touches.
 
-    ``partition`` is a number that must be the same for all versions of a key. There may be one writer at a
-    time.
+    ``partition`` gives each row's partition as a number. There may be one writer at a time.
     """
 
     path: str
@@ -76,24 +76,17 @@ class KeyedTable:
         """The table, or the given partitions; the others are then not even listed."""
         if parts is None:
             return self._read_partitioned(spark, self.path).drop(PART)
-        folders = [folder for part in parts if files.exists(spark, folder := f"{self.path}/{PART}={part}")]
+        folders = [folder for folder in map(self._folder, parts) if files.exists(spark, folder)]
         return spark.read.schema(ddl(self.types)).parquet(*folders) if folders else _no_rows(spark, self.types)
 
     def read_from(self, spark: SparkSession, first_part: int) -> DataFrame:
         """The partitions from ``first_part`` on."""
         return self._read_partitioned(spark, self.path).where(F.col(PART) >= first_part).drop(PART)
 
-    def upsert(self, updates: DataFrame, newest: str | None = None) -> None:
-        """Insert rows, replacing stored rows of the same key.
-
-        With ``newest``, the row with the highest value in that column wins, be it stored or new, and
-        ``updates`` may hold several rows for a key.
-        """
+    def upsert(self, updates: DataFrame) -> None:
+        """Insert rows, replacing stored rows of the same key. A key must stay in its partition."""
 
         def combine(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-            if newest:
-                both = fresh if stored is None else stored.unionByName(fresh)
-                return first_per_key(both, self.keys, [F.desc(newest)])
             if stored is None:
                 return fresh
             replaced = fresh.select(F.struct(*self.keys).alias("_key"))
@@ -101,51 +94,79 @@ class KeyedTable:
 
         self.merge(updates, combine)
 
-    def merge(self, updates: DataFrame, combine: Combine) -> list[int] | None:
+    def keep_newest(self, updates: DataFrame, time: str) -> None:
+        """Keep for each key the row with the latest ``time``, be it stored or new, in whichever partition."""
+
+        def combine(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+            newest = first_per_key(fresh if stored is None else stored.unionByName(fresh), self.keys, [F.desc(time)])
+            return newest.withColumn(PART, self.partition).hint("rebalance", PART)
+
+        self.merge(updates, combine, keys_move=True)
+
+    def merge(self, updates: DataFrame, combine: Combine, keys_move: bool = False) -> list[int] | None:
         """Replace the touched partitions by ``combine(stored, updates)``; a new table has None stored.
 
-        Returns those partitions, or None if they are the whole table.
+        With ``keys_move``, the key columns of the table are searched for further partitions that hold an
+        updated key. Returns the touched partitions, or None if they are the whole table.
         """
-        spark, updates = updates.sparkSession, updates.selectExpr(*self.types)
+        spark, updates = updates.sparkSession, updates.selectExpr(*map(quoted, self.types))
         if not files.exists(spark, self.path):
             self.replace(combine(None, updates))
             return None
         self.recover(spark)
         updates.persist()
         try:
-            touched = [part for (part,) in updates.select(self.partition).distinct().collect()]
-            self.replace(combine(self.read(spark, touched), updates))
+            left = self._parts_holding(updates) if keys_move else set()
+            touched = sorted(_distinct(updates, self.partition) | left)
+            self.replace(combine(self.read(spark, touched), updates), may_empty=left)
             return touched
         finally:
             updates.unpersist()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in.
+    def replace(self, rows: DataFrame, may_empty: Set[int] = frozenset()) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in, and of those in ``may_empty``.
 
         Swapping folders is not atomic. So rows that replace others are first saved beside the table, and
         ``recover`` can finish a swap that a crash interrupted.
         """
-        spark, rows = rows.sparkSession, rows.selectExpr(*self.types).withColumn(PART, self.partition)
+        spark, rows = rows.sparkSession, rows.selectExpr(*map(quoted, self.types)).withColumn(PART, self.partition)
         if not files.exists(spark, self.path):
             replace_partitions(rows, self.path, PART)
             return
         rows.write.mode("overwrite").parquet(self._pending)
-        files.write_json(spark, self._status, {"pending": True})
+        emptied = may_empty and may_empty - _distinct(self._read_partitioned(spark, self._pending), PART)
+        files.write_json(spark, self._unfinished_swap, {"emptied": sorted(emptied)})
         self.recover(spark)
 
     def recover(self, spark: SparkSession) -> None:
         """Swap in the saved rows of the last replacement, unless that has been done."""
-        if files.read_json(spark, self._status) == {"pending": True}:
+        swap = files.read_json(spark, self._unfinished_swap)
+        if swap is not None:
             replace_partitions(self._read_partitioned(spark, self._pending), self.path, PART)
-            files.write_json(spark, self._status, {"pending": False})
+            for part in swap["emptied"]:
+                _no_rows(spark, self.types).write.mode("overwrite").parquet(self._folder(part))
+            files.write_json(spark, self._unfinished_swap, None)
+
+    def _parts_holding(self, updates: DataFrame) -> set[int]:
+        stored = self._read_partitioned(updates.sparkSession, self.path)
+        updated = updates.select(*self.keys).distinct()
+        return _distinct(attach(stored, updated, self.keys, spread_by=PART, how="semi"), PART)
 
     def _read_partitioned(self, spark: SparkSession, path: str) -> DataFrame:
         return read_or_empty(spark, path, {**self.types, PART: "bigint"})
 
+    def _folder(self, part: int) -> str:
+        return f"{self.path}/{PART}={part}"
+
     @property
     def _pending(self) -> str:
         return f"{self.path}/_merge/rows"
 
     @property
-    def _status(self) -> str:
-        return f"{self.path}/_merge/status.json"
+    def _unfinished_swap(self) -> str:
+        return f"{self.path}/_merge/swap.json"
+
+
+def _distinct(rows: DataFrame, partition: Column | str) -> set[int]:
+    """The partitions that rows fall in: no more numbers than the table has folders."""
+    return {part for (part,) in rows.select(partition).distinct().collect()}

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlparse
+from urllib.parse import parse_qsl, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,17 +92,18 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic of keyless records. ``batch_limit`` bounds the records in one micro-batch.
 
-    Spark's Kafka connector must be on the class path.
+    Spark's Kafka connector must be on the class path. ``options`` are passed on to it, say for encryption.
     """
 
     servers: str
     name: str
     types: Mapping[str, str]
     batch_limit: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
         """See ``Topic``."""
-        writer = self.to_records(messages).write.format("kafka")
+        writer = self.to_records(messages).write.format("kafka").options(**self.options)
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -128,6 +129,7 @@ class KafkaTopic:
             "startingOffsets": start,
             "includeHeaders": "true",
             "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
+            **self.options,
         }
         return options | ({"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {})
 
@@ -163,8 +165,8 @@ class KafkaTopic:
 
 
 def open_topic(address: str, types: Mapping[str, str], batch_limit: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port,host:port/name``; any other address is a folder."""
+    """The topic at ``kafka://host:port,host:port/name?option=value``; any other address is a folder."""
     parts = urlparse(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), types, batch_limit)
+        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), types, batch_limit, dict(parse_qsl(parts.query)))
     return FolderTopic(address, types, batch_limit)

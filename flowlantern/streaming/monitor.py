@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog
 from flowlantern.concurrency import side_by_side
-from flowlantern.functions.buckets import bucket_number, start_of_bucket
+from flowlantern.functions.buckets import DAY, bucket_number, start_of_bucket
 from flowlantern.models.classifier import Classifier
 from flowlantern.operators.alerts import encode_alerts, latest_alerts, mark_alerted
 from flowlantern.operators.metrics import finish_metrics, totals_of_flows, totals_of_totals
 from flowlantern.schema import FLAG_METRICS, METRIC_POINT
 from flowlantern.sources import files
-from flowlantern.sources.metric_store import MetricStore, by_batch_number
-from flowlantern.sources.stores import MICRO_BATCH, KeyedTable
+from flowlantern.sources.metric_store import MetricStore
+from flowlantern.sources.stores import MICRO_BATCH, KeyedTable, by_time
 from flowlantern.sources.topics import Topic
 from flowlantern.streaming.flows import score_messages
 from flowlantern.streaming.job import StreamJob, batch_log, checkpointed_writer
 
 log = logging.getLogger(__name__)
 
+# The name under which a monitor appears in points and alerts unless it is given one.
 SOURCE_TAG = "spark_streaming"
 INTERVAL_SECONDS = 10
 THROUGHPUT_SCHEMA = "batch_id bigint, input_rows bigint, seconds double, rows_per_second double"
@@ -109,7 +110,7 @@ class Monitor:
 
     @property
     def _totals(self) -> KeyedTable:
-        return KeyedTable(f"{self.output}/totals", _TOTALS, ["batch_id"], by_batch_number())
+        return KeyedTable(f"{self.output}/totals", _TOTALS, ["batch_id"], by_time("point_time", DAY))
 
     @property
     def _sinks(self) -> dict[str, Callable[[DataFrame], None]]:

@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.schema import ddl
 from flowlantern.session import runs_locally
@@ -47,21 +46,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    """``checkpointed`` rows, and the sum of ``amount`` over them.
-
-    An ``Observation`` would save the second pass, but in Spark 4.1 it leaves the caller's session unable to
-    apply freshly fitted MLlib models.
-    """
-    rows = checkpointed(rows)
-    return rows, rows.agg(F.sum(amount)).collect()[0][0] or 0
-
-
-def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``checkpointed`` rows, and their number."""
-    return checkpointed_with_sum(rows, F.lit(1))
-
-
 def stored(rows: DataFrame, path: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a Parquet table, replacing an earlier one, and read it back.
 
@@ -72,7 +56,7 @@ def stored(rows: DataFrame, path: str | None = None, spark: SparkSession | None
     # Dictionaries save a tenth of the space and double the time to write, which only a lasting table repays.
     writer = rows.write.option("parquet.enable.dictionary", path is not None)
     path = path or f"{work_folder(spark, 'step')}/rows"
-    writer.mode("overwrite").parquet(path)
+    writer.mode("overwrite").parquet(files.replaceable(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 

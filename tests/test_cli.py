@@ -79,6 +79,17 @@ def test_a_quick_cross_validation_uses_only_the_first_flows(spark, home):
     assert sum(fold.benign_rows + fold.attack_rows for fold in args.run(spark, args).collect()) == 200
 
 
+@pytest.mark.usefixtures("flow_count")
+def test_a_balanced_run_writes_all_its_artefacts(run, home):
+    run(f"train-balanced ~/clean ~/balanced {FEW_TREES}")
+    assert {path.name for path in (home / "balanced").iterdir()} >= {"model", "holdout", "importances", "report.json"}
+
+
+def test_screening_measures_every_clean_flow(spark, run, home, flow_count):
+    run("screen ~/csv ~/model ~/screening")
+    assert sum(row.total_flows for row in spark.read.parquet(str(home / "screening/metrics")).collect()) == flow_count
+
+
 def test_a_named_query_is_written_in_full(spark, run, home, small_folder):
     run(f"query panel_tcp_flags {small_folder} --output ~/panel")
     assert spark.read.parquet(str(home / "panel")).count() == 361

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlantern.operators import joins
-from flowlantern.operators.joins import apply_in_shards, attach, measured
+from flowlantern.operators.joins import Lookup, apply_in_shards, attach
 from flowlantern.operators.relational import numbered, running_totals, union_by_name
 from flowlantern.sources.topics import FolderTopic
 from flowlantern.streaming.job import append_to_table
@@ -53,9 +53,9 @@ def test_a_stream_can_be_joined_to_a_large_lookup(spark, skewed, lookup, tmp_pat
 
 def test_size_is_judged_by_bytes_and_not_by_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
-    assert measured(spark.range(100))[1]
-    assert not measured(spark.range(1).select(F.repeat(F.lit("x"), 10_000).alias("text")))[1]
-    assert not measured(spark.range(1).select(F.array_repeat(F.lit(0.0), 2_000).alias("vector")))[1]
+    assert Lookup(spark.range(100)).fits_broadcast
+    assert not Lookup(spark.range(1).select(F.repeat(F.lit("x"), 10_000).alias("text"))).fits_broadcast
+    assert not Lookup(spark.range(1).select(F.array_repeat(F.lit(0.0), 2_000).alias("vector"))).fits_broadcast
 
 
 def test_shards_are_bounded_and_each_meets_all_partners(skewed, lookup):

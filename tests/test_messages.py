@@ -142,9 +142,10 @@ def test_exported_lines_read_back_as_the_points(spark, odd_folder):
 
 
 def test_topic_addresses():
-    topic = open_topic("kafka://one:9092,two:9092/flows", FLOW_MESSAGE, batch_limit=500)
-    assert topic == KafkaTopic("one:9092,two:9092", "flows", FLOW_MESSAGE, 500)
-    assert topic.reader_options("latest").items() >= {("startingOffsets", "latest"), ("maxOffsetsPerTrigger", "500")}
+    topic = open_topic("kafka://one:9092,two:9092/flows?minPartitions=9", FLOW_MESSAGE, batch_limit=500)
+    assert topic == KafkaTopic("one:9092,two:9092", "flows", FLOW_MESSAGE, 500, {"minPartitions": "9"})
+    expected = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "500", "minPartitions": "9"}
+    assert topic.reader_options("latest").items() >= expected.items()
     assert open_topic("hdfs:///topics/flows", FLOW_MESSAGE) == FolderTopic("hdfs:///topics/flows", FLOW_MESSAGE)
 
 

@@ -15,6 +15,7 @@ from flowlantern.sources import narrowed_files, stores
 from flowlantern.sources.flow_files import output_name, read_flow_files, read_flows
 from flowlantern.sources.metric_store import MetricStore
 from flowlantern.sources.stores import BatchLog, KeyedTable
+from flowlantern.sources.tables import Tables
 from flowlantern.workspace import small_table
 from tests.building import INF, NAN, at, point, points
 from tests.comparing import assert_same_rows, rows_of
@@ -58,6 +59,15 @@ def test_an_older_point_never_replaces_a_newer_one_nor_fills_its_nulls(spark, tm
     assert_same_rows(kept, [(1, at(9), None), (-1, at(0), 1)])
 
 
+def test_a_batch_run_again_hours_later_leaves_its_old_hour_even_if_that_empties_it(spark, tmp_path):
+    store = MetricStore(str(tmp_path / "points"))
+    store.merge_latest(points(spark, point(1, 0), point(2, 3_600)))
+    before = set(tmp_path.glob("points/part=*/*.parquet"))
+    store.merge_latest(points(spark, point(1, 7_200)))
+    assert_same_rows(store.read(spark).select("batch_id", "point_time"), [(1, at(7_200)), (2, at(3_600))])
+    assert sum(file.exists() for file in before) == 1
+
+
 def test_a_batch_written_twice_is_logged_once(spark, tmp_path):
     log = BatchLog(str(tmp_path), {"id": "bigint"})
     for micro_batch in (0, 1, 1):
@@ -111,6 +121,26 @@ def test_a_folder_without_flow_files_is_an_error(spark, tmp_path):
         read_flows(spark, str(tmp_path))
 
 
+def test_only_a_lone_small_file_is_spread_over_the_cores(spark, tables, odd_folder, monkeypatch):
+    def tasks(rows) -> int:
+        return rows.select(F.spark_partition_id()).distinct().count()
+
+    monkeypatch.setattr("flowlantern.sources.tables._MIN_TASK_BYTES", 1)
+    assert tasks(tables.read_spread("capture_lines")) == spark.sparkContext.defaultParallelism
+    in_parts = Tables(spark, odd_folder)
+    assert in_parts.read_spread("capture_lines").sameSemantics(in_parts.read("capture_lines"))
+
+
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for rows in (3, 2):
+        assert workspace.stored(spark.range(rows), str(tmp_path / "table")).count() == rows
+    for mistaken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            workspace.stored(spark.range(1), str(mistaken))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_work_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spark, monkeypatch):
     assert workspace.work_folder(spark, "trial").startswith(workspace.shared_folder(spark))
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "a.setting.without.value")

@@ -16,7 +16,6 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from flowlantern.catalog import FEATURES
 from flowlantern.jobs import training
-from flowlantern.models import validation
 from flowlantern.models.export import export_forest
 from flowlantern.models.saved_forest import NODE_TYPES, impurity_importances
 from flowlantern.models.training import ForestSpec, NoTrainingRowsError, TrainedForest, fit_forest, fit_scaled_forest
@@ -85,6 +84,15 @@ def test_a_fit_copes_with_one_class_and_refuses_no_rows(rows):
         fit_forest(rows.limit(0))
 
 
+def test_saving_replaces_an_earlier_model_but_not_the_folder_around_it(spark, rows, tmp_path):
+    model = fit_forest(rows, ForestSpec(trees=1, max_depth=1), FEATURES[:1])
+    model.save(spark, str(tmp_path / "model"))
+    model.save(spark, str(tmp_path / "model"))
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+    assert TrainedForest.load(spark, str(tmp_path / "model")).features == model.features
+
+
 def test_a_pipeline_fitted_elsewhere_on_the_meters_column_names_can_be_served(spark, tmp_path):
     stages = [
         VectorAssembler(inputCols=["SYN Flag Count"], outputCol="features"),
@@ -159,10 +167,10 @@ def test_a_new_forest_is_compared_on_the_holdout_of_the_saved_ones(spark, folder
     assert compared.where("model_name = 'trained'").first().accuracy >= 0.88
 
 
-def test_cross_validation_tests_each_real_flow_once(rows, usable):
-    folds = validation.cross_validate(rows, folds=3, spec=SMALL_SPEC).toPandas()
+def test_cross_validation_tests_each_real_flow_once(spark, folder, usable):
+    folds = queries.cross_validate_forest(spark, folder).toPandas()
     for label, column in ((0, "benign_rows"), (1, "attack_rows")):
-        assert list(folds[column]) == [len(part) for part in np.array_split(usable.index[usable.target == label], 3)]
+        assert list(folds[column]) == [len(part) for part in np.array_split(usable.index[usable.target == label], 5)]
     np.testing.assert_allclose(folds.f1, 2 * folds.tp / (folds.tp + folds.fp + folds.attack_rows))
     assert (folds.mean_f1[0], folds.std_f1[0]) == pytest.approx((folds.f1.mean(), folds.f1.std(ddof=0)))
     assert folds.mean_f1[0] >= 0.7

@@ -60,7 +60,7 @@ def group_lines(captures: Captures) -> DataFrame:
 
 
 def kept_flows(groups: DataFrame) -> DataFrame:
-    """The clean flows among ``group_lines``. Columns outside the catalog are kept in the map ``extras``."""
+    """The lines or groups of lines without a defect. Columns outside the catalog are kept in the map ``extras``."""
     return groups.where(F.col("defect").isNull()).select(
         "line_id", "capture_id", "features", "label", F.map_from_entries("extras").alias("extras")
     )

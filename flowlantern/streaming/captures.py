@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlantern.functions.features import unpack_features
 from flowlantern.functions.hashing import fingerprint
 from flowlantern.operators.captures import Captures
-from flowlantern.operators.cleaning import clean_flows
-from flowlantern.operators.relational import first_per_key
-from flowlantern.sources.stores import MICRO_BATCH
-from flowlantern.streaming.job import StreamJob, batch_log, checkpointed_writer
+from flowlantern.operators.cleaning import judge_lines, kept_flows
+from flowlantern.streaming.job import StreamJob, batch_log
+from flowlantern.streaming.leaders import current_leaders, leader_writer
 
 
 def clean_continuously(captures: Captures, output: str) -> StreamJob:
     """Clean captures whose ``lines`` are a stream, adding the clean rows to ``flows`` as they arrive.
 
-    The stream's state knows the lowest line id of every set of equal lines seen so far, across restarts.
-    A set is logged again whenever it gets another copy, since that may have a lower id; the result shows
-    each set once.
+    Across restarts, the stream's state knows the fingerprint and the lowest line id of every set of equal
+    lines. The headers are those known when the job starts, so a new capture needs a restart before its
+    first line.
     """
-    identity = fingerprint("capture_id", "features", "label", F.map_values("extras"))
-    rows = unpack_features(clean_flows(captures).withColumn("identity", identity), captures.features)
-    store = batch_log(rows, output, "flows")
+    sound = _sound_lines(captures)
+    leaders = sound.groupBy("capture_id", "identity").agg(F.min("line_id").alias("line_id")).drop("identity")
+    log = batch_log(unpack_features(sound, captures.features), output, "flows")
+
+    def store(lines: DataFrame, micro_batch: int) -> None:
+        log.append(unpack_features(_sound_lines(replace(captures, lines=lines)), captures.features), micro_batch)
 
-    def result() -> DataFrame:
-        latest = first_per_key(store.read(rows.sparkSession), ["identity.high", "identity.low"], ["line_id"])
-        return latest.drop("identity", MICRO_BATCH)
+    return StreamJob(
+        [leader_writer(captures.lines, leaders, output, store)],
+        lambda: current_leaders(log.read(sound.sparkSession), "identity").drop("identity"),
+    )
 
-    return StreamJob([checkpointed_writer(rows, output).outputMode("update").foreachBatch(store.append)], result)
+
+def _sound_lines(captures: Captures) -> DataFrame:
+    """The lines without a defect, each with an ``identity`` that it shares with equal lines of its capture."""
+    identity = fingerprint("capture_id", "features", "label", F.map_values("extras"))
+    return kept_flows(judge_lines(captures)).withColumn("identity", identity)

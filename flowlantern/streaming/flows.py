@@ -9,14 +9,14 @@ from flowlantern.catalog import CATALOG, RATES, Catalog, columns_of
 from flowlantern.functions.buckets import DAY, MICROS, MINUTE, bucket_start, micros_between
 from flowlantern.functions.features import IS_NULL, count_features
 from flowlantern.models.classifier import Classifier
-from flowlantern.operators.joins import attach
 from flowlantern.operators.messages import decode_flows
 from flowlantern.operators.metrics import flow_metrics
 from flowlantern.operators.preparation import fill_missing
 from flowlantern.operators.quantiles import rate_percentiles
 from flowlantern.schema import require_columns
-from flowlantern.sources.stores import MICRO_BATCH, by_time
+from flowlantern.sources.stores import by_time
 from flowlantern.streaming.job import StreamJob, append_to_table, batch_log, checkpointed_writer, maintain_table
+from flowlantern.streaming.leaders import current_leaders, leader_writer
 
 
 def score_messages(
@@ -76,37 +76,11 @@ def follow_rate_percentiles(messages: DataFrame, output: str, catalog: Catalog =
 def drop_resent(messages: DataFrame, output: str) -> StreamJob:
     """Of the messages that share a flow id, keep the earliest in ``kept``, however late it is read.
 
-    The stream's state holds only the time and id of each flow's earliest message, never a payload. A
-    micro-batch brings its messages along with the ids that now lead, and stores those that are both. A
-    stored message that is overtaken later is hidden from the result by its flow's newer entry.
+    The stream's state holds only the time and id of each flow's earliest message, never a payload.
     """
-    earliest = F.min(F.struct("arrived_at", "message_id"))["message_id"].alias("leader")
-    leaders = messages.where(F.col("flow_id").isNotNull()).groupBy("flow_id").agg(earliest).select("leader")
+    earliest = F.min(F.struct("arrived_at", "message_id"))["message_id"].alias("message_id")
+    named = messages.where(F.isnotnull("flow_id")).groupBy("flow_id").agg(earliest).select("message_id")
+    anonymous = messages.where(F.isnull("flow_id")).select("message_id")
     kept = batch_log(messages, output, "kept")
-
-    def store(batch: DataFrame, micro_batch: int) -> None:
-        batch.persist()
-        try:
-            arrived = batch.where(F.col("leader").isNull()).drop("leader")
-            leading = batch.select(F.col("leader").alias("message_id")).dropna()
-            named = arrived.where(F.col("flow_id").isNotNull()).select("message_id")
-            resent = named.join(leading, "message_id", "anti")
-            kept.append(attach(arrived, resent, ["message_id"], spread_by="message_id", how="anti"), micro_batch)
-        finally:
-            batch.unpersist()
-
-    both = messages.unionByName(leaders, allowMissingColumns=True)
-    writer = checkpointed_writer(both, output).outputMode("update").foreachBatch(store)
-    return StreamJob([writer], lambda: _not_overtaken(kept.read(messages.sparkSession)))
-
-
-def _not_overtaken(log: DataFrame) -> DataFrame:
-    """The newest entry of each flow. The older ones are found from ids alone, so payloads stay put."""
-    revised = (
-        log.where(F.col("flow_id").isNotNull())
-        .groupBy("flow_id")
-        .agg(F.min(MICRO_BATCH).alias("first"), F.max(MICRO_BATCH).alias("last"))
-        .where(F.col("first") < F.col("last"))
-    )
-    overtaken = log.join(revised, "flow_id").where(F.col(MICRO_BATCH) < F.col("last")).select("message_id")
-    return attach(log, overtaken, ["message_id"], spread_by="message_id", how="anti").drop(MICRO_BATCH)
+    writer = leader_writer(messages, named.union(anonymous), output, kept.append)
+    return StreamJob([writer], lambda: current_leaders(kept.read(messages.sparkSession), "flow_id"))

@@ -1,0 +1,56 @@
+"""Keeps the first of each set of related rows in a stream, in whatever order they are read.
+
+Spark's own deduplication keeps whichever row it sees first, and an aggregation that picks the right one
+would hold whole rows in its state. Here the state holds only the id of the row that leads each set. A
+micro-batch brings its rows along with the ids that now lead, and the rows that are among them are logged.
+A logged row that is overtaken later is hidden by its set's newer entry.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from flowlantern.operators.joins import attach
+from flowlantern.schema import quoted
+from flowlantern.sources.stores import MICRO_BATCH
+from flowlantern.streaming.job import checkpointed_writer
+
+
+def leader_writer(
+    rows: DataFrame, leaders: DataFrame, output: str, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that hands ``store`` the rows of each micro-batch that lead their set.
+
+    ``leaders`` is an aggregation over the same source that gives the id columns of the leading rows.
+    """
+    ids = leaders.columns
+
+    def process(batch: DataFrame, micro_batch: int) -> None:
+        batch.persist()
+        try:
+            arrived = batch.where(F.isnull("_leads")).drop("_leads")
+            # These are few as a rule, so they can be broadcast and the rows themselves stay put.
+            outrun = arrived.select(*ids).join(batch.where("_leads").select(*ids), ids, "anti")
+            store(attach(arrived, outrun, ids, spread_by=ids[-1], how="anti"), micro_batch)
+        finally:
+            batch.unpersist()
+
+    both = rows.unionByName(leaders.withColumn("_leads", F.lit(True)), allowMissingColumns=True)
+    return checkpointed_writer(both, output).outputMode("update").foreachBatch(process)
+
+
+def current_leaders(log: DataFrame, key: str) -> DataFrame:
+    """The newest entry of each ``key`` in a log of leaders, and all entries without a key."""
+    revised = (
+        log.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.max(MICRO_BATCH).alias("_newest"), F.count("*").alias("_entries"))
+        .where(F.col("_entries") > 1)
+    )
+    marked = attach(log, revised, [key], spread_by=MICRO_BATCH, how="left")
+    newest = marked.where(F.col(MICRO_BATCH) == F.coalesce("_newest", MICRO_BATCH))
+    return newest.selectExpr(*map(quoted, log.columns)).drop(MICRO_BATCH)

@@ -65,6 +65,7 @@ def _capture_lines(rows: list[dict]) -> list[dict]:
     lines = [(-1, f"{port},{cell},junk,text,BENIGN,1") for port, cell in enumerate(_NUMBERS + _NOT_NUMBERS)]
     lines += [(-1, text) for text in (None, "", ",,,,,", "1,5,,text,Benign,1", "1,inf,,,x,1", "1,5,,text, Benign,1")]
     lines += [(-2, "1,1"), (-2, "1,1,"), (-2, "1e19,0"), (-3, "80"), (-3, ""), (-99, "of no capture")]
+    lines += [(-1, "1,5,,100%0A,Benign\r,1"), (-2, "2,2\r")]
     lines += [(rows[0]["capture_id"], rows[0]["line_text"])] * (len(rows) // 2)
     return [{"line_id": -place, "capture_id": owner, "line_text": text} for place, (owner, text) in enumerate(lines)]
 

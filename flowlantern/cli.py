@@ -126,6 +126,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         interval_seconds=None if args.per_batch else INTERVAL_SECONDS,
         keep_scaled=args.keep_scaled,
         count_corrupt=not args.skip_corrupt,
+        count_infinite=not args.skip_infinite,
     )
     watcher.watch(_subscribe(spark, open_topic(args.topic, FLOW_MESSAGE, args.batch_limit), args)).run(args.every)
 
@@ -239,6 +240,7 @@ def build_parser() -> ArgumentParser:
     option("--per-batch", action="store_true", help="one point per micro-batch instead of per ten seconds")
     option("--keep-scaled", action="store_true", help="archive the scaled features too")
     option("--skip-corrupt", action="store_true", help="archive corrupt messages, but leave them out of the points")
+    option("--skip-infinite", action="store_true", help="do the same with flows that have an infinite rate")
     _stream_options(option)
     option = command(notify, "topic", "output")
     option("--duration-unit", default="ms", help="the caption after the mean duration")

@@ -42,7 +42,9 @@ class Lookup:
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), keys, how)
         add_salt_counts = _salt_counts(rows, keys)
-        salted = add_salt_counts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
+        # A row with a null key finds no partner in any task, so it may take any salt.
+        has_key, draw = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)), F.xxhash64(spread_by)
+        salted = add_salt_counts(rows).withColumn("_salt", F.when(has_key, F.pmod(draw, "_salts")).otherwise(draw))
         copies = add_salt_counts(self.rows).withColumn("_salt", _each_below("_salts"))
         return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

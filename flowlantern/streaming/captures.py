@@ -31,7 +31,7 @@ def clean_continuously(captures: Captures, output: str) -> StreamJob:
 
     return StreamJob(
         [leader_writer(captures.lines, leaders, output, store)],
-        lambda: current_leaders(log.read(sound.sparkSession), "identity").drop("identity"),
+        lambda: current_leaders(log.read(sound.sparkSession), "identity", "line_id").drop("identity"),
     )
 
 

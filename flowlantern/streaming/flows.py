@@ -83,4 +83,4 @@ def drop_resent(messages: DataFrame, output: str) -> StreamJob:
     anonymous = messages.where(F.isnull("flow_id")).select("message_id")
     kept = batch_log(messages, output, "kept")
     writer = leader_writer(messages, named.union(anonymous), output, kept.append)
-    return StreamJob([writer], lambda: current_leaders(kept.read(messages.sparkSession), "flow_id"))
+    return StreamJob([writer], lambda: current_leaders(kept.read(messages.sparkSession), "flow_id", "message_id"))

@@ -43,7 +43,7 @@ def leader_writer(
     return checkpointed_writer(both, output).outputMode("update").foreachBatch(process)
 
 
-def current_leaders(log: DataFrame, key: str) -> DataFrame:
+def current_leaders(log: DataFrame, key: str, row_id: str) -> DataFrame:
     """The newest entry of each ``key`` in a log of leaders, and all entries without a key."""
     revised = (
         log.where(F.isnotnull(key))
@@ -51,6 +51,6 @@ def current_leaders(log: DataFrame, key: str) -> DataFrame:
         .agg(F.max(MICRO_BATCH).alias("_newest"), F.count("*").alias("_entries"))
         .where(F.col("_entries") > 1)
     )
-    marked = attach(log, revised, [key], spread_by=MICRO_BATCH, how="left")
+    marked = attach(log, revised, [key], spread_by=row_id, how="left")
     newest = marked.where(F.col(MICRO_BATCH) == F.coalesce("_newest", MICRO_BATCH))
     return newest.selectExpr(*map(quoted, log.columns)).drop(MICRO_BATCH)

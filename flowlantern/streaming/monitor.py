@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlantern.catalog import CATALOG, Catalog
+from flowlantern.catalog import CATALOG, RATES, Catalog
 from flowlantern.concurrency import side_by_side
 from flowlantern.functions.buckets import DAY, bucket_number, start_of_bucket
+from flowlantern.functions.features import IS_INFINITE, any_feature
 from flowlantern.models.classifier import Classifier
 from flowlantern.operators.alerts import encode_alerts, latest_alerts, mark_alerted
 from flowlantern.operators.metrics import finish_metrics, totals_of_flows, totals_of_totals
@@ -56,8 +57,9 @@ class Monitor:
     There is one point per ``interval_seconds`` of arrival time, revised as more of the interval is read.
     With None there is one point per micro-batch instead, which is sooner but depends on timing.
 
-    A corrupt message is scored as far as it can be read, and archived. With ``count_corrupt`` off, it enters
-    no point and so raises no alert.
+    Every message is scored as far as it can be read, and archived. With ``count_corrupt`` off, a corrupt one
+    enters no point and so raises no alert. ``count_infinite`` does the same for flows with an infinite rate,
+    one of which is enough to make a point's mean infinite.
     """
 
     model: Classifier
@@ -69,6 +71,7 @@ class Monitor:
     interval_seconds: int | None = INTERVAL_SECONDS
     keep_scaled: bool = False
     count_corrupt: bool = True
+    count_infinite: bool = True
 
     def watch(self, messages: DataFrame) -> StreamJob:
         """The job that monitors a stream of flow messages. Its result is the archive."""
@@ -127,6 +130,7 @@ class Monitor:
         """What a micro-batch adds to the points that it makes or changes."""
         number = F.lit(micro_batch).cast("long")
         counted = flows if self.count_corrupt else flows.where(~F.col("is_corrupt"))
+        counted = counted if self.count_infinite else counted.where(~any_feature(IS_INFINITE, RATES))
         if self.interval_seconds is None:
             point = F.lit(self.source_tag).alias("source_tag"), number.alias("batch_id")
             totals = counted.groupBy(*point).agg(F.max("arrived_at").alias("point_time"), *totals_of_flows())

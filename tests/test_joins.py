@@ -36,11 +36,13 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, how):
     assert_same_rows(attach(skewed, lookup, ["key"], spread_by="id", how=how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("hot", [0, None])
 @pytest.mark.usefixtures("no_broadcasts")
-def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed, lookup):
+def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed, lookup, hot):
     with spark_settings(spark, KEEP_PARTITIONS):
-        placed = attach(skewed, lookup, ["key"], spread_by="id").select("key", F.spark_partition_id()).collect()
-    assert max(Counter(task for key, task in placed if key == 0).values()) < 500
+        joined = attach(skewed.replace(0, hot, "key"), lookup, ["key"], spread_by="id", how="left")
+        placed = joined.select("key", F.spark_partition_id()).collect()
+    assert max(Counter(task for key, task in placed if key == hot).values()) < 500
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,6 +89,25 @@ def test_a_running_monitor_sends_missed_alerts_with_its_next_batch(spark, monito
     assert_same_rows(points_of(spark, monitor), ALL_POINTS)
 
 
+def test_a_stop_in_the_middle_of_a_write_loses_no_point(spark, monitor, topic, deliver):
+    writing = Event()
+
+    class HangingStore(MetricStore):
+        def write(self, points):
+            writing.set()
+            while any(running.isActive for running in spark.streams.active):
+                points.count()
+            raise InterruptedError
+
+    topic.publish(messages(spark, *FIRST, *SECOND))
+    hanging = replace(monitor, metric_store=HangingStore(monitor.metric_store.path))
+    (query,) = hanging.watch(topic.subscribe(spark)).start()
+    assert writing.wait(60)
+    query.stop()
+    assert deliver(monitor).count() == 5
+    assert_same_rows(points_of(spark, monitor), ALL_POINTS)
+
+
 def test_a_failed_archive_write_stops_the_job(spark, monitor, topic):
     topic.publish(messages(spark, *FIRST))
     job = monitor.watch(topic.subscribe(spark))
@@ -116,6 +136,12 @@ def test_the_backlog_is_skipped_on_the_first_start_only(spark, monitor, topic):
     assert_same_rows(archive.select("message_id"), [(4,), (5,)])
 
 
+def test_an_infinite_rate_can_be_kept_out_of_the_means(spark, monitor, deliver):
+    rates = [message(1, 0, '{"Flow Bytes/s": Infinity}'), message(2, 1, '{"Flow Bytes/s": 4}')]
+    assert deliver(replace(monitor, count_infinite=False), *rates).count() == 2
+    assert rows_of(monitor.points(spark).select("total_flows", "flow_bytes_s")) == [(1, 4.0)]
+
+
 def test_points_per_batch_skip_empty_batches_and_may_skip_corrupt_messages(spark, monitor, topic, deliver):
     monitor = replace(monitor, interval_seconds=None, count_corrupt=False)
     topic.publish(messages(spark))

@@ -75,6 +75,12 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. This is only for what the caller itself made in the current run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, record: Any) -> None:
     """Write one small JSON document on one line, replacing an earlier one."""
     file_system, location = _locate(spark, path)

@@ -10,11 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlantern.schema import ddl
-from flowlantern.session import runs_locally
+from flowlantern.session import runs_locally, temporary_settings
 from flowlantern.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A row may hold megabytes, so the writer must look at the size of its row group after every row.
+_STEP_FORMAT = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**23),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "200",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -60,6 +70,29 @@ def stored(rows: DataFrame, path: str | None = None, spark: SparkSession | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """The intermediate tables of one long job, which gives their disk space back as it goes."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = work_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The shuffles that led to them are dropped, as nothing needs them."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        with temporary_settings(self.spark, _DROP_SHUFFLES):
+            rows.write.options(**_STEP_FORMAT).parquet(path)
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, once everything that depends on them is stored too."""
+        for table in tables:
+            files.remove(self.spark, self._paths.pop(table))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], types: Mapping[str, str]) -> DataFrame:
     """A few rows, such as a report's, as a table. Through Arrow they need no Python worker to be read."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(types)}

@@ -56,6 +56,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """``rows`` with their tasks fixed but not run, so that every later read gets the same rows in the same tasks."""
+    spark, frame = rows.sparkSession, rows._jdf
+    tasks = frame.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(tasks, frame.schema(), False), spark)
+
+
 def stored(rows: DataFrame, path: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a Parquet table, replacing an earlier one, and read it back.
 
@@ -92,6 +99,10 @@ class Steps:
         for table in tables:
             files.remove(self.spark, self._paths.pop(table))
 
+    def release_all_but(self, *needed: DataFrame) -> None:
+        """Remove every stored table except the ``needed`` ones."""
+        self.release(*self._paths.keys() - set(needed))
+
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], types: Mapping[str, str]) -> DataFrame:
     """A few rows, such as a report's, as a table. Through Arrow they need no Python worker to be read."""

@@ -1,15 +1,24 @@
-"""Deletes later copies of repeated runs of lines. No Python runs on the executors."""
+"""Deletes later copies of repeated runs of lines. No Python runs on the executors.
+
+Lines that occur more than once get an id. No repeat reaches across any other line, so the corpus falls into
+*stretches* of such ids. Equal stretches are sorted only once; the suffix array of the distinct ones then shows
+every repeated run as an interval of long common prefixes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlantern.llm.documents import unused_name, with_findings, with_group_summary
-from flowlantern.llm.line_suffixes import ahead, suffix_array
+from flowlantern.functions.hashing import fingerprint
+from flowlantern.llm.documents import document_key, unused_name, with_findings, with_group_summary
+from flowlantern.llm.line_suffixes import suffix_array, with_ascending_number
+from flowlantern.operators.joins import attach
 from flowlantern.operators.relational import running_totals
 from flowlantern.workspace import Steps
 
+_BLANKS = " \t\r\x0b\x0c"
+
 
 def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int = 20) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier: under a smaller id, or further up.
@@ -25,14 +34,21 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     steps = Steps(docs.sparkSession, "line-dedup")
-    suffixes = suffix_array(docs, steps)
+    stretches = _stretches(docs, steps)
+    is_original = F.col("stretch") == F.col("original")
+    repeats = _repeated_runs(suffix_array(stretches.where(is_original), steps), steps, min_lines)
+    whole = F.array(F.struct(F.lit(0).alias("place"), F.size("symbols").alias("depth")))
+    chars = F.aggregate("run.width", F.lit(0).cast("long"), lambda total, width: total + width)
     removed = steps.store(
-        _later_copies(suffixes, steps, min_lines, min_chars)
-        .select("document", F.explode(F.sequence("line_no", "last_line_no")).alias("line_no"))
+        stretches.join(repeats, "stretch", "left")
+        .withColumn("runs", F.when(is_original, F.col("runs")).otherwise(whole))
+        .selectExpr("document", "explode(transform(runs, run -> slice(lines, run.place + 1, run.depth))) AS run")
+        .where((F.size("run") >= min_lines) | (chars >= min_chars))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+        .agg(F.flatten(F.collect_list(F.sequence(F.array_min("run.number"), F.array_max("run.number")))).alias("all"))
+        .select("document", F.sort_array(F.array_distinct("all")).alias("numbers"))
     )
-    steps.release(suffixes)
+    steps.release_all_but(removed)
     lines, gone = unused_name(), unused_name()
 
     def columns(found: Column) -> dict[str, Column]:
@@ -41,33 +57,50 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int
     return with_findings(docs, removed, columns).withColumns(_without(F.col(lines), F.col(gone))).drop(lines, gone)
 
 
-def _later_copies(suffixes: DataFrame, steps: Steps, min_lines: int, min_chars: int) -> DataFrame:
-    """Runs, from ``line_no`` to ``last_line_no``, whose union is that of all later copies of maximal repeats.
+def _stretches(docs: DataFrame, steps: Steps) -> DataFrame:
+    """The maximal runs of lines that occur more than once, numbered in corpus order as ``stretch``.
 
-    The occurrences of a run of ``depth`` lines are an interval of the suffix array in which ``lcp`` stays at
-    ``depth`` or more, and all but the earliest are copies. Deeper intervals nest in those of depth ``min_lines``,
-    whose runs overlap to cover the longer ones.
+    Each has its ``document``, the ``number`` and ``width`` of its ``lines``, their ids as ``symbols``, and the first
+    stretch with the same symbols as ``original``. Lines and stretches are compared by 128-bit fingerprints.
     """
-    depths = range(1, min_lines + 1)
-    runs = [
-        F.struct(
-            sum((ahead("width", step) for step in range(1, depth)), F.col("width")).alias("chars"),
-            ahead("line_no", depth - 1).alias("last_line_no"),
-        )
-        for depth in depths
-    ]
-    heads = suffixes.select("index", "lcp", "document", "line_no", F.array(*runs).alias("runs"))
-    opens = {f"interval_{depth}": (F.col("lcp") < depth).cast("long") for depth in depths}
-    members = steps.store(
-        running_totals(heads, ["index"], opens)
-        .select("document", "line_no", F.array(*opens).alias("intervals"), F.posexplode("runs").alias("step", "run"))
-        .select("document", "line_no", "step", F.get("intervals", "step").alias("interval"), "run.*")
-        .where(F.col("last_line_no").isNotNull() & ((F.col("step") == min_lines - 1) | (F.col("chars") >= min_chars)))
+
+    def describe(line: Column, number: Column) -> Column:
+        return fingerprint(line).withField("number", number).withField("width", F.length(line))
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    described = F.filter(F.transform(trimmed, describe), lambda line: line["width"] > 0)
+    keyed = docs.select(document_key().alias("document"), "text")
+    lines = steps.store(keyed.select("document", F.posexplode(described)).select("document", "pos", "col.*"))
+    shared = lines.groupBy("high", "low").count().where("count > 1").drop("count")
+    symbols = shared.sortWithinPartitions("high", "low").withColumn("symbol", F.monotonically_increasing_id())
+    repeated = attach(lines, symbols, ["high", "low"], spread_by="document")
+    gaps = F.col("pos") - F.dense_rank().over(Window.partitionBy("document").orderBy("pos"))
+    found = steps.store(
+        repeated.withColumn("gaps", gaps)
+        .groupBy("document", "gaps")
+        .agg(F.sort_array(F.collect_set(F.struct("number", "width", "symbol"))).alias("lines"))
     )
-    start = F.struct("document", "line_no")
-    earliest = [F.min(start).alias("earliest")]
-    compared = with_group_summary(members, ["step", "interval"], earliest, spread_by="document")
-    return compared.where(start > F.col("earliest"))
+    ordered = with_ascending_number(found, ["document", "gaps"], "stretch").withColumn("symbols", F.col("lines.symbol"))
+    ordered = steps.store(ordered.withColumn("content", fingerprint("symbols")).select(*ordered.columns, "content.*"))
+    steps.release(lines, found)
+    first = [F.min("stretch").alias("original")]
+    return steps.store(with_group_summary(ordered, ["high", "low"], first, spread_by="stretch"))
+
+
+def _repeated_runs(suffixes: DataFrame, steps: Steps, deepest: int) -> DataFrame:
+    """For each ``stretch``, its ``runs``: from which ``place`` how many lines (``depth``) also occur earlier.
+
+    The occurrences of a run of ``depth`` lines are an interval of the suffix array in which ``lcp`` stays at
+    ``depth`` or more, and all but the earliest are copies. Intervals below the ``deepest`` nest in it, and its runs
+    overlap to cover theirs, so together these runs make up the later copies of all maximal repeats.
+    """
+    opens = {f"interval_{depth}": (F.col("lcp") < depth).cast("long") for depth in range(1, deepest + 1)}
+    intervals = running_totals(suffixes, ["index"], opens).select("stretch", "place", F.array(*opens).alias("in"))
+    members = steps.store(intervals).select("stretch", "place", F.posexplode("in").alias("step", "interval"))
+    start = F.struct("stretch", "place")
+    compared = with_group_summary(members, ["interval", "step"], [F.min(start).alias("earliest")], spread_by="stretch")
+    run = F.struct("place", (F.col("step") + 1).alias("depth"))
+    return compared.where(start > F.col("earliest")).groupBy("stretch").agg(F.collect_list(run).alias("runs"))
 
 
 def _without(lines: Column, gone: Column) -> dict[str, Column]:

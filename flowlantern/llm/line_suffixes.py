@@ -1,124 +1,108 @@
-"""The suffix array of a corpus's lines and its longest common prefixes, in DataFrame operations only.
-
-Each document is a sequence of line ids. A line that occurs once can be in no repeat, so it is left out and ends
-the suffixes before it, as the end of a document does. Blank lines are skipped altogether.
-"""
+"""A suffix array and its longest common prefixes by prefix doubling, in DataFrame operations only."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlantern.llm.documents import document_key, with_group_summary
-from flowlantern.operators.relational import numbered
+from flowlantern.llm.documents import with_group_summary
+from flowlantern.operators.relational import numbered, union_by_name
 from flowlantern.workspace import Steps
 
-_BLANKS = " \t\r\x0b\x0c"
 _NO_RANK = -1
 
 
-def ahead(value: Column | str, lines: int) -> Column:
-    """``value`` of the suffix that starts ``lines`` further on; null if this suffix ends before."""
-    in_document = Window.partitionBy("document").orderBy("place")
-    unbroken = F.lead("place", lines).over(in_document) == F.col("place") + lines
-    return F.when(unbroken, F.lead(value, lines).over(in_document))
+def with_ascending_number(rows: DataFrame, keys: list[Column | str], name: str) -> DataFrame:
+    """Add a number that ascends, with gaps, with the unique ``keys``. A task that runs again gives the same."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id())
 
 
-def suffix_array(docs: DataFrame, steps: Steps) -> DataFrame:
-    """One row per suffix, with its ``index`` in sorted order and ``lcp``, the lines it shares with the one before.
+def suffix_array(stretches: DataFrame, steps: Steps) -> DataFrame:
+    """Sort the suffixes of all ``symbols``: lists of numbers from 0, each named by a unique ``stretch``.
 
-    A suffix starts in a ``document`` at ``line_no``, which is its ``place`` among the lines that are not blank. Its
-    first line has the id ``symbol`` and ``width`` characters. Equal suffixes are ordered by document and place.
+    The result has a row for each ``stretch`` and ``place``, with the suffix's ``index`` in sorted order and ``lcp``,
+    the symbols it shares with the one before. Equal suffixes are ordered by their stretch.
     """
-    ranked = _double_prefixes(_repeated_lines(docs, steps), steps)
-    ordered = steps.store(numbered(ranked.drop("size", "next", "split"), ["rank", "document", "place"], "index"))
-    steps.release(ranked)
-    suffixes = ordered.select("index", "document", "place", "line_no", "symbol", "width")
-    suffixes = steps.store(suffixes.join(_common_prefixes(ordered, steps), "index", "left").fillna(0, "lcp"))
+    ranked = _double_prefixes(stretches, steps)
+    ordered = steps.store(numbered(ranked, ["symbol", "ranks", "stretch"], "index"))
+    suffixes = ordered.select("index", "stretch", "place").join(_common_prefixes(ordered, steps), "index", "left")
+    suffixes = steps.store(suffixes.fillna(0, "lcp"))
     steps.release(ordered)
     return suffixes
 
 
-def _repeated_lines(docs: DataFrame, steps: Steps) -> DataFrame:
-    """The lines that occur more than once, ranked by the 128-bit digest of their trimmed text.
+def _double_prefixes(stretches: DataFrame, steps: Steps) -> DataFrame:
+    """Rank suffixes by their first 1, 2, 4, ... symbols until no group splits any more.
 
-    Each also gets the ``length`` of the suffix that it starts, and the symbol ``before`` it, if there is one.
+    A suffix's ``ranks`` lists its rank after each doubling until its end is reached, and orders it among all others. A
+    stretch leaves once all its suffixes have ended, so the late steps are small.
     """
-
-    def describe(line: Column, number: Column) -> Column:
-        digest = F.unhex(F.md5(line))
-        return F.struct(number.alias("line_no"), F.length(line).alias("width"), digest.alias("digest"))
-
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    described = F.filter(F.transform(trimmed, describe), lambda line: line["width"] > 0)
-    keyed = docs.select(document_key().alias("document"), "text")
-    lines = keyed.select("document", F.posexplode(described).alias("place", "line"))
-    lines = steps.store(lines.select("document", "place", "line.*"))
-    repeated = _ranked_by(lines, ["digest"], min_size=2).drop("digest").repartition("document").distinct()
-    linked = repeated.withColumns({"symbol": F.col("rank"), "before": ahead("rank", -1), "after": ahead("rank", 1)})
-    backwards = Window.partitionBy("document").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
-    last_place = F.min(F.when(F.col("after").isNull(), F.col("place"))).over(backwards)
-    return linked.withColumn("length", last_place - F.col("place") + 1).drop("after")
-
-
-def _ranked_by(suffixes: DataFrame, keys: list[str], min_size: int = 1) -> DataFrame:
-    """Add a ``rank`` that ascends with ``keys``, with gaps, and the ``size`` of the group that shares it."""
-
-    def rank(groups: DataFrame) -> DataFrame:
-        ordered = groups.where(F.col("size") >= min_size).repartitionByRange(*keys).sortWithinPartitions(*keys)
-        return ordered.withColumn("rank", F.monotonically_increasing_id())
-
-    return with_group_summary(suffixes, keys, [F.count("*").alias("size")], spread_by="document", finish=rank)
-
-
-def _double_prefixes(lines: DataFrame, steps: Steps) -> DataFrame:
-    """Rank suffixes by their first 1, 2, 4, ... lines until no group splits any more. ``ranks`` keeps every round."""
+    in_stretch, length = Window.partitionBy("stretch").orderBy("place"), F.col("length")
+    lasting = ("stretch", "place", "symbol", "before", "length", "ranks")
 
     def paired(suffixes: DataFrame, span: int) -> DataFrame:
-        return steps.store(suffixes.withColumn("next", F.coalesce(ahead("rank", span), F.lit(_NO_RANK))))
-
-    span = 1
-    suffixes = paired(lines.withColumns({"ranks": F.array("rank"), "split": F.lit(True)}), span)
-    while all(suffixes.agg(F.bool_or("split"), F.max("next") != _NO_RANK).first()):
-        earlier, span = suffixes, 2 * span
-        refined = _ranked_by(earlier.withColumnsRenamed({"rank": "first", "size": "size_before"}), ["first", "next"])
-        history = {"ranks": F.array_append("ranks", F.col("rank")), "split": F.col("size") != F.col("size_before")}
+        return steps.store(suffixes.withColumn("next", F.lead("rank", span, _NO_RANK).over(in_stretch)))
+
+    first = stretches.selectExpr("stretch", "size(symbols) AS total", "posexplode(symbols) AS (place, symbol)")
+    start = {
+        "before": F.lag("symbol").over(in_stretch),
+        "length": F.col("total") - F.col("place"),
+        "rank": F.col("symbol"),
+        "ranks": F.array("symbol"),
+        "size": F.lit(0),
+        "split": F.lit(True),
+    }
+    span, suffixes, ended = 1, paired(first.withColumns(start), 1), []
+    while all(suffixes.agg(F.bool_or("split"), F.max(length) > span).first()):
+        ended.append(suffixes.where(F.col("total") < span).select(*lasting))
+        going = suffixes.where(F.col("total") >= span).withColumnsRenamed({"rank": "first", "size": "size_before"})
+        refined = with_group_summary(
+            going,
+            ["first", "next"],
+            [F.count("*").alias("size")],
+            spread_by="stretch",
+            finish=lambda pairs: with_ascending_number(pairs, ["first", "next"], "rank"),
+        )
+        history = {
+            "ranks": F.when(length >= span, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks")),
+            "split": (length >= span) & (F.col("size") != F.col("size_before")),
+        }
+        span *= 2
         suffixes = paired(refined.withColumns(history).drop("first", "size_before"), span)
-        steps.release(earlier)
-    return suffixes
+    return union_by_name([*ended, suffixes.select(*lasting)])
 
 
 def _common_prefixes(ordered: DataFrame, steps: Steps) -> DataFrame:
     """The ``lcp`` at each ``index`` where it is not 0.
 
-    Neighbours of equal rank share their whole length. If two follow equal lines, their value is one less than that
-    of the suffix a line earlier. So lines are compared only for the other pairs, whose values add up to O(n log n)
-    (Kärkkäinen, Manzini and Puglisi, 2009), and only from the last power of two at which their ranks agree.
+    Neighbours of equal ranks share their whole length. If two follow equal symbols, their value is one less than
+    that of the suffix a place earlier. So symbols are compared only for the other pairs, whose values add up to
+    O(n log n) (Kärkkäinen, Manzini and Puglisi, 2009), and only from the last power of two at which ranks agree.
     """
     previous = ordered.select(
-        (F.col("index") + 1).alias("index"), F.struct("document", "place", "before", "rank", "ranks").alias("other")
+        (F.col("index") + 1).alias("index"), F.struct("stretch", "place", "before", "ranks").alias("other")
     )
-    agreements = F.zip_with("ranks", "other.ranks", lambda mine, theirs: (mine == theirs).cast("int"))
+    agreements = F.zip_with("ranks", "other.ranks", lambda mine, theirs: mine.eqNullSafe(theirs).cast("int"))
     pairs = ordered.join(previous, "index").select(
         "index",
-        "document",
+        "stretch",
         "place",
-        F.col("other").dropFields("before", "rank", "ranks").alias("other"),
-        F.when(F.col("rank") == F.col("other.rank"), F.col("length")).alias("whole"),
+        F.col("other").dropFields("before", "ranks").alias("other"),
+        F.when(F.col("ranks") == F.col("other.ranks"), F.col("length")).alias("whole"),
         F.coalesce(F.col("before") == F.col("other.before"), F.lit(False)).alias("follows"),
-        F.aggregate(agreements, F.lit(0), lambda total, agrees: total + agrees).alias("rounds"),
+        F.aggregate(agreements, F.lit(0), lambda total, agrees: total + agrees).alias("agreeing"),
     )
-    pairs = steps.store(pairs.where("rounds > 0").withColumn("at_least", F.expr("shiftleft(1, rounds - 1)")))
+    pairs = steps.store(pairs.where("agreeing > 0").withColumn("at_least", F.expr("shiftleft(1, agreeing - 1)")))
     probes = (
         pairs.where(~F.col("follows") & F.col("whole").isNull())
         .withColumn("offset", F.explode(F.sequence("at_least", 2 * F.col("at_least") - 1)))
-        .select("index", "offset", F.inline(F.array(F.struct("document", "place"), "other")))
+        .select("index", "offset", F.inline(F.array(F.struct("stretch", "place"), "other")))
         .withColumn("place", F.col("place") + F.col("offset"))
-        .join(ordered.select("document", "place", "symbol"), ["document", "place"], "left")
+        .join(ordered.select("stretch", "place", "symbol"), ["stretch", "place"], "left")
     )
     differs = (F.count("symbol") < 2) | (F.min("symbol") != F.max("symbol"))
     compared = probes.repartition("index").groupBy("index", "offset").agg(differs.alias("differs")).where("differs")
     measured = compared.groupBy("index").agg(F.min("offset").alias("lcp"))
-    so_far = Window.partitionBy("document").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     match_end = F.last(F.col("place") + F.coalesce("whole", "lcp"), ignorenulls=True).over(so_far)
     return pairs.join(measured, "index", "left").select("index", (match_end - F.col("place")).alias("lcp"))

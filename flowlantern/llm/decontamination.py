@@ -109,11 +109,12 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFra
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, templates in _templates(batches):
             lengths = np.diff(templates.bounds)
+            items = rows.append_column("item_tokens", pa.array(lengths))
             widths = np.where(lengths < min_tokens, 0, np.minimum(lengths, window))
             for width in np.unique(widths[widths > 0]).tolist():
                 hashes = templates.windows(width)
                 places = np.flatnonzero(np.repeat(widths == width, lengths)[: len(hashes)])
-                yield _window_rows(rows.append_column("item_tokens", pa.array(lengths)), templates, hashes, places, width)
+                yield _window_rows(items, templates, hashes, places, width)
 
     forms = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
     schema = f"item_id {dict(forms.dtypes)['item_id']}, form bigint, item_tokens bigint, {_WINDOW}"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from flowlantern.llm.arrays import HashIndex, bounds_of, changes, hash_pairs, hash_spans, hash_windows, mix, ramp
+from flowlantern.llm.arrays import HashIndex, changes, hash_pairs, hash_spans, hash_windows, mix, ramp
 from flowlantern.llm.texts import Unicode, joined_characters
 
 # English words that stand for a number.
@@ -37,7 +37,7 @@ _GAP, _LETTER, _DIGIT, _SIGN, _POINT = range(5)
 
 @dataclass(frozen=True)
 class Templates:
-    """The tokens of some texts, which ``bounds`` cuts apart. ``values`` hashes what fills a slot, and is 0 elsewhere."""
+    """The tokens of some texts, cut apart at ``bounds``. ``values`` hashes what fills a slot, and is 0 elsewhere."""
 
     tokens: np.ndarray
     values: np.ndarray

@@ -7,20 +7,19 @@ conditions, which Spark would plan and compile again for every micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import FEATURES
-from flowlantern.functions.features import AS_DOUBLE, ZERO_IF_MISSING, feature_array, feature_name
+from flowlantern.functions.features import AS_DOUBLE, ZERO_IF_MISSING, feature_array, feature_name, string_array
 from flowlantern.functions.labels import DECISION_THRESHOLD, verdict
 from flowlantern.functions.vectors import from_matrix
 from flowlantern.models.classifier import ModelNotFoundError
-from flowlantern.models.tree_walk import flatten_forest, leaf_shares
+from flowlantern.models.tree_walk import feature_credits, flatten_forest, leaf_shares
 from flowlantern.operators.scaling import Scaling
 from flowlantern.schema import require_columns
 
@@ -38,40 +37,60 @@ NODE_TYPES = {
 }
 SCALER_TYPES = {"model_name": "string", "feature_index": "int", "center": "double", "spread": "double"}
 
-# A broadcast node takes 41 bytes, so this is about 200 MB.
+# Trees are fetched and broadcast in groups of about so many nodes. A node takes 41 bytes, so that is 200 MB.
 MAX_NODES = 5_000_000
 
 
 class SavedForest:
     """One saved model, ready to score tables and streams."""
 
-    def __init__(self, spark: SparkSession, name: str, nodes: pa.Table, scaling: Scaling):
+    def __init__(self, spark: SparkSession, name: str, tree_groups: Iterable[pa.Table], scaling: Scaling):
         self.name = name
         self.features = scaling.features
         self.scaling = scaling
-        arrays = flatten_forest(nodes, np.array(scaling.centers), np.array(scaling.spreads))
-        self.tree_count = len(arrays["roots"])
-        self._arrays = spark.sparkContext.broadcast(arrays)
+        self._groups, root_shares = [], []
+        for nodes in tree_groups:
+            arrays = flatten_forest(nodes, np.array(scaling.centers), np.array(scaling.spreads))
+            self._groups.append(spark.sparkContext.broadcast(arrays))
+            root_shares += arrays["attack_share"][arrays["roots"]].tolist()
+        self.tree_count = len(root_shares)
+        self.base_probability = sum(root_shares) / self.tree_count
 
     def attack_probability(self) -> Column:
         """The mean attack share of the leaves that a flow reaches."""
-        arrays = self._arrays
+        groups, trees = self._groups, self.tree_count
 
         def attack_probability(flows: pa.Array) -> pa.Array:
-            return pa.array(leaf_shares(arrays.value, flows).mean(axis=0))
+            return pa.array(sum(leaf_shares(group.value, flows).sum(axis=0) for group in groups) / trees)
 
         return F.arrow_udf(attack_probability, "double")(self._inputs())
 
     def verdicts_by_tree_count(self) -> Column:
         """An array that says whether the first 1, 2, ... trees together would flag a flow."""
-        arrays = self._arrays
+        groups = self._groups
 
         def verdicts(flows: pa.Array) -> pa.Array:
-            totals = leaf_shares(arrays.value, flows).cumsum(axis=0).T
+            totals = np.vstack([leaf_shares(group.value, flows) for group in groups]).cumsum(axis=0).T
             return from_matrix(totals / np.arange(1, totals.shape[1] + 1) > DECISION_THRESHOLD)
 
         return F.arrow_udf(verdicts, "array<boolean>")(self._inputs())
 
+    def explain(self, flows: DataFrame) -> DataFrame:
+        """Add what each feature contributes to a flow's attack probability, and the ``top_feature`` among them.
+
+        Every step down a tree credits the feature that it splits on with the change in attack share. So the
+        ``base_probability``, that of the roots, and the ``contributions`` add up to the attack probability.
+        """
+        groups, trees = self._groups, self.tree_count
+
+        def contributions(rows: pa.Array) -> pa.Array:
+            return from_matrix(sum(feature_credits(group.value, rows) for group in groups) / trees)
+
+        explained = flows.withColumn("contributions", F.arrow_udf(contributions, "array<double>")(self._inputs()))
+        place = F.array_position("contributions", F.array_max("contributions")).cast("int")
+        top_feature = F.element_at(string_array(self.features), place)
+        return explained.withColumns({"base_probability": F.lit(self.base_probability), "top_feature": top_feature})
+
     def score(self, flows: DataFrame, keep_scaled: bool = False) -> DataFrame:
         """See ``Classifier.score``."""
         require_columns(flows.columns, self.features, f"the input of model {self.name!r}")
@@ -87,34 +106,37 @@ class SavedForest:
 
 def load_forests(nodes: DataFrame, scalers: DataFrame, features: Sequence[str] = FEATURES) -> list[SavedForest]:
     """All models in the two tables, in order of name. ``features`` names the feature indexes."""
-    node_rows = _fetch(nodes.drop("fitted_rows", "gain"))
-    scaler_rows = _fetch(scalers).sort_by("feature_index")
-    forests = []
-    for name in sorted(node_rows["model_name"].unique().to_pylist()):
-        own = pc.field("model_name") == name
-        scaler = scaler_rows.filter(own).to_pydict()
-        if scaler["feature_index"] != list(range(len(features))):
-            raise ModelNotFoundError(f"model {name!r} has no scaler for exactly these {len(features)} features")
-        scaling = Scaling(tuple(features), tuple(scaler["center"]), tuple(scaler["spread"]))
-        trees = node_rows.filter(own).drop_columns("model_name")
-        forests.append(SavedForest(nodes.sparkSession, name, trees, scaling))
-    return forests
+    names = sorted(name for (name,) in nodes.select("model_name").distinct().collect())
+    return [load_forest(nodes, scalers, name, features) for name in names]
 
 
 def load_forest(nodes: DataFrame, scalers: DataFrame, name: str, features: Sequence[str] = FEATURES) -> SavedForest:
     """The model called ``name``."""
     own = F.col("model_name") == name
-    forests = load_forests(nodes.where(own), scalers.where(own), features)
-    if not forests:
-        raise ModelNotFoundError(f"there is no saved model {name!r}")
-    return forests[0]
-
-
-def _fetch(rows: DataFrame) -> pa.Table:
-    table = rows.limit(MAX_NODES + 1).toArrow()
-    if len(table) > MAX_NODES:
-        raise ValueError(f"models of more than {MAX_NODES} nodes are too large to broadcast")
-    return table
+    scaler = scalers.where(own).limit(len(features) + 1).toArrow().sort_by("feature_index").to_pydict()
+    if scaler["feature_index"] != list(range(len(features))):
+        raise ModelNotFoundError(f"there is no saved model {name!r} with a scaler for these {len(features)} features")
+    scaling = Scaling(tuple(features), tuple(scaler["center"]), tuple(scaler["spread"]))
+    trees = nodes.where(own).drop("model_name", "fitted_rows", "gain")
+    return SavedForest(nodes.sparkSession, name, _tree_groups(trees, name), scaling)
+
+
+def _tree_groups(nodes: DataFrame, name: str) -> Iterator[pa.Table]:
+    """A model's whole trees in order, halving their range until a group has ``MAX_NODES`` at most or is one tree."""
+    group = nodes.limit(MAX_NODES + 1).toArrow()
+    if not len(group):
+        raise ModelNotFoundError(f"saved model {name!r} has no trees")
+    if len(group) <= MAX_NODES:
+        yield group
+        return
+    del group
+    first, last = nodes.agg(F.min("tree_no"), F.max("tree_no")).first()
+    if first == last:
+        yield nodes.toArrow()
+        return
+    is_early = F.col("tree_no") <= (first + last) // 2
+    for half in (is_early, ~is_early):
+        yield from _tree_groups(nodes.where(half), name)
 
 
 def impurity_importances(nodes: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,16 +38,33 @@ def flatten_forest(nodes: pa.Table, center: np.ndarray, spread: np.ndarray) -> F
 
 def leaf_shares(forest: ForestArrays, flows: pa.Array) -> np.ndarray:
     """The attack share of the leaf that each flow (column) reaches in each tree (row)."""
+    shares = np.empty((len(forest["roots"]), len(flows)))
+    for rows, scaled in _scaled_blocks(forest, flows):
+        shares[:, rows] = forest["attack_share"].take(_descend(forest, scaled)).reshape(len(shares), -1)
+    return shares
+
+
+def feature_credits(forest: ForestArrays, flows: pa.Array) -> np.ndarray:
+    """For each flow (row) and feature, by how much the splits on it move the attack share, summed over the trees."""
+    credits, share = np.zeros((len(flows), len(forest["center"]))), forest["attack_share"]
+    for rows, scaled in _scaled_blocks(forest, flows):
+        node = np.repeat(forest["roots"], len(scaled))
+        row_start = np.tile(np.arange(0, scaled.size, scaled.shape[1]), len(forest["roots"]))
+        while not forest["is_leaf"].take(node).all():
+            cell = row_start + forest["feature"].take(node)
+            child = forest["children"].take(2 * node + (scaled.take(cell) > forest["threshold"].take(node)))
+            credits[rows] += np.bincount(cell, share.take(child) - share.take(node), scaled.size).reshape(scaled.shape)
+            node = child
+    return credits
+
+
+def _scaled_blocks(forest: ForestArrays, flows: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
     values = to_matrix(flows, len(forest["center"]))
     centred = np.where(np.isnan(values), 0.0, values) - forest["center"]
     with np.errstate(over="ignore"):
         scaled = np.divide(centred, forest["spread"], out=np.zeros_like(centred), where=forest["spread"] != 0)
-    shares = np.empty((len(forest["roots"]), len(scaled)))
-    block = max(1, _PATHS_PER_BLOCK // len(shares))
-    for start in range(0, len(scaled), block):
-        leaves = _descend(forest, scaled[start : start + block])
-        shares[:, start : start + block] = forest["attack_share"].take(leaves).reshape(len(shares), -1)
-    return shares
+    block = max(1, _PATHS_PER_BLOCK // len(forest["roots"]))
+    return ((slice(start, start + block), scaled[start : start + block]) for start in range(0, len(scaled), block))
 
 
 def _descend(forest: ForestArrays, scaled: np.ndarray) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,15 +24,37 @@ LINES = (
 )
 FOOTER = "_Check Grafana for more details_"
 
+# Groups of nine digits that hold the largest double.
+_DIGIT_GROUPS = 35
 
-def _two_decimals(values: pa.Array) -> pa.Array:
-    """Format from the double's exact value. The JVM starts from its shortest spelling: 2.675 gives 2.68."""
-    return pa.array([None if value is None else f"{value:.2f}" for value in values.to_pylist()], pa.string())
+
+def two_decimals(column: str) -> Column:
+    """A double with two decimals, rounded from its exact value with ties to even: 2.675 gives 2.67.
+
+    The JVM prints only some 17 digits of a double. So the fraction is rounded apart from the whole part, and a
+    number beyond 64 bits is multiplied out, by doubling its leading bits in groups of decimal digits.
+    """
+    size = f"abs({column})"
+    cents = f"format_number({size} - floor({size}), '0.00')"
+    shift = f"(int(log2({size})) - 57)"
+    leading = f"bigint({size} / pow(2, {shift}))"
+    groups = f"""aggregate(
+        sequence(1, {shift}),
+        concat(array_repeat(0L, {_DIGIT_GROUPS - 2}), array({leading} div 1000000000, {leading} % 1000000000)),
+        (half, step) -> transform(half, (nine, at) -> nine * 2 % 1000000000 + nvl(get(half, at + 1) div 500000000, 0))
+    )"""
+    return F.expr(
+        f"""if(startswith(string({column}), '-'), '-', '') || CASE
+            WHEN isnan({column}) THEN 'nan'
+            WHEN {size} = double('inf') THEN 'inf'
+            WHEN {size} < 1e18 THEN (floor({size}) + int(left({cents}, 1))) || right({cents}, 3)
+            ELSE trim(LEADING '0' FROM array_join(transform({groups}, nine -> lpad(nine, 9, '0')), '')) || '.00'
+        END"""
+    )
 
 
 def alert_text(duration_unit: str = "ms") -> Column:
     """The message for a row with the traffic metrics. ``duration_unit`` is a caption and converts nothing."""
-    two_decimals = F.arrow_udf(_two_decimals, "string")
     lines = [
         F.concat(
             F.lit(f"• *{caption}:* "),

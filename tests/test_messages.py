@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import random
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG
-from flowlantern.functions.alert_text import alert_text
+from flowlantern.functions.alert_text import alert_text, two_decimals
 from flowlantern.functions.features import feature_array
 from flowlantern.functions.line_protocol import point_line
 from flowlantern.operators.alerts import decode_alerts, encode_alerts
@@ -156,3 +157,13 @@ def test_kafka_records_carry_the_headers_and_are_readable_without_any(spark):
     assert rows_of(topic.from_records(records)) == [(7, 1, None, at(0.000001), at(9), "é")]
     bare = records.withColumn("headers", F.lit(None).cast(sent.schema["headers"].dataType))
     assert rows_of(topic.from_records(bare)) == [(2**48 + 5, 1, None, None, at(9), "é")]
+
+
+def test_two_decimals_follow_the_exact_value_at_every_size(spark):
+    draw = random.Random(0)
+    values = [draw.uniform(-1, 1) * 10.0 ** draw.randint(-5, 20) for _ in range(10_000)]
+    values += [draw.randrange(10**places) + cent / 100 + 0.005 for places in range(15) for cent in range(100)]
+    values += [draw.random() * 10.0**power for power in range(17, 309, 3)]
+    values += [0.0, -0.0, 0.999, 5e-324, 1e15 + 0.25, 1e18, 2.0**63, 1e23, 1.7976931348623157e308, INF, -INF, NAN]
+    found = spark.createDataFrame([(value,) for value in values], "x double").select(two_decimals("x"))
+    assert [text for (text,) in found.collect()] == [f"{value:.2f}" for value in values]

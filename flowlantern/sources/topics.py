@@ -6,6 +6,7 @@ The first column is its id.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flowlantern.functions.features import string_list
 from flowlantern.schema import ddl
 from flowlantern.sources import files
 
@@ -63,7 +63,7 @@ class FolderTopic:
         if "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
         present = (F.col(name).cast(sql_type) for name, sql_type in self.types.items() if name in messages.columns)
-        messages.select(*present).write.parquet(f"{self.path}/delivery-{uuid.uuid4().hex}")
+        messages.select(*present).write.parquet(f"{self.path}/delivery-{time.time_ns() // 1000}-{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """See ``Topic``."""
@@ -76,16 +76,20 @@ class FolderTopic:
         return file_stream(spark, self.types, self.batch_limit).options(**_NESTED).parquet(self.path)
 
     def subscribe_from_latest(self, spark: SparkSession, subscriber: str) -> DataFrame:
-        """See ``Topic``. The first start notes the files of the backlog, and the stream never opens them."""
-        messages, note = self.subscribe(spark), f"{subscriber}/backlog.json"
-        backlog = files.read_json(spark, note)
-        if backlog is None:
+        """See ``Topic``. The first start notes the last delivery's number, and no file up to it is ever opened."""
+        messages, note = self.subscribe(spark), f"{subscriber}/start.json"
+        start = files.read_json(spark, note)
+        if start is None:
             listing = spark.read.format("binaryFile").options(**_NESTED).load(self.path)
-            backlog = [path for (path,) in listing.select("_metadata.file_path").collect()]
-            files.write_json(spark, note, backlog)
-        if not backlog:
-            return messages
-        return messages.where(f"_metadata.file_path NOT IN ({string_list(backlog)})")
+            start = listing.agg(F.max(_delivery_number())).first()[0] or 0
+            files.write_json(spark, note, start)
+        return messages.where(_delivery_number() > start)
+
+
+def _delivery_number() -> Column:
+    """The microsecond at which a file's delivery began or, for the file of another tool, at which it was written."""
+    named = F.regexp_extract("_metadata.file_path", r"/delivery-(\d+)-\w+/[^/]+$", 1).try_cast("long")
+    return F.coalesce(named, F.unix_micros("_metadata.file_modification_time"))
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,7 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the columns, size, class balance and bad cells of flow files."""
-    flows = read_flows(spark, args.flows)
+    flows = _flows(spark, args)
     profiling.log_columns(flows)
     return profiling.profile_flows(flows).orderBy("source_file")
 
@@ -65,6 +65,11 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.train_served_forest(_staged(spark, args), args.model, args.report, _spec(args))
 
 
+def balance(spark: SparkSession, args: Namespace) -> None:
+    """Store the scaled training side with the synthetic flows that balance it, and report the rows per class."""
+    training.stage_balanced_training(_flows(spark, args), args.output)
+
+
 def train_balanced(spark: SparkSession, args: Namespace) -> None:
     """Train the large forest on balanced classes, and export its model, holdout, importances and report."""
     training.train_balanced_forest(_staged(spark, args), args.output, _spec(args))
@@ -72,7 +77,7 @@ def train_balanced(spark: SparkSession, args: Namespace) -> None:
 
 def cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the balanced forest's attack F1 over stratified folds."""
-    rows = training_rows(read_flows(spark, args.flows))
+    rows = training_rows(_flows(spark, args))
     if args.first:
         rows = sampling.shuffled_prefix(rows, args.first)
     return validation.cross_validate(rows, args.folds, _spec(args))
@@ -80,7 +85,7 @@ def cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Judge a model on labelled flows, and write all quality measures as a JSON report."""
-    scored = open_model(spark, args.model).score(read_flows(spark, args.flows))
+    scored = open_model(spark, args.model).score(_flows(spark, args))
     verdicts = checkpointed(scored.select(target(), "attack_probability", "prediction"))
     files.write_json(spark, args.report, training.evaluate_in_full(verdicts))
 
@@ -92,24 +97,30 @@ def export_model(spark: SparkSession, args: Namespace) -> None:
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set models side by side on the flows that ``train`` holds out."""
-    _, test = sampling.train_and_test(sampling.random_split(training_rows(read_flows(spark, args.flows))))
+    _, test = sampling.train_and_test(sampling.random_split(training_rows(_flows(spark, args))))
     return comparison.compare_models(test, [open_model(spark, address) for address in args.models])
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Classify flow files, and merge them with their verdicts into an archive."""
-    archive.archive_scored(read_flows(spark, args.flows), open_model(spark, args.model), args.archive)
+    archive.archive_scored(_flows(spark, args), open_model(spark, args.model), args.archive)
 
 
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Let another model revise the verdicts of an archive's latest flows."""
     table = archive.open_archive(spark, args.archive)
-    archive.rescore_recent(spark, table, open_model(spark, args.model), args.hours * HOUR)
+    revised = archive.rescore_recent(spark, table, open_model(spark, args.model), args.hours * HOUR)
+    print(f"Revised {revised} verdicts." if revised else "Nothing to revise: no timed flow awaits this model.")
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files in the archive of a stopped monitor into a few per hour."""
+    return archive.compact_stream_archive(spark, args.archive.rstrip("/")).orderBy("hour_start")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish flow files to the flow topic, without their labels."""
-    flows = read_flows(spark, args.flows)
+    flows = _flows(spark, args)
     if args.head:
         flows = sampling.head_per_file(flows, args.head)
     replay.publish_flows(flows, open_topic(args.topic, FLOW_MESSAGE))
@@ -132,14 +143,14 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 
 def notify(spark: SparkSession, args: Namespace) -> None:
-    """Turn each alert into a chat message in OUTPUT/outbox."""
+    """Turn each alert into a chat message in OUTPUT/outbox, and list incomplete reports of attacks beside them."""
     messages = _subscribe(spark, open_topic(args.topic, ALERT_MESSAGE, args.batch_limit), args)
     alerts.notify(messages, args.output, args.duration_unit, args.horizon).run(args.every)
 
 
 def panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute a dashboard panel from a metric store."""
-    series = timeseries.panel_series(MetricStore(args.metrics).read(spark), timeseries.PANELS[args.name], args.as_of)
+    series = MetricStore(args.metrics).panel(spark, timeseries.PANELS[args.name], args.as_of)
     return timeseries.latest_values(series) if args.latest else series
 
 
@@ -159,13 +170,17 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored(result, args.output) if args.output else result
 
 
+def _flows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_flows(spark, args.flows, fill=args.fill_absent)
+
+
 def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
-    flows = sampling.sample(read_flows(spark, args.flows), args.sample_percent)
+    flows = sampling.sample(_flows(spark, args), args.sample_percent)
     return training.stage_training_table(flows, args.staging)
 
 
 def _spec(args: Namespace) -> ForestSpec:
-    return ForestSpec(args.trees, args.max_depth, args.min_leaf_rows, args.seed)
+    return ForestSpec(args.trees, args.max_depth, args.min_leaf_rows, args.seed, args.max_rows)
 
 
 def _subscribe(spark: SparkSession, topic: Topic, args: Namespace) -> DataFrame:
@@ -210,6 +225,8 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(run=run)
         for name in arguments:
             options.add_argument(name, metavar=name.upper())
+        if "flows" in arguments:
+            options.add_argument("--fill-absent", action="store_true", help="accept files that lack some features")
         return options.add_argument
 
     option = command(clean, "csv_folder", "store")
@@ -221,6 +238,7 @@ def build_parser() -> ArgumentParser:
     command(profile, "flows")
 
     _training_options(command(train, "flows", "model", "report"), SERVED_SPEC)
+    command(balance, "flows", "output")
     _training_options(command(train_balanced, "flows", "output"), BALANCED_SPEC)
     option = command(cross_validate, "flows")
     option("--folds", type=int, default=5)
@@ -242,6 +260,7 @@ def build_parser() -> ArgumentParser:
     option("--skip-corrupt", action="store_true", help="archive corrupt messages, but leave them out of the points")
     option("--skip-infinite", action="store_true", help="do the same with flows that have an infinite rate")
     _stream_options(option)
+    command(compact, "archive")
     option = command(notify, "topic", "output")
     option("--duration-unit", default="ms", help="the caption after the mean duration")
     option("--horizon", help='how long to remember an alert ("7 days"); default: for ever')

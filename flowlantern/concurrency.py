@@ -14,8 +14,8 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result], at_once: int = MAX_CONCURRENT_JOBS) -> list[Result]:
     """The results of ``jobs``, in order. They keep the caller's job group and pool."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

@@ -1,18 +1,27 @@
-"""A long-term archive of scored flows, kept by day so that verdicts can be revised a day at a time."""
+"""Archives of scored flows: one kept by day, whose verdicts can be revised, and the upkeep of a stream's own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlantern.functions.buckets import DAY, MICROS
+from flowlantern.functions.buckets import DAY, HOUR, MICROS, bucket_number, bucket_start
 from flowlantern.models.classifier import Classifier
 from flowlantern.schema import types_of
-from flowlantern.sources.stores import PART, KeyedTable, by_time
+from flowlantern.sources import files
+from flowlantern.sources.stores import MICRO_BATCH, PART, BatchLog, KeyedTable, compacted_path
+from flowlantern.workspace import checkpointed
+
+# Flows whose ids differ only in so many low bits come from one source, as a rule.
+_FAMILY_BITS = 20
+# Flows without a time are dealt by family to so many partitions, numbered below 0.
+_TIMELESS_PARTS = 4096
 
 
 def _table(path: str, like: DataFrame) -> KeyedTable:
-    return KeyedTable(path, types_of(like), ["flow_id"], by_time("event_time", DAY))
+    family = F.shiftright("flow_id", _FAMILY_BITS)
+    day = F.coalesce(bucket_number("event_time", DAY), -1 - F.pmod(family, F.lit(_TIMELESS_PARTS)))
+    return KeyedTable(path, types_of(like), ["flow_id"], day, family)
 
 
 def open_archive(spark: SparkSession, path: str) -> KeyedTable:
@@ -30,20 +39,47 @@ def archive_scored(flows: DataFrame, model: Classifier, path: str) -> KeyedTable
     return archive
 
 
-def rescore_recent(spark: SparkSession, archive: KeyedTable, model: Classifier, span_seconds: int = DAY) -> None:
-    """Replace the verdicts of the archive's last ``span_seconds`` by those of ``model``.
+def rescore_recent(spark: SparkSession, archive: KeyedTable, model: Classifier, span_seconds: int = DAY) -> int:
+    """Replace the verdicts of the archive's last ``span_seconds`` by those of ``model``, and return how many.
 
-    The old verdict stays as ``previous_prediction``. Flows that this model has already judged are skipped,
-    so running the job again changes nothing. Only the days that the span touches are rewritten.
+    The old verdict stays as ``previous_prediction``. Flows without a time, and those that this model has already
+    judged, are skipped, so running the job again changes nothing. Only the days that the span touches are read.
     """
     archive.recover(spark)
-    latest = archive.read(spark).agg(F.unix_micros(F.max("event_time"))).first()[0]
+    latest = archive.latest(spark, "event_time")
     if latest is None:
-        return
+        return 0
     since = latest - span_seconds * MICROS
     due = (
         archive.read_from(spark, since // (DAY * MICROS))
         .where((F.col("event_time") > F.timestamp_micros(F.lit(since))) & (F.col("model_name") != model.name))
         .withColumns({"previous_prediction": F.col("prediction"), "model_name": F.lit(model.name)})
     )
-    archive.upsert(model.score(due))
+    if revised := due.count():
+        archive.upsert(model.score(due), in_place=True)
+    return revised
+
+
+def compact_stream_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the small files in the ``archive`` of a monitor or scoring job that is not running, and audit it.
+
+    The audit has, for each hour of arrival, what the archive now holds, and in how many files before and after.
+    """
+    has_batches = any(name.startswith(MICRO_BATCH) for name in files.names_in(spark, path))
+    sample = spark.read.parquet(path if has_batches else compacted_path(path)).drop(MICRO_BATCH, PART)
+    log, hour = BatchLog(path, types_of(sample)), bucket_start("arrived_at", HOUR).alias("hour_start")
+
+    def count_files(name: str) -> DataFrame:
+        holding = log.read(spark).select(hour, F.input_file_name()).distinct()
+        return checkpointed(holding.groupBy("hour_start").agg(F.count("*").alias(name)))
+
+    before = count_files("files_before")
+    log.compact(spark, "message_id", "arrived_at")
+    held = log.read(spark).groupBy(hour)
+    totals = held.agg(
+        F.count("*").alias("archived_rows"),
+        F.count_distinct("message_id").alias("distinct_messages"),
+        F.count_if(F.col("prediction") == 1).alias("attack_count"),
+        F.avg("attack_probability").alias("mean_probability"),
+    )
+    return totals.join(before, "hour_start").join(count_files("files_after"), "hour_start")

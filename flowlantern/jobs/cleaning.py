@@ -11,13 +11,13 @@ from flowlantern.catalog import CATALOG, Catalog, columns_of
 from flowlantern.concurrency import side_by_side
 from flowlantern.functions.features import unpack_features
 from flowlantern.operators.captures import Captures, source_file
-from flowlantern.operators.cleaning import clean_flows, cleaning_funnel, group_lines, kept_flows, rejected_lines
+from flowlantern.operators.cleaning import clean_flows, cleaning_funnel, group_lines, rejected_lines
 from flowlantern.operators.joins import attach
 from flowlantern.operators.relational import first_per_key
 from flowlantern.sources.csv_captures import read_captures
-from flowlantern.sources.flow_files import output_name, read_flow_files, write_outputs
+from flowlantern.sources.flow_files import OUTPUT, output_name, read_flow_files
 from flowlantern.sources.narrowed_files import write_narrowed_outputs
-from flowlantern.sources.stores import read_or_empty
+from flowlantern.sources.stores import read_or_empty, replace_partitions
 from flowlantern.workspace import checkpointed, stored
 
 _DELIVERY = {"source_file": "string", "delivered_at": "timestamp", "capture_id": "bigint"}
@@ -35,17 +35,17 @@ class CleanStore:
     catalog: Catalog = CATALOG
     narrow: bool = False
 
-    def write(self, flows: DataFrame, captures: Captures, output: Column) -> None:
-        """Write the clean ``flows`` of ``captures`` under each one's ``output`` name, replacing those outputs."""
-        names = captures.files.select("capture_id", source_file()).select("*", output)
-        empty = names.join(flows.select("capture_id").distinct(), "capture_id", "anti")
-        named = attach(flows, names, ["capture_id"], spread_by="line_id")
+    def write(self, captures: Captures, groups: DataFrame, output: Column) -> None:
+        """Clean ``captures`` by their ``groups`` of lines, and replace the outputs that ``output`` names."""
+        names = captures.files.select("capture_id", source_file(), "delivered_at").select("*", output)
+        empty = names.join(groups.where(F.col("defect").isNull()).select("capture_id").distinct(), "capture_id", "anti")
+        named = attach(clean_flows(captures, groups), names, ["capture_id"], spread_by="line_id")
         features = columns_of(self.catalog)
         rows = unpack_features(named.unionByName(empty, allowMissingColumns=True), features)
         if self.narrow:
-            write_narrowed_outputs(rows, self.path, features, key="line_id")
+            write_narrowed_outputs(stored(rows), self.path, features, key="line_id")
         else:
-            write_outputs(rows, self.path)
+            replace_partitions(rows, self.path, OUTPUT)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All clean flows, with the features as doubles."""
@@ -67,7 +67,7 @@ def clean_into_store(captures: Captures, store: CleanStore) -> DataFrame:
     groups = stored(group_lines(captures))
     _, funnel = side_by_side(
         groups.sparkSession,
-        lambda: store.write(kept_flows(groups), captures, output_name("source_file", identity="capture_id")),
+        lambda: store.write(captures, groups, output_name("source_file", identity="capture_id")),
         lambda: stored(cleaning_funnel(captures, groups), f"{store.path}/_reports/funnel"),
     )
     return funnel
@@ -99,7 +99,7 @@ def take_deliveries(captures: Captures, store: CleanStore) -> None:
     if new.isEmpty():
         return
     fresh = replace(captures, files=checkpointed(captures.files.join(new, "capture_id", "semi")))
-    store.write(stored(clean_flows(fresh)), fresh, output_name("source_file"))
+    store.write(fresh, stored(group_lines(fresh)), output_name("source_file"))
     new.write.mode("append").parquet(_ledger(store))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog
@@ -10,14 +10,17 @@ from flowlantern.functions.buckets import HOUR, bucket_start
 from flowlantern.functions.labels import target
 from flowlantern.jobs.cleaning import CleanStore, clean_into_store
 from flowlantern.models.classifier import Classifier
-from flowlantern.operators.alerts import encode_alerts, mark_alerted
+from flowlantern.operators.alerts import encode_alerts, mark_alerted, with_incident
 from flowlantern.operators.captures import Captures
 from flowlantern.operators.evaluation import confusion
 from flowlantern.operators.messages import encode_flows
 from flowlantern.operators.metrics import flow_metrics
 from flowlantern.schema import ALERT_MESSAGE, FLOW_MESSAGE, METRICS
+from flowlantern.sources.flow_files import flow_id_of
 from flowlantern.sources.topics import FolderTopic, Topic
+from flowlantern.streaming.alerts import notify, read_outboxes, track_incidents
 from flowlantern.streaming.flows import archive_flows, score_messages
+from flowlantern.streaming.job import StreamJob
 from flowlantern.workspace import stored
 
 CAPTURE_TAG = "captures"
@@ -59,7 +62,7 @@ def screen_captures(captures: Captures, model: Classifier, output: str) -> DataF
     alert_topic = FolderTopic(f"{output}/alert_topic", ALERT_MESSAGE)
 
     clean_into_store(captures, store)
-    headers = [F.col("line_id").alias("message_id"), "capture_id"]
+    headers = [flow_id_of().alias("message_id"), "capture_id"]
     flow_topic.publish(encode_flows(store.read(spark), *headers, catalog=captures.catalog))
     archive = archive_flows(score_messages(flow_topic.subscribe(spark), model, captures.catalog), output).run()
     points = stored(flow_metrics(archive, "capture_id"), f"{output}/metrics").withColumns(
@@ -67,3 +70,15 @@ def screen_captures(captures: Captures, model: Classifier, output: str) -> DataF
     )
     alert_topic.publish(encode_alerts(points))
     return mark_alerted(points, alert_topic.read(spark)).select("capture_id", *METRICS, "alerted")
+
+
+def announce_alerts(spark: SparkSession, alert_topic: Topic, output: str) -> DataFrame:
+    """Turn a monitor's alert topic into chat messages and incidents, and set the two side by side.
+
+    ``output`` gets the ``notifier`` and the ``incidents``. The result has one row per alerted point: its last
+    message, or the outbox for incomplete alerts, and the incident that it belongs to.
+    """
+    notifier = notify(alert_topic.subscribe(spark), f"{output}/notifier")
+    tracker = track_incidents(alert_topic.subscribe(spark), f"{output}/incidents")
+    found = StreamJob([*notifier.writers, *tracker.writers], tracker.result).run()
+    return with_incident(read_outboxes(spark, f"{output}/notifier"), found)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlantern.functions.buckets import MICROS, MINUTE, bucket_start, micros_between
@@ -11,29 +11,37 @@ from flowlantern.operators.metrics import under_attack
 from flowlantern.operators.relational import first_per_key, sums
 from flowlantern.schema import METRIC_TYPES, METRICS
 
+REVISION_OF = "revision_of"
+
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def encode_alerts(points: DataFrame) -> DataFrame:
     """One alert message for each metric point with an attack; its payload names the point's time.
 
-    The id follows from the point, so an alert that is sent again after a restart keeps it, while a point
-    that has since grown gets a new one.
+    The id follows from the point, so an alert that is sent again after a restart keeps it, while a point that has
+    since grown gets a new one. Such *revisions* hold the point's whole totals, so only the last may count. The
+    key ``revision_of``, the point's time in microseconds, tells readers so.
     """
+    payload = F.struct("point_time", F.unix_micros("point_time").alias(REVISION_OF), *METRICS)
     return points.where(under_attack()).select(
         F.xxhash64("source_tag", "batch_id", "total_flows").alias("alert_id"),
         "source_tag",
         "batch_id",
-        F.to_json(F.struct("point_time", *METRICS), _TIME_FORMAT | {"ignoreNullFields": "false"}).alias("payload"),
+        F.to_json(payload, _TIME_FORMAT | {"ignoreNullFields": "false"}).alias("payload"),
     )
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
-    """Add ``is_complete`` and the metrics, each null where the payload has no value of its type."""
+    """Add ``is_complete`` and the metrics, each null where the payload has no value of its type.
+
+    ``point_time`` is that of the point which the alert is a revision of, and null for an alert that stands alone.
+    """
     metrics = [f"_decoded.{metric}" for metric in METRICS]
     is_complete = " AND ".join(f"{metric} IS NOT NULL" for metric in metrics)
-    decoded = messages.withColumn("_decoded", parse_numbers("payload", METRIC_TYPES))
-    return decoded.selectExpr("*", f"{is_complete} AS is_complete", *metrics).drop("_decoded")
+    point_time = f"timestamp_micros(_decoded.{REVISION_OF}) AS point_time"
+    decoded = messages.withColumn("_decoded", parse_numbers("payload", {**METRIC_TYPES, REVISION_OF: "bigint"}))
+    return decoded.selectExpr("*", f"{is_complete} AS is_complete", *metrics, point_time).drop("_decoded")
 
 
 def complete_alerts(messages: DataFrame) -> DataFrame:
@@ -41,11 +49,16 @@ def complete_alerts(messages: DataFrame) -> DataFrame:
     return decode_alerts(messages).where("is_complete").drop("is_complete")
 
 
+def last_revisions(alerts: DataFrame) -> DataFrame:
+    """The decoded alerts that stand alone, and of each point's revisions the one that saw most of it."""
+    is_revision = F.col("point_time").isNotNull()
+    last = first_per_key(alerts.where(is_revision), ["source_tag", "batch_id"], [F.desc("total_flows")])
+    return alerts.where(~is_revision).unionByName(last)
+
+
 def latest_alerts(messages: DataFrame) -> DataFrame:
-    """For each point named by ``encode_alerts``, its ``point_time`` and the alert that saw most of it."""
-    point_time = F.from_json("payload", "point_time timestamp", _TIME_FORMAT)["point_time"]
-    latest = first_per_key(decode_alerts(messages), ["source_tag", "batch_id"], [F.desc("total_flows")])
-    return latest.withColumn("point_time", point_time)
+    """The ``last_revisions`` among a topic's messages."""
+    return last_revisions(decode_alerts(messages))
 
 
 def mark_alerted(points: DataFrame, messages: DataFrame) -> DataFrame:
@@ -55,31 +68,36 @@ def mark_alerted(points: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def alert_bursts(alerts: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
-    """Condense a table or stream of complete alerts to one row per monitor and slot of ``gap_seconds``.
+    """Condense a table or stream of decoded alerts to one row per monitor and slot of ``gap_seconds``.
 
-    No gap inside a slot can end an incident, so incidents are made of whole bursts.
+    No gap inside a slot can end an incident, so incidents are made of whole bursts. The revisions of a point are a
+    burst of their own, its ``revised_batch``: one alert at the point's time, with the totals of the last.
     """
-    return (
-        alerts.where(under_attack())
-        .groupBy("source_tag", bucket_start("arrived_at", gap_seconds).alias("slot_start"))
-        .agg(
-            F.min("arrived_at").alias("started_at"),
-            F.max("arrived_at").alias("ended_at"),
-            F.count("*").alias("alerts"),
-            F.try_sum("total_flows").alias("total_flows"),
-            F.try_sum("attack_count").alias("attack_count"),
-            F.max("attack_count").alias("peak_attack_count"),
-        )
+    is_revision, time = F.col("point_time").isNotNull(), F.col("time")
+    timed = alerts.where(under_attack()).withColumns(
+        {"time": F.coalesce("point_time", "arrived_at"), "revised_batch": F.when(is_revision, F.col("batch_id"))}
+    )
+
+    def total(amount: Column) -> Column:
+        return F.when(F.col("revised_batch").isNull(), F.try_sum(amount)).otherwise(F.max(amount))
+
+    return timed.groupBy("source_tag", bucket_start("time", gap_seconds).alias("slot_start"), "revised_batch").agg(
+        F.min(time).alias("started_at"),
+        F.max(time).alias("ended_at"),
+        total(F.lit(1)).alias("alerts"),
+        total(F.col("total_flows")).alias("total_flows"),
+        total(F.col("attack_count")).alias("attack_count"),
+        F.max("attack_count").alias("peak_attack_count"),
     )
 
 
 def incidents(bursts: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
     """Chain each monitor's bursts into incidents, which end at a gap of more than ``gap_seconds``.
 
-    However many alerts a monitor sends, its window holds at most one row per slot of elapsed time.
+    However many alerts a monitor sends, its window holds at most one row per slot and point of elapsed time.
     """
-    in_time = Window.partitionBy("source_tag").orderBy("slot_start")
-    gap = micros_between(F.lag("ended_at").over(in_time), "started_at")
+    in_time = Window.partitionBy("source_tag").orderBy("started_at")
+    gap = micros_between(F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "started_at")
     return (
         bursts.withColumn("after_gap", gap > gap_seconds * MICROS)
         .withColumn("incident", F.count_if("after_gap").over(in_time))
@@ -94,12 +112,22 @@ def incidents(bursts: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def with_incident(points: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to each alerted point the ``incident_start`` and ``incident_attacks`` of the incident that it lies in."""
+    incident = F.struct(F.col("started_at").alias("incident_start"), F.col("attack_count").alias("incident_attacks"))
+    starts = found.select("source_tag", F.col("started_at").alias("point_time"), incident.alias("_opens"))
+    in_time = Window.partitionBy("source_tag").orderBy("point_time")
+    both = points.unionByName(starts, allowMissingColumns=True).withColumn("_in", F.max("_opens").over(in_time))
+    return both.where(F.col("_opens").isNull()).select(*points.columns, "_in.*")
+
+
 def reconcile(points: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every batch with a stored attack or an alert, and whether the two sides agree about it."""
+    """Every batch with a stored attack or an alert, and whether the two sides agree. Revisions are one alert."""
     batch = ["source_tag", "batch_id"]
     attacked = under_attack().cast("int").alias("attack_points")
     stored = points.select(*batch, F.unix_micros("point_time").alias("item"), F.lit(1).alias("points"), attacked)
-    sent = messages.dropna(subset=batch).select(*batch, F.col("alert_id").alias("item"), F.lit(1).alias("alerts"))
+    item = F.coalesce(F.unix_micros("point_time"), "alert_id").alias("item")
+    sent = decode_alerts(messages.dropna(subset=batch)).select(*batch, item, F.lit(1).alias("alerts"))
     status = (
         F.when(F.col("alerts") == 0, "lost_alert")
         .when(F.col("points") == 0, "no_point")

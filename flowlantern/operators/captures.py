@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from flowlantern.catalog import CATALOG, Catalog, columns_of
 from flowlantern.functions.features import evaluated_once, string_array, string_list
 from flowlantern.functions.numbers import cast_number, casts_cleanly, is_whole, parse_number
-from flowlantern.operators.joins import attach
+from flowlantern.operators.joins import Lookup
 
 LABEL_FIELD = "Label"
 # Header fields that name the port, which a model would learn by heart.
@@ -39,6 +40,11 @@ class Captures:
         """The feature columns, in model order."""
         return columns_of(self.catalog)
 
+    @cached_property
+    def layout_lookup(self) -> Lookup:
+        """The ``layouts``, worked out once for all steps that need them."""
+        return Lookup(layouts(self))
+
 
 def source_file(path: str = "file_path") -> Column:
     """A capture's name: its file name less a final ``.csv``."""
@@ -79,12 +85,13 @@ def layouts(captures: Captures) -> DataFrame:
     )
 
 
-def split_lines(captures: Captures, *layout: str) -> DataFrame:
-    """The lines with their ``cells``, whether they are ``well_formed``, and the named columns of their layouts."""
-    wanted = layouts(captures).select("capture_id", "width", *layout)
+def split_lines(captures: Captures, *layout: str, lines: DataFrame | None = None) -> DataFrame:
+    """All lines, or the given ones, with their ``cells``, ``well_formed``, and the named columns of their layouts."""
+    lines = captures.lines if lines is None else lines
+    joined = captures.layout_lookup.attach_to(lines, ["capture_id"], spread_by="line_id")
     # Counting the commas lets a filter on well_formed run without splitting the line a second time.
     commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
-    return attach(captures.lines, wanted, ["capture_id"], spread_by="line_id").withColumns(
+    return joined.select(*lines.columns, "width", *layout).withColumns(
         {"cells": F.split("line_text", ","), "well_formed": F.col("width").eqNullSafe(commas + 1)}
     )
 

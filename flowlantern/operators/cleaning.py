@@ -6,8 +6,6 @@ and lines with a missing or infinite cell, and keeps the first of all lines with
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +13,18 @@ from flowlantern.functions.features import evaluated_once
 from flowlantern.functions.hashing import fingerprint
 from flowlantern.functions.labels import standard_label
 from flowlantern.functions.numbers import parse_number
-from flowlantern.operators.captures import Captures, cell, feature_values, layouts, split_lines
+from flowlantern.operators.captures import Captures, cell, feature_values, split_lines
 from flowlantern.operators.joins import attach
 from flowlantern.workspace import checkpointed
 
 VALUES = ("features", "label", "extras")
+# A stretch of a capture spans 2**19 line ids, which is some 200 MB of text at most.
+_STRETCH_BITS = 19
 
 
-def judge_lines(captures: Captures) -> DataFrame:
-    """Each line with its first ``defect`` (malformed, missing or infinite), or else with its ``VALUES``."""
-    parsed = split_lines(captures, "feature_at", "label_at", "extra_fields").select(
+def judge_lines(captures: Captures, lines: DataFrame | None = None) -> DataFrame:
+    """All lines, or the given ones, with their ``defect`` (malformed, missing or infinite) or their ``VALUES``."""
+    parsed = split_lines(captures, "feature_at", "label_at", "extra_fields", lines=lines).select(
         "line_id",
         "capture_id",
         "well_formed",
@@ -50,25 +50,40 @@ def judge_lines(captures: Captures) -> DataFrame:
 def group_lines(captures: Captures) -> DataFrame:
     """Per capture, one row for each defect and each set of equal lines, with the first id and the count.
 
-    This is the only shuffle that cleaning needs; both the clean flows and the funnel follow from it.
+    Lines are compared by fingerprint, so no value is shuffled. Both the clean flows and the funnel follow from this.
     """
     return (
         judge_lines(captures)
-        .groupBy("capture_id", "defect", *VALUES)
+        .groupBy("capture_id", "defect", fingerprint(*VALUES).alias("values"))
         .agg(F.min("line_id").alias("line_id"), F.count("*").alias("lines"))
+        .drop("values")
     )
 
 
-def kept_flows(groups: DataFrame) -> DataFrame:
-    """The lines or groups of lines without a defect. Columns outside the catalog are kept in the map ``extras``."""
-    return groups.where(F.col("defect").isNull()).select(
+def kept_flows(judged: DataFrame) -> DataFrame:
+    """The judged lines without a defect. Columns outside the catalog are kept in the map ``extras``."""
+    return judged.where(F.col("defect").isNull()).select(
         "line_id", "capture_id", "features", "label", F.map_from_entries("extras").alias("extras")
     )
 
 
-def clean_flows(captures: Captures) -> DataFrame:
-    """The flows that survive cleaning."""
-    return kept_flows(group_lines(captures))
+def clean_flows(captures: Captures, groups: DataFrame | None = None) -> DataFrame:
+    """The flows that survive cleaning. Pass ``groups`` if they are at hand.
+
+    The text takes one shuffle, in which each stretch of a capture meets the ids of the lines that it keeps. That
+    is balanced however many lines are equal, and leaves the flows ready to be written in a few files per capture.
+    """
+    groups = group_lines(captures) if groups is None else groups
+    firsts = groups.where(F.col("defect").isNull()).select("capture_id", "line_id", F.lit(True).alias("is_first"))
+    kept = (
+        captures.lines.unionByName(firsts, allowMissingColumns=True)
+        .withColumn("stretch", F.shiftright("line_id", _STRETCH_BITS))
+        .repartition("capture_id", "stretch")
+        .groupBy("capture_id", "stretch", "line_id")
+        .agg(F.max("line_text").alias("line_text"), F.bool_or("is_first").alias("is_first"))
+        .where("is_first")
+    )
+    return kept_flows(judge_lines(captures, kept))
 
 
 def cleaning_funnel(captures: Captures, groups: DataFrame | None = None) -> DataFrame:
@@ -81,7 +96,7 @@ def cleaning_funnel(captures: Captures, groups: DataFrame | None = None) -> Data
         F.sum(F.when(defect.isNull(), lines)).alias("complete_lines"),
         F.count_if(defect.isNull()).alias("kept_lines"),
     )
-    widths = layouts(captures).select(
+    widths = captures.layout_lookup.rows.select(
         "capture_id",
         F.col("width").alias("raw_columns"),
         F.size(F.array_remove("fields.role", "unused")).alias("kept_columns"),
@@ -117,7 +132,7 @@ def rejected_lines(captures: Captures) -> DataFrame:
     )
     with_text = attach(captures.lines, rejected, ["capture_id", "line_id"], spread_by="line_id")
     bad_column = F.get(F.filter("fields", _shows_defect), 0)["name"].alias("bad_column")
-    return split_lines(replace(captures, lines=with_text), "fields").select(
+    return split_lines(captures, "fields", lines=with_text).select(
         "line_id", "capture_id", "reason", bad_column, "kept_line_id", "line_text"
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +41,8 @@ def quarantine_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
 def clean_capture_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the lines as a stream, and count what the store then holds per capture and label."""
     tables = Tables(spark, folder)
-    growing = replace(tables.captures, lines=tables.stream_spread("capture_lines"))
-    flows = clean_continuously(growing, work_folder(spark, "cleaning")).run()
+    lines, output = tables.stream("capture_lines"), work_folder(spark, "cleaning")
+    flows = clean_continuously(lines, lambda: tables.read("capture_files"), output, tables.catalog).run()
     return flows.groupBy("capture_id", "label").agg(F.count("*").alias("kept_lines"))
 
 

@@ -12,6 +12,7 @@ from flowlantern.operators.preparation import training_rows
 from flowlantern.operators.quantiles import bin_edges
 from flowlantern.operators.sampling import random_split, train_and_test
 from flowlantern.sources.tables import Tables
+from flowlantern.workspace import work_folder
 
 
 def stage_training_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,7 @@ def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
 def serving_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the live traffic has drifted from the flows that the model learned from."""
     tables = Tables(spark, folder)
-    live = decode_flows(tables.read_spread("flow_messages"), tables.catalog)
+    live = decode_flows(tables.read("flow_messages"), tables.catalog)
     return scaling.feature_shift(tables.flows, live, tables.features)
 
 
@@ -57,8 +58,8 @@ def holdout_leakage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_balance_by_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The class sizes that a balanced training run will meet, known before it is started."""
-    return balancing.sizes_by_stage(training_rows(Tables(spark, folder).flows))
+    """The class sizes that a balanced training run meets, counted by splitting and balancing without the fit."""
+    return balancing.sizes_by_stage(training.stage_training_table(Tables(spark, folder).flows))
 
 
 def _z_scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,4 +74,9 @@ def minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def smote_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic flows that would make both classes equally large."""
-    return balancing.synthetic_flows(_z_scored(spark, folder))
+    return training.synthesise(_z_scored(spark, folder), work_folder(spark, "smote"))
+
+
+def stage_balanced_training(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored training set of the large forest: real rows as z-scores, and the synthetic ones beside them."""
+    return training.stage_balanced_training(Tables(spark, folder).flows, work_folder(spark, "balanced"))

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlantern.functions.features import feature_array, feature_name, pack_features
+from flowlantern.functions.features import (
+    IS_INFINITE,
+    IS_NULL,
+    count_features,
+    feature_array,
+    feature_name,
+    pack_features,
+)
 from flowlantern.functions.labels import target
 from flowlantern.operators import duplicates, profiling, sampling
 from flowlantern.operators.narrowing import portable_type, value_ranges
-from flowlantern.operators.preparation import Policy, apply_policy, policy_impact
+from flowlantern.operators.preparation import Policy, apply_policy, blank_non_finite, policy_impact
+from flowlantern.sources import files
 from flowlantern.sources.flow_files import output_name, read_flow_files
 from flowlantern.sources.narrowed_files import write_narrowed_outputs
 from flowlantern.sources.tables import Tables
@@ -18,7 +26,7 @@ from flowlantern.workspace import work_folder
 def profile_labeled_flows(spark: SparkSession, folder: str) -> DataFrame:
     """A first look before training: size, class balance and bad cells, per file and overall."""
     flows = Tables(spark, folder).flows
-    profiling.log_columns(flows)
+    files.write_json(spark, f"{work_folder(spark, 'profile')}/columns.json", profiling.describe_columns(flows))
     return profiling.profile_flows(flows)
 
 
@@ -38,6 +46,13 @@ def missing_value_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
     return policy_impact(Tables(spark, folder).flows)
 
 
+def infinite_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flow with nulls for its infinite and NaN features, and how many were infinite and are now missing."""
+    flows = blank_non_finite(Tables(spark, folder).flows.withColumn("infinite_cells", count_features(IS_INFINITE)))
+    missing = count_features(IS_NULL).alias("missing_cells")
+    return flows.select("flow_id", "source_file", feature_array().alias("features"), "label", "infinite_cells", missing)
+
+
 def complete_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored flows that the cleaning rule keeps: those with a label and 76 finite features."""
     return pack_features(apply_policy(Tables(spark, folder).flows, Policy.CLEANING))

@@ -106,6 +106,12 @@ SELECT flow_id, source_file, event_time, {FEATURE_LIST} AS features, label FROM
 QUALIFY flow_id = min(flow_id) OVER (PARTITION BY source_file, first_id)
 """
 
+INFINITE_TO_NULL = f"""
+SELECT flow_id, source_file, list_transform({FEATURE_LIST}, lambda x: if(isfinite(x), x, NULL)) AS features, label,
+       {INFINITE_CELLS}::INT AS infinite_cells, ({MISSING_CELLS} + {INFINITE_CELLS})::INT AS missing_cells
+FROM labeled_flows
+"""
+
 COMPLETE_FLOWS = f"""
 SELECT flow_id, source_file, event_time, {FEATURE_LIST} AS features, label FROM labeled_flows
 WHERE label IS NOT NULL AND {MISSING_CELLS} = 0 AND {INFINITE_CELLS} = 0

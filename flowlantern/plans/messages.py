@@ -22,13 +22,13 @@ def _features(tables: Tables) -> Column:
 
 
 def _messages(tables: Tables) -> DataFrame:
-    return tables.stream_spread("flow_messages")
+    return tables.stream("flow_messages")
 
 
 def publish_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the labelled flows without their labels, and return what a reader of the topic gets."""
     tables, topic = Tables(spark, folder), FolderTopic(work_folder(spark, "flow-topic"), FLOW_MESSAGE)
-    publish_flows(tables.read_spread("labeled_flows"), topic, tables.catalog)
+    publish_flows(tables.read("labeled_flows"), topic, tables.catalog)
     received = decode_flows(topic.read(spark), tables.catalog)
     return received.select("flow_id", F.col("sent_at").alias("event_time"), "payload", _features(tables))
 
@@ -43,7 +43,7 @@ def decode_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
 def message_missing_features(spark: SparkSession, folder: str) -> DataFrame:
     """Which features senders leave out or mistype; scoring takes those for 0 without a word."""
     tables = Tables(spark, folder)
-    return feature_coverage(tables.read_spread("flow_messages"), tables.catalog)
+    return feature_coverage(tables.read("flow_messages"), tables.catalog)
 
 
 def archive_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +54,15 @@ def archive_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
     return archive.select("message_id", "arrived_at", _features(tables), "attack_probability", "prediction")
 
 
+def explain_attack_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each live flow that the served model flags, how much every feature moved it towards that verdict."""
+    tables = Tables(spark, folder)
+    model = tables.forest()
+    attacks = flows.score_messages(tables.read("flow_messages"), model, tables.catalog).where(F.col("prediction") == 1)
+    explained = model.explain(attacks)
+    return explained.select("message_id", "attack_probability", "base_probability", "top_feature", "contributions")
+
+
 def served_monitor(tables: Tables) -> Monitor:
     """A monitor with the served model, all of whose outputs go to a new work folder."""
     output = work_folder(tables.spark, "monitor")
@@ -97,4 +106,4 @@ def stream_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def replay_detection_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly confusion matrix of labelled flows sent down the live path, as an end-to-end check."""
     tables, output = Tables(spark, folder), work_folder(spark, "replay")
-    return replay_accuracy(tables.read_spread("labeled_flows"), tables.forest(), output, tables.catalog)
+    return replay_accuracy(tables.read("labeled_flows"), tables.forest(), output, tables.catalog)

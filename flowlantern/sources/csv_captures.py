@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flowlantern.catalog import CATALOG, Catalog
 from flowlantern.operators.captures import Captures
-from flowlantern.operators.joins import attach
+from flowlantern.operators.joins import Lookup
+from flowlantern.sources import files
 from flowlantern.sources.flow_files import decoded_path
-from flowlantern.workspace import checkpointed, stored
+from flowlantern.workspace import planned_once
 
 
 def read_captures(
@@ -18,38 +19,48 @@ def read_captures(
     pattern: str = "*.csv",
     catalog: Catalog = CATALOG,
     modified_after: int | None = None,
+    movable: bool = False,
 ) -> Captures:
     """The files under ``root`` whose names match ``pattern``, as captures.
 
     Spark's CSV reader would apply one header to all files and hide malformed lines, so the files are read
-    as text, large ones in several blocks side by side. ``line_id`` is the line's number in its file, the
-    header being 1; ``capture_id`` is a hash of the path, and ``delivered_at`` the modification time.
-    Files that are not ``modified_after`` that many microseconds since the epoch are never opened.
+    as text, large ones in several blocks side by side. A first pass finds the headers and counts each block's
+    lines, and no text is copied. ``line_id`` is the line's number in its file, the header being 1.
+
+    ``capture_id`` is a hash of the path; with ``movable``, of the part below ``root``, so that the tree may move.
+    ``delivered_at`` is the modification time, and files that are not ``modified_after`` that many microseconds
+    since the epoch are never opened.
     """
     text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=pattern)
     if modified_after is not None:
         text = text.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(modified_after)))
-    # The counter depends on how one scan happened to pack its tasks, so it is fixed by storing it.
-    counted = stored(
-        text.select(
-            F.xxhash64("_metadata.file_path").alias("capture_id"),
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line_text"),
-        )
+    uri, counter = F.col("_metadata.file_path"), F.col("counter")
+    counted = text.select(
+        F.xxhash64(F.replace(uri, F.lit(files.uri_of(spark, root))) if movable else uri).alias("capture_id"),
+        F.struct(uri.alias("uri"), F.col("_metadata.file_modification_time").alias("delivered_at")).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("counter"),
+        F.col("value").alias("line_text"),
     )
+    counted = planned_once(counted)
     lines_before = F.sum("lines").over(Window.partitionBy("capture_id").orderBy("block")) - F.col("lines")
-    blocks = (
-        counted.groupBy("capture_id", "block")
-        .agg(F.min("counter").alias("first"), F.count("*").alias("lines"))
-        .select("capture_id", "block", (lines_before + 1 - F.col("first")).alias("offset"))
+    # With a set among the aggregates, Spark keeps them in a hash table instead of sorting all the text.
+    summaries = counted.groupBy("capture_id", "block").agg(
+        F.min(counter).alias("first"),
+        F.count("*").alias("lines"),
+        F.min_by("line_text", counter).alias("header_line"),
+        F.collect_set("file")[0].alias("origin"),
+    )
+    blocks = Lookup(summaries.withColumn("lines_before", lines_before))
+    headers = blocks.rows.where(F.col("lines_before") == 0).select(
+        "capture_id", decoded_path("origin.uri").alias("file_path"), "origin.delivered_at", "header_line"
     )
-    lines = attach(counted, blocks, ["capture_id", "block"], spread_by="counter")
-    lines = lines.withColumn("line_id", F.col("counter") + F.col("offset"))
-    headers = lines.where(F.col("line_id") == 1).select(
-        "capture_id", decoded_path("uri").alias("file_path"), "delivered_at", F.col("line_text").alias("header_line")
+    # Both passes run the same tasks, so their counters agree unless a file changes.
+    place = counter - F.col("first")
+    number = F.when(place.between(0, F.col("lines") - 1), F.col("lines_before") + place + 1)
+    lines = blocks.attach_to(counted, ["capture_id", "block"], spread_by="counter", how="left").select(
+        number.otherwise(F.raise_error("the captures changed while they were read")).alias("line_id"),
+        "capture_id",
+        "line_text",
     )
-    below_headers = lines.where(F.col("line_id") > 1).select("line_id", "capture_id", "line_text")
-    return Captures(checkpointed(headers), below_headers, catalog)
+    return Captures(headers, lines.where(F.col("line_id") > 1), catalog)

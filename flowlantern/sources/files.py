@@ -33,10 +33,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_of_file(spark: SparkSession, path: str) -> int | None:
-    """The bytes of the single file at ``path``; None if there is a folder or nothing."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it is absent."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move all files of one folder into another, which is made if need be."""
+    file_system, folder = _locate(spark, target)
+    make_folder(spark, target)
+    for name in names_in(spark, source):
+        if not file_system.rename(_locate(spark, f"{source}/{name}")[1], folder):
+            raise OSError(f"{source}/{name} could not be moved to {target}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
 
 
 def replaceable(spark: SparkSession, path: str, entries: str = "part-*") -> str:

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowlantern.catalog import CATALOG, FEATURES, Catalog, columns_by_spelling, columns_of
 from flowlantern.functions.features import AS_DOUBLE, map_features, string_array
 from flowlantern.operators.captures import LABEL_FIELD
-from flowlantern.operators.relational import union_by_name
-from flowlantern.schema import ddl
+from flowlantern.operators.joins import attach
+from flowlantern.schema import MissingColumnsError, ddl
 from flowlantern.sources import files
-from flowlantern.sources.stores import replace_partitions
 from flowlantern.workspace import checkpointed
 
 OUTPUT = "output"
@@ -26,6 +27,8 @@ OUTPUT = "output"
 # Spark's Parquet reader turns these into doubles by itself, so files that differ only in them share a scan.
 _READ_AS = dict.fromkeys(["tinyint", "smallint", "int", "float"], "double")
 _EVERY_PARQUET_FILE = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+_FOOTER = "_file string, fields array<struct<name: string, type: string>>, blank array<string>, groups array<bigint>"
+_ROWS_PER_TASK = 500_000
 
 
 def output_name(name: str, identity: str | None = None) -> Column:
@@ -35,73 +38,159 @@ def output_name(name: str, identity: str | None = None) -> Column:
     return F.concat(readable, F.lit("-"), unique).alias(OUTPUT)
 
 
-def write_outputs(flows: DataFrame, root: str) -> None:
-    """Write one folder per value of ``OUTPUT``, replacing those folders and leaving all others."""
-    replace_partitions(flows.hint("rebalance", OUTPUT), root, OUTPUT)
+def flow_id_of(source: str = "capture_id", place: str = "line_id") -> Column:
+    """An id that counts up from a hash of the flow's source, so that other sources never change it."""
+    return (F.shiftrightunsigned(F.xxhash64(source), 2) + F.col(place)).alias("flow_id")
 
 
-def read_flow_files(spark: SparkSession, root: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """All Parquet files under ``root`` as one table, aligned by column name, with the features as doubles."""
-    return union_by_name(map_features(scan, AS_DOUBLE, features) for scan in _scans(spark, root))
-
-
-def read_flows(spark: SparkSession, root: str, catalog: Catalog = CATALOG) -> DataFrame:
-    """The flow files under ``root`` as the table that profiling, training and publishing work on.
-
-    The files may come from this library or from other tools, with columns in any spelling of the catalog.
-    Flows that lack them get their file's name as ``source_file``, no ``event_time`` and no ``label``, and a
-    ``flow_id`` that counts up from a hash of the file's path, so that adding files changes no id.
-    """
-    columns = columns_by_spelling(catalog) | {LABEL_FIELD: "label"}
-    defaults = {
-        "flow_id": F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + F.col("_metadata.row_index"),
-        "source_file": F.regexp_replace(decoded_path("_metadata.file_name"), r"\.parquet\z", ""),
-        "event_time": F.lit(None).cast("timestamp"),
-        "label": F.lit(None).cast("string"),
-    }
-
-    def standard(scan: DataFrame) -> DataFrame:
-        names = [columns.get(name.strip(), name) for name in scan.columns]
-        absent = {name: value for name, value in defaults.items() if name not in names}
-        flows = scan.select("*", *absent.values()).toDF(*names, *absent)
-        # A clean store marks the output of a capture that kept nothing by a row without a line id.
-        flows = flows.where(F.col("line_id").isNotNull()) if "line_id" in names else flows
-        return map_features(flows, AS_DOUBLE, columns_of(catalog))
-
-    return union_by_name(map(standard, _scans(spark, root)))
-
-
-def decoded_path(uri: str) -> Column:
+def decoded_path(uri: Column | str) -> Column:
     """A file's path or name as people write it, from the URI form in which Spark reports it."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _scans(spark: SparkSession, root: str) -> list[DataFrame]:
-    """The Parquet files under ``root``, in groups that share a read schema.
-
-    Spark cannot merge an integer column with a float one, so tasks read each file's footer first. There
-    are few groups, however many the files, and only file names are fetched, as for any scan.
-    """
-    listing = spark.read.format("binaryFile").load(root, **_EVERY_PARQUET_FILE)
-    uri = F.col("_metadata.file_path")
-    footers = checkpointed(listing.select(uri, F.arrow_udf(_read_schemas, "string")(uri).alias("schema")))
-    schemas = sorted(schema for (schema,) in footers.select("schema").distinct().collect())
-    if not schemas:
-        raise FileNotFoundError(f"no Parquet files under {root}")
-    if len(schemas) == 1:
-        return [spark.read.schema(schemas[0]).parquet(root, **_EVERY_PARQUET_FILE)]
-    paths = defaultdict(list)
-    for path, place in footers.select("file_path", F.array_position(string_array(schemas), F.col("schema"))).collect():
-        paths[schemas[place - 1]].append(files.literal(unquote(path)))
-    return [spark.read.schema(schema).parquet(*paths[schema]) for schema in schemas]
-
-
-def _read_schemas(uris: pa.Array) -> pa.Array:
-    """For each file, the schema under which Spark is to read it."""
-    schemas = []
-    for uri in uris.to_pylist():
-        file_system, path = files.open_in_task(uri)
-        fields = from_arrow_schema(pq.read_schema(path, filesystem=file_system))
-        stored = {field.name: field.dataType.simpleString() for field in fields}
-        schemas.append(ddl({name: _READ_AS.get(sql_type, sql_type) for name, sql_type in stored.items()}))
-    return pa.array(schemas, pa.string())
+def read_flow_files(spark: SparkSession, root: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """All Parquet files under ``root`` as one table, aligned by column name, with the features as doubles."""
+    return map_features(_Tree(spark, root, {}).rows().drop("_file", "_row"), AS_DOUBLE, features)
+
+
+def read_flows(spark: SparkSession, root: str, catalog: Catalog = CATALOG, fill: bool = False) -> DataFrame:
+    """``FlowFiles.read``, after checking that no file lacks a feature. With ``fill``, such features are null."""
+    found = FlowFiles(spark, root, catalog)
+    if not fill and (first := found.lacking(columns_of(catalog)).first()):
+        raise MissingColumnsError(f"{first.file} lacks {len(first.lacks)} column(s): {', '.join(first.lacks)}")
+    return found.read()
+
+
+class FlowFiles:
+    """A tree of flow files from this library or from other tools, with columns in any spelling of the catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, catalog: Catalog = CATALOG):
+        self.features = columns_of(catalog)
+        self._tree = _Tree(spark, root, columns_by_spelling(catalog) | {LABEL_FIELD: "label"})
+
+    def lacking(self, needed: Sequence[str]) -> DataFrame:
+        """Each ``file`` that holds flows but ``lacks`` some of the ``needed`` columns."""
+        return self._lacking(needed).select(decoded_path("_file").alias("file"), "lacks")
+
+    def read(self, needed: Sequence[str] = ()) -> DataFrame:
+        """The table that profiling, training and publishing work on, from the files that have all ``needed`` columns.
+
+        A cleaned line takes its ``flow_id`` from its capture and its place there, so cleaning again changes no id,
+        and its ``event_time`` from the capture's delivery. Other flows that lack them get an id from their file's
+        path, the file's name as ``source_file``, no time and no ``label``.
+        """
+        rows = self._tree.rows()
+        if needed:
+            rows = attach(rows, self._lacking(needed).select("_file"), ["_file"], spread_by="_row", how="anti")
+        is_cleaned = {"capture_id", "line_id"} <= set(rows.columns)
+        defaults = {
+            "flow_id": flow_id_of() if is_cleaned else flow_id_of("_file", "_row"),
+            "source_file": F.regexp_replace(decoded_path(F.substring_index("_file", "/", -1)), r"\.parquet\z", ""),
+            "event_time": F.col("delivered_at") if "delivered_at" in rows.columns else F.lit(None).cast("timestamp"),
+            "label": F.lit(None).cast("string"),
+            **dict.fromkeys(self.features, F.lit(None)),
+        }
+        flows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+        # A clean store marks the output of a capture that kept nothing by a row without a line id.
+        flows = flows.where(F.col("line_id").isNotNull()) if is_cleaned else flows
+        return map_features(flows.drop("_file", "_row"), AS_DOUBLE, self.features)
+
+    def _lacking(self, needed: Sequence[str]) -> DataFrame:
+        """Cleaning keeps no missing cell, so a blank column in its output is one that the capture did not have."""
+        names, blank = F.col("fields.name"), F.col("blank")
+        held = F.when(F.array_contains(names, "line_id"), F.array_except(names, blank)).otherwise(names)
+        standard = F.transform(held, self._tree.renamed)
+        with_flows = self._tree.footers.where(~F.array_contains(blank, "line_id") & (F.array_max("groups") > 0))
+        lacks = F.array_except(string_array(needed), standard).alias("lacks")
+        return with_flows.select("_file", lacks).where(F.size("lacks") > 0)
+
+
+class _Tree:
+    """The Parquet files under a root. Tasks read their footers, and only the distinct columns are fetched."""
+
+    def __init__(self, spark: SparkSession, root: str, renames: Mapping[str, str]):
+        self._spark, self._root, self._renames = spark, root, renames
+
+    @cached_property
+    def footers(self) -> DataFrame:
+        """Each file's ``fields``, those that are ``blank`` throughout, and the sizes of its row ``groups``."""
+        listing = self._spark.read.format("binaryFile").load(self._root, **_EVERY_PARQUET_FILE)
+        schema = to_arrow_schema(StructType.fromDDL(_FOOTER))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(map(_read_footer, batch[0].to_pylist())), schema)
+
+        return checkpointed(listing.select("_metadata.file_path").mapInArrow(read, _FOOTER))
+
+    def renamed(self, name: Column) -> Column:
+        """The name that a file's column has in ``rows``."""
+        renames = F.map_from_arrays(string_array(list(self._renames)), string_array(list(self._renames.values())))
+        return F.coalesce(F.try_element_at(renames, F.trim(name)), name)
+
+    def rows(self) -> DataFrame:
+        """All rows, each with its ``_file`` and its ``_row`` there. Columns that a file lacks are null.
+
+        One Parquet scan reads them if every column has one spelling and one type. Spark cannot read a 64-bit integer
+        as a double, so otherwise each task reads some row groups through Arrow and casts them.
+        """
+        fields = self.footers.select(F.posexplode("fields")).groupBy("col.name", "col.type").agg(F.min("pos"))
+        forms = defaultdict(list)
+        for name, sql_type, _ in sorted(fields.collect(), key=lambda field: (field[2], *field)):
+            forms[self._renames.get(name.strip(), name)].append((name, sql_type))
+        if not forms:
+            raise FileNotFoundError(f"no Parquet files under {self._root}")
+        if any(len(found) > 1 for found in forms.values()):
+            return self._cast_in_tasks({name: _widest({kind for _, kind in found}) for name, found in forms.items()})
+        reader = self._spark.read.schema(ddl(dict(form for (form,) in forms.values())))
+        scan = reader.parquet(self._root, **_EVERY_PARQUET_FILE)
+        return scan.select("*", "_metadata.file_path", "_metadata.row_index").toDF(*forms, "_file", "_row")
+
+    def _cast_in_tasks(self, types: Mapping[str, str]) -> DataFrame:
+        renames, fields = self._renames, to_arrow_schema(StructType.fromDDL(ddl(types)))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in (piece for batch in batches for piece in batch.to_pylist()):
+                first = sum(piece["groups"][: piece["pos"]])
+                for rows in _open(piece["_file"]).iter_batches(row_groups=[piece["pos"]], use_threads=False):
+                    held = {renames.get(name.strip(), name): rows[name] for name in rows.schema.names}
+                    absent = pa.nulls(len(rows))
+                    cast = {field.name: held.get(field.name, absent).cast(field.type, safe=False) for field in fields}
+                    places = {"_file": pa.repeat(piece["_file"], len(rows)), "_row": first + np.arange(len(rows))}
+                    yield pa.record_batch(cast | places)
+                    first += len(rows)
+
+        pieces = self.footers.select("_file", "groups", F.posexplode("groups"))
+        tasks = (pieces.agg(F.sum("col")).first()[0] or 0) // _ROWS_PER_TASK
+        spread = pieces.repartitionByRange(max(tasks, self._spark.sparkContext.defaultParallelism), "_file", "pos")
+        return spread.mapInArrow(read, ddl({**types, "_file": "string", "_row": "bigint"}))
+
+
+def _widest(types: set[str]) -> str:
+    """The type that holds values of all these."""
+    known = types - {"void"} or types
+    if len(known) == 1:
+        return known.pop()
+    if known == {"timestamp", "timestamp_ntz"}:
+        return "timestamp"
+    return "double" if known == {"bigint", "double"} else "string"
+
+
+def _open(uri: str) -> pq.ParquetFile:
+    file_system, path = files.open_in_task(uri)
+    return pq.ParquetFile(path, filesystem=file_system)
+
+
+def _read_footer(uri: str) -> dict:
+    with _open(uri) as file:
+        types = {field.name: field.dataType.simpleString() for field in from_arrow_schema(file.schema_arrow)}
+        groups, filled = [file.metadata.row_group(number) for number in range(file.num_row_groups)], set()
+    for chunk in (group.column(number) for group in groups for number in range(group.num_columns)):
+        if not chunk.is_stats_set or chunk.statistics.null_count != chunk.num_values:
+            filled.add(chunk.path_in_schema)
+    return {
+        "_file": uri,
+        "fields": [{"name": name, "type": _READ_AS.get(sql_type, sql_type)} for name, sql_type in types.items()],
+        "blank": [name for name in types if name not in filled],
+        "groups": [group.num_rows for group in groups],
+    }

@@ -5,14 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlantern.functions.buckets import HOUR
+from flowlantern.functions.buckets import HOUR, MICROS
 from flowlantern.functions.line_protocol import MEASUREMENT, point_line
-from flowlantern.operators.timeseries import BATCH_KEY
+from flowlantern.operators.timeseries import BATCH_KEY, Panel, panel_series
 from flowlantern.schema import METRIC_POINT
 from flowlantern.sources import files
 from flowlantern.sources.stores import KeyedTable, by_time
 
+# So many consecutive batches of a monitor share an entry in the index of the store.
+_FAMILY_BITS = 10
+
 
 @dataclass(frozen=True)
 class MetricStore:
@@ -25,7 +29,7 @@ class MetricStore:
 
     def write(self, points: DataFrame) -> None:
         """Store one point per batch, replacing an earlier version that has the same time."""
-        self._table.upsert(points)
+        self._table.upsert(points, in_place=True)
 
     def merge_latest(self, points: DataFrame) -> None:
         """Keep for each batch the point with the latest time, in whatever order the points come."""
@@ -35,9 +39,18 @@ class MetricStore:
         """All stored points."""
         return self._table.read(spark)
 
+    def panel(self, spark: SparkSession, panel: Panel, as_of: int | None = None) -> DataFrame:
+        """``panel_series``, for which only the hours that it shows are listed and read."""
+        as_of = self._table.latest(spark, "point_time") if as_of is None else as_of
+        if as_of is None:
+            return panel_series(self.read(spark), panel)
+        first, last = ((as_of - back * MICROS) // (HOUR * MICROS) for back in (panel.lookback_seconds, 0))
+        return panel_series(self._table.read(spark, range(first, last + 1)), panel, as_of)
+
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.path, METRIC_POINT, BATCH_KEY, by_time("point_time", HOUR))
+        family = F.xxhash64("source_tag", F.shiftright("batch_id", _FAMILY_BITS))
+        return KeyedTable(self.path, METRIC_POINT, BATCH_KEY, by_time("point_time", HOUR), family)
 
 
 def export_lines(points: DataFrame, path: str, measurement: str = MEASUREMENT) -> DataFrame:

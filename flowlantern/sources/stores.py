@@ -1,15 +1,20 @@
-"""Parquet tables that can take the same write twice, which is what a restarted job does."""
+"""Parquet tables that can take the same write twice, which is what a restarted job does.
+
+They are plain partitioned folders that any Parquet reader can open. Each may have one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence, Set
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlantern.functions.buckets import bucket_number
-from flowlantern.operators.joins import attach
+from flowlantern.concurrency import side_by_side
+from flowlantern.functions.buckets import HOUR, bucket_number
+from flowlantern.operators.joins import Lookup, attach
 from flowlantern.operators.relational import first_per_key
 from flowlantern.schema import ddl, quoted
 from flowlantern.sources import files
@@ -17,6 +22,9 @@ from flowlantern.sources import files
 PART = "part"
 MICRO_BATCH = "micro_batch"
 
+_INDEX_TYPES = {"family": "bigint", "holder": "bigint"}
+_INDEX_BUCKETS = 4
+
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
@@ -27,34 +35,14 @@ def replace_partitions(rows: DataFrame, path: str, column: str, file_format: str
 
 def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The table at ``path``; without rows if nothing has been written yet."""
-    return spark.read.schema(ddl(types)).parquet(path) if files.exists(spark, path) else _no_rows(spark, types)
+    return spark.read.schema(ddl(types)).parquet(path) if files.exists(spark, path) else no_rows(spark, types)
 
 
-def _no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
-    """The limit tells the optimizer that there is nothing to scan."""
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """An empty table. The limit tells the optimizer that there is nothing to scan."""
     return spark.createDataFrame([], ddl(types)).limit(0)
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with one folder per micro-batch."""
-
-    path: str
-    types: Mapping[str, str]
-
-    def append(self, rows: DataFrame, micro_batch: int) -> None:
-        """Store a micro-batch; if it ran before, its earlier rows are replaced."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{MICRO_BATCH}={micro_batch}")
-
-    def read_batch(self, spark: SparkSession, micro_batch: int) -> DataFrame:
-        """The rows of one micro-batch."""
-        return spark.read.schema(ddl(self.types)).parquet(f"{self.path}/{MICRO_BATCH}={micro_batch}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the ``micro_batch`` they came in."""
-        return read_or_empty(spark, self.path, {**self.types, MICRO_BATCH: "bigint"})
-
-
 def by_time(column: str, seconds: int) -> Column:
     """A partitioning into periods of ``seconds``. Rows without a time share the period before 1970."""
     return F.coalesce(bucket_number(column, seconds), F.lit(-1))
@@ -62,109 +50,238 @@ def by_time(column: str, seconds: int) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per key, of which a merge rewrites only the partitions that it touches.
+    """A table with one row per key, of which a merge reads and rewrites only the partitions that it touches.
 
-    ``partition`` gives each row's partition as a number. There may be one writer at a time.
+    ``partition`` gives each row's partition as a number. If a key can move to another partition, ``family`` must
+    give it a number that it shares with keys written at about the same time. An index of the partitions that hold
+    each family then finds the key's old row without a search of the whole table.
     """
 
     path: str
     types: Mapping[str, str]
     keys: Sequence[str]
     partition: Column
+    family: Column | None = None
+
+    def parts(self, spark: SparkSession) -> list[int]:
+        """The numbers of the table's partitions, ascending."""
+        return _part_numbers(spark, self.path)
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall in."""
+        return _distinct(rows, self.partition)
 
     def read(self, spark: SparkSession, parts: Iterable[int] | None = None) -> DataFrame:
         """The table, or the given partitions; the others are then not even listed."""
+        types = {**self.types, PART: "bigint"}
         if parts is None:
-            return self._read_partitioned(spark, self.path).drop(PART)
-        folders = [folder for folder in map(self._folder, parts) if files.exists(spark, folder)]
-        return spark.read.schema(ddl(self.types)).parquet(*folders) if folders else _no_rows(spark, self.types)
+            return read_or_empty(spark, self.path, types).drop(PART)
+        present = [part for part in parts if files.exists(spark, self._folder(part))]
+        if not present:
+            return no_rows(spark, self.types)
+        rows = spark.read.schema(ddl(types)).option("basePath", self.path).parquet(*map(self._folder, present))
+        return rows.where(F.col(PART).between(min(present), max(present))).drop(PART)
 
     def read_from(self, spark: SparkSession, first_part: int) -> DataFrame:
         """The partitions from ``first_part`` on."""
-        return self._read_partitioned(spark, self.path).where(F.col(PART) >= first_part).drop(PART)
+        return self.read(spark, [part for part in self.parts(spark) if part >= first_part])
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Insert rows, replacing stored rows of the same key. A key must stay in its partition."""
+    def latest(self, spark: SparkSession, time: str) -> int | None:
+        """The greatest ``time``, in microseconds, of a table partitioned by it. Only the last partition is read."""
+        newest = F.unix_micros(F.max(time))
+        found = (self.read(spark, [part]).agg(newest).first()[0] for part in reversed(self.parts(spark)))
+        return next((micros for micros in found if micros is not None), None)
 
-        def combine(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-            if stored is None:
-                return fresh
-            replaced = fresh.select(F.struct(*self.keys).alias("_key"))
-            return stored.join(replaced, F.struct(*self.keys) == F.col("_key"), "anti").unionByName(fresh)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with new keys, leaving the stored files as they are."""
+        self._with_part(rows).write.mode("append").partitionBy(PART).parquet(self.path)
 
-        self.merge(updates, combine)
+    def upsert(self, updates: DataFrame, *, few_files: bool = False, in_place: bool = False) -> None:
+        """Insert rows, replacing stored rows of the same key.
+
+        ``few_files`` costs one more shuffle. ``in_place`` promises that no key moves, which saves looking them up.
+        """
+
+        def combine(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+            if stored is not None:
+                replaced = rows.select(F.struct(*self.keys).alias("_key"))
+                rows = stored.join(replaced, F.struct(*self.keys) == F.col("_key"), "anti").unionByName(rows)
+            return self._with_part(rows).hint("rebalance", PART) if few_files else rows
+
+        self.merge(updates, combine, in_place=in_place)
 
     def keep_newest(self, updates: DataFrame, time: str) -> None:
-        """Keep for each key the row with the latest ``time``, be it stored or new, in whichever partition."""
+        """Keep for each key the row with the latest ``time``, be it stored or new."""
 
         def combine(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
             newest = first_per_key(fresh if stored is None else stored.unionByName(fresh), self.keys, [F.desc(time)])
-            return newest.withColumn(PART, self.partition).hint("rebalance", PART)
+            return self._with_part(newest).hint("rebalance", PART)
 
-        self.merge(updates, combine, keys_move=True)
+        self.merge(updates, combine)
+
+    def keep_first(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Of ``rows``, which have unique keys and are read more than once, keep those that no stored row precedes.
 
-    def merge(self, updates: DataFrame, combine: Combine, keys_move: bool = False) -> list[int] | None:
+        They are appended, and a partition is rewritten only if it holds a row that one of them overtakes.
+        """
+        spark, keys, place = rows.sparkSession, list(self.keys), F.struct(*order)
+        if files.exists(spark, self.path):
+            self.recover(spark)
+            known = self.read(spark, self.parts_of(rows)).select(*keys, place.alias("_known"))
+            rivals = rows.select(*keys, place.alias("_new"), self.partition.alias(PART)).join(known, keys)
+            rivals = Lookup(rivals.select(*keys, PART, (F.col("_new") < F.col("_known")).alias("_overtakes")))
+            if stale := _distinct(rivals.rows.where("_overtakes"), PART):
+                marked = rivals.attach_to(self.read(spark, stale), keys, spread_by=order[-1], how="left")
+                self.replace(marked.where("_overtakes IS NOT TRUE"), may_empty=stale)
+            rows = rivals.attach_to(rows, keys, spread_by=order[-1], how="left").where("_overtakes IS NOT FALSE")
+        self.append(rows)
+
+    def merge(self, updates: DataFrame, combine: Combine, *, in_place: bool = False) -> list[int] | None:
         """Replace the touched partitions by ``combine(stored, updates)``; a new table has None stored.
 
-        With ``keys_move``, the key columns of the table are searched for further partitions that hold an
-        updated key. Returns the touched partitions, or None if they are the whole table.
+        Returns the touched partitions, or None if they are the whole table.
         """
         spark, updates = updates.sparkSession, updates.selectExpr(*map(quoted, self.types))
         if not files.exists(spark, self.path):
+            self._note_families(updates)
             self.replace(combine(None, updates))
             return None
         self.recover(spark)
         updates.persist()
         try:
-            left = self._parts_holding(updates) if keys_move else set()
-            touched = sorted(_distinct(updates, self.partition) | left)
+            self._note_families(updates)
+            left = set() if in_place or self.family is None else self._parts_holding(updates)
+            touched = sorted(self.parts_of(updates) | left)
             self.replace(combine(self.read(spark, touched), updates), may_empty=left)
             return touched
         finally:
             updates.unpersist()
 
-    def replace(self, rows: DataFrame, may_empty: Set[int] = frozenset()) -> None:
+    def replace(self, rows: DataFrame, may_empty: Iterable[int] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they fall in, and of those in ``may_empty``.
 
-        Swapping folders is not atomic. So rows that replace others are first saved beside the table, and
-        ``recover`` can finish a swap that a crash interrupted.
+        They are written once, beside the table, and their files are then moved in. That is not atomic, so it is
+        noted first, and ``recover`` can finish a swap that a crash interrupted.
         """
-        spark, rows = rows.sparkSession, rows.selectExpr(*map(quoted, self.types)).withColumn(PART, self.partition)
+        spark, rows = rows.sparkSession, self._with_part(rows)
         if not files.exists(spark, self.path):
             replace_partitions(rows, self.path, PART)
             return
-        rows.write.mode("overwrite").parquet(self._pending)
-        emptied = may_empty and may_empty - _distinct(self._read_partitioned(spark, self._pending), PART)
-        files.write_json(spark, self._unfinished_swap, {"emptied": sorted(emptied)})
+        rows.write.save(self._pending, "parquet", "overwrite", partitionBy=PART, partitionOverwriteMode="static")
+        outdated = sorted({*_part_numbers(spark, self._pending), *may_empty})
+        files.write_json(spark, self._note("swap"), outdated)
         self.recover(spark)
 
     def recover(self, spark: SparkSession) -> None:
         """Swap in the saved rows of the last replacement, unless that has been done."""
-        swap = files.read_json(spark, self._unfinished_swap)
-        if swap is not None:
-            replace_partitions(self._read_partitioned(spark, self._pending), self.path, PART)
-            for part in swap["emptied"]:
-                _no_rows(spark, self.types).write.mode("overwrite").parquet(self._folder(part))
-            files.write_json(spark, self._unfinished_swap, None)
+        outdated = files.read_json(spark, self._note("swap"))
+        if outdated is None:
+            return
+        if not files.read_json(spark, self._note("cleared")):
+            folders = [folder for folder in map(self._folder, outdated) if files.exists(spark, folder)]
+            empty = no_rows(spark, self.types)
+            side_by_side(spark, *(partial(empty.write.parquet, folder, "overwrite") for folder in folders))
+            files.write_json(spark, self._note("cleared"), True)
+        for part in _part_numbers(spark, self._pending):
+            files.move_files(spark, f"{self._pending}/{PART}={part}", self._folder(part))
+        files.write_json(spark, self._note("swap"), None)
 
     def _parts_holding(self, updates: DataFrame) -> set[int]:
-        stored = self._read_partitioned(updates.sparkSession, self.path)
-        updated = updates.select(*self.keys).distinct()
-        return _distinct(attach(stored, updated, self.keys, spread_by=PART, how="semi"), PART)
+        """The partitions that hold an updated key."""
+        spark, index = updates.sparkSession, self._index
+        families = updates.select(self.family.alias("family")).distinct()
+        holders = _distinct(index.read(spark, index.parts_of(families)).join(families, "family"), "holder")
+        stored, keys = self.read(spark, holders), self.keys
+        return self.parts_of(attach(stored, updates.select(*keys).distinct(), keys, spread_by=keys[-1], how="semi"))
+
+    def _note_families(self, rows: DataFrame) -> None:
+        """Extend the index before ``rows`` are written, so that it never knows too little."""
+        if self.family is None:
+            return
+        spark, index = rows.sparkSession, self._index
+        index.recover(spark)
+        if is_new := not files.exists(spark, index.path):
+            rows = rows.unionByName(self.read(spark))
+        entries = rows.select(self.family.alias("family"), self.partition.alias("holder")).distinct()
+        if is_new or entries.subtract(index.read(spark)).count():
+            index.upsert(entries, few_files=True)
 
-    def _read_partitioned(self, spark: SparkSession, path: str) -> DataFrame:
-        return read_or_empty(spark, path, {**self.types, PART: "bigint"})
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.types)).withColumn(PART, self.partition)
 
     def _folder(self, part: int) -> str:
         return f"{self.path}/{PART}={part}"
 
+    def _note(self, name: str) -> str:
+        return f"{self._pending}/_{name}.json"
+
     @property
     def _pending(self) -> str:
-        return f"{self.path}/_merge/rows"
+        return f"{self.path}/_merge"
 
     @property
-    def _unfinished_swap(self) -> str:
-        return f"{self.path}/_merge/swap.json"
+    def _index(self) -> KeyedTable:
+        bucket = F.pmod(F.xxhash64("family"), F.lit(_INDEX_BUCKETS))
+        return KeyedTable(f"{self.path}_index", _INDEX_TYPES, list(_INDEX_TYPES), bucket)
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """An append-only table with one folder per micro-batch, which ``compact`` merges into a table of hours."""
+
+    path: str
+    types: Mapping[str, str]
+
+    def append(self, rows: DataFrame, micro_batch: int) -> None:
+        """Store a micro-batch; if it ran before, its earlier rows are replaced."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/{MICRO_BATCH}={micro_batch}")
+
+    def read_batch(self, spark: SparkSession, micro_batch: int) -> DataFrame:
+        """The rows of a micro-batch that has not been compacted."""
+        return spark.read.schema(ddl(self.types)).parquet(f"{self.path}/{MICRO_BATCH}={micro_batch}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, with the ``micro_batch`` they came in."""
+        recent, through = read_or_empty(spark, self.path, self._numbered), files.read_json(spark, self._compacted_note)
+        if through is None:
+            return recent
+        is_compacted = F.col(MICRO_BATCH) <= through
+        compacted = read_or_empty(spark, compacted_path(self.path), self._numbered).drop(PART)
+        return compacted.where(is_compacted).unionByName(recent.where(~is_compacted))
+
+    def compact(self, spark: SparkSession, key: str, time: str) -> None:
+        """Move the micro-batches' many small files into a few for each hour of ``time``, while no job appends.
+
+        Rows are merged by their unique ``key``, and only then is the log emptied. So a run that is interrupted or
+        repeated, or a micro-batch that runs again afterwards, loses and doubles nothing.
+        """
+        recent = read_or_empty(spark, self.path, self._numbered)
+        last = recent.agg(F.max(MICRO_BATCH)).first()[0]
+        if last is not None:
+            folder = files.replaceable(spark, self.path, f"{MICRO_BATCH}=*")
+            hours = KeyedTable(compacted_path(self.path), self._numbered, [key], by_time(time, HOUR))
+            hours.upsert(recent, few_files=True)
+            files.write_json(spark, self._compacted_note, max(last, files.read_json(spark, self._compacted_note) or 0))
+            emptied = no_rows(spark, self._numbered).write.option("partitionOverwriteMode", "static")
+            emptied.parquet(folder, "overwrite", partitionBy=MICRO_BATCH)
+
+    @property
+    def _numbered(self) -> dict[str, str]:
+        return {**self.types, MICRO_BATCH: "bigint"}
+
+    @property
+    def _compacted_note(self) -> str:
+        return f"{compacted_path(self.path)}/_through.json"
+
+
+def compacted_path(log_path: str) -> str:
+    """Where the compacted rows of a batch log lie."""
+    return f"{log_path}_by_hour"
+
+
+def _part_numbers(spark: SparkSession, path: str) -> list[int]:
+    names = (name.partition("=") for name in files.names_in(spark, path))
+    return sorted(int(number) for column, _, number in names if column == PART)
 
 
 def _distinct(rows: DataFrame, partition: Column | str) -> set[int]:

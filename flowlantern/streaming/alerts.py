@@ -5,37 +5,66 @@ A ``horizon`` bounds how long alerts are remembered for that; see ``drop_repeats
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.functions.alert_text import alert_text
 from flowlantern.functions.buckets import HOUR, MICROS, MINUTE
-from flowlantern.operators.alerts import alert_bursts, complete_alerts, decode_alerts, incidents
-from flowlantern.operators.joins import attach
+from flowlantern.operators.alerts import alert_bursts, complete_alerts, decode_alerts, incidents, last_revisions
+from flowlantern.operators.joins import Lookup, attach
+from flowlantern.operators.metrics import under_attack
 from flowlantern.operators.throttling import passed_alerts
 from flowlantern.schema import types_of
 from flowlantern.sources import files
-from flowlantern.sources.stores import KeyedTable, by_time
+from flowlantern.sources.stores import KeyedTable, by_time, read_or_empty
 from flowlantern.streaming.job import StreamJob, append_to_table, checkpointed_writer, maintain_table
 from flowlantern.streaming.repeats import drop_repeats
 from flowlantern.workspace import checkpointed, stored
 
+CHAT, INCOMPLETE = "chat", "incomplete"
+
+_OUTBOX = {
+    "alert_id": "bigint",
+    "source_tag": "string",
+    "batch_id": "bigint",
+    "point_time": "timestamp",
+    "total_flows": "bigint",
+    "attack_count": "bigint",
+    "message_text": "string",
+    "outbox": "string",
+}
+
 
 def _once_each(alerts: DataFrame, horizon: str | None) -> DataFrame:
     """This follows decoding, so that long payloads are not shuffled."""
-    return drop_repeats(alerts.drop("payload"), ["alert_id"], "arrived_at", horizon)
+    return drop_repeats(alerts.drop("payload"), ["alert_id"], horizon)
 
 
 def keep_history(messages: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Append every alert, complete or not, to the typed table ``history``."""
-    return append_to_table(_once_each(decode_alerts(messages), horizon), output, "history")
+    return append_to_table(_once_each(decode_alerts(messages).drop("point_time"), horizon), output, "history")
 
 
 def notify(messages: DataFrame, output: str, duration_unit: str = "ms", horizon: str | None = None) -> StreamJob:
-    """Put the chat message of every complete alert into ``outbox``, for a chat gateway to send."""
-    complete = _once_each(complete_alerts(messages), horizon)
-    texts = complete.select("alert_id", alert_text(duration_unit).alias("message_text"))
-    return append_to_table(texts, output, "outbox")
+    """Fill two outboxes for a chat gateway. The result is the chat messages that are current.
+
+    ``outbox=chat`` gets the message of every complete alert. One for a revision replaces the earlier message of its
+    monitor and batch. ``outbox=incomplete`` gets the counts of alerts that report an attack but lack some metric,
+    so that one absurd flow cannot silence the attack beside it.
+    """
+    path, is_complete = f"{output}/outbox", F.col("is_complete")
+    alerts = _once_each(decode_alerts(messages).where(is_complete | under_attack()), horizon)
+    text, outbox = F.when(is_complete, alert_text(duration_unit)), F.when(is_complete, CHAT).otherwise(INCOMPLETE)
+    sorted_out = alerts.withColumns({"message_text": text, "outbox": outbox}).select(*_OUTBOX)
+    return StreamJob(
+        [checkpointed_writer(sorted_out, output).format("parquet").partitionBy("outbox").option("path", path)],
+        lambda: read_outboxes(messages.sparkSession, output).select("alert_id", "message_text").dropna(),
+    )
+
+
+def read_outboxes(spark: SparkSession, output: str) -> DataFrame:
+    """The entries of both outboxes of a notifier, without the revisions that a later one has replaced."""
+    return last_revisions(read_or_empty(spark, f"{output}/outbox", _OUTBOX))
 
 
 def track_incidents(
@@ -44,11 +73,14 @@ def track_incidents(
     """Keep each monitor's ``bursts`` of alerts up to date. The result chains them into incidents.
 
     Session windows would have to drop late alerts, which can join two incidents into one, and would sort
-    all alerts of the busiest monitor in one task.
+    all alerts of the busiest monitor in one task. An incomplete alert counts only if it is a monitor's revision,
+    whose counts are always right.
     """
-    counts = complete_alerts(messages).select("alert_id", "source_tag", "arrived_at", "total_flows", "attack_count")
-    bursts = alert_bursts(_once_each(counts, horizon), gap_seconds)
-    job = maintain_table(bursts, output, "bursts", ["source_tag", "slot_start"], by_time("slot_start", HOUR))
+    counted = decode_alerts(messages).where(F.col("is_complete") | F.col("point_time").isNotNull())
+    columns = ("alert_id", "source_tag", "batch_id", "arrived_at", "point_time", "total_flows", "attack_count")
+    bursts = alert_bursts(_once_each(counted.select(*columns), horizon), gap_seconds)
+    keys = ["source_tag", "slot_start", "revised_batch"]
+    job = maintain_table(bursts, output, "bursts", keys, by_time("slot_start", HOUR))
     return StreamJob(job.writers, lambda: incidents(job.result(), gap_seconds))
 
 
@@ -56,8 +88,8 @@ def throttle(messages: DataFrame, output: str, cooldown_seconds: int = MINUTE, h
     """Decide for every complete alert whether it is passed on. The result is those that are.
 
     ``decisions`` holds all alerts, with ``suppressed_alerts`` null for the suppressed ones. A late alert
-    can change every decision after it, so each micro-batch decides again from the hour that it reaches
-    back to; earlier hours are left alone.
+    can change every decision after it, so its monitor's alerts are decided again from a cooldown before
+    it on. Earlier ones, and other monitors, are left alone.
     """
     spark = messages.sparkSession
     alerts = _once_each(complete_alerts(messages).select("alert_id", "source_tag", "arrived_at"), horizon)
@@ -68,7 +100,7 @@ def throttle(messages: DataFrame, output: str, cooldown_seconds: int = MINUTE, h
         undecided = contenders = stored(batch, f"{output}/delivery", spark)
         if files.exists(spark, decisions.path):
             undecided, contenders = _reopen(decisions, undecided, cooldown_seconds * MICROS)
-        decisions.replace(undecided.join(passed_alerts(contenders, cooldown_seconds), "alert_id", "left"))
+        decisions.upsert(undecided.join(passed_alerts(contenders, cooldown_seconds), "alert_id", "left"))
 
     return StreamJob(
         [checkpointed_writer(alerts, output).foreachBatch(decide)],
@@ -80,19 +112,16 @@ def _reopen(decisions: KeyedTable, delivery: DataFrame, cooldown: int) -> tuple[
     """The alerts that a delivery calls into question, and those among them that no settled one suppresses."""
     spark, arrival = delivery.sparkSession, F.unix_micros("arrived_at")
     decisions.recover(spark)
-    earliest = delivery.agg(F.min(arrival)).first()[0]
+    monitor = F.struct("source_tag").alias("monitor")
+    touched = Lookup(delivery.groupBy(monitor).agg((F.min(arrival) - cooldown).alias("open_from")))
+    earliest = touched.rows.agg(F.min("open_from")).first()[0]
     if earliest is None:
         return delivery, delivery
-    hour = HOUR * MICROS
-    first_open = (earliest - cooldown) // hour
-    reopened = decisions.read_from(spark, first_open).drop("suppressed_alerts")
+    recent = decisions.read_from(spark, (earliest - cooldown) // (HOUR * MICROS)).select("*", monitor)
+    recent, is_open = touched.attach_to(recent, ["monitor"], spread_by="alert_id"), arrival >= F.col("open_from")
+    reopened = recent.where(is_open).select(*delivery.columns)
     undecided = checkpointed(reopened.unionByName(delivery).dropDuplicates(["alert_id"]))
-    cooling = (
-        decisions.read(spark, range((first_open * hour - cooldown) // hour, first_open))
-        .where(F.col("suppressed_alerts").isNotNull())
-        .groupBy(F.struct("source_tag").alias("monitor"))
-        .agg((F.max(arrival) + cooldown).alias("until"))
-    )
-    keyed = undecided.withColumn("monitor", F.struct("source_tag"))
-    marked = attach(keyed, cooling, ["monitor"], spread_by="alert_id", how="left")
+    settled = recent.where(~is_open & F.col("suppressed_alerts").isNotNull())
+    cooling = settled.groupBy("monitor").agg((F.max(arrival) + cooldown).alias("until"))
+    marked = attach(undecided.select("*", monitor), cooling, ["monitor"], spread_by="alert_id", how="left")
     return undecided, marked.where(arrival >= F.coalesce("until", arrival))

@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlantern.catalog import CATALOG, Catalog
 from flowlantern.functions.features import unpack_features
 from flowlantern.functions.hashing import fingerprint
 from flowlantern.operators.captures import Captures
 from flowlantern.operators.cleaning import judge_lines, kept_flows
-from flowlantern.streaming.job import StreamJob, batch_log
-from flowlantern.streaming.leaders import current_leaders, leader_writer
+from flowlantern.operators.joins import Lookup
+from flowlantern.operators.relational import first_per_key
+from flowlantern.schema import types_of
+from flowlantern.sources.stores import KeyedTable, no_rows
+from flowlantern.streaming.job import StreamJob, checkpointed_writer
+from flowlantern.workspace import stored
 
 
-def clean_continuously(captures: Captures, output: str) -> StreamJob:
-    """Clean captures whose ``lines`` are a stream, adding the clean rows to ``flows`` as they arrive.
+def clean_continuously(
+    lines: DataFrame, read_files: Callable[[], DataFrame], output: str, catalog: Catalog = CATALOG
+) -> StreamJob:
+    """Clean a stream of capture lines into ``flows``, which at all times holds no two equal lines of a capture.
 
-    Across restarts, the stream's state knows the fingerprint and the lowest line id of every set of equal
-    lines. The headers are those known when the job starts, so a new capture needs a restart before its
-    first line.
+    ``read_files`` gives the captures with their headers, and is called for every micro-batch. Lines of a capture
+    that it does not list yet stay in ``waiting`` until a later micro-batch or start finds their header. The store
+    itself remembers the lines seen: new ones are compared with the fingerprints of their own captures only.
     """
-    sound = _sound_lines(captures)
-    leaders = sound.groupBy("capture_id", "identity").agg(F.min("line_id").alias("line_id")).drop("identity")
-    log = batch_log(unpack_features(sound, captures.features), output, "flows")
+    spark, capture = lines.sparkSession, F.col("capture_id")
+    types = {
+        "line_id": "bigint",
+        "capture_id": "bigint",
+        **{feature.column: "double" for feature in catalog},
+        "label": "string",
+        "extras": "map<string, string>",
+        "identity": "struct<high: bigint, low: bigint>",
+    }
+    flows = KeyedTable(f"{output}/flows", types, ["identity"], capture)
+    waiting = KeyedTable(f"{output}/waiting", types_of(lines), ["capture_id", "line_id"], capture)
 
-    def store(lines: DataFrame, micro_batch: int) -> None:
-        log.append(unpack_features(_sound_lines(replace(captures, lines=lines)), captures.features), micro_batch)
+    def clean(captures: Captures) -> None:
+        identity = fingerprint("capture_id", "features", "label", F.map_values("extras"))
+        sound = kept_flows(judge_lines(captures)).withColumn("identity", identity)
+        firsts = unpack_features(first_per_key(sound, ["identity"], ["line_id"]), captures.features)
+        flows.keep_first(stored(firsts, f"{output}/delivery", spark), ["line_id"])
 
-    return StreamJob(
-        [leader_writer(captures.lines, leaders, output, store)],
-        lambda: current_leaders(log.read(sound.sparkSession), "identity", "line_id").drop("identity"),
-    )
+    def release(captures: Captures) -> None:
+        waiting.recover(spark)
+        if ready := waiting.parts_of(waiting.read(spark).select(capture).distinct().join(captures.files, "capture_id")):
+            clean(replace(captures, lines=waiting.read(spark, ready)))
+            waiting.replace(no_rows(spark, waiting.types), may_empty=ready)
 
+    def process(batch: DataFrame, _: int) -> None:
+        listed = Lookup(read_files())
+        captures = Captures(listed.rows, batch, catalog)
+        release(captures)
+        waiting.append(listed.attach_to(batch, ["capture_id"], spread_by="line_id", how="anti"))
+        clean(captures)
 
-def _sound_lines(captures: Captures) -> DataFrame:
-    """The lines without a defect, each with an ``identity`` that it shares with equal lines of its capture."""
-    identity = fingerprint("capture_id", "features", "label", F.map_values("extras"))
-    return kept_flows(judge_lines(captures)).withColumn("identity", identity)
+    return StreamJob(
+        [checkpointed_writer(lines, output).foreachBatch(process)],
+        lambda: flows.read(spark).drop("identity"),
+        before_start=lambda: release(Captures(read_files(), lines, catalog)),
+    )

@@ -13,10 +13,14 @@ from flowlantern.operators.messages import decode_flows
 from flowlantern.operators.metrics import flow_metrics
 from flowlantern.operators.preparation import fill_missing
 from flowlantern.operators.quantiles import rate_percentiles
-from flowlantern.schema import require_columns
-from flowlantern.sources.stores import by_time
+from flowlantern.operators.relational import first_per_key
+from flowlantern.schema import require_columns, types_of
+from flowlantern.sources.stores import KeyedTable, by_time
 from flowlantern.streaming.job import StreamJob, append_to_table, batch_log, checkpointed_writer, maintain_table
-from flowlantern.streaming.leaders import current_leaders, leader_writer
+from flowlantern.workspace import stored
+
+# A partition of kept messages holds ranges of 2**22 flow ids, and there are so many partitions at most.
+_RANGE_BITS, _RANGES = 22, 1024
 
 
 def score_messages(
@@ -76,11 +80,17 @@ def follow_rate_percentiles(messages: DataFrame, output: str, catalog: Catalog =
 def drop_resent(messages: DataFrame, output: str) -> StreamJob:
     """Of the messages that share a flow id, keep the earliest in ``kept``, however late it is read.
 
-    The stream's state holds only the time and id of each flow's earliest message, never a payload.
+    The table is partitioned by ranges of flow ids, and a micro-batch reads only the ids of the ranges it touches.
+    Messages without a flow id are all kept.
     """
-    earliest = F.min(F.struct("arrived_at", "message_id"))["message_id"].alias("message_id")
-    named = messages.where(F.isnotnull("flow_id")).groupBy("flow_id").agg(earliest).select("message_id")
-    anonymous = messages.where(F.isnull("flow_id")).select("message_id")
-    kept = batch_log(messages, output, "kept")
-    writer = leader_writer(messages, named.union(anonymous), output, kept.append)
-    return StreamJob([writer], lambda: current_leaders(kept.read(messages.sparkSession), "flow_id", "message_id"))
+    spark, anonymous = messages.sparkSession, F.isnull("flow_id")
+    number = F.coalesce("flow_id", "message_id")
+    keyed = messages.withColumn("identity", F.struct(anonymous.alias("anonymous"), number.alias("number")))
+    id_range = F.pmod(F.shiftright(number, _RANGE_BITS), F.lit(_RANGES))
+    kept = KeyedTable(f"{output}/kept", types_of(keyed), ["identity"], id_range)
+
+    def keep(batch: DataFrame, _: int) -> None:
+        order = ["arrived_at", "message_id"]
+        kept.keep_first(stored(first_per_key(batch, ["identity"], order), f"{output}/delivery", spark), order)
+
+    return StreamJob([checkpointed_writer(keyed, output).foreachBatch(keep)], lambda: kept.read(spark).drop("identity"))

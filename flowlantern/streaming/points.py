@@ -1,6 +1,6 @@
 """Jobs on the stream of metric points. Repeated points count once.
 
-Late points always count, unless a ``horizon`` bounds how long points are remembered; see ``drop_repeats``.
+Late points always count. A ``horizon`` bounds how long points are remembered; see ``drop_repeats``.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ def collect_points(points: DataFrame, store: MetricStore, output: str) -> Stream
 
 def maintain_dashboard(points: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Keep the values of all panels, for the whole history, in ``buckets``."""
-    buckets = bucket_points(drop_repeats(points, POINT_KEY, "point_time", horizon))
+    buckets = bucket_points(drop_repeats(points, POINT_KEY, horizon))
     return maintain_table(buckets, output, "buckets", ["bucket_start"], by_time("bucket_start", DAY))
 
 
 def follow_attack_share(points: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Keep each monitor's share of attack flows per sliding window in ``windows``."""
-    counts = drop_repeats(points.select(*POINT_KEY, "total_flows", "attack_count"), POINT_KEY, "point_time", horizon)
+    counts = drop_repeats(points.select(*POINT_KEY, "total_flows", "attack_count"), POINT_KEY, horizon)
     keys = ["source_tag", "window_start"]
     return maintain_table(attack_share(counts), output, "windows", keys, by_time("window_start", HOUR))

@@ -2,32 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str], time: str, horizon: str | None = None) -> DataFrame:
-    """Pass on one of the rows that are equal in ``keys``.
+def drop_repeats(stream: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
+    """Pass on one of the rows that are equal in ``keys``. A row that is new counts however late it comes.
 
-    By default every key is remembered, so a row counts however late it comes. With a ``horizon`` such as
-    "7 days", rows whose ``time`` is that far behind the newest are forgotten, and dropped should they still
-    arrive.
-
-    Spark sends every copy to the one task that owns its key. So that a sender stuck in a loop cannot
-    swamp that task, copies are first thinned out where they are read.
+    By default every key is remembered. With a ``horizon`` such as "7 days", a key is forgotten that long after it
+    was read, and a copy that comes later still would count again. The rows' own times play no part, because a
+    watermark on those would drop late rows unseen.
     """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(len(batch))))
-            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if horizon:
-        return thinned.withWatermark(time, horizon).dropDuplicatesWithinWatermark(keys)
-    return thinned.dropDuplicates(keys)
+    if not horizon:
+        return stream.dropDuplicates(list(keys))
+    timed = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", horizon)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_read_at")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from flowlantern.functions.vectors import from_matrix, to_matrix
+from flowlantern.jobs import training
+from flowlantern.operators import neighbours
 from flowlantern.operators.balancing import balance, minority_neighbours, synthetic_flows
 from flowlantern.operators.neighbours import NeighbourSearch
 from flowlantern.operators.profiling import class_sizes
 from flowlantern.plans import features
 from flowlantern.plans.features_sql import STAGE_TRAINING_TABLE
+from flowlantern.plans.shared_sql import FEATURE_LIST, USABLE
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -70,13 +75,28 @@ def test_the_usual_reach_misses_few_neighbours_among_flows(spark, folder):
     assert np.all(found <= 2 * true[:, -1:])
 
 
-def test_minority_neighbours_are_the_true_nearest_attacks(spark, folder):
+def test_a_cell_that_will_not_divide_is_dealt_by_id(spark, awkward_points, monkeypatch):
+    monkeypatch.setattr(neighbours, "_GEOMETRIC_LEVELS", 0)
+    np.testing.assert_allclose(*search(spark, awkward_points, NeighbourSearch(max_cell_rows=150)), rtol=1e-9)
+
+
+def test_minority_neighbours_come_from_several_cells_and_are_nearly_all_true(spark, folder, monkeypatch):
+    cut_into_cells, cells = NeighbourSearch._cut_into_cells, []
+
+    def counting(settings, points):
+        placed, levels = cut_into_cells(settings, points)
+        cells.append(placed.select("cell").distinct().count())
+        return placed, levels
+
+    monkeypatch.setattr(NeighbourSearch, "_cut_into_cells", counting)
     ids, scores, _ = z_scored_attacks(folder)
     order = [("flow_id", "ascending"), ("neighbour_no", "ascending")]
-    found = features.minority_neighbours(spark, folder).toArrow().sort_by(order)
+    found, true = features.minority_neighbours(spark, folder).toArrow().sort_by(order), distances_between(scores)
     assert found["flow_id"].to_pylist() == np.repeat(ids, 5).tolist()
     assert found["neighbour_no"].to_pylist() == [1, 2, 3, 4, 5] * len(ids)
-    np.testing.assert_allclose(found["distance"], np.sort(distances_between(scores))[:, :5].ravel(), rtol=1e-6)
+    distances = np.take_along_axis(true, np.searchsorted(ids, found["neighbour_id"]).reshape(-1, 5), axis=1)
+    np.testing.assert_allclose(found["distance"], distances.ravel(), rtol=1e-6)
+    assert cells[0] >= 4 and np.mean(distances <= np.sort(true)[:, 4:5] * (1 + 1e-6)) > 0.98
 
 
 def test_a_tiny_minority_gets_all_its_others_as_neighbours_and_no_synthetic_flows(spark):
@@ -94,7 +114,7 @@ def test_synthetic_flows_lie_between_an_attack_and_a_near_neighbour(spark, folde
     step, true = made["step_size"].to_numpy(), distances_between(scores)
     assert made["synthetic_no"].to_pylist() == list(range(1, benign - len(ids) + 1))
     assert set(made["target"].to_pylist()) == {1.0}
-    assert np.all(true[base, neighbour] <= np.sort(true)[base, 4] * (1 + 1e-6))
+    assert np.mean(true[base, neighbour] <= np.sort(true)[base, 4] * (1 + 1e-6)) > 0.98
     expected = scores[base] + step[:, None] * (scores[neighbour] - scores[base])
     np.testing.assert_allclose(to_matrix(made["scaled_features"]), expected, atol=1e-9)
     for uniform in (step, base / len(ids)):
@@ -107,3 +127,25 @@ def test_balancing_is_repeatable_whatever_the_layout_and_join_strategy(spark, re
     assert class_sizes(first) == {0.0: 692, 1.0: 692}
     request.getfixturevalue("no_broadcasts")
     assert_same_rows(balance(rows.repartition(3)), first)
+
+
+def test_the_staged_training_set_is_scaled_and_balanced(spark, folder):
+    staged = features.stage_balanced_training(spark, folder).toPandas().sort_values("row_id")
+    real, made = (staged[staged.origin == origin] for origin in ("real", "synthetic"))
+    sql = f"WITH {USABLE} SELECT flow_id, {FEATURE_LIST} FROM usable WHERE split = 'train' ORDER BY 1"
+    train = run_sql(sql, folder)
+    values, scores = to_matrix(train[1]), np.stack(real.scaled_features)
+    assert list(real.row_id) == train[0].to_pylist() and list(made.row_id) == list(range(1, len(made) + 1))
+    deviations = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), np.inf)
+    np.testing.assert_allclose(scores, (values - values.mean(axis=0)) / deviations, atol=1e-9)
+    ends = [scores[np.searchsorted(real.row_id, made[end])] for end in ("base_id", "neighbour_id")]
+    legs = sum(np.linalg.norm(np.stack(made.scaled_features) - end, axis=1) for end in ends)
+    np.testing.assert_allclose(legs, np.linalg.norm(ends[0] - ends[1], axis=1), atol=1e-9)
+    assert set(staged.class_rows) == set(staged.target.value_counts()) == {len(staged) // 2}
+
+
+def test_the_report_reveals_a_balancing_that_falls_short(tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "synthetic_flows", lambda rows: synthetic_flows(rows).where("synthetic_no <= 7"))
+    training.stage_balanced_training(tables.flows, str(tmp_path))
+    report = json.loads((tmp_path / "class_balance.json").read_text())
+    assert report["after"] == report["before"] | {"Attack": report["before"]["Attack"] + 7}

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from flowlantern import cli
+from flowlantern.operators.sampling import random_split
 from flowlantern.plans.shared_sql import CAPTURES
+from flowlantern.sources.flow_files import read_flows
 from tests.comparing import rows_of, run_sql
 
 FEW_TREES = "--trees 5 --max-depth 6"
@@ -48,6 +51,8 @@ def test_from_captures_to_chat_messages_and_panels(spark, run, home, flow_count,
     run("notify ~/monitor/alert_topic ~/notifier")
     (sent,) = spark.read.parquet(str(home / "notifier/outbox")).collect()
     assert f"*Total Flows:* {flow_count}\n" in sent.message_text
+    run("compact ~/monitor/archive")
+    assert f" {flow_count}|" in capsys.readouterr().out
     run("panel ~/monitor/points total_flows --latest")
     assert f" {flow_count}|" in capsys.readouterr().out
     run("export-points ~/monitor/points ~/lines")
@@ -67,6 +72,21 @@ def test_judging_exporting_and_replacing_a_model(spark, run, home, folder, flow_
     assert sorted(rows_of(names)) == [("new",), ("served",)]
 
 
+def test_cleaning_again_changes_no_id_and_the_archive_can_be_rescored(spark, run, home, folder, flow_count):
+    def splits() -> list[tuple]:
+        return sorted(rows_of(random_split(read_flows(spark, str(home / "clean"))).select("flow_id", "split")))
+
+    before = splits()
+    run("score ~/clean ~/model ~/twice")
+    for path in (home / "csv").rglob("*.csv"):
+        os.utime(path, (10**9, 10**9))
+    run("clean ~/csv ~/clean")
+    run("score ~/clean ~/model ~/twice")
+    run(f"rescore ~/twice {folder}#served")
+    assert splits() == before and len(dict(before)) == flow_count
+    assert rows_of(spark.read.parquet(str(home / "twice")).groupBy("model_name").count()) == [("served", flow_count)]
+
+
 def test_deliveries_into_a_narrow_store_can_be_profiled(run, flow_count, capsys):
     run("deliver ~/csv ~/current --narrow")
     run("profile ~/current")

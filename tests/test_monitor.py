@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from flowlantern.catalog import CATALOG
 from flowlantern.jobs.audit import audit_outputs
+from flowlantern.jobs.replay import announce_alerts
+from flowlantern.operators.alerts import reconcile
 from flowlantern.schema import ALERT_MESSAGE, FLOW_MESSAGE, MissingColumnsError
 from flowlantern.sources.metric_store import MetricStore
 from flowlantern.sources.topics import FolderTopic
@@ -64,6 +66,25 @@ def test_a_restart_revises_intervals_and_a_repeated_batch_changes_nothing(spark,
     assert_same_rows(audit, [(at(0), 4, 2, 4, 2, 2), (at(60), 1, 0, 1, 0, 0)])
 
 
+def test_revised_and_incomplete_alerts_reach_chat_and_incidents_once(spark, monitor, deliver, tmp_path):
+    absurd = [message(4, 30, ATTACK_PAYLOAD), message(5, 31, '{"ACK Flag Count": 1e300}')]
+    deliver(monitor, message(1, 0, ATTACK_PAYLOAD))
+    announce_alerts(spark, monitor.alert_topic, str(tmp_path / "chat"))
+    deliver(monitor, message(2, 1, ATTACK_PAYLOAD), *absurd)
+    deliver(monitor, message(3, 2, ATTACK_PAYLOAD), message(6, 99, ATTACK_PAYLOAD), message(7, 160, ATTACK_PAYLOAD))
+    told = announce_alerts(spark, monitor.alert_topic, str(tmp_path / "chat"))
+    expected = [
+        (at(0), 3, "chat", at(0), 5),
+        (at(30), 1, "incomplete", at(0), 5),
+        (at(90), 1, "chat", at(0), 5),
+        (at(160), 1, "chat", at(160), 1),
+    ]
+    shown = told.select("point_time", "attack_count", "outbox", "incident_start", "incident_attacks")
+    assert_same_rows(shown, expected)
+    statuses = reconcile(monitor.metric_store.read(spark), monitor.alert_topic.read(spark)).select("status")
+    assert rows_of(statuses) == [("matched",)] * 4
+
+
 def test_a_dead_metric_store_stops_no_alert_and_is_filled_on_restart(spark, monitor, deliver, tmp_path, caplog):
     (tmp_path / "metrics").touch()
     assert deliver(monitor, *FIRST, *SECOND).count() == 5

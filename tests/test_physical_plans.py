@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from flowlantern.jobs import cleaning
 from flowlantern.plans import named_queries
 
 
@@ -43,6 +44,14 @@ def test_copies_are_thinned_out_before_the_shuffle(plan_of, name):
     assert found[found.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+def test_cleaning_copies_no_text_and_shuffles_it_once(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "a.csv").write_text("Idle Max,Label\n1,DoS\n")
+    monkeypatch.setattr(cleaning, "replace_partitions", lambda rows, *_: rows.explain("formatted"))
+    cleaning.clean_folder(spark, str(tmp_path), cleaning.CleanStore(str(tmp_path / "clean")))
+    details = re.findall(r"^\(\d+\) (Exchange|Scan parquet).*\n(.*)", capsys.readouterr().out, re.MULTILINE)
+    assert [step for step, columns in details if re.search("line_text|features|idle_max", columns)] == ["Exchange"]
+
+
 def test_a_panel_reads_only_its_columns_and_its_time_range(plan_of):
     plan = plan_of("panel_flow_duration")
     assert "ReadSchema: struct<source_tag:string,point_time:timestamp,flow_duration:double>" in plan

@@ -11,8 +11,10 @@ from flowlantern.catalog import FEATURES
 from flowlantern.jobs.archive import archive_scored, open_archive, rescore_recent
 from flowlantern.models import saved_forest
 from flowlantern.models.classifier import ModelNotFoundError
+from flowlantern.plans.messages import explain_attack_verdicts
 from flowlantern.schema import MissingColumnsError
 from flowlantern.sources.tables import open_model
+from flowlantern.streaming.flows import score_messages
 from tests.building import INF, NAN, at, flow, flows, syn_detector
 from tests.comparing import assert_same_rows, rows_of
 
@@ -49,10 +51,43 @@ def test_scoring_fails_early_without_the_model_or_a_feature(spark, tables, folde
         tables.forest().score(tables.flows.drop("idle_max"))
 
 
-def test_a_model_too_large_to_broadcast_is_refused(tables, monkeypatch):
+def test_a_model_too_large_for_one_broadcast_scores_the_same_in_groups(tables, monkeypatch):
+    def verdicts():
+        model = tables.forest()
+        return tables.flows.select("flow_id", model.attack_probability(), model.verdicts_by_tree_count())
+
+    whole = verdicts()
     monkeypatch.setattr(saved_forest, "MAX_NODES", 100)
-    with pytest.raises(ValueError, match="too large"):
-        tables.forest()
+    assert_same_rows(verdicts(), whole)
+
+
+def test_explanations_credit_each_step_of_a_plain_walk(spark, tables, folder):
+    own = F.col("model_name") == "served"
+    nodes = {(node.tree_no, node.node_no): node for node in tables.read("forest_nodes").where(own).collect()}
+    roots = [node for node in nodes.values() if node.node_no == 0]
+    scored = score_messages(tables.read("flow_messages"), tables.forest(), keep_scaled=True).where("prediction = 1")
+    scaled = dict(rows_of(scored.select("message_id", "scaled_features")))
+    explained = explain_attack_verdicts(spark, folder).collect()
+    assert sorted(row.message_id for row in explained) == sorted(scaled)
+    for row in explained:
+        credits = [0.0] * len(FEATURES)
+        for node in roots:
+            while node.feature_index >= 0:
+                goes_left = scaled[row.message_id][node.feature_index] <= node.threshold
+                child = nodes[node.tree_no, node.left_no if goes_left else node.right_no]
+                credits[node.feature_index] += child.attack_share - node.attack_share
+                node = child
+        assert row.contributions == [credit / len(roots) for credit in credits]
+        assert row.top_feature == FEATURES[credits.index(max(credits))]
+        assert row.base_probability + sum(row.contributions) == pytest.approx(row.attack_probability)
+
+
+def test_an_archive_spreads_timeless_flows_and_follows_a_flow_whose_time_changes(spark, tmp_path):
+    timeless = flows(spark, *(flow(source << 30 | source << 20, event_time=None) for source in range(4)))
+    archive = archive_scored(timeless, syn_detector(spark), str(tmp_path / "archive"))
+    assert len(archive.parts(spark)) == 4 and rescore_recent(spark, archive, syn_detector(spark, "other")) == 0
+    archive_scored(flows(spark, flow(0, event_time=at(0))), syn_detector(spark), archive.path)
+    assert_same_rows(archive.read(spark).select("event_time"), [(at(0),), *[(None,)] * 3])
 
 
 @pytest.mark.parametrize("left_no", ["if(node_no = 0, 9999, left_no)", "if(left_no > 0, 0, left_no)"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +13,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from flowlantern import workspace
-from flowlantern.sources import narrowed_files, stores
-from flowlantern.sources.flow_files import output_name, read_flow_files, read_flows
+from flowlantern.catalog import FEATURES
+from flowlantern.operators.timeseries import PANELS
+from flowlantern.schema import MissingColumnsError
+from flowlantern.sources import files, narrowed_files, stores
+from flowlantern.sources.flow_files import FlowFiles, output_name, read_flow_files, read_flows
 from flowlantern.sources.metric_store import MetricStore
 from flowlantern.sources.stores import BatchLog, KeyedTable
-from flowlantern.sources.tables import Tables
 from flowlantern.workspace import small_table
 from tests.building import INF, NAN, at, point, points
 from tests.comparing import assert_same_rows, rows_of
@@ -37,17 +41,65 @@ def test_an_upsert_replaces_by_key_and_rewrites_only_what_it_touches(spark, tabl
     assert set(Path(table.path).glob("part=2/*")) == other_day
 
 
-def test_a_crash_in_the_middle_of_a_swap_loses_no_row(spark, table, monkeypatch):
+@pytest.mark.parametrize("moves_done", [None, 0, 1])
+def test_a_crash_in_the_middle_of_a_swap_loses_no_row(spark, table, monkeypatch, moves_done):
+    move_files, moves = files.move_files, itertools.count()
+
     def crash_after_clearing(*_):
         for file in Path(table.path).glob("part=1/*"):
             file.unlink()
         raise OSError("made-up crash")
 
+    def crash_while_moving(*arguments):
+        if next(moves) == moves_done:
+            raise OSError("made-up crash")
+        move_files(*arguments)
+
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(stores, "replace_partitions", crash_after_clearing)
-        table.upsert(small_table(spark, [(1, "b", "new")], TYPES))
+        patch.setattr(files, "move_files", crash_while_moving)
+        if moves_done is None:
+            patch.setattr(stores, "side_by_side", crash_after_clearing)
+        table.upsert(small_table(spark, [(1, "b", "new"), (2, "b", "new")], TYPES))
+    table.upsert(small_table(spark, [(1, "b", "new")], TYPES))
+    expected = [(1, "a", "old"), (1, None, "old"), (1, "b", "new"), (2, "a", "old"), (2, "b", "new")]
+    assert_same_rows(table.read(spark), expected)
+
+
+def test_a_merge_leaves_no_second_copy_of_its_rows(spark, table):
     table.upsert(small_table(spark, [(1, "b", "new")], TYPES))
-    assert_same_rows(table.read(spark), [(1, "a", "old"), (1, None, "old"), (1, "b", "new"), (2, "a", "old")])
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in Path(table.path).rglob("*.parquet")) == 4
+
+
+def test_a_delivery_and_a_panel_never_open_the_history(spark, tmp_path, capsys):
+    store = MetricStore(str(tmp_path / "points"))
+    store.merge_latest(points(spark, *(point(2_000 * hour, 3_600 * hour) for hour in range(12))))
+    for hour in sorted(tmp_path.glob("points/part=*"))[:-3]:
+        for file in hour.glob("*.parquet"):
+            file.write_text("corrupted on purpose, so that reading it would fail")
+    store.merge_latest(points(spark, point(18_000, 39_610, total_flows=7), point(22_001, 39_620, total_flows=8)))
+    series = store.panel(spark, PANELS["total_flows"])
+    assert rows_of(series.dropna()) == [(at(39_600), 1), (at(39_610), 7), (at(39_620), 8)]
+    series.explain("formatted")
+    assert "PartitionFilters: [" in capsys.readouterr().out
+
+
+def test_compaction_survives_an_interruption_and_a_batch_that_runs_again(spark, tmp_path, monkeypatch):
+    types = {"id": "bigint", "time": "timestamp"}
+    log, rows = BatchLog(str(tmp_path / "log"), types), [(number, at(1_000 * number), number) for number in range(6)]
+    for row in rows[:5]:
+        log.append(small_table(spark, [row], types), row[2])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stores, "no_rows", None)
+        log.compact(spark, "id", "time")
+    assert_same_rows(log.read(spark), rows[:5])
+    log.compact(spark, "id", "time")
+    for row in rows[4:]:
+        log.append(small_table(spark, [row], types), row[2])
+    for _ in range(2):
+        assert_same_rows(log.read(spark), rows)
+        log.compact(spark, "id", "time")
+    assert log.read(spark).select(F.input_file_name()).distinct().count() == 2
+    assert not list(tmp_path.glob("log/**/*.parquet"))
 
 
 def test_an_older_point_never_replaces_a_newer_one_nor_fills_its_nulls(spark, tmp_path):
@@ -108,9 +160,9 @@ def test_files_of_other_tools_get_standard_names_and_ids_that_last(spark, tmp_pa
     (tmp_path / "deep [1]").mkdir()
     first = {" Flow Byts/s": pa.array([1, 2], pa.int64()), "Label": pa.array(["BENIGN", "DoS"]).dictionary_encode()}
     pq.write_table(pa.table(first), tmp_path / "deep [1]/mön day+1.parquet")
-    ids = set(rows_of(read_flows(spark, str(tmp_path)).select("flow_id")))
+    ids = set(rows_of(read_flows(spark, str(tmp_path), fill=True).select("flow_id")))
     pq.write_table(pa.table({"Flow Bytes/s": pa.array([0.5], pa.float32())}), tmp_path / "b.parquet")
-    flows = read_flows(spark, str(tmp_path))
+    flows = read_flows(spark, str(tmp_path), fill=True)
     expected = [("mön day+1", 1.0, "BENIGN"), ("mön day+1", 2.0, "DoS"), ("b", 0.5, None)]
     assert_same_rows(flows.select("source_file", "flow_bytes_s", "label"), expected)
     assert len(ids) == 2 and ids < set(rows_of(flows.select("flow_id")))
@@ -121,14 +173,22 @@ def test_a_folder_without_flow_files_is_an_error(spark, tmp_path):
         read_flows(spark, str(tmp_path))
 
 
-def test_only_a_lone_small_file_is_spread_over_the_cores(spark, tables, odd_folder, monkeypatch):
-    def tasks(rows) -> int:
-        return rows.select(F.spark_partition_id()).distinct().count()
+def test_a_file_that_lacks_a_feature_is_named(spark, tmp_path):
+    pq.write_table(pa.table(dict.fromkeys(FEATURES, [1.0])), tmp_path / "whole.parquet")
+    pq.write_table(pa.table(dict.fromkeys(FEATURES[1:], [1.0])), tmp_path / "cut.parquet")
+    with pytest.raises(MissingColumnsError, match=rf"cut.parquet lacks 1 column\(s\): {FEATURES[0]}"):
+        read_flows(spark, str(tmp_path))
+    assert rows_of(FlowFiles(spark, str(tmp_path)).read(FEATURES).select("source_file")) == [("whole",)]
+
 
-    monkeypatch.setattr("flowlantern.sources.tables._MIN_TASK_BYTES", 1)
-    assert tasks(tables.read_spread("capture_lines")) == spark.sparkContext.defaultParallelism
-    in_parts = Tables(spark, odd_folder)
-    assert in_parts.read_spread("capture_lines").sameSemantics(in_parts.read("capture_lines"))
+def test_two_hundred_files_with_different_schemas_read_as_one_table(spark, tmp_path):
+    for number in range(200):
+        values = {name: [number if number >> bit & 1 else float(number)] * 3 for bit, name in enumerate(FEATURES[:8])}
+        shuffled = dict(random.Random(number).sample(list(values.items()), 8))
+        pq.write_table(pa.table(shuffled), tmp_path / f"{number}.parquet", row_group_size=2)
+    flows = read_flows(spark, str(tmp_path), fill=True)
+    assert_same_rows(flows.select("source_file", *FEATURES[:8]), [(str(n), *[float(n)] * 8) for n in range(200)] * 3)
+    assert flows.select("flow_id").distinct().count() == 600
 
 
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):

@@ -5,16 +5,16 @@ from __future__ import annotations
 import random
 import shutil
 from collections.abc import Callable
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from flowlantern.operators.cleaning import clean_flows
 from flowlantern.operators.throttling import passed_alerts
 from flowlantern.plans import alerts_sql, dashboard_sql, messages_sql
 from flowlantern.plans.shared_sql import CAPTURES
-from flowlantern.schema import ALERT_MESSAGE
+from flowlantern.schema import ALERT_MESSAGE, FLOW_MESSAGE
 from flowlantern.sources.metric_store import MetricStore
 from flowlantern.sources.tables import Tables
 from flowlantern.sources.topics import FolderTopic
@@ -22,7 +22,7 @@ from flowlantern.streaming import alerts, flows, points
 from flowlantern.streaming.captures import clean_continuously
 from flowlantern.streaming.job import StreamJob
 from tests import building
-from tests.building import alert, at
+from tests.building import alert, at, message
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -72,11 +72,42 @@ def test_delayed_messages_revise_their_minute_or_are_set_aside(spark, in_deliver
     assert_same_rows(spark.read.parquet(str(tmp_path / "output/set_aside/messages")), run_sql(overdue, odd_folder))
 
 
-def test_growing_captures_keep_the_same_lines_as_whole_ones(spark, in_deliveries, odd_folder):
+def test_growing_captures_keep_the_same_lines_as_whole_ones(spark, in_deliveries, odd_folder, tmp_path):
     whole = Tables(spark, odd_folder).captures
-    kept = in_deliveries("capture_lines", lambda lines, output: clean_continuously(replace(whole, lines=lines), output))
+    kept = in_deliveries("capture_lines", lambda lines, output: clean_continuously(lines, lambda: whole.files, output))
     sql = f"WITH {CAPTURES} SELECT line_id, label FROM kept"
-    assert_matches_sql(kept.select("line_id", "label"), sql, odd_folder)
+    for flows_read in (kept, spark.read.parquet(str(tmp_path / "output/flows"))):
+        assert_matches_sql(flows_read.select("line_id", "label"), sql, odd_folder)
+
+
+def test_captures_whose_headers_come_during_or_after_a_run_lose_no_line(spark, tmp_path):
+    three = building.captures(spark, {name: ["Idle Max", "1", "2", "1.0"] for name in "abc"})
+    topic, listed = FolderTopic(str(tmp_path / "lines"), dict(three.lines.dtypes)), [1]
+
+    def job() -> StreamJob:
+        lines, output = topic.subscribe(spark), str(tmp_path / "output")
+        return clean_continuously(lines, lambda: three.files.where(three.files.capture_id.isin(listed)), output)
+
+    (running,) = job().start("0 seconds")
+    try:
+        topic.publish(three.lines.where("line_id % 100 < 3"))
+        running.processAllAvailable()
+        listed.append(2)
+        topic.publish(three.lines.where("line_id % 100 = 3"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job().result().select("line_id"), [(101,), (102,), (201,), (202,)])
+    listed.append(3)
+    assert_same_rows(job().run().select("line_id"), clean_flows(three).select("line_id"))
+
+
+def test_an_overtaken_message_leaves_the_store(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "flows"), FLOW_MESSAGE)
+    for delivery in ([(1, 9, 7), (2, 1, 8), (7, 0, None)], [(3, 5, 7), (4, 2, 8)]):
+        topic.publish(building.messages(spark, *(message(n, time, "{}", flow_id=flow) for n, time, flow in delivery)))
+        flows.drop_resent(topic.subscribe(spark), str(tmp_path / "output")).run()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "output/kept")).select("message_id"), [(2,), (3,), (7,)])
 
 
 @pytest.fixture
@@ -103,10 +134,23 @@ def test_a_cooldown_reaches_from_a_settled_hour_into_a_reopened_one(after_each):
     assert_same_rows(passed.select("alert_id", "suppressed_alerts"), [(1, 1), (4, 1)])
 
 
-def test_a_horizon_drops_what_comes_later_than_it(after_each):
+def test_a_late_alert_reopens_only_its_own_monitor(after_each, monkeypatch):
+    contenders = []
+
+    def recording(rows: DataFrame, *options) -> DataFrame:
+        contenders.append(sorted(alert_id for (alert_id,) in rows.select("alert_id").collect()))
+        return passed_alerts(rows, *options)
+
+    monkeypatch.setattr(alerts, "passed_alerts", recording)
+    passed = after_each(alerts.throttle, [alert(1, 0), alert(2, 500), alert(3, 500, "b")], [alert(4, 490)])
+    assert contenders == [[1, 2, 3], [2, 4]]
+    assert_same_rows(passed.select("alert_id", "suppressed_alerts"), [(1, 0), (3, 0), (4, 1)])
+
+
+def test_a_horizon_drops_no_new_alert_however_late(after_each):
     deliveries = [alert(1, 0), alert(2, 7_200)], [alert(2, 7_200), alert(3, 1), alert(4, 7_000)]
     history = after_each(alerts.keep_history, *deliveries, horizon="1 hour")
-    assert_same_rows(history.select("alert_id"), [(1,), (2,), (4,)])
+    assert_same_rows(history.select("alert_id"), [(1,), (2,), (3,), (4,)])
 
 
 @pytest.mark.parametrize("horizon", [None, "1 hour"])

@@ -17,7 +17,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from flowlantern.catalog import FEATURES
 from flowlantern.jobs import training
 from flowlantern.models.export import export_forest
-from flowlantern.models.saved_forest import NODE_TYPES, impurity_importances
+from flowlantern.models.saved_forest import NODE_TYPES, impurity_importances, load_forest
 from flowlantern.models.training import ForestSpec, NoTrainingRowsError, TrainedForest, fit_forest, fit_scaled_forest
 from flowlantern.operators.sampling import random_split
 from flowlantern.operators.scaling import fit_z_scores
@@ -28,6 +28,7 @@ from flowlantern.sources.tables import open_model
 from flowlantern.streaming.flows import score_messages
 from tests.building import flow, flows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.settings import spark_settings
 
 SMALL_SPEC = ForestSpec(trees=10, max_depth=7, min_leaf_rows=4)
 
@@ -72,9 +73,16 @@ def test_the_saved_model_and_its_report_match_the_verdicts(spark, rows, usable,
     np.testing.assert_allclose(loaded.pipeline.stages[1].std.toArray(), deviations)
 
 
-def test_a_fit_does_not_depend_on_the_layout_of_its_rows(rows):
-    first, second = (fit_forest(layout, SMALL_SPEC, FEATURES[:9]) for layout in (rows, rows.repartition(5)))
-    assert first.importances() == second.importances()
+def test_a_fit_does_not_depend_on_the_layout_of_its_rows_or_the_number_of_cores(spark, rows, monkeypatch):
+    first = fit_forest(rows, SMALL_SPEC, FEATURES[:9])
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert fit_forest(rows.repartition(5), SMALL_SPEC, FEATURES[:9]).importances() == first.importances()
+
+
+def test_a_bound_on_the_labelled_rows_bounds_the_forest(rows):
+    spec = ForestSpec(trees=3, max_depth=20, max_rows=20)
+    assert fit_forest(rows, spec, FEATURES[:9]).forest.totalNumNodes <= spec.most_nodes(10**12) < 300
 
 
 def test_a_fit_copes_with_one_class_and_refuses_no_rows(rows):
@@ -135,13 +143,18 @@ def test_an_exported_forest_scores_and_ranks_features_as_mllib_does(spark, balan
     from_tables = open_model(spark, f"{tmp_path}#new").score(rows).selectExpr("flow_id", "attack_probability AS again")
     both = result.dropna().join(from_tables, "flow_id").toPandas()
     difference = (both.attack_probability - both.again).abs()
-    assert (difference < 1e-9).mean() > 0.9 and difference.max() < 0.05
+    assert (difference < 1e-9).mean() > 0.99 and difference.max() < 0.05
     (csv,) = output.glob("importances/*.csv")
     assert_same_rows(impurity_importances(nodes).select("column_name", "importance"), pd.read_csv(csv).to_numpy())
 
 
-def test_the_export_query_returns_twenty_whole_trees(spark, small_folder):
-    nodes = queries.export_trained_forest(spark, small_folder)
+def test_the_export_query_returns_twenty_whole_trees_that_score_as_the_fit(spark, folder, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path))
+    nodes = queries.export_trained_forest(spark, folder)
+    exported = load_forest(nodes, spark.read.parquet(str(tmp_path / "tables/model_scalers.parquet")), "trained")
+    fitted = open_model(spark, str(tmp_path / "model")).score(rows).withColumnRenamed("attack_probability", "first")
+    both = exported.score(fitted).select("first", "attack_probability").toPandas()
+    assert ((both["first"] - both.attack_probability).abs() < 1e-9).mean() > 0.998
     assert dict(nodes.dtypes) == NODE_TYPES
     leaves = nodes.toPandas().groupby("tree_no").feature_index.agg(lambda split: (split < 0).sum() - (split >= 0).sum())
     assert leaves.to_dict() == dict.fromkeys(range(20), 1)

@@ -12,7 +12,7 @@ from flowlantern.workspace import Steps
 def connected_components(edges: DataFrame, steps: Steps) -> DataFrame:
     """For ``edges`` (``node``, ``other``): each ``node`` but the smallest of its component, with that ``root``.
 
-    It takes a few rounds even for long chains. Each is stored, and no task gathers a node's neighbours.
+    It takes a few passes even for long chains. Each is stored, and no task gathers a node's neighbours.
     """
     node, other = F.col("node"), F.col("other")
     downward = edges.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))

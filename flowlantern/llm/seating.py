@@ -43,7 +43,7 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, ran
 def _draw_for_crowds(
     customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """One table plus a binomial with the mean and variance at the saddle point of the generating function."""
+    """One table plus a binomial whose mean (to second order) and variance come from the saddle point."""
     low, high = np.full(len(customers), -60.0), np.full(len(customers), 60.0)
     for _ in range(45):
         middle = (low + high) / 2
@@ -53,6 +53,8 @@ def _draw_for_crowds(
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = weights / discount * -np.expm1(-discount * np.log1p(odds))
     spread = at_others * (1 + at_first) + at_first * (1 + odds)
+    skew = at_others * (1 + at_first) ** 2 + at_first * (1 + odds) * (at_others + 1 + 2 * odds)
+    mean = np.minimum(mean + at_others * (skew / spread - 1 - at_first) / (2 * spread), customers - 1)
     chance = np.clip(at_others**2 / spread / mean, 1e-3, 1)
     trials = np.maximum(np.ceil(mean), np.round(mean / chance))
     return np.minimum(customers, 1 + random.binomial(trials.astype(np.int64), mean / trials))

@@ -36,8 +36,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def prepare() -> TextWork:
-        merges = Merges(json.loads(tokenizer.value))
-        encoder = PieceEncoder(lambda pieces: [array("i", merges.encode(piece)).tobytes() for piece in pieces])
+        encoder = PieceEncoder(Merges(json.loads(tokenizer.value)).encode_all)
 
         def encode(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
             ids, bounds = encoder.encode(texts)
@@ -86,6 +85,10 @@ class Merges:
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._word = regex.compile(_WORD)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as 32-bit integers in a binary value."""
+        return pa.array([array("i", self.encode(text)).tobytes() for text in texts.to_pylist()], pa.binary())
+
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
         ids = []

@@ -11,14 +11,14 @@ import numpy as np
 import pyarrow as pa
 
 from flowlantern.llm.arrays import as_binaries, bounds_of, from_binaries
+from flowlantern.llm.texts import decoded
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-PIECE_SLICE_BYTES = 2**21
+PIECE_SLICE_BYTES = 2**22
 MAX_TOKENIZER_BYTES = 2**26
 
 _CLOSING_MARKS = b".,;:!?#$%&*"
-_MEMO_BYTES = 2**26
-_MEMO_ENTRY_BYTES = 130
+_MEMO_PIECES, _MEMO_BYTES = 800_000, 2**24
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -62,34 +62,29 @@ def token_strings(spec: dict) -> list[bytes]:
 class PieceEncoder:
     """Cuts texts where no token can reach across, and remembers the ids of the pieces.
 
-    ``encode_pieces`` gives the ids of each piece as little-endian 32-bit integers.
+    For an array of strings, ``encode_pieces`` gives one of binaries: their ids as little-endian 32-bit integers.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[bytes]]):
+    def __init__(self, encode_pieces: Callable[[pa.Array], pa.Array]):
         self._encode_pieces = encode_pieces
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._pieces = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds in them."""
+        if len(self._pieces) > _MEMO_PIECES or self._pieces.nbytes > _MEMO_BYTES:
+            # The pieces that came up first are mostly the common ones.
+            self._pieces, self._ids = (known[: len(known) // 2] for known in (self._pieces, self._ids))
+        texts = [text.encode() for text in decoded(texts)]
         data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
         is_cut = _safe_cuts(data)
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = as_binaries(data, cuts).dictionary_encode()
-        coded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_bounds = from_binaries(pa.array(coded, pa.large_binary()).take(pieces.indices), np.dtype("<i4"))
+        cuts, known = np.flatnonzero(is_cut), len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, as_binaries(data, cuts)]).dictionary_encode()
+        self._pieces = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[known:].cast(pa.string()))])
+        ids, piece_bounds = from_binaries(self._ids.take(numbered.indices[known:]), np.dtype("<i4"))
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        new = [piece for piece in pieces if piece not in memo]
-        memo.update(zip(new, self._encode_pieces([piece.decode(errors="replace") for piece in new]), strict=True))
-        self._memo_bytes += _MEMO_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return list(map(memo.__getitem__, pieces))
-
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """True before a space that touches a visible ASCII character, and between an ASCII letter and a closing mark."""

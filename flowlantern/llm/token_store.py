@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlantern.llm.arrays import as_binaries, as_lists, bounds_of
+from flowlantern.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
 from flowlantern.llm.documents import document_key, text_bytes
 from flowlantern.llm.pieces import PIECE_SLICE_BYTES, PieceEncoder, read_tokenizer, token_strings
 from flowlantern.llm.texts import text_slices
 from flowlantern.llm.wavelet_matrix import WaveletMatrix, write_shard
 from flowlantern.operators.relational import running_totals
-from flowlantern.session import SHUFFLE_PARTITIONS
+from flowlantern.session import SHUFFLE_PARTITIONS, temporary_settings
 from flowlantern.sources import files
 
 _SHARD = "shard bigint, file string, n_documents bigint, n_tokens bigint"
-_PIECES_PER_CALL = 256
+_PIECES_PER_PHRASE, _PHRASES_PER_CALL = 64, 32
+# A larger task fills its shards, and meets fewer new pieces per byte.
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
 _DOCUMENTS_PER_BATCH = 512
 
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -63,7 +65,8 @@ def write_token_store(
     ordered = rows.repartitionByRange("document").sortWithinPartitions("document").select("document.doc_id", "text")
     # Stored first, because numbering reads its input twice and the shards must be written once.
     written = f"{folder}/_written-{uuid.uuid4().hex}"
-    ordered.mapInArrow(write, _SHARD).write.parquet(written)
+    with temporary_settings(spark, _LARGE_TASKS):
+        ordered.mapInArrow(write, _SHARD).write.parquet(written)
     shards = running_totals(spark.read.schema(_SHARD).parquet(written), ["shard"], {"end": F.col("n_tokens")})
     manifest = shards.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end", "end_total")
     manifest.write.parquet(store.manifest_path)
@@ -167,14 +170,18 @@ def _encoded(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, slice_by
     tokenizer.no_padding()
     token_bytes = np.array(list(map(len, token_strings(json.loads(spec)))))
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        found = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            call = [pieces[first : first + _PIECES_PER_CALL]]
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        data, bounds = from_binaries(pieces, np.uint8)
+        # The library is faster on phrases, and splits them again before each space that precedes a visible byte.
+        first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        opens = (first != 0x20) | (second <= 0x20) | (second >= 0x7F)
+        opens[::_PIECES_PER_PHRASE] = True
+        phrases, found = as_binaries(data, bounds[np.append(opens, True)]).cast(pa.string()).to_pylist(), []
+        for at in range(0, len(phrases), _PHRASES_PER_CALL):
+            call = [phrases[at : at + _PHRASES_PER_CALL]]
             found += tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, "<i4")
-        bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of([len(piece.encode()) for piece in pieces]))
-        return as_binaries(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        return as_binaries(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
 
     encoder, narrow = PieceEncoder(encode_pieces), np.min_scalar_type(max(len(token_bytes), end_id))
     for batch in batches:

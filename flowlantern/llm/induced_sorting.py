@@ -25,7 +25,8 @@ MAX_LENGTH = 2**31 - 2
 _SEED = 2**31
 _LOW = _SEED - 1
 _BYTE_VALUES = 256
-_COMPARED_AT_ONCE = 2**12
+# A batch follows induced suffixes for so many generations, or until it has grown by so large a factor.
+_GENERATIONS, _GROWTH = 256, 4
 
 # Positions, their ranks, and the prefix that each has in common with the seed before it in rank order.
 Seeds = Iterable[tuple[np.ndarray, np.ndarray | int, np.ndarray | int]]
@@ -64,7 +65,7 @@ def sorted_suffixes(text: Tape, depth: int, spill: Spill) -> Iterator[tuple[np.n
 def _ranked_seeds(text: Tape, spill: Spill) -> Seeds:
     """The seeds in text order, each with the rank of its suffix among them."""
     by_position, count, names, last_time = PriorityQueue(spill), 0, 0, -1
-    for batch in _induce(text, ((positions, 0, 0) for positions in _seed_positions(text)), spill):
+    for batch in _induce(text, ((positions, 0, 0) for positions in _seed_positions(text)), spill, whole=False):
         seeds = np.flatnonzero((batch.keys & _SEED == 0) & ~batch.induces & (batch.positions > 0))
         if len(seeds):
             from_top = names + np.cumsum(np.diff(batch.times[seeds], prepend=last_time) > 0)
@@ -95,8 +96,11 @@ def _seed_positions(text: Tape) -> Iterator[np.ndarray]:
         start, symbol, last_place, last_falls = start + len(page), int(page[-1]), places[-1], falls[-1]
 
 
-def _induce(text: Tape, seeds: Seeds, spill: Spill, depth: int = 0) -> Iterator[_Scanned]:
-    """All suffixes from the largest down. The second scan mirrors symbols and times, so both take the smallest key."""
+def _induce(text: Tape, seeds: Seeds, spill: Spill, depth: int = 0, whole: bool = True) -> Iterator[_Scanned]:
+    """The suffixes from the largest down: all if ``whole``, else those of type S and the ones that induce them.
+
+    The second scan mirrors symbols and times, so both take the smallest key.
+    """
     if not text.size:
         return
     upward, downward, last = PriorityQueue(spill), PriorityQueue(spill), np.array([text.size - 1])
@@ -107,7 +111,7 @@ def _induce(text: Tape, seeds: Seeds, spill: Spill, depth: int = 0) -> Iterator[
     # Seen from above, an L suffix needs the prefix it shares with the next larger one, so the last must wait.
     keys = positions = np.empty(0, np.int64)
     for batch in _scan(text, upward, 0, spill, depth):
-        if len(induced := np.flatnonzero(batch.keys & _SEED == 0)):
+        if len(induced := np.flatnonzero((batch.keys & _SEED == 0) & (whole | ~batch.induces))):
             mirrored = (batch.keys[induced] >> 32 ^ _LOW) << 32 | _SEED | batch.times[induced] ^ _LOW
             common = batch.common[induced[1 - len(keys) :]]
             keys, positions = np.append(keys, mirrored), np.append(positions, batch.positions[induced])
@@ -118,28 +122,68 @@ def _induce(text: Tape, seeds: Seeds, spill: Spill, depth: int = 0) -> Iterator[
 
 
 def _scan(text: Tape, queue: PriorityQueue, mirror: int, spill: Spill, depth: int) -> Iterator[_Scanned]:
-    """Empty the queue, inducing as it goes. A batch ends where a suffix that it induces would have to come next."""
+    """Empty the queue a batch at a time, inducing as it goes."""
     prefixes = _CommonPrefixes(text, depth) if depth else None
     count, time, last_key = spill.page_items, 0, -1
     while queue:
-        keys, values = queue.peek(count)
-        positions = values & _LOW
-        buckets = (text.gather(positions - 1).astype(np.int64) ^ mirror) << 32
-        induces = ((buckets | _SEED) > keys) & (positions > 0)
-        overtaken = keys >= np.minimum.accumulate(np.where(induces, buckets | _SEED, np.iinfo(np.int64).max))
-        size = int(overtaken.argmax()) or len(keys)
-        queue.discard(keys[size - 1], count)
-        count = min(spill.page_items, 2 * count if size == len(keys) else max(size, count // 2, 32))
-        keys, positions, induces = keys[:size], positions[:size], induces[:size]
-        keys_before = np.append(last_key, keys[:-1])
-        times, inducers = time + np.cumsum(keys != keys_before), np.flatnonzero(induces)
-        common, carried, buckets = values[:size] >> 32, 0, buckets[inducers]
+        smallest = queue.peek(count)
+        # A common prefix depends on the final order, so suffixes that carry one must all pass through the queue.
+        batch = _next_batch(text, smallest, mirror, 0 if depth else _GENERATIONS, time, last_key)
+        keys, values, buckets, times, followed = batch
+        queue.discard(keys[-1], count)
+        count = min(spill.page_items, 2 * count) if 2 * len(keys) > smallest.shape[1] else count // 2 + 1
+        positions, common, carried = values & _LOW, values >> 32, 0
+        inducers = np.flatnonzero((buckets >= 0) & ~followed)
         if prefixes:
-            common = prefixes.settle(keys ^ keys_before, positions, common)
-            carried = prefixes.carry(common, inducers, (buckets >> 32).astype(np.uint8))
-        queue.push(buckets | times[inducers], carried << 32 | positions[inducers] - 1)
+            common = prefixes.settle(keys ^ np.append(last_key, keys[:-1]), positions, common)
+            carried = prefixes.carry(common, inducers, (buckets[inducers] >> 32).astype(np.uint8))
+        queue.push(buckets[inducers] | times[inducers], carried << 32 | positions[inducers] - 1)
         time, last_key = times[-1], keys[-1]
-        yield _Scanned(keys, positions, times, common, induces)
+        yield _Scanned(keys, positions, times, common, buckets >= 0)
+
+
+def _next_batch(
+    text: Tape, smallest: np.ndarray, mirror: int, generations: int, time: int, last_key: int
+) -> tuple[np.ndarray, ...]:
+    """The suffixes that come next: the ``smallest`` of the queue, and those they induce that fall among them.
+
+    Such suffixes are followed for some ``generations``, and the batch ends before the first that is not. Returns,
+    in order: keys, values, the bucket that each induces into (or -1), times, and whether that was followed.
+    """
+    (keys, values), limit = smallest, np.uint64(smallest[0, -1])
+    found, successors, offset = [], np.full(len(keys), -1), 0
+    while len(keys) and len(found) <= generations and offset < _GROWTH * smallest.shape[1] + generations:
+        before = (values & _LOW) - 1
+        buckets = (text.gather(before).astype(np.int64) ^ mirror) << 32
+        buckets |= ((buckets | _LOW) - keys | before) >> 63
+        inside = ((buckets | _LOW).view(np.uint64) < limit).nonzero()[0]
+        # Their time is later than any in the queue, unless they go on where the last batch ended.
+        times = _LOW if found else np.where(keys[inside] == last_key, time, _LOW)
+        found.append((keys, values, buckets, successors))
+        successors, offset = offset + inside, offset + len(keys)
+        keys, values = buckets[inside] | times, before[inside]
+    if len(found) == 1:
+        size = smallest[0].searchsorted(keys.min()) if len(keys) else offset
+        keys, values, buckets = (column[:size] for column in found[0][:3])
+        return keys, values, buckets, time - (keys[0] == last_key) + np.cumsum(changes(keys)), np.zeros(size, bool)
+    unfollowed = successors
+    keys, values, buckets, successors = map(np.concatenate, zip(*found, strict=True))
+    order, ranks = _rank_chains(keys, np.where(keys & (_SEED | _LOW) == _LOW, successors, -1))
+    order, followed = order[ranks[order] < ranks[unfollowed].min(initial=_LOW)], np.zeros(len(keys) + 1, bool)
+    followed[successors[order]] = True
+    return keys[order], values[order], buckets[order], time - (keys[0] == last_key) + ranks[order], followed[order]
+
+
+def _rank_chains(keys: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order items by key, then by their successor's key, and so on. Also returns their ranks, from 1 without gaps."""
+    order, ranks, successors = keys.argsort(kind="stable"), np.zeros(len(keys) + 1, np.int64), np.append(successors, -1)
+    ranks[order] = np.cumsum(changes(keys[order]))
+    while successors.max() >= 0:
+        pairs = (ranks << 32 | ranks[successors])[order]
+        moves = pairs.argsort(kind="stable")
+        order, successors = order[moves], successors[successors]
+        ranks[order] = np.cumsum(changes(pairs[moves]))
+    return order, ranks
 
 
 class _CommonPrefixes:
@@ -179,8 +223,6 @@ class _CommonPrefixes:
 
 def _compare(text: Tape, first: np.ndarray, second: np.ndarray, depth: int) -> np.ndarray:
     """The common prefix of each pair of suffixes, up to ``depth``."""
-    common, offsets = np.minimum(text.size - np.maximum(first, second), depth), np.arange(depth)
-    for part in (slice(at, at + _COMPARED_AT_ONCE) for at in range(0, len(first), _COMPARED_AT_ONCE)):
-        differs = text.gather(first[part, None] + offsets) != text.gather(second[part, None] + offsets)
-        common[part] = np.minimum(common[part], np.where(differs.any(1), differs.argmax(1), depth))
-    return common
+    differs = text.strings(first, depth + 1) != text.strings(second, depth + 1)
+    differs[:, depth] = True
+    return np.minimum(differs.argmax(1), text.size - np.maximum(first, second))

@@ -26,7 +26,7 @@ from flowlantern.llm.parcels import PARCEL, address_of, receive, records_of, sen
 from flowlantern.workspace import Steps
 
 # A group holds about so many bytes at most, and a shard of the census covers so many bytes of text.
-GROUP_BYTES, CENSUS_BYTES = 2**22, 2**24
+GROUP_BYTES, CENSUS_BYTES = 2**22, 2**23
 
 # Places in a block are reported in units of so many bytes. No region, and no passage, spans more than the longest.
 _UNIT_BYTES, _LONGEST_BYTES = 2**7, 2**12
@@ -127,8 +127,8 @@ def _minimizer_runs(block: Block, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
-    """For each string of ``length`` bytes, the least hash among its substrings of about two thirds that length."""
-    width = min(length, 8 * max(1, length // 12))
+    """For each string of ``length`` bytes, the least hash among its substrings of about four fifths that length."""
+    width = min(length, 8 * max(1, length // 10))
     words = eight_bytes(data)[: len(data)] << np.uint64(8 * max(0, 8 - width))
     words *= _SPREAD[0]
     words ^= words >> np.uint64(29)

@@ -7,11 +7,13 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from flowlantern.sources import files
 
 # A structure's memory holds so many pages, and a queue reads from at most so many files.
 _PAGES = 32
+_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,23 @@ class Tape:
         return (self.read(start, start + self._page) for start in range(0, self.size, self._page))
 
     def gather(self, places: np.ndarray) -> np.ndarray:
-        """The values at ``places``, which are clipped to the tape. Each page is read once at most."""
+        """The values at ``places``, which are clipped to the tape."""
         if self._file is None:
             return self._values.take(places, mode="clip")
-        span = self._page * _PAGES
-        pages, offsets = np.divmod(np.clip(places, 0, self.size - 1), span)
-        values = np.empty(places.shape, self._dtype)
-        for page in np.unique(pages).tolist():
-            values[pages == page] = self.read(page * span, (page + 1) * span)[offsets[pages == page]]
-        return values
+        return self.strings(np.clip(places, 0, self.size - 1), 1)[:, 0]
+
+    def strings(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A row of ``length`` values for each start, with zeros beyond the end. No part is read twice."""
+        span = self._page * _PAGES if self._file else self.size + 1
+        parts, rows = starts // span, np.zeros((len(starts), length), self._dtype)
+        for first in (span * np.flatnonzero(np.bincount(parts))).tolist():
+            values, own = self.read(first, first + span + length), np.flatnonzero(parts == first // span)
+            whole = starts[own] + length <= self.size
+            if whole.any():
+                rows[own[whole]] = sliding_window_view(values, length)[starts[own[whole]] - first]
+            for row in own[~whole].tolist():
+                rows[row, : self.size - starts[row]] = values[starts[row] - first :]
+        return rows
 
     def close(self) -> None:
         """Give back the memory or the file."""
@@ -103,7 +113,7 @@ class _Run:
 class PriorityQueue:
     """A queue of 64-bit keys with a 64-bit value each, used in bulk: items are arrays of shape (2, count).
 
-    Every push is a sorted run. Runs of like size are merged, and one that outgrows memory goes to a tape.
+    Every push is a sorted run. Small runs of like size are merged, and when memory is full all go to one tape.
     """
 
     def __init__(self, spill: Spill, runs: Iterable[_Run] = ()):
@@ -114,23 +124,23 @@ class PriorityQueue:
 
     def push(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Add items."""
-        runs, parts, count = self._runs, [np.stack([keys, values])], len(keys)
-        if not count:
+        if not len(keys):
             return
-        while runs and not runs[-1].tape and runs[-1].head.shape[1] <= 2 * count:
-            parts.append(runs.pop().head)
-            count += parts[-1].shape[1]
-        items = _in_order(parts)
-        if items.nbytes <= self._spill.memory_bytes:
-            runs.append(_Run(items))
-            return
-        runs.insert(0, self._spilled([items]))
-        if sum(run.tape is not None for run in runs) > _PAGES:
-            self._runs = [self._spilled(PriorityQueue(self._spill, runs).drain())]
+        order = keys.argsort()
+        spilled = [run for run in self._runs if run.tape]
+        held = [*(run.head for run in self._runs if not run.tape), np.array([keys[order], values[order]])]
+        held.sort(key=np.size, reverse=True)
+        if sum(items.nbytes for items in held) > self._spill.memory_bytes:
+            spilled, held = [*spilled, self._spilled([_in_order(held)])], []
+        while len(held) >= _FAN_IN and held[-_FAN_IN].size <= sum(map(np.size, held[1 - _FAN_IN :])):
+            held[-_FAN_IN:] = [_in_order(held[-_FAN_IN:])]
+        if len(spilled) > _PAGES:
+            spilled = [self._spilled(PriorityQueue(self._spill, spilled).drain())]
+        self._runs = [*spilled, *map(_Run, held)]
 
     def peek(self, count: int) -> np.ndarray:
-        """Some of the smallest items, in order: at least one, and up to about ``count`` from each run."""
-        limit = np.iinfo(np.int64).max
+        """Some of the smallest items, in order: at least one, and up to about twice ``count``."""
+        limit, count = 2**63 - 1, self._per_run(count)
         for run in self._runs:
             if run.tape or run.head.shape[1] > count:
                 limit = min(limit, run.head[0, :count][-1])
@@ -139,6 +149,7 @@ class PriorityQueue:
 
     def discard(self, last_key: int, count: int) -> None:
         """Remove the items up to ``last_key`` that ``peek(count)`` has just shown."""
+        count = self._per_run(count)
         for run in self._runs:
             run.head = run.head[:, run.head[0, :count].searchsorted(last_key, "right") :]
         self._runs = [run for run in self._runs if run.head.shape[1] or run.refill()]
@@ -150,6 +161,9 @@ class PriorityQueue:
             self.discard(items[0, -1], self._spill.page_items)
             yield items
 
+    def _per_run(self, count: int) -> int:
+        return 1 + 2 * count // len(self._runs)
+
     def _spilled(self, chunks: Iterable[np.ndarray]) -> _Run:
         step = self._spill.page_items
         pages = (items[:, at : at + step].T.ravel() for items in chunks for at in range(0, items.shape[1], step))
@@ -157,5 +171,6 @@ class PriorityQueue:
 
 
 def _in_order(parts: list[np.ndarray]) -> np.ndarray:
+    """Merge sorted parts. The stable sort is the one that profits from their order."""
     items = np.concatenate(parts, axis=1)
-    return items.take(items[0].argsort(kind="stable"), axis=1)
+    return items.take(items[0].argsort(kind="stable"), axis=1, mode="clip")

@@ -49,18 +49,22 @@ def remove_repeated_substrings(
             "order": F.coalesce("document.doc_id", F.lit(2**63 - 1)),
         }
     )
-    distinct = steps.store(copies.groupBy("group", "passage", "content").agg(F.min("order").alias("earliest")))
-    shards = math.ceil((distinct.agg(F.sum(F.length("content"))).first()[0] or 1) / shard_bytes)
+    distinct = copies.groupBy("group", "passage", "content").agg(F.min("order").alias("earliest"))
+    # A passage that is alone in its group shares nothing with any but its own copies.
+    distinct = steps.store(distinct.withColumn("alone", F.count("*").over(Window.partitionBy("group")) == 1))
+    contested = distinct.where(~F.col("alone"))
+    shards = math.ceil((contested.agg(F.sum(F.length("content"))).first()[0] or 1) / shard_bytes)
     repeats = steps.store(
-        distinct.repartition(shards, "group")
+        contested.repartition(shards, "group")
         .sortWithinPartitions("earliest")
         .select("passage", "earliest", F.concat("content", F.lit(_SEPARATOR)).alias("content"))
-        .mapInArrow(lambda batches: _repeats(batches, length, spill), f"passage binary, earliest bigint, spans {_SPANS}")
+        .mapInArrow(lambda shard: _repeats(shard, length, spill), f"passage binary, earliest bigint, spans {_SPANS}")
     )
+    judged = repeats.unionByName(distinct.where("alone").select("passage", "earliest"), allowMissingColumns=True)
     whole = F.array(F.struct(F.lit(0), F.length("content"))).cast(_SPANS)
     spans = (
         copies.select("document", "passage", "order", F.col("start").alias("offset"), whole.alias("whole"))
-        .join(repeats, "passage")
+        .join(judged, "passage")
         .select("document", "offset", F.inline(F.expr("if(order > earliest, whole, spans)")))
         .selectExpr("document", "offset + start AS start", "offset + end AS end")
     )

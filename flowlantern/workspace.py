@@ -33,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_locally(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flowlantern-")
+        folder = f"{tempfile.gettempdir()}/flowlantern-{uuid.uuid4().hex}"
+        files.make_transient_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

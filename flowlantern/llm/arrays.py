@@ -83,6 +83,25 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of unsigned ``hashes``, and the place of each hash among them.
+
+    Sorting values is much faster than sorting indexes, so each index rides in the low bits of its hash.
+    """
+    index_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes.astype(np.uint64) << np.uint64(64 - 8 * hashes.itemsize) & ~index_mask
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = np.bitwise_and(packed, index_mask, out=packed).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        moves = ordered.argsort(kind="stable")
+        order, ordered = order[moves], ordered[moves]
+    is_new, places = changes(ordered), np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), places.astype(np.int64)
+
+
 def tally(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     """The sum of the integer ``amounts`` for each of ``size`` places."""
     return np.bincount(places, amounts, size).astype(np.int64)
@@ -91,17 +110,16 @@ def tally(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
 class HashIndex:
     """Finds the few members of a small set among many hashes."""
 
-    _MASK = np.uint64(2**17 - 1)
-
     def __init__(self, members: np.ndarray):
         self._order = np.argsort(members)
         self._sorted = members[self._order]
-        self._maybe = np.zeros(int(self._MASK) + 1, bool)
-        self._maybe[members & self._MASK] = True
+        self._mask = np.uint64(2 ** max(17, len(members).bit_length() + 3) - 1)
+        self._maybe = np.zeros(int(self._mask) + 1, bool)
+        self._maybe[members & self._mask] = True
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``hashes`` that hold a member, and the number of the member at each."""
-        places = np.flatnonzero(self._maybe[(hashes & self._MASK).view(np.int64)])
+        places = np.flatnonzero(self._maybe[(hashes & self._mask).view(np.int64)])
         slots = np.searchsorted(self._sorted, hashes[places], "right") - 1
         found = self._sorted[slots] == hashes[places]
         return places[found], self._order[slots[found]]

@@ -130,7 +130,7 @@ def _scan(text: Tape, queue: PriorityQueue, mirror: int, spill: Spill, depth: in
         # A common prefix depends on the final order, so suffixes that carry one must all pass through the queue.
         batch = _next_batch(text, smallest, mirror, 0 if depth else _GENERATIONS, time, last_key)
         keys, values, buckets, times, followed = batch
-        queue.discard(keys[-1], count)
+        queue.discard(keys[-1])
         count = min(spill.page_items, 2 * count) if 2 * len(keys) > smallest.shape[1] else count // 2 + 1
         positions, common, carried = values & _LOW, values >> 32, 0
         inducers = np.flatnonzero((buckets >= 0) & ~followed)

@@ -3,7 +3,8 @@
 The *minimizer* of a string is the least hash among its substrings of a shorter, fixed length, so equal strings
 have equal minimizers. A census of all minimizers tells each block which of its own occur in another document too,
 and names a group for each: the region of the corpus where it was first seen. Consecutive strings of one group
-form a passage, so a long copy stays in one piece and goes where its original goes.
+form a passage, so a long copy stays in one piece and goes where its original goes. Each group then sheds the
+strings that are plainly unique.
 
 The more documents hold a minimizer, the smaller its regions are, which bounds the size of a group. The strings of
 the commonest minimizers each become a passage of their own, grouped by content, so that equal ones collapse.
@@ -19,7 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.llm.arrays import bounds_of, changes, eight_bytes, from_binaries, hash_pairs, mix, owners, ramp, tally
+from flowlantern.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    changes,
+    distinct_hashes,
+    eight_bytes,
+    from_binaries,
+    hash_pairs,
+    mix,
+    owners,
+    ramp,
+    tally,
+)
 from flowlantern.llm.blocks import Block, read_blocks, store_blocks, with_answers
 from flowlantern.llm.documents import KEY_TYPE, document_key
 from flowlantern.llm.parcels import PARCEL, address_of, receive, records_of, send, shard_of
@@ -31,6 +44,7 @@ GROUP_BYTES, CENSUS_BYTES = 2**22, 2**23
 # Places in a block are reported in units of so many bytes. No region, and no passage, spans more than the longest.
 _UNIT_BYTES, _LONGEST_BYTES = 2**7, 2**12
 _SIGHTING = np.dtype([("fingerprint", "<u4"), ("unit", "<u2"), ("documents", "<u2")])
+_PASSAGE = f"document {KEY_TYPE}, group bigint, start bigint, content binary"
 _UNSHARED, _BY_CONTENT = 0, 1
 _STRINGS_AT_ONCE = 2**15
 # Odd multipliers that spread eight bytes over a hash.
@@ -67,19 +81,23 @@ def shared_passages(docs: DataFrame, steps: Steps, length: int) -> DataFrame:
         run = owners(counts)
         starts = starts[run] + strides[run] * ramp(counts)
         ends = np.minimum(starts + strides[run], ends[run]) + length - 1
-        data = block.content["bytes"].tobytes()
         return pa.table(
             {
                 "document": block.rows.take(row[run]),
-                "start": starts - bounds_of(block.content["lengths"])[row[run]],
-                "content": pa.array([data[span] for span in map(slice, starts.tolist(), ends.tolist())], pa.binary()),
                 "group": groups[run].astype(np.int64),
+                **_excerpts(block.content["bytes"], bounds_of(block.content["lengths"])[row[run]], starts, ends),
             }
         )
 
+    def trim(shard: pa.Table) -> pa.Table:
+        return _trimmed(shard, length)
+
     groups = steps.store(blocks.mapInArrow(sight, PARCEL).groupBy("address").applyInArrow(_name_groups, PARCEL))
-    passages = with_answers(blocks, groups, cut, f"document {KEY_TYPE}, start bigint, content binary, group bigint")
-    group = F.when(F.col("group") == _BY_CONTENT, F.xxhash64("content")).otherwise(F.col("group"))
+    by_content = F.col("group") == _BY_CONTENT
+    shard = F.pmod(F.when(by_content, F.xxhash64("document")).otherwise(F.col("group")), F.lit(2 * shards))
+    passages = with_answers(blocks, groups, cut, _PASSAGE).withColumn("shard", shard)
+    passages = passages.groupBy("shard").applyInArrow(trim, _PASSAGE)
+    group = F.when(by_content, F.xxhash64("content")).otherwise(F.col("group"))
     passages = steps.store(passages.withColumn("group", group))
     steps.release(blocks, groups)
     return passages
@@ -93,7 +111,7 @@ def _encode_bytes(texts: pa.Array) -> dict[str, np.ndarray]:
 def _name_groups(shard: pa.Table) -> pa.Table:
     """Answer every sighting with its minimizer's group. A clash of fingerprints only adds needless passages."""
     sightings, blocks = receive(shard, _SIGHTING)
-    distinct, which = np.unique(sightings["fingerprint"], return_inverse=True)
+    distinct, which = distinct_hashes(sightings["fingerprint"])
     documents = tally(which, sightings["documents"], len(distinct))
     shared = np.flatnonzero(documents[which] > 1)
     minimizers, places = np.unique(which[shared], return_index=True)
@@ -122,23 +140,61 @@ def _minimizer_runs(block: Block, length: int) -> tuple[np.ndarray, ...]:
     starts = np.concatenate(places)
     ends, row = np.append(starts[1:], len(data) - length + 1), owners(np.diff(np.searchsorted(starts, bounds)))
     inside = np.flatnonzero(starts < limits[row])
-    distinct, which = np.unique(np.concatenate(values)[inside], return_inverse=True)
+    distinct, which = distinct_hashes(np.concatenate(values)[inside])
     return distinct, which, row[inside], starts[inside], ends[inside]
 
 
 def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes, the least hash among its substrings of about four fifths that length."""
     width = min(length, 8 * max(1, length // 10))
-    words = eight_bytes(data)[: len(data)] << np.uint64(8 * max(0, 8 - width))
-    words *= _SPREAD[0]
-    words ^= words >> np.uint64(29)
-    count = len(data) - width + 1
-    least = words[:count] * _SPREAD[1]
-    for offset in range(8, width, 8):
-        least += words[offset : offset + count]
-        least *= _SPREAD[1]
-    covered, window = 1, length - width + 1
+    least, covered, window = _string_hashes(data, width), 1, length - width + 1
     while covered < window:
         step = min(covered, window - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     return least
+
+
+def _string_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A quick hash of each string of ``width`` bytes."""
+    words = eight_bytes(data)[: len(data)] << np.uint64(8 * max(0, 8 - width))
+    words *= _SPREAD[0]
+    words ^= words >> np.uint64(29)
+    count = len(data) - width + 1
+    hashes = words[:count] * _SPREAD[1]
+    for offset in (min(offset, width - 8) for offset in range(8, width, 8)):
+        hashes += words[offset : offset + count]
+        hashes *= _SPREAD[1]
+    return hashes
+
+
+def _trimmed(passages: pa.Table, length: int) -> pa.Table:
+    """Whole groups of passages without the strings whose hash occurs only once, such as those around a copy."""
+    data, bounds = from_binaries(passages["content"], np.uint8)
+    is_start = np.ones(len(data), bool)
+    for back in range(1, length):
+        is_start[bounds[1:] - back] = False
+    hashes = []
+    for first in range(0, len(data) - length + 1, _STRINGS_AT_ONCE):
+        part = _string_hashes(data[first : first + _STRINGS_AT_ONCE + length - 1], length)
+        hashes.append(mix(part[is_start[first : first + len(part)]]))
+    ordered = np.concatenate(hashes)
+    ordered.sort()
+    is_new = changes(ordered)
+    single, keeps = HashIndex(ordered[is_new & np.roll(is_new, -1)]), [np.ones(len(part), bool) for part in hashes]
+    for keep, part in zip(keeps, hashes, strict=True):
+        keep[single.find(part)[0]] = False
+    is_start[is_start.copy()] = np.concatenate(keeps)
+    # The equals of a string that is grouped by its content lie in other shards.
+    is_start[bounds[:-1][passages["group"].to_numpy() == _BY_CONTENT]] = True
+    opens = changes(is_start)
+    opens[bounds[:-1]] = True
+    starts, lasts = (np.flatnonzero(edge & is_start) for edge in (opens, np.roll(opens, -1)))
+    row = np.searchsorted(bounds, starts, "right") - 1
+    excerpts = _excerpts(data, bounds[row] - passages["start"].to_numpy()[row], starts, lasts + length)
+    return pa.table({"document": passages["document"].take(row), "group": passages["group"].take(row), **excerpts})
+
+
+def _excerpts(data: np.ndarray, origins: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """The ``start`` and ``content`` of spans of ``data``, whose documents would begin at ``origins``."""
+    text, spans = data.tobytes(), map(slice, starts.tolist(), ends.tolist())
+    return {"start": starts - origins, "content": pa.array([text[span] for span in spans], pa.binary())}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -117,7 +118,7 @@ class PriorityQueue:
     """
 
     def __init__(self, spill: Spill, runs: Iterable[_Run] = ()):
-        self._spill, self._runs = spill, list(runs)
+        self._spill, self._runs, self._shown = spill, list(runs), 0
 
     def __bool__(self) -> bool:
         return bool(self._runs)
@@ -140,30 +141,29 @@ class PriorityQueue:
 
     def peek(self, count: int) -> np.ndarray:
         """Some of the smallest items, in order: at least one, and up to about twice ``count``."""
-        limit, count = 2**63 - 1, self._per_run(count)
+        self._shown = count
+        while True:
+            heads = [run.head[:, : self._shown] for run in self._runs]
+            go_on = (run.tape or run.head.shape[1] > self._shown for run in self._runs)
+            limit = min((head[0, -1] for head in itertools.compress(heads, go_on)), default=2**63 - 1)
+            heads = [head[:, : head[0].searchsorted(limit, "right")] for head in heads]
+            if self._shown == 1 or (total := sum(head.shape[1] for head in heads)) <= 2 * count:
+                return _in_order(heads)
+            self._shown = max(1, self._shown * count // total)
+
+    def discard(self, last_key: int) -> None:
+        """Remove the items up to ``last_key`` that ``peek`` has just shown."""
         for run in self._runs:
-            if run.tape or run.head.shape[1] > count:
-                limit = min(limit, run.head[0, :count][-1])
-        heads = [run.head[:, :count] for run in self._runs]
-        return _in_order([head[:, : head[0].searchsorted(limit, "right")] for head in heads])
-
-    def discard(self, last_key: int, count: int) -> None:
-        """Remove the items up to ``last_key`` that ``peek(count)`` has just shown."""
-        count = self._per_run(count)
-        for run in self._runs:
-            run.head = run.head[:, run.head[0, :count].searchsorted(last_key, "right") :]
+            run.head = run.head[:, run.head[0, : self._shown].searchsorted(last_key, "right") :]
         self._runs = [run for run in self._runs if run.head.shape[1] or run.refill()]
 
     def drain(self) -> Iterator[np.ndarray]:
         """Remove all items, in order."""
         while self:
             items = self.peek(self._spill.page_items)
-            self.discard(items[0, -1], self._spill.page_items)
+            self.discard(items[0, -1])
             yield items
 
-    def _per_run(self, count: int) -> int:
-        return 1 + 2 * count // len(self._runs)
-
     def _spilled(self, chunks: Iterable[np.ndarray]) -> _Run:
         step = self._spill.page_items
         pages = (items[:, at : at + step].T.ravel() for items in chunks for at in range(0, items.shape[1], step))

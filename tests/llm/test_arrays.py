@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flowlantern.llm.arrays import distinct_hashes
 from flowlantern.llm.parcels import pack, receive, send, unpack
 from flowlantern.llm.texts import row_ranges, word_hashes
 from tests.llm.corpora import words_of
@@ -27,6 +28,13 @@ def test_long_words_that_defeat_polynomial_hashes_differ():
     assert first != second
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_are_those_of_numpy_even_if_only_low_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    for found, expected in zip(distinct_hashes(hashes), np.unique(hashes, return_inverse=True), strict=True):
+        np.testing.assert_array_equal(found, expected)
+
+
 def test_packed_arrays_come_back_as_they_were():
     arrays = {
         "small": np.arange(300),

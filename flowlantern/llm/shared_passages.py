@@ -170,20 +170,7 @@ def _string_hashes(data: np.ndarray, width: int) -> np.ndarray:
 def _trimmed(passages: pa.Table, length: int) -> pa.Table:
     """Whole groups of passages without the strings whose hash occurs only once, such as those around a copy."""
     data, bounds = from_binaries(passages["content"], np.uint8)
-    is_start = np.ones(len(data), bool)
-    for back in range(1, length):
-        is_start[bounds[1:] - back] = False
-    hashes = []
-    for first in range(0, len(data) - length + 1, _STRINGS_AT_ONCE):
-        part = _string_hashes(data[first : first + _STRINGS_AT_ONCE + length - 1], length)
-        hashes.append(mix(part[is_start[first : first + len(part)]]))
-    ordered = np.concatenate(hashes)
-    ordered.sort()
-    is_new = changes(ordered)
-    single, keeps = HashIndex(ordered[is_new & np.roll(is_new, -1)]), [np.ones(len(part), bool) for part in hashes]
-    for keep, part in zip(keeps, hashes, strict=True):
-        keep[single.find(part)[0]] = False
-    is_start[is_start.copy()] = np.concatenate(keeps)
+    is_start = _repeated_strings(data, bounds, length)
     # The equals of a string that is grouped by its content lie in other shards.
     is_start[bounds[:-1][passages["group"].to_numpy() == _BY_CONTENT]] = True
     opens = changes(is_start)
@@ -194,6 +181,22 @@ def _trimmed(passages: pa.Table, length: int) -> pa.Table:
     return pa.table({"document": passages["document"].take(row), "group": passages["group"].take(row), **excerpts})
 
 
+def _repeated_strings(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """True where a string starts that lies inside its passage and shares its hash with another."""
+    inside = np.ones(len(data), bool)
+    for back in range(1, length):
+        inside[bounds[1:] - back] = False
+    firsts = range(0, len(data) - length + 1, _STRINGS_AT_ONCE)
+    parts = ((first, _string_hashes(data[first : first + _STRINGS_AT_ONCE + length - 1], length)) for first in firsts)
+    hashes = np.concatenate([mix(part[inside[first : first + len(part)]]) for first, part in parts])
+    ordered = np.sort(hashes)
+    is_new, is_repeated = changes(ordered), np.ones(len(hashes), bool)
+    is_repeated[HashIndex(ordered[is_new & np.roll(is_new, -1)]).find(hashes)[0]] = False
+    starts = np.zeros(len(data), bool)
+    starts[inside] = is_repeated
+    return starts
+
+
 def _excerpts(data: np.ndarray, origins: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
     """The ``start`` and ``content`` of spans of ``data``, whose documents would begin at ``origins``."""
     text, spans = data.tobytes(), map(slice, starts.tolist(), ends.tolist())

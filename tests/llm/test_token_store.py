@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from flowlantern.llm import token_store
 from flowlantern.llm.token_store import write_token_store
 from flowlantern.llm.wavelet_matrix import PAGE_BITS, WaveletMatrix, write_shard
 from tests.llm.corpora import documents, in_order, odd_rows, prose
@@ -71,6 +73,18 @@ def test_a_store_is_searched_in_place(store):
     assert in_order(store.occurrences(0).collect()) == in_order(expected)
 
 
+def test_files_of_a_task_that_died_do_not_count(spark, store, tmp_path, monkeypatch):
+    def die_once(*arguments):
+        write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(token_store, "write_shard", die_once)
+    again = write_token_store(documents(spark, ROWS), str(tmp_path))
+    assert len(list(tmp_path.glob("*.wm"))) > again.manifest().count()
+    assert in_order(again.documents().collect()) == in_order(store.documents().collect())
+
+
 def test_a_store_is_not_written_over(spark, store):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, ROWS), store.folder)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowlantern.llm import queries, queries_sql
+from flowlantern.llm.__main__ import main
 from flowlantern.llm.bpe import decode_documents
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import documents, in_order, prose, results
 from tests.llm.test_bpe import library_ids
+from tests.llm.test_substring_dedup import brute_force
 
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "best_inner_products"])
@@ -51,6 +53,18 @@ def test_held_out_toxic_texts_are_caught_and_clean_ones_left(spark, folder):
     assert flagged[1] > 0.8 and flagged[0] < 0.02
 
 
+def test_the_command_line_flags_exactly_the_documents_with_an_item(spark, folder, tmp_path):
+    main(["benchmark_contamination", folder, str(tmp_path)])
+    leaked = "SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) FROM documents d"
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("doc_id", "contaminated"), run_sql(leaked, folder))
+
+
+def test_substring_digests_equal_those_of_brute_force(spark, small_folder):
+    removed = brute_force(rows_of(run_sql("SELECT doc_id, text FROM documents", small_folder)), 50)
+    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in removed]
+    assert_same_rows(queries.deduplicated_substrings(spark, small_folder), expected)
+
+
 def write_tables(spark, folder, rows, labels, items) -> str:
     extra = {"n_chars": F.length("text").cast("long"), "toxicity": F.lit("mine"), "contaminated": F.lit("mine")}
     documents(spark, rows).withColumns(extra).write.parquet(f"{folder}/documents.parquet")

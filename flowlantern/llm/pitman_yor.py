@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlantern.llm.arrays import bounds_of, hash_pairs, ramp, tally
+from flowlantern.llm.arrays import bounds_of, distinct_hashes, hash_pairs, ramp, tally
 from flowlantern.llm.blocks import Block, encode_words, read_blocks, store_blocks, with_answers, words_of
 from flowlantern.llm.parcels import PARCEL, receive, records_of, send
 from flowlantern.llm.restaurants import ROUTES, SIGHTING, STATE, PitmanYor, Restaurants
@@ -42,8 +42,8 @@ def score_documents(
     - ``base_score``: the text's log10 probability under smoothed word frequencies;
     - ``score`` and ``perplexity``: that under the model, from each token's mean prediction over the samples.
 
-    A task holds the n-grams of about ``shard_tokens`` tokens. They are counted in ``passes`` shuffles, one after
-    the other, which divides the scratch space needed and leaves the result as it is.
+    A task holds the n-grams of about ``shard_tokens`` tokens. Counting and scoring each go in ``passes`` parts, one
+    after the other, which divides the scratch space needed and leaves the result as it is.
     """
     model, steps = model or PitmanYor(), Steps(docs.sparkSession, "pitman-yor")
     row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
@@ -72,8 +72,12 @@ def score_documents(
     sampled = seating.where(topic == STATE).unionByName(census.where(topic == ROUTES))
     answers = steps.store(sampled.groupBy("address").applyInArrow(answer, PARCEL))
     steps.release(seating, *counted)
-    scores = with_answers(blocks, answers, lambda block, parcels: _score(block, parcels, model, vocabulary), _SCORES)
-    scores = steps.store(scores)
+
+    def scored(part: int) -> DataFrame:
+        sides = (rows.where(F.pmod(F.hash(rows[0]), F.lit(passes)) == part) for rows in (blocks, answers))
+        return with_answers(*sides, lambda block, parcels: _score(block, parcels, model, vocabulary), _SCORES)
+
+    scores = union_by_name([steps.store(scored(part)) for part in range(passes)])
     steps.release(blocks, answers)
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(tokens).cast("long"), "perplexity": perplexity})
@@ -87,7 +91,7 @@ def _census(blocks: DataFrame, restaurants: Restaurants, part: int, passes: int)
             learned = block.rows.field("learned").to_numpy(zero_copy_only=False).repeat(block.content["lengths"] + 1)
             for length, (fits, context, parent, grams) in enumerate(_ngrams(block, restaurants.model.order)):
                 places = np.flatnonzero(fits & (restaurants.addresses(grams, length) % passes == part))
-                distinct, which = np.unique(grams[places], return_inverse=True)
+                distinct, which = distinct_hashes(grams[places])
                 example = np.empty(len(distinct), np.int64)
                 example[which] = places
                 counts = tally(which, learned[places], len(distinct))
@@ -125,7 +129,7 @@ def _score(block: Block, parcels: pa.Table, model: PitmanYor, vocabulary: int) -
         if length == 0:
             total = answers["occurrences"][0] + BASE_SMOOTHING * (vocabulary + 1)
         else:
-            which[fits] = np.unique(grams[fits], return_inverse=True)[1]
+            which[fits] = distinct_hashes(grams[fits])[1]
             contexts, context = shorter
             masses = np.broadcast_to(answers["mass"], (len(answers), model.samples))
             for sample, probability in enumerate(probabilities):

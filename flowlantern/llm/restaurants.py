@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from flowlantern.llm.arrays import hash_pairs, tally
+from flowlantern.llm.arrays import distinct_hashes, hash_pairs, tally
 from flowlantern.llm.parcels import address_of, keep, kept, receive, records_of, send, shard_of
 from flowlantern.llm.seating import draw_tables
 
@@ -95,7 +95,7 @@ class Restaurants:
         address = address_of(parcels)
         length = address // self.shards
         sightings, blocks = receive(parcels, SIGHTING)
-        grams, which = np.unique(hash_pairs(sightings["context"], sightings["parent"]), return_inverse=True)
+        grams, which = distinct_hashes(hash_pairs(sightings["context"], sightings["parent"]))
         occurrences = tally(which, sightings["count"], len(grams))
         repeated = np.flatnonzero(occurrences > 1)
         slots = occurrences.copy()
@@ -104,7 +104,7 @@ class Restaurants:
         example[which] = np.arange(len(which))
         examples = sightings[example[repeated]]
         linked = np.concatenate([examples["context"], examples["parent" if length > 1 else "context"]])
-        links, places = np.unique(linked, return_inverse=True)
+        links, places = distinct_hashes(linked)
         context, parent = np.split(places, 2)
         state = {"occurrences": occurrences[repeated], "links": links, "context": context, "parent": parent}
         if length < self.model.order:

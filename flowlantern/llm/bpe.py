@@ -77,12 +77,16 @@ class Merges:
     def __init__(self, spec: dict):
         vocabulary = spec["model"]["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
-        self._rank_of = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}.get
+        # For each left symbol, the rank of its merge with each right one. The last entry is that of ``_NONE``.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
         self._merged = [vocabulary[left + right] for left, right in pairs]
         self._byte_ids = {byte: vocabulary[character] for character, byte in byte_characters().items()}
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._words_are_plain = not any(map(str.isalpha, self._special_ids))
         self._word = regex.compile(_WORD)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
@@ -91,6 +95,8 @@ class Merges:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
+        if text.isascii() and text.removeprefix(" ").isalpha() and self._words_are_plain:
+            return self.merge(text.encode())
         ids = []
         for part in self._specials.split(text):
             if part in self._special_ids:
@@ -103,28 +109,32 @@ class Merges:
     def merge(self, word: bytes) -> list[int]:
         """Apply the merge of lowest rank, leftmost first, until none is left. It takes O(n log n) steps.
 
-        Queue entries are not withdrawn when a neighbour changes. One is stale, and skipped, if the pair now at
-        its place no longer has its rank.
+        A queue entry is a rank and a place in one number. It is not withdrawn when a neighbour changes, but is
+        stale, and skipped, if the pair now at its place no longer has its rank.
         """
-        rank_of = self._rank_of
+        ranks, merged_by = self._ranks, self._merged
         symbols = [*map(self._byte_ids.__getitem__, word), _NONE]
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        ranks = map(rank_of, zip(symbols, symbols[1:], strict=False))
-        queue = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
+        queue = [
+            rank << 32 | place
+            for place in range(len(word) - 1)
+            if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
+        ]
         heapify(queue)
         while queue:
-            rank, place = heappop(queue)
+            entry = heappop(queue)
+            rank, place = entry >> 32, entry & 0xFFFFFFFF
             partner = after[place]
-            if rank_of((symbols[place], symbols[partner])) != rank:
+            if ranks[symbols[place]].get(symbols[partner]) != rank:
                 continue
-            symbols[place] = merged = self._merged[rank]
+            symbols[place] = merged = merged_by[rank]
             symbols[partner] = _NONE
             left, right = before[place], after[partner]
             after[place], before[right] = right, place
-            if (rank := rank_of((symbols[left], merged))) is not None:
-                heappush(queue, (rank, left))
-            if (rank := rank_of((merged, symbols[right]))) is not None:
-                heappush(queue, (rank, place))
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
+                heappush(queue, rank << 32 | left)
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(queue, rank << 32 | place)
         return [symbol for symbol in symbols if symbol != _NONE]
 
     def _words(self, text: str) -> list[str]:

@@ -87,11 +87,16 @@ class PieceEncoder:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """True before a space that touches a visible ASCII character, and between an ASCII letter and a closing mark."""
+    """True before a space that touches a visible character, and between a letter and a closing mark.
+
+    Only ASCII and Latin-1 characters are recognised; other text simply gives longer pieces.
+    """
     is_cut = np.zeros(len(data) + 1, bool)
     visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_cut[1:-1] = space[1:] & visible[:-1]
+    # All characters with this lead byte are letters, except the signs for times and divided by.
+    letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+    is_cut[1:-1] = space[1:] & (visible | letter)[:-1]
     is_cut[:-2] |= space[:-1] & visible[1:]
     after_word = np.flatnonzero(letter[:-1] & visible[1:] & ~letter[1:]) + 1
     is_cut[after_word[np.isin(data[after_word], list(_CLOSING_MARKS))]] = True

@@ -18,6 +18,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, results
 LIBRARY = Tokenizer.from_str(read_tokenizer())
 MERGES = Merges(json.loads(read_tokenizer()))
 AWKWARD = [" ", "  ", "\n", " ", "　", "\x1c", "\x85", "'", "'s", "'ll", "a", "the", "é", "1", ".", "!!", "$"]
+AWKWARD += ["×", "÷", "ß"]
 
 
 def library_ids(text: str | None) -> list[int]:

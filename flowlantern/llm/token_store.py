@@ -26,8 +26,11 @@ from flowlantern.sources import files
 
 _SHARD = "shard bigint, file string, n_documents bigint, n_tokens bigint"
 _PIECES_PER_PHRASE, _PHRASES_PER_CALL = 64, 32
-# A larger task fills its shards, and meets fewer new pieces per byte.
-_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+# A larger task fills its shards, and meets fewer new pieces per byte. Small batches keep its memory low.
+_LARGE_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 _DOCUMENTS_PER_BATCH = 512
 
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlantern.llm.bpe import encode_documents
-from flowlantern.llm.decontamination import flag_contamination
+from flowlantern.llm.decontamination import WINDOW_TOKENS, flag_contamination
 from flowlantern.llm.jaccard_join import drop_near_duplicates
 from flowlantern.llm.line_dedup import remove_repeated_lines
 from flowlantern.llm.queries import TOXIC_FROM, read_table
@@ -45,8 +45,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or with other numbers, names and units."""
-    flagged = flag_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, verbatim or with other numbers, names and units.
+
+    Line deletion may leave only the ends of an item's later copies, so these count, as does one verbatim window.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    flagged = flag_contamination(_shielded(docs), benchmark, verbatim_tokens=WINDOW_TOKENS, match_ends=True)
     return _unshielded(flagged.where(~F.col("contaminated")), docs)
 
 

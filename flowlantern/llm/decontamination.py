@@ -2,7 +2,8 @@
 
 Both sides become templates, and windows of template tokens are joined by their hashes. The windows that place
 an item at the same offset in a document form an alignment. It counts if its slots are consistent, that is, if
-values that repeat in the item repeat in the document and different values stay different.
+values that repeat in the item repeat in the document and different values stay different. A window whose slots
+are unchanged is verbatim, and counts whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from flowlantern.llm.texts import decoded, text_slices
 from flowlantern.operators.joins import attach
 from flowlantern.workspace import Steps
 
+WINDOW_TOKENS = 8
+
 # The size of the Bloom filter that keeps most windows of the corpus out of the join: 4 MiB for any benchmark.
 _FILTER_BITS = 2**25
 _WINDOW = "window bigint, place bigint, slots array<bigint>"
@@ -30,31 +33,40 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     *,
-    window: int = 8,
+    window: int = WINDOW_TOKENS,
     min_item_tokens: int = 6,
     min_coverage: float = 0.5,
     enough_tokens: int = 20,
+    verbatim_tokens: int = 13,
     min_consistency: float = 0.75,
+    match_ends: bool = False,
 ) -> DataFrame:
     """One row for each ``document`` and ``item_id`` of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     A document contains an item if its consistent alignments cover ``min_coverage`` of the item's tokens, or
     ``enough_tokens`` of them. The consistency of an alignment is the number of distinct slot values on the side
     that has fewer, divided by the number of distinct pairs of values: 1 for a one-to-one renaming.
+    It also contains an item, however long, if verbatim windows cover ``verbatim_tokens`` of it.
+
+    ``match_ends`` is for texts that have lost their repeated lines: an item's first and last line in a row then count
+    as the whole item, if they are verbatim.
 
     Further columns are ``doc_id``, ``coverage``, and ``reparameterised``, which is true if slots were filled anew.
     An item shorter than ``window`` must occur whole. Null and empty items, and those with fewer than
     ``min_item_tokens`` tokens, are too unspecific to match.
     """
     steps = Steps(docs.sparkSession, "decontamination")
-    items = steps.store(_item_windows(benchmark, window, min_item_tokens))
+    items = steps.store(_item_windows(benchmark, window, min_item_tokens, match_ends))
     hits = steps.store(_document_windows(docs, items))
-    matches = attach(hits, items, ["window"], spread_by="document")
+    verbatim = F.col("item_slots") == F.col("slots")
+    matches = attach(hits, items, ["window"], spread_by="document").where(F.col("whole") | verbatim)
     filled = F.filter("bindings", lambda binding: binding["item_slots"] != 0)
+    places = F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
     alignments = (
         matches.groupBy("document", "item_id", "form", "item_tokens", F.col("place") - F.col("item_place"))
         .agg(
-            _union(F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)).alias("covered"),
+            _union(places).alias("covered"),
+            _union(F.when(verbatim, places)).alias("unchanged"),
             F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("bindings"),
         )
         .withColumn("bindings", filled)
@@ -63,11 +75,16 @@ def find_contamination(
     pairs = F.transform("bindings", lambda binding: F.xxhash64(binding))
     consistent = F.least(_kinds(old), _kinds(new)) >= min_consistency * _kinds(pairs)
     found = (
-        alignments.where(consistent)
+        alignments.withColumn("consistent", consistent)
+        .where(F.col("consistent") | (F.size("unchanged") > 0))
         .groupBy("document", "item_id", "form", "item_tokens")
-        .agg(F.size(_union(F.col("covered"))).alias("tokens"), F.bool_or(old != new).alias("reparameterised"))
+        .agg(
+            F.size(_union(F.when(F.col("consistent"), F.col("covered")).otherwise(F.col("unchanged")))).alias("tokens"),
+            (F.size(_union(F.col("unchanged"))) >= verbatim_tokens).alias("quoted"),
+            F.bool_or(F.col("consistent") & (old != new)).alias("reparameterised"),
+        )
         .withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-        .where((F.col("coverage") >= min_coverage) | (F.col("tokens") >= enough_tokens))
+        .where(F.col("quoted") | (F.col("coverage") >= min_coverage) | (F.col("tokens") >= enough_tokens))
         .groupBy("document", "item_id")
         .agg(F.max(F.struct("coverage", (~F.col("reparameterised")).alias("verbatim"))).alias("best"))
     )
@@ -103,7 +120,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: float)
     return with_findings(docs, findings, columns, few=True)
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, match_ends: bool) -> DataFrame:
     """The windows of two forms of each item: as written, and in lower case for copies that lost their capitals."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +133,13 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFra
                 places = np.flatnonzero(np.repeat(widths == width, lengths)[: len(hashes)])
                 yield _window_rows(items, templates, hashes, places, width)
 
-    forms = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
-    schema = f"item_id {dict(forms.dtypes)['item_id']}, form bigint, item_tokens bigint, {_WINDOW}"
-    found = forms.select("item_id", F.xxhash64("text").alias("form"), text_bytes()).mapInArrow(windows, schema)
+    texts = benchmark.select("item_id", F.lit(True).alias("whole"), "text")
+    if match_ends:
+        ends = F.regexp_replace("text", r"(?s)\n.*\n", "\n")
+        texts = texts.union(benchmark.where(ends != F.col("text")).select("item_id", F.lit(False), ends))
+    forms = texts.withColumn("text", F.explode(F.array("text", F.lower("text")))).distinct()
+    schema = f"item_id {dict(forms.dtypes)['item_id']}, whole boolean, form bigint, item_tokens bigint, {_WINDOW}"
+    found = forms.select("item_id", "whole", F.xxhash64("text").alias("form"), text_bytes()).mapInArrow(windows, schema)
     return found.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
 
 

@@ -33,6 +33,10 @@ CASES = {
     "short item": (f"Please {SHORT}.", [3], False),
     "at the end of a long text": (f"{prose(4, 60_000)} {PASSAGE} {ORIGINAL}", [1, 2], False),
     "only numbers": ("7 + 8 = 9, 1; 2 3", [], False),
+    "short excerpt of a long item": (" ".join(PASSAGE.split()[40:53]), [2], False),
+    "short excerpt with its values": (" ".join(ORIGINAL.split()[:14]), [1], False),
+    "short excerpt with other values": (" ".join(RENAMED.split()[:16]), [], False),
+    "excerpt among inconsistent slots": (" ".join(ORIGINAL.split()[:13] + SCRAMBLED.split()[13:]), [1], False),
 }
 
 

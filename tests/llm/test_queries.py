@@ -89,5 +89,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert results(found, "doc_id", "decoded", "n_chars", "toxicity", "contaminated") == in_order(expected)
 
 
+def test_the_pipeline_drops_copies_of_an_item_that_lost_their_inner_line(spark, tmp_path):
+    clean = [(number, prose(number, 70)) for number in range(5)]
+    items = [(end, f"{prose(500 + end, 6)}\n{prose(600 + end, 29)}\n{prose(700 + end, end)}") for end in (3, 8, 13)]
+    leaks = [
+        (doc_id, f"{prose(doc_id, 60)} {item} {prose(100 + doc_id, 60)}")
+        for doc_id, (_, item) in enumerate(2 * items, 10)
+    ]
+    leaks.append((20, f"{prose(20, 60)} {items[1][1].splitlines()[-1]}"))
+    folder = write_tables(spark, tmp_path, [*clean, *leaks], [(doc_id, 0) for doc_id, _ in clean], items)
+    assert results(decode_documents(corpus_pipeline.run(spark, folder)), "doc_id", "decoded") == clean
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []

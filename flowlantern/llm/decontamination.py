@@ -53,11 +53,12 @@ def find_contamination(
 
     Further columns are ``doc_id``, ``coverage``, and ``reparameterised``, which is true if slots were filled anew.
     An item shorter than ``window`` must occur whole. Null and empty items, and those with fewer than
-    ``min_item_tokens`` tokens, are too unspecific to match.
+    ``min_item_tokens`` words and numbers, are too unspecific to match. An item that is so short only as a template,
+    and a window of more than two thirds slots, match only with their own values.
     """
     steps = Steps(docs.sparkSession, "decontamination")
     items = steps.store(_item_windows(benchmark, window, min_item_tokens, match_ends))
-    hits = steps.store(_document_windows(docs, items))
+    hits = steps.store(_document_windows(docs, items, min(window, min_item_tokens)))
     verbatim = F.col("item_slots") == F.col("slots")
     matches = attach(hits, items, ["window"], spread_by="document").where(F.col("whole") | verbatim)
     filled = F.filter("bindings", lambda binding: binding["item_slots"] != 0)
@@ -127,9 +128,9 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, match_ends
         for rows, templates in _templates(batches):
             lengths = np.diff(templates.bounds)
             items = rows.append_column("item_tokens", pa.array(lengths))
-            widths = np.where(lengths < min_tokens, 0, np.minimum(lengths, window))
+            widths = np.where(templates.word_counts < min_tokens, 0, np.minimum(lengths, window))
             for width in np.unique(widths[widths > 0]).tolist():
-                hashes = templates.windows(width)
+                hashes = templates.windows(width, exact=width < min(window, min_tokens))
                 places = np.flatnonzero(np.repeat(widths == width, lengths)[: len(hashes)])
                 yield _window_rows(items, templates, hashes, places, width)
 
@@ -143,7 +144,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, match_ends
     return found.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
 
 
-def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _document_windows(docs: DataFrame, items: DataFrame, exact_below: int) -> DataFrame:
     """The windows of all documents that may be among those of ``items``."""
     widths = [width for (width,) in items.select(F.size("item_slots")).distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
@@ -155,7 +156,7 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, templates in _templates(batches):
             for width in widths:
-                hashes = templates.windows(width)
+                hashes = templates.windows(width, exact=width < exact_below)
                 places = np.flatnonzero(is_set(hashes))
                 yield _window_rows(rows, templates, hashes, places[is_set(hashes[places] >> np.uint64(32))], width)
 

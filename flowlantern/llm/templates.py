@@ -37,21 +37,34 @@ _GAP, _LETTER, _DIGIT, _SIGN, _POINT = range(5)
 
 @dataclass(frozen=True)
 class Templates:
-    """The tokens of some texts, cut apart at ``bounds``. ``values`` hashes what fills a slot, and is 0 elsewhere."""
+    """The tokens of some texts, cut apart at ``bounds``. ``values`` hashes what fills a slot, and is 0 elsewhere.
+
+    ``word_counts`` has the length of each text before the names or numbers in a row were joined.
+    """
 
     tokens: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
+    word_counts: np.ndarray
+
+    def windows(self, width: int, *, exact: bool = False) -> np.ndarray:
+        """The hash of the ``width`` tokens from each place on, whether or not they are ``usable``.
 
-    def windows(self, width: int) -> np.ndarray:
-        """The hash of the ``width`` tokens from each place on, whether or not they are ``usable``."""
-        return hash_windows(self.tokens, width)
+        A window of more than two thirds slots says little without their values, so its hash includes them.
+        With ``exact``, every hash does.
+        """
+        hashes = hash_windows(self.tokens, width)
+        slots_before = np.concatenate([[0], np.cumsum(self.values != 0)])
+        valued = np.flatnonzero(exact | (3 * (slots_before[width:] - slots_before[: len(hashes)]) > 2 * width))
+        for offset in range(width):
+            hashes[valued] = hash_pairs(hashes[valued], self.values[valued + offset])
+        return hashes
 
     def usable(self, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of windows at ``places``, those inside one text of which a third is no slot: place, text and values."""
+        """Of windows at ``places``, those inside one text: place, text and values."""
         text = np.searchsorted(self.bounds, places, "right") - 1
         values = self.values[places[:, None] + np.arange(width)]
-        good = (places + width <= self.bounds[text + 1]) & (3 * (values == 0).sum(1) >= width)
+        good = places + width <= self.bounds[text + 1]
         return places[good], text[good], values[good]
 
 
@@ -83,7 +96,8 @@ class Canonicaliser:
         points, bounds = joined_characters(texts)
         starts, ends, classes = self._tokenize(points)
         words = hash_spans(self._unicode.caseless(points), starts, ends)
-        kinds = self._kinds(words, classes, points[starts], points[starts + 1], np.searchsorted(starts, bounds))
+        openers = np.searchsorted(starts, bounds)
+        kinds = self._kinds(words, classes, points[starts], points[starts + 1], openers)
         slots = np.flatnonzero(kinds >= _NUMBER)
         goes_on = (slots > 0) & (kinds[slots] == kinds[slots - 1]) & (starts[slots] == ends[slots - 1] + 1)
         goes_on &= np.isin(points[starts[slots] - 1], list(b" -\n")) & ~np.isin(starts[slots], bounds)
@@ -94,7 +108,7 @@ class Canonicaliser:
         typed = np.flatnonzero(kinds >= _PRONOUN)
         words[typed] = mix(kinds[typed].astype(np.uint64))
         kept = np.delete(np.arange(len(words)), slots[goes_on])
-        return Templates(words[kept], values[kept], np.searchsorted(starts[kept], bounds))
+        return Templates(words[kept], values[kept], np.searchsorted(starts[kept], bounds), np.diff(openers))
 
     def _tokenize(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         classes = self._class_of[points]

@@ -67,6 +67,21 @@ def test_rows_that_share_an_id_are_judged_apart_also_without_broadcasts(spark, n
     assert flagged(spark, rows, [(None, PASSAGE)]) == expected
 
 
+def test_items_that_are_mostly_numbers_match_with_their_own_values_only(spark):
+    def questions(first):
+        numbers = [str(number) for number in range(first, first + 16)]
+        return [
+            "What is {} + {} * {} - {} / {} + {} * {}?".format(*numbers),
+            f"Sort the following numbers: {', '.join(reversed(numbers))}",
+            f"Find the median: {' '.join(numbers)}",
+        ]
+
+    rows = list(enumerate(f"{prose(5, 20)} {text} {prose(6, 20)}" for text in questions(12) + questions(40)))
+    expected = [(0, True, [0], False), (1, True, [1], False), (2, True, [2], False)]
+    expected += [(doc_id, False, [], False) for doc_id in (3, 4, 5)]
+    assert flagged(spark, rows, list(enumerate(questions(12)))) == expected
+
+
 def test_empty_tables(spark):
     assert flagged(spark, [], ITEMS) == []
     assert flagged(spark, [(1, ORIGINAL)], []) == [(1, False, [], False)]

@@ -15,7 +15,7 @@ from flowlantern.llm.bpe import encode_documents
 from flowlantern.llm.decontamination import WINDOW_TOKENS, flag_contamination
 from flowlantern.llm.jaccard_join import drop_near_duplicates
 from flowlantern.llm.line_dedup import remove_repeated_lines
-from flowlantern.llm.queries import TOXIC_FROM, read_table
+from flowlantern.llm.queries import BOILERPLATE_FROM, TOXIC_FROM, read_table
 from flowlantern.llm.toxicity import learn_toxicity, score_toxicity
 from flowlantern.session import build_session
 from flowlantern.workspace import Steps
@@ -31,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines and correct ``n_chars``. Drop documents that this leaves blank."""
     was_cut = F.col("n_removed_lines") > 0
-    left = remove_repeated_lines(_shielded(docs)).where(~was_cut | F.col("text").rlike(r"\S"))
+    cut = remove_repeated_lines(_shielded(docs), boilerplate_from=BOILERPLATE_FROM)
+    left = cut.where(~was_cut | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(was_cut, length).otherwise(F.col("others.n_chars"))

@@ -20,13 +20,18 @@ from flowlantern.workspace import Steps
 _BLANKS = " \t\r\x0b\x0c"
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, *, min_lines: int = 3, min_chars: int = 20, boilerplate_from: int | None = None
+) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier: under a smaller id, or further up.
 
     A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so a short line such as a closing brace
     goes only as part of a longer repeat. Lines end at line feeds and are compared without the white space around
     them. Blank lines neither count in a run nor break it, and go if they lie inside one.
 
+    With ``boilerplate_from``, a run of any length also counts if each of its lines occurs in so many documents.
+    That suits prose, but would take the closing braces out of source code.
+
     Adds ``n_lines`` (before), ``n_removed_lines`` and ``removed_runs``, the ``first`` and ``last`` line of each
     maximal deleted run, from 0. A null text stays null and has no lines, like an empty one. A row that is listed
     twice is one document, and no copy of itself.
@@ -34,16 +39,23 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     steps = Steps(docs.sparkSession, "line-dedup")
-    stretches = _stretches(docs, steps)
+    stretches = _stretches(docs, steps, 0 if boilerplate_from is None else min_chars)
     is_original = F.col("stretch") == F.col("original")
     repeats = _repeated_runs(suffix_array(stretches.where(is_original), steps), steps, min_lines)
     whole = F.array(F.struct(F.lit(0).alias("place"), F.size("symbols").alias("depth")))
+    # A copy of few lines may not count as a whole, while a part of it does.
+    parts = F.expr(
+        "flatten(transform(lines, (line, place) -> transform("
+        "sequence(1, size(lines) - place), depth -> named_struct('place', place, 'depth', depth))))"
+    )
+    runs = F.when(is_original, F.col("runs")).when(F.size("lines") < min_lines, parts).otherwise(whole)
     chars = F.aggregate("run.width", F.lit(0).cast("long"), lambda total, width: total + width)
+    is_boilerplate = F.lit(False) if boilerplate_from is None else F.array_min("run.holders") >= boilerplate_from
     removed = steps.store(
         stretches.join(repeats, "stretch", "left")
-        .withColumn("runs", F.when(is_original, F.col("runs")).otherwise(whole))
+        .withColumn("runs", runs)
         .selectExpr("document", "explode(transform(runs, run -> slice(lines, run.place + 1, run.depth))) AS run")
-        .where((F.size("run") >= min_lines) | (chars >= min_chars))
+        .where((F.size("run") >= min_lines) | (chars >= min_chars) | is_boilerplate)
         .groupBy("document")
         .agg(F.flatten(F.collect_list(F.sequence(F.array_min("run.number"), F.array_max("run.number")))).alias("all"))
         .select("document", F.sort_array(F.array_distinct("all")).alias("numbers"))
@@ -57,11 +69,12 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int
     return with_findings(docs, removed, columns).withColumns(_without(F.col(lines), F.col(gone))).drop(lines, gone)
 
 
-def _stretches(docs: DataFrame, steps: Steps) -> DataFrame:
+def _stretches(docs: DataFrame, steps: Steps, short_below: int) -> DataFrame:
     """The maximal runs of lines that occur more than once, numbered in corpus order as ``stretch``.
 
     Each has its ``document``, the ``number`` and ``width`` of its ``lines``, their ids as ``symbols``, and the first
     stretch with the same symbols as ``original``. Lines and stretches are compared by 128-bit fingerprints.
+    A line narrower than ``short_below`` has the number of documents that hold it as ``holders``; others have 0.
     """
 
     def describe(line: Column, number: Column) -> Column:
@@ -72,13 +85,16 @@ def _stretches(docs: DataFrame, steps: Steps) -> DataFrame:
     keyed = docs.select(document_key().alias("document"), "text")
     lines = steps.store(keyed.select("document", F.posexplode(described)).select("document", "pos", "col.*"))
     shared = lines.groupBy("high", "low").count().where("count > 1").drop("count")
+    short = lines.where(F.col("width") < short_below)
+    holders = short.groupBy("high", "low").agg(F.count_distinct("document").alias("holders"))
+    shared = shared.join(holders, ["high", "low"], "left").fillna(0, ["holders"])
     symbols = shared.sortWithinPartitions("high", "low").withColumn("symbol", F.monotonically_increasing_id())
     repeated = attach(lines, symbols, ["high", "low"], spread_by="document")
     gaps = F.col("pos") - F.dense_rank().over(Window.partitionBy("document").orderBy("pos"))
     found = steps.store(
         repeated.withColumn("gaps", gaps)
         .groupBy("document", "gaps")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "width", "symbol"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("number", "width", "symbol", "holders"))).alias("lines"))
     )
     ordered = with_ascending_number(found, ["document", "gaps"], "stretch").withColumn("symbols", F.col("lines.symbol"))
     ordered = steps.store(ordered.withColumn("content", fingerprint("symbols")).select(*ordered.columns, "content.*"))

@@ -23,6 +23,8 @@ from flowlantern.workspace import work_folder
 
 TOXIC_FROM = 0.5
 QUERY_EVERY = 50
+# A line that so many documents hold is boilerplate, however short it is.
+BOILERPLATE_FROM = 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,7 +55,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that came earlier in the corpus, and where those were."""
-    return remove_repeated_lines(_texts(spark, folder))
+    return remove_repeated_lines(_texts(spark, folder), boilerplate_from=BOILERPLATE_FROM)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,19 @@ def test_exactly_the_later_copies_go(spark, min_lines, min_chars):
     assert results(found, "doc_id", "text", "n_removed_lines", "removed_runs") == in_order(expected)
 
 
+def test_short_lines_go_if_enough_documents_hold_them(spark):
+    cases = [
+        (1, "first\nMenu\nHome\nrare", "first\nMenu\nHome\nrare"),
+        (2, "Menu\n\nHome\nsecond", "second"),
+        (3, "third\nMenu\n\nHome", "third"),
+        (4, "Home\nrare\nfourth\nHome\nrare", "rare\nfourth\nrare"),
+        (4, "Home\nrare\nfourth\nHome\nrare", "rare\nfourth\nrare"),
+        (5, "}\na\n}\nb\n}\nc\n}", "}\na\n}\nb\n}\nc\n}"),
+    ]
+    found = remove_repeated_lines(documents(spark, [case[:2] for case in cases]), boilerplate_from=3)
+    assert results(found, "doc_id", "text") == [(doc_id, left) for doc_id, _, left in cases]
+
+
 def test_odd_rows_and_a_copy_of_very_many_lines(spark):
     many = "\n".join(map(str, range(20_000)))
     rows = [*odd_rows(), (1, many), (2, f"new\n{many}")]

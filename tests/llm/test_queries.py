@@ -101,5 +101,16 @@ def test_the_pipeline_drops_copies_of_an_item_that_lost_their_inner_line(spark,
     assert results(decode_documents(corpus_pipeline.run(spark, folder)), "doc_id", "decoded") == clean
 
 
+@pytest.mark.parametrize("as_stage", [False, True])
+def test_only_the_first_copy_of_short_boilerplate_stays(spark, tmp_path, as_stage):
+    rows = [(number, f"{prose(number, 9)}\nRead more.") for number in range(12)]
+    folder = write_tables(spark, tmp_path, rows, [], [])
+    if as_stage:
+        found = corpus_pipeline.drop_repeated_lines(spark, queries.read_table(spark, folder, "documents"), folder)
+    else:
+        found = queries.deduplicated_lines(spark, folder)
+    assert [row.doc_id for row in found.collect() if "Read more." in row.text] == [0]
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []

@@ -6,6 +6,8 @@ import json
 import math
 from collections import Counter
 from itertools import pairwise
+from threading import Barrier
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from flowlantern.catalog import FEATURES
 from flowlantern.jobs import training
+from flowlantern.models import validation
 from flowlantern.models.export import export_forest
 from flowlantern.models.saved_forest import NODE_TYPES, impurity_importances, load_forest
 from flowlantern.models.training import ForestSpec, NoTrainingRowsError, TrainedForest, fit_forest, fit_scaled_forest
@@ -189,6 +192,19 @@ def test_cross_validation_tests_each_real_flow_once(spark, folder, usable):
     assert folds.mean_f1[0] >= 0.7
 
 
+def test_folds_of_deep_forests_are_fitted_side_by_side(spark, monkeypatch):
+    both_started = Barrier(2, timeout=30)
+
+    def fit(*_):
+        both_started.wait()
+        return SimpleNamespace(score=lambda fold: fold.withColumn("prediction", fold.target))
+
+    monkeypatch.setattr(validation, "fit_balanced_forest", fit)
+    labelled, settings = spark.range(300_000).selectExpr("id AS flow_id", "double(id % 2) AS target"), spark.conf.getAll
+    assert rows_of(validation.cross_validate(labelled, folds=2).select("fold", "tp")) == [(0, 75_000), (1, 75_000)]
+    assert spark.conf.getAll == settings
+
+
 def test_files_are_dealt_to_folds_by_name_and_classified_unseen(spark, folder, usable):
     files = queries.validate_on_unseen_files(spark, folder).toPandas().sort_values("source_file")
     sizes = files.benign_rows + files.attack_rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from flowlantern.functions.vectors import from_matrix, to_matrix
 from flowlantern.jobs import training
-from flowlantern.operators import neighbours
+from flowlantern.operators import cell_geometry, neighbours
 from flowlantern.operators.balancing import balance, minority_neighbours, synthetic_flows
 from flowlantern.operators.neighbours import NeighbourSearch
 from flowlantern.operators.profiling import class_sizes
@@ -50,6 +51,17 @@ def z_scored_attacks(folder: str) -> tuple[np.ndarray, np.ndarray, int]:
     return usable["flow_id"].to_numpy()[is_attack], scores[is_attack], int((~is_attack).sum())
 
 
+def visitors_and_pivots(count: int, pivot_count: int, radius: float) -> tuple[pa.Table, pa.Table]:
+    """Rows of one cell that reach as far as ``radius``, and the pivots that cut it."""
+    random = np.random.default_rng(5)
+
+    def points(size: int, **constants: float) -> pa.Table:
+        columns = {"id": np.arange(size), "vector": from_matrix(random.normal(size=(size, 76)))}
+        return pa.table(columns | {name: np.full(size, value) for name, value in constants.items()})
+
+    return points(count, cell=0, gap=0.0, from_pivot=0.0, radius=radius), points(pivot_count, cell=0, extent=np.inf)
+
+
 @pytest.fixture(scope="module")
 def awkward_points() -> np.ndarray:
     """Heavy tails, a third of all points equal, and a tight cluster far from the rest."""
@@ -80,6 +92,27 @@ def test_a_cell_that_will_not_divide_is_dealt_by_id(spark, awkward_points, monke
     np.testing.assert_allclose(*search(spark, awkward_points, NeighbourSearch(max_cell_rows=150)), rtol=1e-9)
 
 
+def test_rows_that_reach_every_cell_are_routed_in_little_memory():
+    visitors, pivots = visitors_and_pivots(5_000, 256, radius=np.inf)
+    visits, held = np.zeros((5_000, 256), int), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for piece in cell_geometry.route(visitors, pivots, reach=0.5):
+            assert pa.total_allocated_bytes() - held + tracemalloc.get_traced_memory()[1] < 20e6
+            np.add.at(visits, (piece["id"].to_numpy(), piece["cell"].to_numpy()), 1)
+    finally:
+        tracemalloc.stop()
+    assert (visits == 1).all()
+
+
+def test_a_task_routes_through_all_levels_in_one_python_process(spark):
+    visitors, pivots = map(spark.createDataFrame, visitors_and_pivots(10, 3, radius=np.inf))
+    settings = NeighbourSearch()
+    routed = settings._route(visitors, [neighbours._Level(pivots, settings)] * 3)
+    assert routed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert_same_rows(routed.groupBy("cell").count(), [(0, 10), (1, 30), (2, 30)])
+
+
 def test_minority_neighbours_come_from_several_cells_and_are_nearly_all_true(spark, folder, monkeypatch):
     cut_into_cells, cells = NeighbourSearch._cut_into_cells, []
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,15 @@ def test_a_task_routes_through_all_levels_in_one_python_process(spark):
     assert_same_rows(routed.groupBy("cell").count(), [(0, 10), (1, 30), (2, 30)])
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_shard_that_is_joined_to_its_pivots_cannot_fan_out_beyond_a_task(spark, monkeypatch):
+    visitors, pivots = map(spark.createDataFrame, visitors_and_pivots(10, 3, radius=np.inf))
+    settings, sharding = NeighbourSearch(), Mock(wraps=neighbours.apply_in_shards)
+    monkeypatch.setattr(neighbours, "apply_in_shards", sharding)
+    assert settings._route(visitors, [neighbours._Level(pivots, settings)]).count() == 30
+    assert sharding.call_args.kwargs["shard_rows"] * settings.max_pivots * 76 * 8 < 100e6
+
+
 def test_minority_neighbours_come_from_several_cells_and_are_nearly_all_true(spark, folder, monkeypatch):
     cut_into_cells, cells = NeighbourSearch._cut_into_cells, []
 

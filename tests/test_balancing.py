@@ -123,6 +123,16 @@ def test_a_shard_that_is_joined_to_its_pivots_cannot_fan_out_beyond_a_task(spark
     assert sharding.call_args.kwargs["shard_rows"] * settings.max_pivots * 76 * 8 < 100e6
 
 
+def test_the_cells_that_a_row_visits_do_not_depend_on_the_pieces_it_travels_in(monkeypatch):
+    visitors, pivots = visitors_and_pivots(700, 40, radius=3.0)
+    usual = pa.concat_tables(cell_geometry.route(visitors, pivots, reach=0.5))
+    monkeypatch.setattr(cell_geometry, "_ROUTED_PER_BLOCK", 33)
+    monkeypatch.setattr(cell_geometry, "_VISITS_PER_PIECE", 50)
+    pieces, columns = list(cell_geometry.route(visitors, pivots, reach=0.5)), ["id", "vector", "cell"]
+    assert max(map(len, pieces)) == 50 and 700 < len(usual) < 700 * 40
+    assert pa.concat_tables(pieces).select(columns).equals(usual.select(columns))
+
+
 def test_minority_neighbours_come_from_several_cells_and_are_nearly_all_true(spark, folder, monkeypatch):
     cut_into_cells, cells = NeighbourSearch._cut_into_cells, []
 

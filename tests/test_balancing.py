@@ -63,6 +63,15 @@ def visitors_and_pivots(count: int, pivot_count: int, radius: float) -> tuple[pa
     return points(count, cell=0, gap=0.0, from_pivot=0.0, radius=radius), points(pivot_count, cell=0, extent=np.inf)
 
 
+def with_peak_bytes(work, *arguments) -> tuple[pa.Table, int]:
+    """What ``work`` returns, and the most that NumPy and Python held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def awkward_points() -> np.ndarray:
     """Heavy tails, a third of all points equal, and a tight cluster far from the rest."""
@@ -93,6 +102,22 @@ def test_a_cell_that_will_not_divide_is_dealt_by_id(spark, awkward_points, monke
     np.testing.assert_allclose(*search(spark, awkward_points, NeighbourSearch(max_cell_rows=150)), rtol=1e-9)
 
 
+def test_a_full_cell_is_searched_exactly_in_little_memory():
+    residents, _ = visitors_and_pivots(NeighbourSearch().max_cell_rows, 1, radius=0.0)
+    found, peak = with_peak_bytes(cell_geometry.search_home, residents, 5)
+    points = to_matrix(residents["vector"])
+    true = [np.argsort(np.linalg.norm(points - point, axis=1))[1:6] for point in points[::101]]
+    np.testing.assert_array_equal(to_matrix(found["neighbour_ids"])[::101], true)
+    assert peak < 20e6
+
+
+def test_the_most_pivots_are_chosen_in_little_memory():
+    sample, _ = visitors_and_pivots(32 * 256, 1, radius=0.0)
+    sample = sample.append_column("draw", sample["id"])
+    pivots, peak = with_peak_bytes(cell_geometry.choose_pivots, sample, 32, 1, False)
+    assert len(pivots) == 256 and peak < 8e6
+
+
 def test_rows_that_reach_every_cell_are_routed_in_little_memory():
     visitors, pivots = visitors_and_pivots(5_000, 256, radius=np.inf)
     visits, held = np.zeros((5_000, 256), int), pa.total_allocated_bytes()

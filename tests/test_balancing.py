@@ -131,6 +131,19 @@ def test_rows_that_reach_every_cell_are_routed_in_little_memory():
     assert (visits == 1).all()
 
 
+def test_a_large_batch_is_routed_without_being_copied_whole():
+    rows, pivots = visitors_and_pivots(30_000, 8, radius=0.0)
+    is_cut = np.arange(len(rows)) % 3 > 0
+    rows = rows.drop_columns("cell").append_column("cell", [np.where(is_cut, 0, -1)])
+    held, visits = pa.total_allocated_bytes(), []
+    for piece in cell_geometry.descend([rows], {0: pivots}, reach=0.5):
+        assert pa.total_allocated_bytes() - held < 5e6
+        visits += zip(piece["id"].to_pylist(), piece["cell"].to_pylist(), strict=True)
+    points, centres = to_matrix(rows["vector"]), to_matrix(pivots["vector"])
+    nearest = np.argmin([np.linalg.norm(points - centre, axis=1) for centre in centres], axis=0)
+    assert sorted(visits) == list(enumerate(np.where(is_cut, nearest, -1)))
+
+
 def test_a_task_routes_through_all_levels_in_one_python_process(spark):
     visitors, pivots = map(spark.createDataFrame, visitors_and_pivots(10, 3, radius=np.inf))
     settings = NeighbourSearch()

@@ -20,7 +20,8 @@ from flowlantern.llm.arrays import distinct_hashes, hash_pairs, tally
 from flowlantern.llm.parcels import address_of, keep, kept, receive, records_of, send, shard_of
 from flowlantern.llm.seating import draw_tables
 
-STATE, ROUTES, TALLIES, QUOTES, TOTALS = range(5)
+# Each sample has a topic of its own, from ``SAMPLES`` on.
+STATE, ROUTES, TALLIES, QUOTES, TOTALS, SAMPLES = range(6)
 
 # The hash of an n-gram is that of these two. For a word, the word's own hash stands in for the parent.
 SIGHTING = np.dtype([("context", "<u8"), ("parent", "<u8"), ("count", "<u4")])
@@ -123,7 +124,7 @@ class Restaurants:
         """Reseat every dish once.
 
         The root quotes the uniform distribution. Other n-grams quote their share of the training ``tokens`` until
-        they have had a quote themselves.
+        they have had a quote themselves. Only the first sweep returns the shard's state, as no later one changes it.
         """
         model, address, state = self.model, address_of(parcels), kept(parcels, STATE)
         length, occurrences = address // self.shards, state["occurrences"]
@@ -156,17 +157,20 @@ class Restaurants:
             if length + 1 < model.order:
                 rows.append(send(records_of(_TOTAL, seated, opened)[asked], askers, address, TOTALS))
         if 0 <= (sample := model.sample_at(number, length)) < model.samples:
-            state |= {f"{name} {sample}": values for name, values in counts.items()}
-        return pa.Table.from_batches([keep(state, address, STATE), *rows])
+            rows.append(keep(counts, address, SAMPLES + sample))
+        if number == 1:
+            rows.append(keep(state, address, STATE))
+        return pa.Table.from_batches(rows)
 
     def answer(self, parcels: pa.Table) -> pa.Table:
         """Tell each block the sampled counts of the n-grams that it sighted."""
         model, address = self.model, address_of(parcels)
         length, state, routes = address // self.shards, kept(parcels, STATE), kept(parcels, ROUTES)
+        samples = [kept(parcels, SAMPLES + sample) for sample in range(model.samples)]
 
         def sampled(name: str) -> np.ndarray:
             """One row per slot. The first two stand for all n-grams that occur never and once."""
-            columns = (state.get(f"{name} {sample}", state["occurrences"]) for sample in range(model.samples))
+            columns = (counts.get(name, state["occurrences"]) for counts in samples)
             return np.column_stack([np.append([0, 1], column) for column in columns])
 
         mass, dtype = sampled("customers") - model.discount * sampled("tables"), model.answer_type(length)

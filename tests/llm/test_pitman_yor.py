@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,10 +14,18 @@ from pyspark.sql import functions as F
 from flowlantern.llm.pitman_yor import score_documents
 from flowlantern.llm.restaurants import PitmanYor
 from flowlantern.llm.seating import draw_tables, log_stirling
+from flowlantern.workspace import Steps
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
 QUICK = PitmanYor(burn_in=1, samples=2, strength=2.0)
+AWKWARD = [(1, None), (2, ""), (None, prose(3, 9, 12)), (4, prose(4, 9, 12)), (4, prose(4, 9, 12)), (4, "one")]
+
+
+def small_corpus_scores(spark, order=2):
+    rows = [*AWKWARD, *((number, prose(number, 60, 12)) for number in range(10, 30))]
+    model = replace(QUICK, order=order)
+    return score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, model, shard_tokens=250, passes=1)
 
 
 def test_stirling_numbers_sum_over_all_seatings():
@@ -80,3 +89,28 @@ def test_without_training_every_token_is_certain(spark):
     found = score_documents(documents(spark, [(1, "a a"), (2, None)]), F.lit(False), QUICK)
     assert_same_rows(found.select("doc_id", "n_tokens", "base_score", "score"), [(1, 3, 0.0, 0.0), (2, 1, 0.0, 0.0)])
     assert score_documents(documents(spark, []), F.lit(True), QUICK).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("order", "expected"),
+    [
+        (2, [-11.656167011, -10.480529435, -10.480529435, -2.59474265, -1.216558671, -1.216558671]),
+        (3, [-11.729867117, -8.794118711, -8.794118711, -2.345889076, -1.353337825, -1.353337825]),
+    ],
+)
+def test_the_seed_fixes_the_scores_of_null_empty_and_repeated_rows(spark, order, expected):
+    found = small_corpus_scores(spark, order).where("doc_id IS NULL OR doc_id < 10")
+    assert sorted(row.score for row in found.collect()) == pytest.approx(expected, abs=1e-8)
+
+
+def test_later_sweeps_and_the_answers_leave_the_shards_in_place(spark, monkeypatch):
+    plans, store, tables = [], Steps.store, spark.catalog.listTables()
+
+    def store_noting_plan(steps, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(steps, rows)
+
+    monkeypatch.setattr(Steps, "store", store_noting_plan)
+    small_corpus_scores(spark)
+    assert [plan.count("Exchange") for plan in plans if "Bucketed: true" in plan] == [1] * QUICK.sweeps
+    assert spark.catalog.listTables() == tables

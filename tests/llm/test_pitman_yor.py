@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlantern.llm.pitman_yor import score_documents
-from flowlantern.llm.restaurants import PitmanYor
+from flowlantern.llm.restaurants import QUOTES, PitmanYor
 from flowlantern.llm.seating import draw_tables, log_stirling
 from flowlantern.workspace import Steps
 from tests.comparing import assert_same_rows
@@ -114,3 +114,26 @@ def test_later_sweeps_and_the_answers_leave_the_shards_in_place(spark, monkeypat
     small_corpus_scores(spark)
     assert [plan.count("Exchange") for plan in plans if "Bucketed: true" in plan] == [1] * QUICK.sweeps
     assert spark.catalog.listTables() == tables
+
+
+@pytest.fixture(scope="module")
+def sent_in_later_sweeps(spark):
+    """The parcels of each sweep from the second on."""
+    sent, store = [], Steps.store
+
+    def store_noting_parcels(steps, rows):
+        table = store(steps, rows)
+        if table.columns == ["address", "sender", "topic", "content"]:
+            sent.append(table.collect())
+        return table
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Steps, "store", store_noting_parcels)
+        small_corpus_scores(spark)
+    return sent[-QUICK.sweeps : -1]
+
+
+def test_shards_drop_out_after_their_last_sample(sent_in_later_sweeps):
+    everyone, without_pairs, root = ({row.sender for row in sent} for sent in sent_in_later_sweeps[-3:])
+    assert everyone > without_pairs > root and len(root) == 1
+    assert {row.address for row in sent_in_later_sweeps[-3] if row.topic == QUOTES} <= without_pairs

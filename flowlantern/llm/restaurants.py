@@ -7,6 +7,7 @@ totals. The empty n-gram is the root restaurant.
 N-grams are dealt to shards by their own hashes, so even the largest restaurant is spread evenly. Only those that
 occur twice or more are held, because a lone customer always sits at one table. In a sweep, each shard reseats
 its dishes against the *quotes* that their contexts and parents sent in the sweep before, and sends back *tallies*.
+It names these contexts and parents, its *links*, only once; the tallies of every sweep come in that same order.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from flowlantern.llm.parcels import address_of, keep, kept, receive, records_of,
 from flowlantern.llm.seating import draw_tables
 
 # Each sample has a topic of its own, from ``SAMPLES`` on.
-STATE, ROUTES, TALLIES, QUOTES, TOTALS, SAMPLES = range(6)
+STATE, ROUTES, LINKS, TALLIES, QUOTES, TOTALS, SAMPLES = range(7)
 
 # The hash of an n-gram is that of these two. For a word, the word's own hash stands in for the parent.
 SIGHTING = np.dtype([("context", "<u8"), ("parent", "<u8"), ("count", "<u4")])
 # By how much three counts of an n-gram fall short of its occurrences, because longer n-grams share tables.
-_TALLY = np.dtype([("gram", "<u8"), ("customers", "<i8"), ("seated", "<i8"), ("opened", "<i8")])
+_TALLY = np.dtype([("customers", "<i8"), ("seated", "<i8"), ("opened", "<i8")])
 # An n-gram's probability as a dish, and the auxiliary variable of its restaurant.
 _QUOTE = np.dtype([("probability", "<f4"), ("pull", "<f4")])
 # The size of a restaurant, which its dishes need only if they are parents themselves.
@@ -107,7 +108,8 @@ class Restaurants:
         linked = np.concatenate([examples["context"], examples["parent" if length > 1 else "context"]])
         links, places = distinct_hashes(linked)
         context, parent = np.split(places, 2)
-        state = {"occurrences": occurrences[repeated], "links": links, "context": context, "parent": parent}
+        homes = self.addresses(links, length - 1)
+        state = {"occurrences": occurrences[repeated], "homes": homes, "context": context, "parent": parent}
         if length < self.model.order:
             state["grams"] = grams[repeated]
         rows = [
@@ -115,6 +117,8 @@ class Restaurants:
             keep({"slots": slots[which], "steps": np.diff(blocks, prepend=0)}, address, ROUTES),
             *self._tallies(address, state, state["occurrences"], self._first_tables(state["occurrences"])),
         ]
+        if length > 0:
+            rows.append(send(links, homes, address, LINKS))
         table = pa.Table.from_batches(rows)
         for name, figure in (("total", occurrences.sum()), ("seen", np.count_nonzero(occurrences))):
             table = table.append_column(name, pa.array(np.full(len(table), figure)))
@@ -127,10 +131,12 @@ class Restaurants:
         they have had a quote themselves. Only the first sweep returns the shard's state, as no later one changes it.
         """
         model, address, state = self.model, address_of(parcels), kept(parcels, STATE)
-        length, occurrences = address // self.shards, state["occurrences"]
+        if number == 1:
+            links, _ = receive(parcels, np.uint64, LINKS)
+            state["asked"] = np.searchsorted(state.pop("grams", links), links)
+        length, occurrences, asked = address // self.shards, state["occurrences"], state["asked"]
         random = np.random.default_rng([model.seed, address, number])
         tallies, askers = receive(parcels, _TALLY, TALLIES)
-        asked = np.searchsorted(state.get("grams", tallies["gram"]), tallies["gram"])
         customers, seated, opened = (
             occurrences - tally(asked, tallies[name], len(occurrences)) for name in ("customers", "seated", "opened")
         )
@@ -187,11 +193,11 @@ class Restaurants:
     def _tallies(
         self, address: int, state: dict[str, np.ndarray], customers: np.ndarray, tables: np.ndarray
     ) -> list[pa.RecordBatch]:
-        length, links, occurrences = address // self.shards, state["links"], state["occurrences"]
+        length, homes, occurrences = address // self.shards, state["homes"], state["occurrences"]
         if length == 0:
             return []
         shortfalls = (
-            tally(state[link], occurrences - count, len(links))
+            tally(state[link], occurrences - count, len(homes))
             for link, count in (("parent", tables), ("context", customers), ("context", tables))
         )
-        return [send(records_of(_TALLY, links, *shortfalls), self.addresses(links, length - 1), address, TALLIES)]
+        return [send(records_of(_TALLY, *shortfalls), homes, address, TALLIES)]

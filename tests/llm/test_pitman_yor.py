@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlantern.llm.pitman_yor import score_documents
-from flowlantern.llm.restaurants import QUOTES, PitmanYor
+from flowlantern.llm.restaurants import QUOTES, TALLIES, PitmanYor
 from flowlantern.llm.seating import draw_tables, log_stirling
 from flowlantern.workspace import Steps
 from tests.comparing import assert_same_rows
@@ -137,3 +137,8 @@ def test_shards_drop_out_after_their_last_sample(sent_in_later_sweeps):
     everyone, without_pairs, root = ({row.sender for row in sent} for sent in sent_in_later_sweeps[-3:])
     assert everyone > without_pairs > root and len(root) == 1
     assert {row.address for row in sent_in_later_sweeps[-3] if row.topic == QUOTES} <= without_pairs
+
+
+def test_tallies_carry_counts_but_no_hashes(sent_in_later_sweeps):
+    tallies = b"".join(row.content for sent in sent_in_later_sweeps for row in sent if row.topic == TALLIES)
+    assert 0 < np.frombuffer(tallies, np.uint64).max() < 2**32

Search each M-tree for a block of queries at once

Symptom: best_inner_products spent three quarters of its CPU in Python.
Evidence: the search stage took 18 task seconds, the next largest 2. A profile showed every query walking about 130 pages alone, copying and multiplying a small integer matrix at each.
Fix: a block's queries share one best-first walk, each pruned by its own bounds, and a page is scored in one matrix product. Doubles are used only where they are exact, so scores and ties are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 189 -> 126 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3628 -> 539 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 176 -> 156 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -10,7 +10,8 @@ it also names a child page, which it is the routing vector of, and a radius that
 from __future__ import annotations
 
 import math
-from heapq import heappop, heappush, heappushpop
+from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from flowlantern.llm.arrays import changes
 NO_CHILD = -1
 # Bounds are floating-point numbers, so they prune only by this margin, as a share of the sphere's radius.
 _SLACK = 1e-6
+# Matrices of doubles multiply much faster than integers, and exactly while two lengths multiply to less than this.
+_EXACT_IN_DOUBLES = 2.0**52
+_NO_SCORE = -(2**63 - 1)
 
 
 class Entries(NamedTuple):
@@ -70,32 +74,90 @@ class MTree:
         cuts = [*np.flatnonzero(changes(entries.page)).tolist(), len(entries.page)]
         self._pages = [Entries(*(column[rows] for column in entries)) for rows in map(slice, cuts, cuts[1:])]
         self._sphere = math.sqrt(np.einsum("ij,ij->i", entries.vector, entries.vector).max())
+        self._size = len(entries.page)
         self.computed = 0
 
-    def search(self, query: np.ndarray, k: int, skip_id: int | None = None) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id), ties to the smaller id. Pages are visited by their least possible distance."""
-        norm, sphere = math.sqrt(query @ query), self._sphere
-        base, slope = (2 * sphere**2, 2 * sphere / norm) if norm else (sphere**2, 0.0)
-        best: list[tuple[int, int]] = []
-        least_score, reach = -(2**63), math.inf
-        queue = [(0.0, 0, 0.0)]
-        while queue and queue[0][0] <= reach:
-            _, number, to_routing = heappop(queue)
-            page = self._pages[number]
-            (near,) = (np.abs(page.to_parent - to_routing) <= page.radius + reach).nonzero()
-            scores = page.vector.take(near, axis=0) @ query
-            self.computed += len(near)
-            if page.child[0] != NO_CHILD:
-                distances = np.sqrt(np.maximum(base - slope * scores, 0))
-                bounds = distances - page.radius[near]
-                for entry in zip(bounds.tolist(), page.child[near].tolist(), distances.tolist(), strict=True):
-                    if entry[0] <= reach:
-                        heappush(queue, entry)
+    def search(self, query: np.ndarray, k: int, skip_id: int | list[int | None] | None = None) -> list:
+        """The ``k`` best (score, id), ties to the smaller id. Pages are visited by their least possible distance.
+
+        A matrix of queries, with a list of ids to skip, gets one such ranking per row. Its queries share the visits:
+        a page is scored in one product for all those whose own bounds do not rule it out.
+        """
+        if query.ndim == 1:
+            return self.search(query[None], k, [skip_id])[0]
+        batch = _Batch(query, min(k, self._size), skip_id or [None] * len(query), self._sphere)
+        everyone, first_leaf = np.arange(len(query)), np.empty(len(query), np.int64)
+        # No one order of pages suits all queries, so each first narrows its reach in a leaf close to it.
+        for number, rows in self._descend(batch, 0, everyone):
+            page, first_leaf[rows] = self._pages[number], number
+            batch.offer(rows, page.vec_id, self._scores(batch, rows, page.vector))
+        queue = [(0.0, 0, math.inf, everyone, np.zeros(len(query)))]
+        while queue:
+            _, number, radius, rows, to_routing = heappop(queue)
+            visits = (to_routing - radius <= batch.reach[rows]) & (first_leaf[rows] != number)
+            if not visits.any():
                 continue
-            for place in (scores >= least_score).nonzero()[0].tolist():
-                if (vec_id := page.vec_id.item(near[place])) != skip_id:
-                    (heappush if len(best) < k else heappushpop)(best, (scores.item(place), -vec_id))
-            if len(best) == k and best[0][0] > least_score:
-                least_score = best[0][0]
-                reach = math.sqrt(max(base - slope * least_score, 0)) + _SLACK * sphere
-        return [(score, -negated) for score, negated in sorted(best, reverse=True)]
+            page, rows, to_routing = self._pages[number], rows[visits], to_routing[visits]
+            inner, outer = (to_routing - batch.reach[rows]).min(), (to_routing + batch.reach[rows]).max()
+            near = (page.to_parent + page.radius >= inner) & (page.to_parent - page.radius <= outer)
+            scores = self._scores(batch, rows, page.vector[near])
+            if page.child[0] == NO_CHILD:
+                batch.offer(rows, page.vec_id[near], scores)
+                continue
+            children = zip(page.child[near], page.radius[near], batch.distances(rows, scores.T), strict=True)
+            for child, radius, distances in children:
+                heappush(queue, (distances.min() - radius, child, radius, rows, distances))
+        return batch.rankings()
+
+    def _descend(self, batch: _Batch, number: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The leaves that queries come to by following the nearest routing vectors, each with its queries."""
+        page = self._pages[number]
+        if page.child[0] == NO_CHILD:
+            yield number, rows
+            return
+        nearest = page.child[self._scores(batch, rows, page.vector).argmax(1)]
+        for child in np.unique(nearest):
+            yield from self._descend(batch, child, rows[nearest == child])
+
+    def _scores(self, batch: _Batch, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        self.computed += len(rows) * len(vectors)
+        return (batch.vectors[rows] @ vectors.T).astype(np.int64, copy=False)
+
+
+class _Batch:
+    """Queries with their best entries so far. Only an entry within a query's ``reach`` can still be among them."""
+
+    def __init__(self, vectors: np.ndarray, k: int, skip_ids: list[int | None], sphere: float):
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self.vectors = vectors.astype(float) if (norms * sphere < _EXACT_IN_DOUBLES).all() else vectors
+        self.reach = np.full(len(vectors), math.inf)
+        self._base = np.where(norms > 0, 2 * sphere**2, sphere**2)
+        self._slope = np.divide(2 * sphere, norms, out=np.zeros(len(norms)), where=norms > 0)
+        self._slack = _SLACK * sphere
+        self._skips = np.array([skip_id is not None for skip_id in skip_ids], bool)
+        self._skip_ids = np.array([skip_id or 0 for skip_id in skip_ids], np.int64)
+        self._scores = np.full((len(vectors), k), _NO_SCORE)
+        self._ids = np.zeros((len(vectors), k), np.int64)
+
+    def distances(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The distances on the sphere for ``scores``, whose last axis runs over the queries in ``rows``."""
+        return np.sqrt(np.maximum(self._base[rows] - self._slope[rows] * scores, 0))
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge the entries of a leaf into the rankings of the queries in ``rows``."""
+        scores[(ids == self._skip_ids[rows, None]) & self._skips[rows, None]] = _NO_SCORE
+        gains = (scores >= self._scores[rows, -1:]).any(1)
+        rows = rows[gains]
+        scores = np.hstack([self._scores[rows], scores[gains]])
+        ids = np.hstack([self._ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
+        best = np.lexsort((ids, -scores))[:, : self._ids.shape[1]]
+        self._scores[rows], self._ids[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        full = rows[self._scores[rows, -1] != _NO_SCORE]
+        self.reach[full] = self.distances(full, self._scores[full, -1]) + self._slack
+
+    def rankings(self) -> list[list[tuple[int, int]]]:
+        """The (score, id) found for each query, the best first."""
+        return [
+            [(score, vec_id) for score, vec_id in zip(scores.tolist(), ids.tolist(), strict=True) if score != _NO_SCORE]
+            for scores, ids in zip(self._scores, self._ids, strict=True)
+        ]

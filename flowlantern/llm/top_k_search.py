@@ -82,8 +82,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5, *, block_rows: in
             entries, width = entries.sort_by("page"), max(_width(entries), _width(block))
             columns = {name: entries[name].to_numpy() for name in Entries._fields if name != "vector"}
             tree = MTree(Entries(vector=_matrix(entries, width), **columns))
-            for row, (query_id, query) in enumerate(zip(block["query_id"], _matrix(block, width), strict=True)):
-                best = tree.search(query, k, query_id.as_py())
+            for row, best in enumerate(tree.search(_matrix(block, width), k, block["query_id"].to_pylist())):
                 asked += [row] * len(best)
                 found += best
         scores, ids = np.array(found, np.int64).reshape(-1, 2).T

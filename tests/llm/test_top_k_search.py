@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
@@ -38,6 +39,37 @@ def test_bounds_save_most_products_on_clustered_vectors():
     assert tree.computed < 0.2 * 20 * 8000
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 20), st.tuples(*[st.integers(-3, 3)] * 3)), min_size=1, max_size=120),
+    st.integers(2, 6),
+    st.integers(1, 7),
+)
+def test_queries_searched_together_equal_brute_force_with_repeated_and_null_ids(rows, page_size, k):
+    ids, vectors = map(list, zip(*rows, strict=True))
+    queries, skip_ids = [*vectors, vectors[0], (0, 0, 0)], [*ids, None, None]
+    found = MTree(bulk_load(np.array(ids), np.array(vectors), page_size)).search(np.array(queries), k, skip_ids)
+    assert found == [brute_force(ids, vectors, query, k, skip) for query, skip in zip(queries, skip_ids, strict=True)]
+
+
+def test_scores_too_large_for_doubles_stay_exact():
+    vectors = [[2**30 + 1, number % 7] for number in range(30)]
+    found = MTree(bulk_load(np.arange(30), np.array(vectors), 4)).search(np.array(vectors), 5)
+    assert found == [brute_force(range(30), vectors, query, 5, None) for query in vectors]
+
+
+def test_queries_share_their_visits_and_still_prune():
+    random = np.random.default_rng(0)
+    vectors = random.integers(-80, 80, (40, 32))[random.integers(0, 40, 8000)] + random.integers(-3, 4, (8000, 32))
+    entries = bulk_load(np.arange(8000), vectors, 128)
+    tree = MTree(entries)
+    with mock.patch.object(tree, "_scores", wraps=tree._scores) as products:
+        found = tree.search(vectors[:500], 5)
+    np.testing.assert_array_equal(np.array(found)[:, :, 0], -np.sort(-vectors[:500] @ vectors.T)[:, :5])
+    assert products.call_count <= 2 * len(set(entries.page))
+    assert tree.computed < 0.2 * 500 * 8000
+
+
 def test_odd_vectors_over_several_shards_and_blocks(spark):
     random = np.random.default_rng(1)
     usable = [(number, (random.integers(-300, 300, 6) / 128).tolist()) for number in range(200)]
